@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.cleaning import drop_blank_keys
 from hourloom.operators.graphs import shortest_paths
+from hourloom.operators.joins import join_aggregate
 from hourloom.operators.presence import roster_rows
 from hourloom.operators.totals import sums
 from hourloom.sources.scratch import materialize
@@ -18,7 +19,15 @@ def reporting_line_rollup(records: DataFrame, attendance: DataFrame) -> DataFram
     into that lead's crew first and need no paths of their own.
     """
     hours = records.groupBy("member_id").agg(F.sum("effective_work_hour").alias("hours"))
-    lines = materialize(_reporting_lines(attendance).join(hours, "member_id", "left"))
+    lines = _reporting_lines(attendance)
+    # Whoever is named on just one line, as the one who reports, has one lead and no reports.
+    ends = lines.select(F.explode(F.array("member_id", "lead_id")).alias("member_id"))
+    members = (
+        ends.groupBy("member_id")
+        .agg((F.count("*") == 1).alias("in_crew"))
+        .join(hours, "member_id", "left")
+    )
+    lines = materialize(join_aggregate(lines, members, ["member_id"]))
     others = lines.where(~F.col("in_crew"))
     crews = (
         lines.where("in_crew")
@@ -41,13 +50,9 @@ def reporting_line_rollup(records: DataFrame, attendance: DataFrame) -> DataFram
 
 
 def _reporting_lines(attendance: DataFrame) -> DataFrame:
-    """Each member and lead once. `in_crew` marks members with one lead and no reports."""
-    lines = materialize(
+    return materialize(
         roster_rows(attendance, ["lead_id"])
         .transform(drop_blank_keys, ["lead_id"])
         .where(F.col("member_id") != F.col("lead_id"))
         .distinct()
     )
-    ends = lines.select(F.explode(F.array("member_id", "lead_id")).alias("member_id"))
-    on_one_line = ends.groupBy("member_id").agg((F.count("*") == 1).alias("in_crew"))
-    return lines.join(on_one_line, "member_id")

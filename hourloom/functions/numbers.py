@@ -12,22 +12,32 @@ from hourloom.functions.text import Cell, as_column, quoted
 # What a sheet may hold as a number. A bare cast would also accept '1d', '0x1p3' and 'NaN'.
 NUMBER_PATTERN = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\s*+\z"
 
-# Nearly every cell is empty or plain digits, and testing for that is cheaper than the pattern.
-# This is SQL text because it is applied to many columns, each then in a single call to the JVM.
-_NUMBER = f"""
-    CASE WHEN {{cell}} != ''
-          AND (trim(LEADING '0123456789.' FROM {{cell}}) = '' OR {{cell}} RLIKE r'{NUMBER_PATTERN}')
-         THEN try_cast({{cell}} AS DOUBLE) END"""
+
+def number_sql(cell: str) -> str:
+    """SQL for the number in a text cell: null for a blank and for text such as '1,200' or '1:30'.
+
+    Nearly every cell is empty, '0' or plain digits, and testing for that is cheaper than the
+    pattern. As SQL text, the rule costs one call to the JVM for each of its many columns.
+    """
+    plain = f"trim(LEADING '0123456789.' FROM {cell}) = ''"
+    return (
+        f"CASE WHEN {cell} = '0' THEN 0D"
+        f" WHEN {cell} != '' AND ({plain} OR {cell} RLIKE r'{NUMBER_PATTERN}')"
+        f" THEN try_cast({cell} AS DOUBLE) END"
+    )
 
 
 def parse_number(name: str) -> Column:
-    """The number in a text column, or null for a blank and for text such as '1,200' or '1:30'."""
-    return F.expr(_NUMBER.format(cell=quoted(name)))
+    """The number in a text column, or null."""
+    return F.expr(number_sql(quoted(name)))
 
 
 def number_or_zero(name: str) -> Column:
     """The number in a text column as reports count it: whatever is not a number is 0."""
-    return F.expr(f"coalesce({_NUMBER.format(cell=quoted(name))}, 0D)")
+    # This equals coalesce(number, 0). Spark evaluates an expression that occurs twice only once,
+    # in a method of its own; 16 parsers inlined in one method exceed what the JVM will compile.
+    number = number_sql(quoted(name))
+    return F.expr(f"greatest({number}, 0D) + least({number}, 0D)")
 
 
 def add_up(cells: Iterable[Cell]) -> Column:

@@ -50,7 +50,12 @@ def is_blank(cell: Cell) -> Column:
 
 def is_present(cell: Cell, absent: Sequence[str] = ABSENT_MARKS) -> Column:
     """Whether a day mark counts as attendance: neither blank nor an `absent` word in any case."""
-    return ~F.lower(trimmed(cell)).isin("", *(word.lower() for word in absent))
+    mark = as_column(cell)
+    # A short mark that starts in visible ASCII, such as 'P', needs no trimming or case folding.
+    plain = (F.octet_length(mark) < min(map(len, absent), default=0)) & mark.between("!", "~")
+    folded = F.lower(F.btrim(mark, F.lit(WHITESPACE)))
+    counts = (mark != "") & (plain | ~folded.isin("", *(word.lower() for word in absent)))
+    return F.coalesce(counts, F.lit(False))
 
 
 def count_present(marks: Column, absent: Sequence[str] = ABSENT_MARKS) -> Column:

@@ -29,8 +29,9 @@ def cluster_work_profiles(records: DataFrame, clusters: int = 5, seed: int = 0)
     if members.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)
-        assigned = model.transform(points)
+        # Unlike the block solver, this one copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id")
+        assigned = k_means.fit(points).transform(points)
 
     means = ", ".join(f"avg(profile[{index}])" for index in range(len(MINUTE_METRICS)))
     centres = assigned.groupBy("cluster_id").agg(F.expr(f"array({means})").alias("centre"))

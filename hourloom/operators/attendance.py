@@ -71,10 +71,11 @@ def count_active_days(
     df: DataFrame, keep: Sequence[str] = ROSTER_COLUMNS, absent: Sequence[str] = ABSENT_MARKS
 ) -> DataFrame:
     """Per roster row, `keep` and `days_by_month`: a map from month to its present cells."""
+    grid = select_day_columns(df, keep)
     days_by_month = F.transform_values(
-        cells_by_month(df), lambda _, cells: count_present(cells.marks, absent)
+        cells_by_month(grid), lambda _, cells: count_present(cells.marks, absent)
     )
-    return select_day_columns(df, keep).select(*keep, days_by_month.alias("days_by_month"))
+    return grid.select(*keep, days_by_month.alias("days_by_month"))
 
 
 def clean_roster(df: DataFrame) -> DataFrame:

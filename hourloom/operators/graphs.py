@@ -7,6 +7,7 @@ Neighbours are never gathered in a list, so a node with millions of them is spre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.operators.joins import join_aggregate
 from hourloom.sources.scratch import materialize
 
 
@@ -34,14 +35,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the lowest node around it."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    hopped = edges.join(lowest, "root", "left")
+    hopped = join_aggregate(edges, lowest, ["root"], "left")
     return hopped.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the lowest of them."""
     mover = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = join_aggregate(edges, _lowest_neighbours(edges), ["node"])
     return joined.select(mover.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -37,7 +37,7 @@ def values_at(values: DataFrame, keys: Sequence[str], positions: Mapping[str, Co
         return (F.col("start") <= position) & (position < F.col("start") + F.col(size))
 
     group = Window.partitionBy(*keys)
-    wanted_slices = (
+    wanted_slices = materialize(
         values.groupBy(*keys, "slice")
         .agg(F.sum("weight").alias("size"))
         .withColumns(

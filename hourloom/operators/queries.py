@@ -6,7 +6,7 @@ They show what the data looks like after a step, which helps to trace a number t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.operators import attendance, checks, cleaning, reshape, summary, totals
+from hourloom.operators import attendance, checks, cleaning, joins, reshape, summary, totals
 from hourloom.operators.presence import date_rows
 from hourloom.schema import (
     BREAKDOWN_IDS,
@@ -171,7 +171,7 @@ def join_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = read_attendance(spark, data_dir)
     activity = attendance.roster_activity(grid)
     hours = _records(spark, data_dir).groupBy(*IDENTITY).agg(*totals.sums(["effective_work_hour"]))
-    paired = summary.join_activity(hours, activity)
+    paired = joins.join_activity(hours, activity)
     return attendance.widen_activity(paired, attendance.grid_months(grid))
 
 

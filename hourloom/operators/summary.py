@@ -1,4 +1,4 @@
-"""Pairing reported hours with attendance, and the layout and order of the published tables."""
+"""The rows of the summary, and the layout and order of the published tables."""
 
 from collections.abc import Sequence
 
@@ -9,26 +9,12 @@ from hourloom.functions.headers import month_columns
 from hourloom.functions.text import quoted
 from hourloom.operators.attendance import add_office_hours
 from hourloom.operators.cleaning import drop_all_zero, label_months
+from hourloom.operators.joins import join_activity
 from hourloom.operators.reshape import nest_months
 from hourloom.operators.totals import sum_monthly_hours
 from hourloom.schema import BREAKDOWN_IDS, HOUR_MEASURES, HOURS_PER_DAY, IDENTITY, SUMMARY_MEASURES
 
 
-def join_activity(
-    metrics: DataFrame, activity: DataFrame, on: Sequence[str] = ("member_id",)
-) -> DataFrame:
-    """Pair each row of `metrics` with every roster row of its member, or with nulls if none.
-
-    This is a left join, written as its two halves: adaptive execution splits a hot member on
-    either side of an inner join, but would send all of a hot member's roster rows to one task in
-    a left join.
-    """
-    keys = list(on)
-    matched = metrics.join(activity, keys)
-    unmatched = metrics.join(activity.select(*keys).distinct(), keys, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
-
-
 def monthly_rows(pairs: DataFrame, hours_per_day: int = HOURS_PER_DAY) -> DataFrame:
     """One row per pair and month of `totals_by_month` or `days_by_month`, with the five measures.
 

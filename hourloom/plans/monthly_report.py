@@ -13,6 +13,7 @@ from hourloom.functions.text import is_blank
 from hourloom.operators.attendance import grid_months, roster_activity, widen_activity
 from hourloom.operators.checks import row_counts
 from hourloom.operators.cleaning import check_year, project_report
+from hourloom.operators.joins import join_activity
 from hourloom.operators.records import fate_rules, rejection_reason, valid_records
 from hourloom.operators.reshape import (
     fill_month_grid,
@@ -20,13 +21,7 @@ from hourloom.operators.reshape import (
     order_breakdown_columns,
     widen_totals,
 )
-from hourloom.operators.summary import (
-    join_activity,
-    monthly_rows,
-    project_summary,
-    sort_breakdown,
-    sort_summary,
-)
+from hourloom.operators.summary import monthly_rows, project_summary, sort_breakdown, sort_summary
 from hourloom.operators.totals import add_time_buckets, list_months, sum_monthly_metrics
 from hourloom.schema import DEFAULT_YEAR, HOUR_MEASURES, IDENTITY, METRICS
 from hourloom.sources.files import Location

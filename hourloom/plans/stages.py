@@ -14,6 +14,7 @@ from hourloom.functions.text import trimmed_or_null
 from hourloom.operators.attendance import grid_months, roster_activity, widen_activity
 from hourloom.operators.checks import check_columns, check_has_rows
 from hourloom.operators.cleaning import drop_all_zero, project_report, trim_columns
+from hourloom.operators.joins import join_activity
 from hourloom.operators.records import valid_records
 from hourloom.operators.reshape import (
     combine_metric_pivots,
@@ -21,7 +22,7 @@ from hourloom.operators.reshape import (
     order_breakdown_columns,
     unpivot_months,
 )
-from hourloom.operators.summary import join_activity, project_summary, sort_breakdown, sort_summary
+from hourloom.operators.summary import project_summary, sort_breakdown, sort_summary
 from hourloom.operators.totals import add_time_buckets, list_months
 from hourloom.schema import (
     BREAKDOWN_IDS,

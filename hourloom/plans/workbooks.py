@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hourloom.functions.text import is_blank, is_present, trimmed
 from hourloom.operators.attendance import clean_roster
 from hourloom.operators.cleaning import drop_blank_keys, trim_columns
+from hourloom.operators.joins import join_activity
 from hourloom.operators.records import rejection_reason, valid_records
 from hourloom.operators.reshape import nest_months
-from hourloom.operators.summary import join_activity, monthly_rows, project_summary, sort_summary
+from hourloom.operators.summary import monthly_rows, project_summary, sort_summary
 from hourloom.operators.totals import sum_monthly_hours
 from hourloom.schema import DEFAULT_YEAR, HOUR_MEASURES, IDENTITY, REPORT_COLUMNS, ROSTER_COLUMNS
 from hourloom.sources.exports import (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.cleaning import drop_blank_keys, trim_columns
 from hourloom.operators.graphs import component_roots
+from hourloom.operators.joins import join_aggregate, without_match
 from hourloom.operators.names import fold_name, join_within_one_edit
 from hourloom.operators.presence import roster_rows
 from hourloom.sources.scratch import materialize
@@ -15,10 +16,9 @@ _NAMED_ID = ["member_id", "full_name"]
 def suggest_roster_matches(records: DataFrame, attendance: DataFrame) -> DataFrame:
     """For each id among valid records that the roster lacks: roster ids with a near-equal name."""
     roster = roster_rows(attendance, ["full_name"])
-    reporting = records.select(*_NAMED_ID).distinct()
-    strangers = reporting.join(roster.select("member_id").distinct(), "member_id", "left_anti")
+    strangers = without_match(records.select(*_NAMED_ID).distinct(), roster, ["member_id"])
     unknown, known = (
-        materialize(drop_blank_keys(_folded_names(ids), ["name"]).toDF(id_column, "name"))
+        materialize(_folded_names(drop_blank_keys(ids, ["full_name"])).toDF(id_column, "name"))
         for ids, id_column in ((strangers, "report_id"), (roster, "roster_id"))
     )
     matches = materialize(
@@ -27,7 +27,7 @@ def suggest_roster_matches(records: DataFrame, attendance: DataFrame) -> DataFra
         .agg(F.min("distance").alias("distance"))
     )
     candidates = matches.groupBy("report_id").agg(F.count("*").alias("candidates"))
-    return matches.join(candidates, "report_id")
+    return join_aggregate(matches, candidates, ["report_id"])
 
 
 def link_member_ids(report: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def link_member_ids(report: DataFrame, attendance: DataFrame) -> DataFrame:
         .withColumn("node", F.coalesce(F.nullif(bare_id, F.lit("")), "member_id"))
     )
     hubs = drop_blank_keys(named, ["name"]).groupBy("name").agg(F.min("node").alias("other"))
-    roots = component_roots(named.join(hubs, "name"))
+    roots = component_roots(join_aggregate(named, hubs, ["name"]))
 
     ids = (
         named.select("member_id", "node")
@@ -57,7 +57,7 @@ def link_member_ids(report: DataFrame, attendance: DataFrame) -> DataFrame:
     groups = ids.groupBy("root").agg(
         F.min("member_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return ids.join(groups, "root").drop("root")
+    return join_aggregate(ids, groups, ["root"]).drop("root")
 
 
 def _folded_names(rows: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.functions.numbers import add_up, any_of, number_or_zero, parse_number
-from hourloom.functions.text import is_blank, trimmed
+from hourloom.functions.numbers import add_up, number_or_zero, number_sql, parse_number
+from hourloom.functions.text import is_blank, text_array, trimmed
 from hourloom.operators.order_statistics import histogram, percentiles
 from hourloom.operators.records import rejected_records, valid_records
 from hourloom.schema import DEFAULT_YEAR, METRICS, MINUTE_METRICS
@@ -24,24 +24,29 @@ def rejected_time_records(report: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
 
 
 def unparsed_cells(report: DataFrame) -> DataFrame:
-    """The rows with a metric that is neither blank nor a number, listed in the array `unparsed`."""
-    suspect = any_of((F.col(name) != "") & parse_number(name).isNull() for name in METRICS)
-    cells = (
-        F.struct(
-            F.lit(name).alias("metric"),
-            F.when(parse_number(name).isNull(), F.col(name)).alias("cell_text"),
-        )
-        for name in METRICS
+    """Repeat each row for each `metric` whose `cell_text` is neither blank nor a number.
+
+    The array `unparsed` lists all such cells of the row.
+    """
+    # One look at the whole row sets aside the many in which every cell is empty or plain digits.
+    whole_row = F.array_join(F.expr(text_array(METRICS)), ",", "")
+    plain = r"\d*+(?:\.\d++)?+"
+    suspects = report.where(~whole_row.rlike(rf"\A{plain}(?:,{plain}){{{len(METRICS) - 1}}}\z"))
+
+    cells = ", ".join(f"struct('{name}' AS metric, {name} AS cell_text)" for name in METRICS)
+    no_numbers = F.expr(f"filter(array({cells}), cell -> {number_sql('cell.cell_text')} IS NULL)")
+    unparsed = F.filter(no_numbers, lambda cell: ~is_blank(cell.cell_text))
+    return (
+        suspects.withColumn("unparsed", unparsed)
+        .select("*", F.inline_outer("unparsed"))
+        .dropna(subset="metric")
     )
-    unparsed = F.filter(F.array(*cells), lambda cell: ~is_blank(cell.cell_text))
-    return report.where(suspect).withColumn("unparsed", unparsed).where(F.size("unparsed") > 0)
 
 
 def unparsed_metric_cells(report: DataFrame) -> DataFrame:
     """Each text that silently counts as 0 in a metric, with how many cells and members have it."""
     return (
         unparsed_cells(report)
-        .select("member_id", F.inline_outer("unparsed"))
         .groupBy("metric", "cell_text")
         .agg(
             F.count("*").alias("cells"),

@@ -18,6 +18,7 @@ from hourloom.functions.numbers import add_up, number_or_zero, parse_number
 from hourloom.functions.spellings import plain_text, spelled_amount, spelled_date, spelled_month
 from hourloom.functions.text import is_blank, trimmed
 from hourloom.operators.cleaning import trim_columns
+from hourloom.operators.joins import join_aggregate
 from hourloom.operators.presence import joining_dates
 from hourloom.quality.records import unparsed_cells
 from hourloom.schema import MINUTE_METRICS
@@ -54,16 +55,11 @@ def _metric_repairs(report: DataFrame) -> DataFrame:
     implied = F.when(in_minutes & (left_over >= 0), left_over).when(
         metric == _TOTAL, F.col("minutes") / 60
     )
+    solved = F.when(F.size(unknowns) == 1, implied)
     spelled = spelled_amount(F.col("text"), F.when(in_minutes, 1).otherwise(60))
-    cells = unparsed_cells(report).select(
-        "entry_id",
-        "member_id",
-        parse_number(_TOTAL).alias("total"),
-        add_up(map(number_or_zero, MINUTE_METRICS)).alias("minutes"),
-        (F.size(unknowns) == 1).alias("solvable"),
-        F.inline_outer("unparsed"),
+    cells = unparsed_cells(report).withColumns(
+        {"total": parse_number(_TOTAL), "minutes": add_up(map(number_or_zero, MINUTE_METRICS))}
     )
-    solved = F.when(F.col("solvable"), implied)
     return _proposals(cells, "report", metric, F.round(spelled, 2), F.round(solved, 2))
 
 
@@ -80,7 +76,7 @@ def _joining_date_repairs(attendance: DataFrame) -> DataFrame:
         attendance.select("member_id", "joining_date", F.col("joining_date").alias("cell_text"))
         .transform(trim_columns, ["member_id", "joining_date"])
         .where((F.col("joining_date") != "") & parse_date("joining_date").isNull())
-        .join(joining_dates(attendance), "member_id", "left")
+        .transform(join_aggregate, joining_dates(attendance), ["member_id"], "left")
         .withColumn("entry_id", F.lit(None).cast("long"))
     )
     spelled = spelled_date(F.col("text"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hourloom.functions.dates import month_label, parse_date
 from hourloom.functions.text import trimmed
 from hourloom.operators.attendance import grid_days, roster_activity
-from hourloom.operators.presence import date_rows, joining_dates, member_days, present_dates
+from hourloom.operators.presence import date_rows, dates_of, joining_dates, member_months
 from hourloom.operators.totals import sums
 from hourloom.schema import IDENTITY
 
@@ -97,48 +97,58 @@ def roster_report_reconciliation(records: DataFrame, attendance: DataFrame) -> D
 
 
 def daily_attendance_mismatches(records: DataFrame, attendance: DataFrame) -> DataFrame:
-    """The dates of the grid on which a member has presence but no record, or the other way."""
+    """The dates of the grid on which a member has presence but no record, or the other way round.
+
+    The sheets meet once per member and month, as two sets of day bits. Only the days in which
+    those differ become rows.
+    """
     dates = ", ".join(f"DATE '{day}'" for day in sorted(set(grid_days(attendance).values())))
+    day = F.struct(F.count("*").alias("records"), F.sum("total_logged_hours").alias("logged_hours"))
     logged = (
         records.where(f"work_date IN ({dates})")
         .groupBy("member_id", "work_date")
-        .agg(F.count("*").alias("records"), F.sum("total_logged_hours").alias("logged_hours"))
+        .agg(day.alias("day"))
+        .groupBy("member_id", F.trunc("work_date", "month").alias("month_start"))
+        .agg(
+            F.expr("bit_or(shiftleft(1, day(work_date) - 1))").alias("logged_bits"),
+            F.map_from_entries(F.collect_list(F.struct("work_date", "day"))).alias("days"),
+        )
     )
+    differing = F.expr("coalesce(day_bits, 0) ^ coalesce(logged_bits, 0)")
     issue = (
-        F.when(F.col("present").isNull(), "not_on_roster")
-        .when(F.col("present") & F.col("records").isNull(), "no_record")
-        .when(~F.col("present") & F.col("records").isNotNull(), "not_present")
+        F.when(F.col("day").isNull(), "no_record")
+        .when(F.col("day_bits").isNull(), "not_on_roster")
+        .otherwise("not_present")
     )
     return (
-        logged.join(member_days(attendance), ["member_id", "work_date"], "full")
+        logged.join(member_months(attendance), ["member_id", "month_start"], "full")
+        .withColumn("work_date", F.explode(dates_of(F.col("month_start"), differing)))
+        .withColumn("day", F.col("days")[F.col("work_date")])
         .select(
             "member_id",
             "work_date",
             issue.alias("issue"),
-            *(F.coalesce(name, F.lit(0)).alias(name) for name in ("records", "logged_hours")),
+            F.coalesce("day.records", F.lit(0)).alias("records"),
+            F.coalesce("day.logged_hours", F.lit(0.0)).alias("logged_hours"),
         )
-        .dropna(subset="issue")
     )
 
 
 def activity_before_joining(records: DataFrame, attendance: DataFrame) -> DataFrame:
     """The members who have present dates or time records from before they joined."""
-    attended = present_dates(attendance).select(
-        "member_id",
-        F.explode_outer("present_dates").alias("work_date"),
-        F.lit(1).alias("early_days"),
-        F.lit(0).alias("early_records"),
-    )
-    logged = records.groupBy("member_id", "work_date").agg(
-        F.lit(0).alias("early_days"), F.count("*").alias("early_records")
-    )
     joined = joining_dates(attendance)
-    early_presence, early_records = (
-        activity.join(joined, "member_id").where(F.col("work_date") < F.col("joined_on"))
-        for activity in (attended, logged)
+    attended = (
+        member_months(attendance)
+        .join(joined, "member_id")
+        .where((F.col("month_start") < F.col("joined_on")) & (F.col("day_bits") != 0))
+        .withColumn("work_date", F.explode(dates_of(F.col("month_start"), F.col("day_bits"))))
+        .select("member_id", "joined_on", "work_date", F.lit(1).alias("early_days"))
     )
+    logged = records.groupBy("member_id", "work_date").agg(F.count("*").alias("early_records"))
     return (
-        early_presence.unionByName(early_records)
+        attended.unionByName(logged.join(joined, "member_id"), allowMissingColumns=True)
+        .where(F.col("work_date") < F.col("joined_on"))
         .groupBy("member_id", "joined_on")
         .agg(F.min("work_date").alias("first_activity"), *sums(["early_days", "early_records"]))
+        .fillna(0)
     )

@@ -9,6 +9,9 @@ from hourloom.sources.scratch import materialize
 _STRATUM = ["month_start", "resource_type"]
 _SHOWN = ["entry_id", "member_id", "work_date", "effective_hours"]
 
+# Tickets are uniform, so their leading bits cut a stratum into even slices without a shuffle.
+_SLICE_BITS = 12
+
 # Copies of one record are numbered in blocks of this many, each block in any task.
 _COPIES_PER_BLOCK = 10_000
 
@@ -22,24 +25,32 @@ def audit_sample(records: DataFrame, one_in: int = 50, seed: int = 0) -> DataFra
     """
     shown = records.withColumnRenamed("effective_work_hour", "effective_hours")
     copies = _number_copies(shown.select(*_STRATUM, *_SHOWN))
-    lot = F.xxhash64(F.lit(seed), *copies.columns).alias("lot")
-    tickets = histogram(copies, _STRATUM, F.struct(lot, *_SHOWN, "copy_no"))
+    ticket = F.xxhash64(F.lit(seed), *copies.columns)
+    tickets = materialize(
+        copies.select(
+            *_STRATUM,
+            F.struct(ticket.alias("ticket"), *_SHOWN, "copy_no").alias("value"),
+            F.lit(1).alias("weight"),
+            F.shiftright(ticket, 64 - _SLICE_BITS).alias("slice"),
+        )
+    )
     last_winners = values_at(tickets, _STRATUM, {"last_winner": F.ceil(F.col("n") / one_in) - 1})
     return (
         tickets.join(materialize(last_winners), _STRATUM)
         .where(F.col("value") <= F.col("last_winner"))
-        .select(*_STRATUM, F.col("n").alias("stratum_records"), *(f"value.{n}" for n in _SHOWN))
+        .selectExpr(*_STRATUM, "n AS stratum_records", *(f"value.{name}" for name in _SHOWN))
     )
 
 
 def _number_copies(df: DataFrame) -> DataFrame:
     """Add `copy_no`, which tells identical rows apart, without bringing them into one task."""
     first, copies = F.col("first"), F.col("count")
-    last = F.least(first + _COPIES_PER_BLOCK - 1, copies)
-    return (
-        df.groupBy(*df.columns)
-        .count()
+    counted = df.groupBy(*df.columns).count()
+    few = counted.where(copies <= _COPIES_PER_BLOCK).withColumn("first", F.lit(1))
+    many = (
+        counted.where(copies > _COPIES_PER_BLOCK)
         .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))))
-        .repartition(*df.columns, first)
-        .select(*df.columns, F.explode(F.sequence(first, last)).alias("copy_no"))
+        .repartition(first)
     )
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_BLOCK - 1, copies))
+    return few.unionByName(many).select(*df.columns, F.explode(numbers).alias("copy_no"))

@@ -67,8 +67,11 @@ def scan_csv_cells(spark: SparkSession, path: str, max_columns: int) -> DataFram
     number of different headers. A file's header is its row with the lowest `row_no`. A file with
     more than `max_columns` columns fails the scan; nothing is cut off.
     """
-    positions = _positions(max_columns)
-    rows = _csv_reader(spark).csv(path, _text_schema(positions), maxColumns=max_columns)
+    # Selecting all columns but a spare one makes the parser pad short rows. Otherwise it would
+    # treat each of them as malformed, which gives the same cells several times more slowly.
+    *positions, spare = _positions(max_columns + 1)
+    reader = _csv_reader(spark).options(maxColumns=max_columns, columnPruning=True)
+    rows = reader.csv(path, _text_schema([*positions, spare]))
     return materialize(
         rows.selectExpr(
             "_metadata.file_path AS file",
@@ -82,24 +85,28 @@ def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
     header = [name or "" for name in _csv_reader(spark).csv(path).head() or ()]
     if not header:
         return spark.range(0).select()
-    if all(header) and len({name.lower() for name in header}) == len(header):
-        # Spark compares each file's header with these names as it opens the file.
-        reader = _csv_reader(spark).schema(_text_schema(header))
-        return _as_text(reader.csv(path, header=True, enforceSchema=False), header)
-
-    # It cannot do that for blank or repeated names, so the headers need a pass of their own.
+    # Reading by position keeps blank and repeated names, which Spark would rename. The spare
+    # column shows a header that goes on where this one ends.
     schema = _text_schema(_positions(len(header) + 1))
-    first_rows = (
-        _csv_reader(spark)
-        .csv(path, schema)
-        .select("_metadata.file_path", F.struct("*").alias("cells"))
+    lines = _csv_reader(spark).csv(path, schema)
+    if len(lines.inputFiles()) > 1:
+        _check_same_headers(lines, [*header, ""])
+    return _as_text(_csv_reader(spark).csv(path, schema, header=True), header)
+
+
+def _check_same_headers(lines: DataFrame, header: list[str]) -> None:
+    """Fail unless each file starts with `header`, since files are lined up by position."""
+    cells = F.expr(f"array({', '.join(map(_text_or_blank, lines.columns))})")
+    stray = (
+        lines.select("_metadata.file_path", (cells == F.lit(header)).alias("is_header"))
         .withColumn("row_no", F.monotonically_increasing_id())
         .groupBy("file_path")
-        .agg(F.min_by("cells", "row_no").alias("header"))
+        .agg(F.min_by("is_header", "row_no").alias("starts_with_header"))
+        .where(~F.col("starts_with_header"))
+        .first()
     )
-    if first_rows.select("header").distinct().count() > 1:
-        raise DataValidationError(f"The files in {path} have different headers")
-    return _as_text(_csv_reader(spark).csv(path, schema, header=True), header)
+    if stray:
+        raise DataValidationError(f"The files have different headers; see {stray.file_path}")
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -114,10 +121,10 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def _text_or_blank(column: str) -> str:
+    return f"coalesce(string({quoted(column)}), '')"
+
+
 def _as_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.selectExpr(
-        *(
-            f"coalesce(string({quoted(column)}), '') AS {quoted(name)}"
-            for column, name in zip(df.columns, names)
-        )
-    )
+    renamed = zip(df.columns, names)
+    return df.selectExpr(*(f"{_text_or_blank(old)} AS {quoted(new)}" for old, new in renamed))

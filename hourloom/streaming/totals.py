@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from hourloom.functions.dates import utc_date
 from hourloom.operators.attendance import add_office_hours
 from hourloom.operators.changes import MARK_KEY, MARK_ORDER, usable_marks
+from hourloom.operators.joins import join_activity
 from hourloom.operators.records import valid_records
-from hourloom.operators.summary import join_activity, monthly_rows, project_summary
+from hourloom.operators.summary import monthly_rows, project_summary
 from hourloom.operators.totals import add_time_buckets
 from hourloom.schema import (
     BREAKDOWN_IDS,
