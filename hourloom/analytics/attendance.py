@@ -1,10 +1,12 @@
 """Analyses of the attendance grid."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.functions.dates import months_apart
-from hourloom.functions.text import is_present, trimmed
+from hourloom.functions.text import count_present, is_present, trimmed
 from hourloom.operators.attendance import cells_by_month, grid_days, grid_months
 from hourloom.operators.checks import row_counts
 from hourloom.operators.presence import (
@@ -16,6 +18,10 @@ from hourloom.operators.presence import (
     present_dates,
     roster_rows,
 )
+from hourloom.schema import ABSENT_MARKS, HOURS_PER_DAY
+
+# Marks that the report counts as presence although they say that no work was done.
+LEAVE_MARKS = ("leave", "sick leave", "absent", "0", "-")
 
 _DAY_BITS = 31
 
@@ -81,6 +87,22 @@ def absence_spells(attendance: DataFrame, min_days: int = 7) -> DataFrame:
     )
 
 
+def presence_streaks(attendance: DataFrame, min_days: int = 7) -> DataFrame:
+    """Every run of at least `min_days` consecutive present dates: work without a day of rest."""
+    return (
+        present_dates(attendance)
+        .select("member_id", F.posexplode_outer("present_dates").alias("position", "work_date"))
+        .groupBy("member_id", F.date_sub("work_date", "position").alias("streak"))
+        .agg(
+            F.min("work_date").alias("first_date"),
+            F.max("work_date").alias("last_date"),
+            F.count("work_date").alias("present_days"),
+        )
+        .where(F.col("present_days") >= min_days)
+        .drop("streak")
+    )
+
+
 def cohort_retention(attendance: DataFrame) -> DataFrame:
     """The share of each joining month's members who are present in that and each later month."""
     cohorts = joining_dates(attendance).select(
@@ -129,10 +151,37 @@ def headcount_movement(attendance: DataFrame) -> DataFrame:
 def attendance_mark_profile(attendance: DataFrame) -> DataFrame:
     """How often each mark occurs per month. It shows the leave and typos that count as presence."""
     return (
-        roster_rows(attendance, (), cells_by_month(attendance).alias("by_month"))
-        .select("member_id", F.explode_outer("by_month").alias("month_start", "month"))
-        .select("member_id", "month_start", F.explode("month.marks").alias("cell"))
+        _monthly_marks(attendance)
+        .withColumn("cell", F.explode("marks"))
         .groupBy("month_start", F.lower(trimmed("cell")).alias("mark"))
         .agg(F.count("*").alias("cells"), F.count_distinct("member_id").alias("members"))
         .withColumn("counts_as_present", is_present("mark"))
     )
+
+
+def leave_adjusted_office_hours(
+    attendance: DataFrame, leave_marks: Sequence[str] = LEAVE_MARKS
+) -> DataFrame:
+    """The member-months whose published office hours include leave, and the hours without it."""
+    marks = F.col("marks")
+    published = F.sum(count_present(marks))
+    worked = F.sum(count_present(marks, (*ABSENT_MARKS, *leave_marks)))
+    return (
+        _monthly_marks(attendance)
+        .groupBy("member_id", "month_start")
+        .agg(
+            (published - worked).alias("leave_days"),
+            (published * HOURS_PER_DAY).alias("office_hours"),
+            (worked * HOURS_PER_DAY).alias("adjusted_hours"),
+        )
+        .where(F.col("leave_days") > 0)
+    )
+
+
+def _monthly_marks(attendance: DataFrame) -> DataFrame:
+    """One row per roster row and month, with its day cells as the array `marks`."""
+    return (
+        roster_rows(attendance, (), cells_by_month(attendance).alias("by_month"))
+        .select("member_id", F.explode_outer("by_month").alias("month_start", "month"))
+        .select("member_id", "month_start", "month.marks")
+    )

@@ -33,6 +33,32 @@ def project_billing_gap(records: DataFrame) -> DataFrame:
     )
 
 
+def project_key_members(records: DataFrame) -> DataFrame:
+    """How much each project depends on few people in each quarter.
+
+    `key_member` has the most effective hours, ties going to the smallest id. `equivalent_members`
+    is the size of a team that shares its work evenly and is just as concentrated (the inverse
+    Herfindahl index). Only records with positive effective hours count.
+    """
+    keys = ["project_code", "quarter_start"]
+    hours = F.col("hours")
+    return (
+        drop_blank_keys(records, ["project_code"])
+        .where(F.col("effective_work_hour") > 0)
+        .withColumn("quarter_start", F.trunc("month_start", "quarter"))
+        .groupBy(*keys, "member_id")
+        .agg(F.sum("effective_work_hour").alias("hours"))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("members"),
+            F.sum(hours).alias("effective_hours"),
+            F.min(F.struct(-F.round(hours, 6), "member_id")).member_id.alias("key_member"),
+            (F.max(hours) / F.sum(hours)).alias("key_member_share"),
+            F.try_divide(F.sum(hours) ** 2, F.sum(hours**2)).alias("equivalent_members"),
+        )
+    )
+
+
 def downtime_incidents(records: DataFrame) -> DataFrame:
     """Runs of consecutive days on which server downtime hit a project, and the hours lost.
 

@@ -78,6 +78,11 @@ def project_billing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return projects.project_billing_gap(read_valid_records(spark, data_dir, DEFAULT_YEAR))
 
 
+def project_key_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member on whom each project leans most in each quarter, and how heavily."""
+    return projects.project_key_members(read_valid_records(spark, data_dir))
+
+
 def downtime_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days on which server downtime hit most of a project's members."""
     return projects.downtime_incidents(read_valid_records(spark, data_dir))
@@ -98,6 +103,11 @@ def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return attendance.absence_spells(read_attendance(spark, data_dir))
 
 
+def presence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of a week or more that a member worked without a day off."""
+    return attendance.presence_streaks(read_attendance(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each joining month's members who are still present in later months."""
     return attendance.cohort_retention(read_attendance(spark, data_dir))
@@ -113,6 +123,11 @@ def attendance_mark_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return attendance.attendance_mark_profile(read_attendance(spark, data_dir))
 
 
+def leave_adjusted_office_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each member's monthly office hours would be if leave did not count as presence."""
+    return attendance.leave_adjusted_office_hours(read_attendance(spark, data_dir))
+
+
 def member_month_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's effective hours against their office hours, per month."""
     return utilization.member_month_utilization(*_records_and_grid(spark, data_dir))

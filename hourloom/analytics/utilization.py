@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.functions.dates import months_apart
-from hourloom.operators.cleaning import drop_blank_keys, filter_year
-from hourloom.operators.presence import joining_dates, member_months, roster_rows
+from hourloom.operators.cleaning import filter_year
+from hourloom.operators.presence import add_teams, joining_dates, member_months
 from hourloom.operators.totals import sum_effective_hours, sum_monthly_metrics, sums
 from hourloom.schema import DEFAULT_YEAR, HOURS_PER_DAY
 
@@ -27,20 +27,10 @@ def member_month_utilization(
 def team_month_utilization(
     records: DataFrame, attendance: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Utilization per team and month, and how many present members reported no time at all.
-
-    A member listed in several teams counts in the first by code point; one in none, in team ''.
-    """
-    teams = (
-        roster_rows(attendance, ["team"])
-        .transform(drop_blank_keys, ["team"])
-        .groupBy("member_id")
-        .agg(F.min("team").alias("team"))
-    )
+    """Utilization per team and month, and how many present members reported no time at all."""
     return (
         _worked_and_attended(records, attendance, year)
-        .join(teams, "member_id", "left")
-        .fillna("", ["team"])
+        .transform(add_teams, attendance)
         .groupBy("team", "month_start")
         .agg(
             F.count("*").alias("members"),

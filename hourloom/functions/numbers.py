@@ -16,10 +16,14 @@ NUMBER_PATTERN = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?
 def number_sql(cell: str) -> str:
     """SQL for the number in a text cell: null for a blank and for text such as '1,200' or '1:30'.
 
-    Nearly every cell is empty, '0' or plain digits, and testing for that is cheaper than the
-    pattern. As SQL text, the rule costs one call to the JVM for each of its many columns.
+    As SQL text, the rule costs one call to the JVM for each of its many columns.
     """
-    plain = f"trim(LEADING '0123456789.' FROM {cell}) = ''"
+    # Nearly every number is short, unpadded and ends in a digit. In such text the cast accepts
+    # nothing that the pattern rejects, so the pattern, which costs more, is skipped.
+    plain = (
+        f"octet_length({cell}) < 5 AND {cell} > '!'"
+        f" AND substring(binary({cell}), -1) BETWEEN binary('0') AND binary('9')"
+    )
     return (
         f"CASE WHEN {cell} = '0' THEN 0D"
         f" WHEN {cell} != '' AND ({plain} OR {cell} RLIKE r'{NUMBER_PATTERN}')"

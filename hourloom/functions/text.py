@@ -34,7 +34,7 @@ def trimmed_or_null(cell: Cell) -> Column:
     """The cell as text without outer white space. Null stays null."""
     text = as_column(cell).cast("string")
     # Most cells start and end in visible ASCII, and seeing that is much cheaper than trimming.
-    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
     return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 

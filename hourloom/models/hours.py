@@ -19,7 +19,7 @@ _MAX_RECORD_HOURS = 24.0
 _FORECAST_FEATURES = ("pace", "staying_pace", "staying_usual_pace", "staying")
 
 
-def forecast_effective_hours(records: DataFrame, month: date, history_months: int = 12) -> DataFrame:
+def forecast_effective_hours(records: DataFrame, month: date) -> DataFrame:
     """Forecast the effective hours in `month` of everybody who reported in the month before.
 
     A weighted linear regression learns how one month's hours per weekday follow from the months
@@ -33,13 +33,13 @@ def forecast_effective_hours(records: DataFrame, month: date, history_months: in
         follows = F.lead(start).over(by_month) == next_month
         return F.when(follows, F.lead(name).over(by_month)).otherwise(0.0)
 
-    recent = records.where(start.between(F.add_months(forecast_month, -history_months), month))
+    past_year = Window.partitionBy("member_id").orderBy(F.unix_date(start)).rangeBetween(-364, 0)
     history = materialize(
-        _monthly_pace(recent)
+        _monthly_pace(records.where(start <= month))
         .withColumns(
             {
                 "staying_pace": F.col("staying") * F.col("pace"),
-                "staying_usual_pace": F.col("staying") * F.avg("pace").over(by_month),
+                "staying_usual_pace": F.col("staying") * F.avg("pace").over(past_year),
                 "label": next_months("plausible_hours") / _weekdays_from(next_month),
                 "actual_hours": next_months("hours"),
             }

@@ -40,6 +40,17 @@ def joining_dates(attendance: DataFrame) -> DataFrame:
     )
 
 
+def add_teams(df: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Add each member's `team`: the first by code point of those listed for them, or else ''."""
+    teams = (
+        roster_rows(attendance, ["team"])
+        .transform(drop_blank_keys, ["team"])
+        .groupBy("member_id")
+        .agg(F.min("team").alias("team"))
+    )
+    return df.join(teams, "member_id", "left").fillna("", ["team"])
+
+
 def member_calendars(attendance: DataFrame, absent: Sequence[str] = ABSENT_MARKS) -> DataFrame:
     """One row per member with `calendar`: `month_start` and `day_bits` for each month, in order."""
 
@@ -47,7 +58,7 @@ def member_calendars(attendance: DataFrame, absent: Sequence[str] = ABSENT_MARKS
         bits = F.zip_with(
             cells.days,
             cells.marks,
-            lambda day, mark: F.when(is_present(mark, absent), _bit(day - 1)).otherwise(0),
+            lambda day, mark: F.when(is_present(mark, absent), day_bit(day)).otherwise(0),
         )
         return F.aggregate(bits, F.lit(0), lambda merged, bit: merged.bitwiseOR(bit))
 
@@ -63,8 +74,9 @@ def member_calendars(attendance: DataFrame, absent: Sequence[str] = ABSENT_MARKS
     )
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), position)
+def day_bit(day_of_month: Column) -> Column:
+    """The day bits in which only this day is set."""
+    return F.call_function("shiftleft", F.lit(1), day_of_month - 1)
 
 
 def member_months(attendance: DataFrame) -> DataFrame:

@@ -52,6 +52,6 @@ def distinct_months(*dfs: DataFrame) -> DataFrame:
     return months.dropna().distinct().orderBy("month_start")
 
 
-def list_months(*dfs: DataFrame) -> list[date]:
-    """The months of `distinct_months` as a list, to name columns by. The calendar bounds it."""
-    return [row.month_start for row in distinct_months(*dfs).collect()]
+def list_months(df: DataFrame) -> list[date]:
+    """A table's months in calendar order, to name columns by. The calendar bounds their number."""
+    return sorted(df.agg(F.collect_set("month_start")).first()[0])

@@ -5,6 +5,8 @@ leaves exactly one, its own. Every job here rewrites only the months that a chan
 or enters, and gives the same result when it is run again.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -107,5 +109,15 @@ def changed_monthly_hours(
     )
 
 
+def report_as_of(report: DataFrame, changes: DataFrame, instant: datetime) -> DataFrame:
+    """The raw time records as they stood just before `instant`, corrections made by then included.
+
+    A record without a submission time counts as having always been there.
+    """
+    winners = materialize(winning_changes(changes.where(F.col("changed_at") < instant)))
+    submitted = report.where(F.col("submitted_at").isNull() | (F.col("submitted_at") < instant))
+    return unchanged_records(submitted, winners).unionByName(upserted_records(winners))
+
+
 def _differs(measure: str) -> Column:
     return F.round(f"old_{measure}", 6) != F.round(f"new_{measure}", 6)

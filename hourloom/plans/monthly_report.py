@@ -5,13 +5,12 @@ from dataclasses import dataclass, fields
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.errors import ConfigurationError, DataValidationError
 from hourloom.functions.text import is_blank
 from hourloom.operators.attendance import grid_months, roster_activity, widen_activity
-from hourloom.operators.checks import row_counts
 from hourloom.operators.cleaning import check_year, project_report
 from hourloom.operators.joins import join_activity
 from hourloom.operators.records import fate_rules, rejection_reason, valid_records
@@ -23,6 +22,7 @@ from hourloom.operators.reshape import (
 )
 from hourloom.operators.summary import monthly_rows, project_summary, sort_breakdown, sort_summary
 from hourloom.operators.totals import add_time_buckets, list_months, sum_monthly_metrics
+from hourloom.plans.stage_log import StageLog
 from hourloom.schema import DEFAULT_YEAR, HOUR_MEASURES, IDENTITY, METRICS
 from hourloom.sources.files import Location
 from hourloom.sources.scratch import materialize
@@ -77,27 +77,23 @@ def monthly_report(
     """
     activity = roster_activity(attendance)
     typed_in = project_report(report).withColumn("reason", rejection_reason(year))
+    _check_roster(attendance)
 
-    roster_rules = {"roster_rows": F.lit(True), "activity_rows": ~is_blank("member_id")}
-    roster = attendance.agg(*row_counts(roster_rules)).first()
-    log.info("Attendance sheet: %s", roster.asDict())
-    if not roster.activity_rows:
-        raise DataValidationError("There are no roster rows with a member id")
-
-    fates, identity_months = Observation(), Observation()
+    stages = StageLog()
     pairs = materialize(
-        valid_records(typed_in.observe(fates, *row_counts(fate_rules())), year)
+        typed_in.transform(stages.count, "Time report", fate_rules())
+        .transform(valid_records, year)
         .transform(sum_monthly_metrics)
-        .observe(identity_months, F.count("*").alias("rows"))
+        .transform(stages.count, "Identity months")
         .transform(add_time_buckets)
         .transform(nest_months, IDENTITY, (*METRICS, *HOUR_MEASURES))
+        .transform(stages.count, "Identities")
         .transform(join_activity, activity)
     )
     months = list_months(pairs.selectExpr("explode(map_keys(totals_by_month)) AS month_start"))
     if not months:
         raise DataValidationError(f"There are no valid time records for {year}")
-    log.info("Time report: %s", fates.get)
-    log.info("Identity months: %s", identity_months.get["rows"])
+    stages.write()
 
     breakdown = (
         pairs.transform(widen_activity, grid_months(attendance))
@@ -114,7 +110,7 @@ def prepare_report(spark: SparkSession, settings: ReportSettings) -> MonthlyRepo
     """Read the sources and finish every check. No target is touched."""
     _check_targets(spark, settings)
     sheets = [
-        scan_text_table(spark, source, settings.source_format)
+        scan_text_table(spark, source, settings.source_format, keep_nulls=True)
         for source in (settings.attendance_source, settings.report_source)
     ]
     if settings.member_header is None:
@@ -126,9 +122,9 @@ def prepare_report(spark: SparkSession, settings: ReportSettings) -> MonthlyRepo
 
 def publish(table: DataFrame, target: str, format: str = "parquet") -> None:
     """Replace a target and log its size."""
-    written = Observation()
-    overwrite_table(table.observe(written, F.count("*").alias("rows")), target, format)
-    log.info("Wrote %s rows and %s columns to %s", written.get["rows"], len(table.columns), target)
+    stages = StageLog()
+    overwrite_table(stages.count(table, f"{target} ({len(table.columns)} columns)"), target, format)
+    stages.write()
 
 
 def run_monthly_report(spark: SparkSession, settings: ReportSettings) -> None:
@@ -142,6 +138,13 @@ def run_monthly_report(spark: SparkSession, settings: ReportSettings) -> None:
     publish(outputs.summary, settings.summary_target, settings.target_format)
 
 
+def _check_roster(attendance: DataFrame) -> None:
+    rows, with_member = attendance.agg(F.count("*"), F.count_if(~is_blank("member_id"))).first()
+    log.info("Attendance sheet: %s rows, %s with a member", rows, with_member)
+    if not with_member:
+        raise DataValidationError("There are no roster rows with a member id")
+
+
 def _check_targets(spark: SparkSession, settings: ReportSettings) -> None:
     """Refuse a target whose replacement would wipe out a source or the other target."""
     breakdown, summary = settings.breakdown_target, settings.summary_target

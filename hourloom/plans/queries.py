@@ -5,9 +5,12 @@ tables, call the job itself with targets of your own.
 """
 
 from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourloom.operators.records import valid_records
+from hourloom.operators.totals import sum_monthly_hours
 from hourloom.plans import (
     attendance_marks,
     audit,
@@ -24,6 +27,7 @@ from hourloom.plans.monthly_report import (
     publish,
     run_monthly_report,
 )
+from hourloom.schema import DEFAULT_YEAR
 from hourloom.sources.scratch import scratch_folder
 from hourloom.sources.tables import (
     read_attendance,
@@ -128,6 +132,16 @@ def workbook_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/summary")
 
 
+def double_booked_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whom several sites mark present on the same dates, and the hours counted twice."""
+    return workbooks.double_booked_members(*_exported_sheets(spark, data_dir))
+
+
+def report_export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and hours that each site's latest report export added and removed."""
+    return workbooks.report_export_revisions(*_exported_sheets(spark, data_dir))
+
+
 def clean_time_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the time records trimmed, typed and by month, and quarantine the unusable rows."""
     folder = scratch_folder(spark, "clean-records")
@@ -165,6 +179,14 @@ def changed_monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.changed_monthly_hours(report, read_changes(spark, data_dir))
 
 
+def monthly_hours_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce the year's monthly hours from what was known at the run of November 15."""
+    run = datetime(DEFAULT_YEAR, 11, 15, tzinfo=timezone.utc)
+    report, changes = read_report(spark, data_dir), read_changes(spark, data_dir)
+    known = corrections.report_as_of(report, changes, run)
+    return sum_monthly_hours(valid_records(known, DEFAULT_YEAR))
+
+
 def apply_attendance_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store attendance by member and date, upsert the day marks, and compare before and after."""
     folder = scratch_folder(spark, "marks")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.functions.numbers import number_or_zero
 from hourloom.functions.text import is_blank, is_present, trimmed
 from hourloom.operators.attendance import clean_roster
 from hourloom.operators.cleaning import drop_blank_keys, trim_columns
@@ -11,7 +12,14 @@ from hourloom.operators.records import rejection_reason, valid_records
 from hourloom.operators.reshape import nest_months
 from hourloom.operators.summary import monthly_rows, project_summary, sort_summary
 from hourloom.operators.totals import sum_monthly_hours
-from hourloom.schema import DEFAULT_YEAR, HOUR_MEASURES, IDENTITY, REPORT_COLUMNS, ROSTER_COLUMNS
+from hourloom.schema import (
+    DEFAULT_YEAR,
+    HOUR_MEASURES,
+    HOURS_PER_DAY,
+    IDENTITY,
+    REPORT_COLUMNS,
+    ROSTER_COLUMNS,
+)
 from hourloom.sources.exports import (
     cell_at,
     current_exports,
@@ -83,24 +91,7 @@ def attendance_export_days(
 ) -> None:
     """Store the day cells of all current, sound attendance exports as one long table of marks."""
     layouts = _current_layouts(exports, sheet_rows, "attendance")
-    marks = (
-        data_rows(sheet_rows, layouts)
-        .select("*", *required_cells(ROSTER_COLUMNS))
-        .transform(trim_columns, ["member_id"])
-        .transform(drop_blank_keys, ["member_id"])
-        .select("*", F.inline("days"))
-        .withColumn("mark", cell_at(F.col("column_no")))
-        .select(
-            "workbook_id",
-            "row_no",
-            F.col("column_no").cast("long"),
-            "member_id",
-            "work_date",
-            trimmed("mark").alias("mark"),
-            is_present("mark").alias("present"),
-        )
-    )
-    overwrite_table(marks, target)
+    overwrite_table(_day_marks(sheet_rows, layouts), target)
     overwrite_table(_skipped(layouts), skipped_target)
 
 
@@ -145,10 +136,82 @@ def workbook_monthly_reports(
     overwrite_table(_failures(exports, layouts, activity, identities), failures_target)
 
 
+def double_booked_members(exports: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Per member and month: the dates on which the current grids of several sites claim them.
+
+    `excess_hours` are the office hours that the sites publish beyond one day for each such date.
+    """
+    sites = F.col("sites")
+    return (
+        _day_marks(sheet_rows, _current_layouts(exports, sheet_rows, "attendance"))
+        .where("present")
+        .groupBy("member_id", "work_date")
+        .agg(F.count_distinct("workbook_id").alias("sites"))
+        .where(sites > 1)
+        .groupBy("member_id", F.trunc("work_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("double_booked_days"),
+            F.max(sites).alias("most_sites"),
+            (F.sum(sites - 1) * HOURS_PER_DAY).alias("excess_hours"),
+        )
+    )
+
+
+def report_export_revisions(exports: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """What each workbook's current report changed against its export before, if both are sound.
+
+    Rows have no key, so they are compared as a multiset of their required cells, and an edited row
+    counts as one removed and one added. Moving rows or columns around is no change.
+    """
+    current = current_exports(exports, ["report"])
+    previous = current_exports(exports.join(current, "export_id", "left_anti"), ["report"])
+    both = current.withColumn("is_new", F.lit(True)).union(previous.withColumn("is_new", F.lit(False)))
+    layouts = materialize(export_layouts(both, sheet_rows).where(F.col("fault").isNull()))
+
+    new, old = F.count_if("is_new"), F.count_if(~F.col("is_new"))
+    surplus = F.col("surplus")
+    changes = (
+        data_rows(sheet_rows, layouts)
+        .groupBy("workbook_id", *required_cells(REPORT_COLUMNS))
+        .agg(F.least(new, old).alias("kept"), (new - old).alias("surplus"))
+        .groupBy("workbook_id")
+        .agg(
+            F.sum("kept").alias("kept_rows"),
+            F.sum(F.when(surplus > 0, surplus)).alias("added_rows"),
+            F.sum(F.when(surplus < 0, -surplus)).alias("removed_rows"),
+            F.sum(F.when(surplus != 0, surplus * number_or_zero("effective_work_hour"))).alias(
+                "hours_change"
+            ),
+        )
+    )
+    compared = layouts.groupBy("workbook_id").count().where(F.col("count") == 2).drop("count")
+    return compared.join(changes, "workbook_id", "left").fillna(0)
+
+
 def _current_layouts(exports: DataFrame, sheet_rows: DataFrame, *kinds: str) -> DataFrame:
     return materialize(export_layouts(current_exports(exports, kinds), sheet_rows))
 
 
+def _day_marks(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    return (
+        data_rows(sheet_rows, layouts)
+        .select("*", *required_cells(ROSTER_COLUMNS))
+        .transform(trim_columns, ["member_id"])
+        .transform(drop_blank_keys, ["member_id"])
+        .select("*", F.inline("days"))
+        .withColumn("mark", cell_at(F.col("column_no")))
+        .select(
+            "workbook_id",
+            "row_no",
+            F.col("column_no").cast("long"),
+            "member_id",
+            "work_date",
+            trimmed("mark").alias("mark"),
+            is_present("mark").alias("present"),
+        )
+    )
+
+
 def _skipped(layouts: DataFrame) -> DataFrame:
     return layouts.dropna(subset="fault").select(
         "workbook_id", "export_id", F.col("fault").alias("reason"), "missing_columns"

@@ -58,6 +58,11 @@ def daily_attendance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
     return roster.daily_attendance_mismatches(*_records_and_grid(spark, data_dir))
 
 
+def timesheet_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely and how promptly each team reports time for the days it was present."""
+    return roster.timesheet_compliance(*_records_and_grid(spark, data_dir))
+
+
 def activity_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members with attendance or time records dated before they joined."""
     return roster.activity_before_joining(*_records_and_grid(spark, data_dir))

@@ -61,7 +61,7 @@ def time_record_violations(records: DataFrame) -> DataFrame:
     rules = {
         "negative_metric": F.least(*METRICS) < 0,
         "over_24_hours": F.greatest("effective_work_hour", "total_logged_hours") > 24,
-        "total_mismatch": F.round(minutes_off, 6) > 1,
+        "total_mismatch": (minutes_off > 1) & (F.round(minutes_off, 6) > 1),
         "month_mismatch": F.trunc("work_date", "month") != F.col("month_start"),
     }
     broken = F.array(*(F.when(breaks, name) for name, breaks in rules.items()))

@@ -7,10 +7,17 @@ before any join, so a shared login brings no more rows to a join than anybody el
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourloom.functions.dates import month_label, parse_date
+from hourloom.functions.dates import month_label, parse_date, utc_date
 from hourloom.functions.text import trimmed
 from hourloom.operators.attendance import grid_days, roster_activity
-from hourloom.operators.presence import date_rows, dates_of, joining_dates, member_months
+from hourloom.operators.presence import (
+    add_teams,
+    date_rows,
+    dates_of,
+    day_bit,
+    joining_dates,
+    member_months,
+)
 from hourloom.operators.totals import sums
 from hourloom.schema import IDENTITY
 
@@ -110,7 +117,7 @@ def daily_attendance_mismatches(records: DataFrame, attendance: DataFrame) -> Da
         .agg(day.alias("day"))
         .groupBy("member_id", F.trunc("work_date", "month").alias("month_start"))
         .agg(
-            F.expr("bit_or(shiftleft(1, day(work_date) - 1))").alias("logged_bits"),
+            F.bit_or(day_bit(F.dayofmonth("work_date"))).alias("logged_bits"),
             F.map_from_entries(F.collect_list(F.struct("work_date", "day"))).alias("days"),
         )
     )
@@ -134,6 +141,34 @@ def daily_attendance_mismatches(records: DataFrame, attendance: DataFrame) -> Da
     )
 
 
+def timesheet_compliance(
+    records: DataFrame, attendance: DataFrame, grace_days: int = 2
+) -> DataFrame:
+    """Per team and month: the share of present days that got a time record, and got it on time.
+
+    A record is on time if it is submitted by the end, in UTC, of `grace_days` after its work date.
+    """
+    day = day_bit(F.dayofmonth("work_date"))
+    on_time = F.datediff(utc_date("submitted_at"), "work_date") <= grace_days
+    logged = records.groupBy("member_id", F.trunc("work_date", "month").alias("month_start")).agg(
+        F.bit_or(day).alias("reported"), F.bit_or(F.when(on_time, day)).alias("on_time")
+    )
+    kinds = ("reported", "on_time")
+    return (
+        member_months(attendance)
+        .where(F.col("present_days") > 0)
+        .transform(add_teams, attendance)
+        .join(logged, ["member_id", "month_start"], "left")
+        .fillna(0, list(kinds))
+        .groupBy("team", "month_start")
+        .agg(
+            *sums(["present_days"]),
+            *(F.expr(f"sum(bit_count(day_bits & {kind})) AS {kind}_days") for kind in kinds),
+        )
+        .selectExpr("*", *(f"{kind}_days / present_days AS {kind}_share" for kind in kinds))
+    )
+
+
 def activity_before_joining(records: DataFrame, attendance: DataFrame) -> DataFrame:
     """The members who have present dates or time records from before they joined."""
     joined = joining_dates(attendance)

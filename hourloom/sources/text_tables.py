@@ -31,22 +31,18 @@ def check_format(format: str) -> str:
     return format
 
 
-def scan_text_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+def scan_text_table(
+    spark: SparkSession, path: str, format: str = "parquet", keep_nulls: bool = False
+) -> DataFrame:
     """Load a sheet with its header as column names and every cell as text, null reading as ''.
 
-    Fails if the source has no header, and warns if it has no rows.
+    Fails if the source has no header, and warns if it has no rows. A reader that handles nulls
+    itself should set `keep_nulls`, which lets its filters reach the files.
     """
-    try:
-        if check_format(format) == "csv":
-            table = _scan_csv(spark, path)
-        else:
-            stored = spark.table(path) if format == "table" else spark.read.load(path, format)
-            table = _as_text(stored, stored.columns)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        table = spark.range(0).select()
-    return check_source(table, path)
+    stored, header = _scan_csv(spark, path) if format == "csv" else _scan(spark, path, format)
+    as_text = _text if keep_nulls else _text_or_blank
+    cells = (f"{as_text(old)} AS {quoted(new)}" for old, new in zip(stored.columns, header))
+    return check_source(stored.selectExpr(*cells), path)
 
 
 def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> None:
@@ -81,17 +77,29 @@ def scan_csv_cells(spark: SparkSession, path: str, max_columns: int) -> DataFram
     )
 
 
-def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, format: str) -> tuple[DataFrame, list[str]]:
+    """The rows and the header of a self-describing source."""
+    try:
+        rows = spark.table(path) if format == "table" else spark.read.load(path, check_format(format))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.range(0), []
+    return rows, rows.columns
+
+
+def _scan_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The rows of CSV files by position, and their header as it is written.
+
+    Spark's own header handling would rename blank and repeated names, and hide them from checks.
+    """
     header = [name or "" for name in _csv_reader(spark).csv(path).head() or ()]
-    if not header:
-        return spark.range(0).select()
-    # Reading by position keeps blank and repeated names, which Spark would rename. The spare
-    # column shows a header that goes on where this one ends.
+    # The spare column shows a header that goes on where this one ends.
     schema = _text_schema(_positions(len(header) + 1))
     lines = _csv_reader(spark).csv(path, schema)
     if len(lines.inputFiles()) > 1:
         _check_same_headers(lines, [*header, ""])
-    return _as_text(_csv_reader(spark).csv(path, schema, header=True), header)
+    return _csv_reader(spark).csv(path, schema, header=True), header
 
 
 def _check_same_headers(lines: DataFrame, header: list[str]) -> None:
@@ -121,10 +129,9 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _text_or_blank(column: str) -> str:
-    return f"coalesce(string({quoted(column)}), '')"
+def _text(column: str) -> str:
+    return f"string({quoted(column)})"
 
 
-def _as_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    renamed = zip(df.columns, names)
-    return df.selectExpr(*(f"{_text_or_blank(old)} AS {quoted(new)}" for old, new in renamed))
+def _text_or_blank(column: str) -> str:
+    return f"coalesce({_text(column)}, '')"

@@ -125,6 +125,7 @@ def _roster(draw: random.Random) -> pa.Table:
         keys = [member, draw.choice(JOINING_DATES), name, draw.choice(["b", "A ", "", None]), lead]
         diligence = draw.choice([0, 0.1, 1])
         rows.append(keys + [draw.choice(MARKS) if draw.random() < diligence else "" for _ in days])
+    rows.append(["M3", None, None, None, None, *["P"] * len(days)])
     header = ["member_id", "joining_date", "full_name", "team", "lead_id", *days]
     return text_table(header, rows + rows[::7])
 

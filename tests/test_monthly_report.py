@@ -105,8 +105,14 @@ def test_a_run_publishes_both_tables_in_order_and_logs_its_stages(spark, setting
         *(("M1", 8, 16), ("M10", 9, None), ("M2", 0, 8), ("M2", 0, 8)),
         *(("M3", 0, None), ("M4", 0, 16), ("M4", 0, 0)),
     ]
-    for count in ("'activity_rows': 5", "'kept_rows': 7", "Identity months: 6", "7 rows and 59"):
-        assert count in caplog.text
+    assert caplog.messages == [
+        "Attendance sheet: 6 rows, 5 with a member",
+        "Time report: 11 rows, 2 blank_key_rows, 1 bad_month_rows, 1 other_year_rows, 7 kept_rows",
+        "Identity months: 6 rows",
+        "Identities: 6 rows",
+        f"{settings.breakdown_target} (59 columns): 7 rows",
+        f"{settings.summary_target} (11 columns): 10 rows",
+    ]
 
 
 def test_the_separate_stages_give_the_same_outputs(attendance, report):
