@@ -1,7 +1,8 @@
 WITH dated AS (FROM valid_records WHERE work_date IS NOT NULL AND project_code <> ''),
 down AS (
     SELECT project_code, work_date,
-           work_date - (row_number() OVER (PARTITION BY project_code ORDER BY work_date))::INT AS run
+           work_date - (row_number() OVER (PARTITION BY project_code ORDER BY work_date))::INT
+               AS run
     FROM (
         SELECT project_code, work_date, count(DISTINCT member_id) AS working,
                count(DISTINCT member_id) FILTER (server_downtime_minutes > 0) AS hit

@@ -13,7 +13,8 @@ runs AS (
     FROM (
         SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY month_start)
                 - row_number() OVER (
-                      PARTITION BY member_id, resource_type, resource_allocation ORDER BY month_start
+                      PARTITION BY member_id, resource_type, resource_allocation
+                      ORDER BY month_start
                   ) AS run
         FROM states
     )

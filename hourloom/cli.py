@@ -49,7 +49,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hourloom", description="Attendance and time reporting.")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    levels = ["DEBUG", "INFO", "WARNING", "ERROR"]
+    parser.add_argument("--log-level", choices=levels, default="INFO")
     commands = parser.add_subparsers(required=True)
 
     report = commands.add_parser("report", help="publish the monthly breakdown and summary")

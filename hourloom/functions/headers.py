@@ -22,7 +22,7 @@ MONTH_NAMES = (
 )
 
 _DAY_COLUMN = re.compile(r"day_(\d\d?)_(\d\d?)_(\d{4})", re.ASCII)
-_MONTH_COLUMN = re.compile(rf"({'|'.join(MONTH_NAMES)})_(?!0000)(\d{{4}})_(.+)", re.ASCII | re.DOTALL)
+_MONTH_COLUMN = re.compile(rf"({'|'.join(MONTH_NAMES)})_(?!0000)(\d{{4}})_(?s:(.+))", re.ASCII)
 
 
 class MonthColumn(NamedTuple):

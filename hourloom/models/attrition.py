@@ -23,7 +23,7 @@ def predict_attrition(attendance: DataFrame, month: date) -> DataFrame:
     """Score everybody who was present in `month` with the `risk` of being absent for all the next.
 
     A logistic regression learns from earlier months whose outcome was known by the end of `month`.
-    `dropped_out` is what then happened; it is there to judge the score and never feeds it.
+    `dropped_out` is what then happened; it is there to assess the score and never feeds it.
     """
     by_month = Window.partitionBy("member_id").orderBy("month_start")
     next_is_known = F.lead("month_start").over(by_month) == F.add_months("month_start", 1)
@@ -46,14 +46,15 @@ def predict_attrition(attendance: DataFrame, month: date) -> DataFrame:
 
 
 def _fit_risk(examples: DataFrame) -> Column:
-    left, stayed = examples.agg(F.count_if("dropped_out"), F.count_if(~F.col("dropped_out"))).first()
+    outcome = F.col("dropped_out")
+    left, stayed = examples.agg(F.count_if(outcome), F.count_if(~outcome)).first()
     if not left or not stayed:
         return F.lit((left + 1) / (left + stayed + 2))
     # Equal examples become one with a weight, so the solver iterates over a few thousand rows at
     # most, however many members there are.
     weighted = examples.groupBy(*_FEATURES, "dropped_out").count()
     training = weighted.select(
-        feature_vector(list(_FEATURES)), F.col("dropped_out").cast("int").alias("label"), "count"
+        feature_vector(list(_FEATURES)), outcome.cast("int").alias("label"), "count"
     )
     model = LogisticRegression(regParam=0.001, weightCol="count").fit(training)
     return 1 / (1 + F.exp(-linear_score(model, list(_FEATURES))))

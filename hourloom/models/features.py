@@ -21,7 +21,8 @@ def linear_score(
     model: LinearRegressionModel | LogisticRegressionModel, names: Sequence[str]
 ) -> Column:
     """A fitted linear model as a plain expression, so that scoring builds no vectors."""
-    terms = (F.col(name) * float(weight) for name, weight in zip(names, model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(names, weights))
     return add_up(terms) + model.intercept
 
 

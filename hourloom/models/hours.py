@@ -23,7 +23,7 @@ def forecast_effective_hours(records: DataFrame, month: date) -> DataFrame:
     """Forecast the effective hours in `month` of everybody who reported in the month before.
 
     A weighted linear regression learns how one month's hours per weekday follow from the months
-    before it. It sees no record of `month` or later; `actual_hours` is there only to judge it.
+    before it. It sees no record of `month` or later; `actual_hours` is there only to assess it.
     """
     start, forecast_month = F.col("month_start"), F.lit(month)
     by_month = Window.partitionBy("member_id").orderBy("month_start")

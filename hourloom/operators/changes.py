@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.text import is_blank, is_present, trimmed
+from hourloom.operators.joins import join_lookup
 from hourloom.schema import REPORT_SCHEMA
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -36,12 +37,12 @@ def upserted_records(winners: DataFrame) -> DataFrame:
 
 def unchanged_records(report: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows that no change names, including those without an `entry_id`."""
-    return report.join(winners.select("entry_id"), "entry_id", "left_anti")
+    return join_lookup(report, winners.select("entry_id"), ["entry_id"], "left_anti")
 
 
 def replaced_records(report: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows that a change replaces or deletes."""
-    return report.join(winners.select("entry_id"), "entry_id", "left_semi")
+    return join_lookup(report, winners.select("entry_id"), ["entry_id"], "left_semi")
 
 
 def _mark_rejection_reason() -> Column:

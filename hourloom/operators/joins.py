@@ -1,18 +1,52 @@
-"""Joins in the shapes whose hot keys adaptive execution can split over many tasks."""
+"""Joins that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most that is ever broadcast on purpose, measured as uncompressed JSON.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# A key is salted if it has more than one in this many rows, so there are at most this many.
+_MAX_HOT_KEYS = 200
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join unaggregated `rows` to a stored table with one row per key.
+
+    A lookup that is measured to be small is broadcast, and the rows stay where they are. Otherwise
+    the hot keys, null among them, are salted: each task's rows of such a key go to a reducer of
+    their own, and the key's lookup row is copied to all of those. `how` is any join that does not
+    keep unmatched lookup rows.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+
+    key = F.xxhash64(*on)
+    reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key.isin(_frequent_values(rows, key)), reducers).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    sketch = F.expr(f"approx_top_k(value, {_MAX_HOT_KEYS}, {20 * _MAX_HOT_KEYS})")
+    total, heaviest = rows.select(value.alias("value")).agg(F.count("*"), sketch).first()
+    return [item for item, count in heaviest if count * _MAX_HOT_KEYS > total]
+
 
 def join_aggregate(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a table grouped by that key.
+    """Join `rows` to a table just grouped by the key, leaving hot keys to adaptive execution.
 
     Spark would run the join inside the grouping's tasks to save a shuffle, and it can then no
-    longer split the key. Rebalancing the grouped side, which is the smaller, prevents that.
+    longer split a key. Rebalancing the grouped side, which is the smaller, prevents that.
     """
     return rows.join(per_key.hint("rebalance"), list(on), how)
 

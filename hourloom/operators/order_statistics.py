@@ -61,7 +61,9 @@ def values_at(values: DataFrame, keys: Sequence[str], positions: Mapping[str, Co
     )
 
 
-def percentiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+def percentiles(
+    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
     """Per group of a `histogram`, its size `n` and each named percentile, interpolated linearly."""
     exact = {name: (F.col("n") - 1) * fraction for name, fraction in fractions.items()}
     neighbours = {

@@ -40,13 +40,14 @@ def apply_attendance_marks(
     """
     keys = ["member_id", "month_start"]
     table.recover()
-    before = materialize(table.read().groupBy(*keys).agg(F.count_if("present").alias("days_before")))
+    present_days = F.count_if("present")
+    before = materialize(table.read().groupBy(*keys).agg(present_days.alias("days_before")))
     overwrite_table(rejected_marks(marks), quarantine_target)
     table.upsert_newest(usable_marks(marks), MARK_KEY, MARK_ORDER)
     after = (
         table.read()
         .groupBy(*keys)
-        .agg(F.count_if("present").alias("days_after"), F.count("mark_id").alias("marked_days"))
+        .agg(present_days.alias("days_after"), F.count("mark_id").alias("marked_days"))
     )
     compared = after.join(before, keys, "left").fillna(0, ["days_before"])
     return compared.select(*keys, "days_before", "days_after", "marked_days")

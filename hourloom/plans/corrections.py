@@ -19,8 +19,9 @@ from hourloom.operators.changes import (
     winning_changes,
 )
 from hourloom.operators.cleaning import parse_months
+from hourloom.operators.joins import join_lookup
 from hourloom.operators.records import valid_records
-from hourloom.operators.totals import add_time_buckets, sum_monthly_hours
+from hourloom.operators.totals import add_time_buckets, sum_monthly_hours, sum_monthly_metrics
 from hourloom.schema import DEFAULT_YEAR, HOUR_MEASURES, IDENTITY, REPORT_SCHEMA, table_schema
 from hourloom.sources.partitioned import PartitionedTable
 from hourloom.sources.scratch import materialize
@@ -51,7 +52,10 @@ def apply_report_changes(table: PartitionedTable, changes: DataFrame) -> None:
 def totals_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Records and hour measures per identity and month, stored by month."""
     schema = table_schema(
-        (IDENTITY, "string"), ("month_start", "date"), ("records", "long"), (HOUR_MEASURES, "double")
+        (IDENTITY, "string"),
+        ("month_start", "date"),
+        ("records", "long"),
+        (HOUR_MEASURES, "double"),
     )
     return PartitionedTable(spark, path, schema, "month_start")
 
@@ -68,11 +72,10 @@ def refresh_monthly_totals(table: PartitionedTable, report: DataFrame, changes:
     would leave rounding residue, and a second run would subtract them again.
     """
     winners = materialize(winning_changes(changes))
-    upserts = upserted_records(winners)
-    moved = valid_records(replaced_records(report, winners).unionByName(upserts), metrics=())
-    months = table.partitions_of(moved)
-    records = valid_records(unchanged_records(report, winners).unionByName(upserts))
-    table.rewrite(months, lambda _: sum_monthly_hours(records.where(table.within(months))))
+    stored, upserts = _record_hours(report), _record_hours(upserted_records(winners))
+    months = table.partitions_of(replaced_records(stored, winners).unionByName(upserts))
+    records = unchanged_records(stored.where(table.within(months)), winners).unionByName(upserts)
+    table.rewrite(months, lambda _: sum_monthly_metrics(records, IDENTITY, HOUR_MEASURES))
 
 
 def changed_monthly_hours(
@@ -84,11 +87,13 @@ def changed_monthly_hours(
     new totals from a single read of the report.
     """
     winners = materialize(winning_changes(changes))
-    stored = report.join(winners.select("entry_id", "op"), "entry_id", "left").withColumns(
-        {"old": F.lit(True), "new": F.col("op").isNull()}
+    stored = join_lookup(
+        _record_hours(report, year), winners.select("entry_id", "op"), ["entry_id"], "left"
+    )
+    upserts = _record_hours(upserted_records(winners), year)
+    records = stored.selectExpr("* EXCEPT (op)", "true AS old", "op IS NULL AS new").unionByName(
+        upserts.selectExpr("*", "false AS old", "true AS new")
     )
-    upserts = upserted_records(winners).withColumns({"old": F.lit(False), "new": F.lit(True)})
-    records = valid_records(stored.unionByName(upserts, allowMissingColumns=True), year)
 
     measures = {
         f"{side}_{name}": F.sum(F.when(F.col(side), F.col(name)))
@@ -101,8 +106,7 @@ def changed_monthly_hours(
         .when(any_of(map(_differs, HOUR_MEASURES)), "changed")
     )
     return (
-        add_time_buckets(records)
-        .groupBy(*IDENTITY, "month_start")
+        records.groupBy(*IDENTITY, "month_start")
         .agg(*(total.alias(name) for name, total in measures.items()))
         .select(*IDENTITY, "month_start", kind.alias("change_kind"), *measures)
         .dropna(subset="change_kind")
@@ -119,5 +123,11 @@ def report_as_of(report: DataFrame, changes: DataFrame, instant: datetime) -> Da
     return unchanged_records(submitted, winners).unionByName(upserted_records(winners))
 
 
+def _record_hours(report: DataFrame, year: int | None = None) -> DataFrame:
+    """Valid records cut down to what totals need, in case a join has to shuffle them."""
+    records = add_time_buckets(valid_records(report, year))
+    return records.select("entry_id", *IDENTITY, "month_start", *HOUR_MEASURES)
+
+
 def _differs(measure: str) -> Column:
     return F.round(f"old_{measure}", 6) != F.round(f"new_{measure}", 6)

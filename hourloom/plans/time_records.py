@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.checks import check_columns
+from hourloom.operators.joins import join_lookup
 from hourloom.operators.records import CLEAN_COLUMNS, rejected_records, valid_records
 from hourloom.schema import IDENTITY, METRICS, REPORT_COLUMNS
 from hourloom.sources.partitioned import PartitionedTable
@@ -49,7 +50,7 @@ def mark_repeats(records: DataFrame) -> DataFrame:
         .where(F.col("versions") > 1)
     )
     superseded = F.col("versions").isNotNull() & ~F.col("submitted_at").eqNullSafe(F.col("latest"))
-    versioned = numbered.join(materialize(resubmitted), "entry_id", "left").withColumns(
+    versioned = join_lookup(numbered, materialize(resubmitted), ["entry_id"], "left").withColumns(
         {"superseded": superseded, "content": F.struct(*_CONTENT)}
     )
 
@@ -64,7 +65,7 @@ def mark_repeats(records: DataFrame) -> DataFrame:
         .when(F.col("row_id") != F.col("first_row"), "duplicate")
         .otherwise("kept")
     )
-    marked = versioned.join(materialize(repeated), "content", "left")
+    marked = join_lookup(versioned, materialize(repeated), ["content"], "left")
     return marked.select(*records.columns, outcome.alias("outcome"))
 
 

@@ -165,7 +165,7 @@ def report_export_revisions(exports: DataFrame, sheet_rows: DataFrame) -> DataFr
     """
     current = current_exports(exports, ["report"])
     previous = current_exports(exports.join(current, "export_id", "left_anti"), ["report"])
-    both = current.withColumn("is_new", F.lit(True)).union(previous.withColumn("is_new", F.lit(False)))
+    both = current.selectExpr("*", "true AS is_new").union(previous.selectExpr("*", "false"))
     layouts = materialize(export_layouts(both, sheet_rows).where(F.col("fault").isNull()))
 
     new, old = F.count_if("is_new"), F.count_if(~F.col("is_new"))

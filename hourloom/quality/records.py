@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.numbers import add_up, number_or_zero, number_sql, parse_number
 from hourloom.functions.text import is_blank, text_array, trimmed
+from hourloom.operators.joins import join_aggregate, join_lookup
 from hourloom.operators.order_statistics import histogram, percentiles
 from hourloom.operators.records import rejected_records, valid_records
 from hourloom.schema import DEFAULT_YEAR, METRICS, MINUTE_METRICS
@@ -85,7 +86,7 @@ def effective_hour_outliers(report: DataFrame, year: int = DEFAULT_YEAR) -> Data
         .where(hours.isNotNull())
     )
     values = histogram(records, peers, hours)
-    centred = values.join(percentiles(values, peers, {"peer_median": 0.5}), peers)
+    centred = join_aggregate(values, percentiles(values, peers, {"peer_median": 0.5}), peers)
     centre = [*peers, "peer_median"]
     distance = F.abs(F.col("value") - F.col("peer_median"))
     distances = histogram(centred, centre, distance, F.col("weight"))
@@ -93,7 +94,7 @@ def effective_hour_outliers(report: DataFrame, year: int = DEFAULT_YEAR) -> Data
 
     score = F.try_divide(_MAD_TO_Z * (hours - F.col("peer_median")), F.col("peer_mad"))
     return (
-        records.join(materialize(spread), peers)
+        join_lookup(records, materialize(spread), peers)
         .select(*records.columns, "peer_median", "peer_mad", score.alias("score"))
         .where(F.abs("score") > _OUTLIER_SCORE)
     )

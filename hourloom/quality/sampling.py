@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.operators.order_statistics import histogram, values_at
+from hourloom.operators.joins import join_lookup
+from hourloom.operators.order_statistics import values_at
 from hourloom.sources.scratch import materialize
 
 _STRATUM = ["month_start", "resource_type"]
@@ -36,7 +37,7 @@ def audit_sample(records: DataFrame, one_in: int = 50, seed: int = 0) -> DataFra
     )
     last_winners = values_at(tickets, _STRATUM, {"last_winner": F.ceil(F.col("n") / one_in) - 1})
     return (
-        tickets.join(materialize(last_winners), _STRATUM)
+        join_lookup(tickets, materialize(last_winners), _STRATUM)
         .where(F.col("value") <= F.col("last_winner"))
         .selectExpr(*_STRATUM, "n AS stratum_records", *(f"value.{name}" for name in _SHOWN))
     )

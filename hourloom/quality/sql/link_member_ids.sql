@@ -15,7 +15,8 @@ links AS (
     WHERE key <> ''
 ),
 reached(origin, member_id) AS (
-    SELECT member_id, member_id FROM named ANTI JOIN (FROM links WHERE other < member_id) USING (member_id)
+    SELECT member_id, member_id
+    FROM named ANTI JOIN (FROM links WHERE other < member_id) USING (member_id)
     UNION
     SELECT origin, other FROM reached JOIN links USING (member_id) WHERE other > origin
 )

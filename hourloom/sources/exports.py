@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hourloom.functions.dates import date_in_format
 from hourloom.functions.text import count_present, trimmed
 from hourloom.operators.changes import newest_per_key
+from hourloom.operators.joins import join_lookup
 from hourloom.schema import REPORT_COLUMNS, ROSTER_COLUMNS
 
 DayOfHeader = Callable[[Column], Column]
@@ -103,7 +104,7 @@ def export_layouts(exports: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 def data_rows(rows: DataFrame, layouts: DataFrame, key: str = "export_id") -> DataFrame:
     """The rows below the header of each sound sheet, together with the sheet's layout."""
     sound = layouts.where(F.col("fault").isNull())
-    return rows.join(sound, key).where(F.col("row_no") > F.col("header_no"))
+    return join_lookup(rows, sound, [key]).where(F.col("row_no") > F.col("header_no"))
 
 
 def cell_at(position: Column) -> Column:

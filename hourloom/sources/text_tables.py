@@ -39,6 +39,7 @@ def scan_text_table(
     Fails if the source has no header, and warns if it has no rows. A reader that handles nulls
     itself should set `keep_nulls`, which lets its filters reach the files.
     """
+    check_format(format)
     stored, header = _scan_csv(spark, path) if format == "csv" else _scan(spark, path, format)
     as_text = _text if keep_nulls else _text_or_blank
     cells = (f"{as_text(old)} AS {quoted(new)}" for old, new in zip(stored.columns, header))
@@ -80,7 +81,7 @@ def scan_csv_cells(spark: SparkSession, path: str, max_columns: int) -> DataFram
 def _scan(spark: SparkSession, path: str, format: str) -> tuple[DataFrame, list[str]]:
     """The rows and the header of a self-describing source."""
     try:
-        rows = spark.table(path) if format == "table" else spark.read.load(path, check_format(format))
+        rows = spark.table(path) if format == "table" else spark.read.load(path, format)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -21,7 +21,7 @@ MAX_PAUSE_SECONDS = 30 * 60
 
 
 def sittings_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Every sitting, by month of submission. One that runs over a month's end is stored in parts."""
+    """Every sitting, by month of submission. One that spans a month's end is stored in parts."""
     schema = table_schema(
         ("member_id", "string"),
         (("first_at", "last_at"), "timestamp"),
@@ -44,7 +44,8 @@ def maintain_sittings(report: DataFrame, table: PartitionedTable) -> DataStreamW
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        slots = batch.groupBy(*keys, time_slot("submitted_at", MAX_PAUSE_SECONDS).alias("slot")).agg(
+        slot = time_slot("submitted_at", MAX_PAUSE_SECONDS).alias("slot")
+        slots = batch.groupBy(*keys, slot).agg(
             F.min("submitted_at").alias("first_at"),
             F.max("submitted_at").alias("last_at"),
             F.count("*").alias("records"),
@@ -63,7 +64,8 @@ def maintain_sittings(report: DataFrame, table: PartitionedTable) -> DataStreamW
 def backfill_sittings(table: PartitionedTable, min_work_days: int = 3) -> DataFrame:
     """The sittings, open or not, in which a member filled in at least `min_work_days` days."""
     parts = table.read()
-    near_month_end = _month_of(F.col("first_at") - _pause()) != _month_of(F.col("last_at") + _pause())
+    earliest, latest = F.col("first_at") - _pause(), F.col("last_at") + _pause()
+    near_month_end = _month_of(earliest) != _month_of(latest)
     whole = parts.where(~near_month_end).drop("submitted_month")
     work_days = F.size("work_dates").cast("long").alias("work_days")
     return (

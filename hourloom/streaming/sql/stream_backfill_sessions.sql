@@ -7,7 +7,8 @@ WITH paused AS (
 SELECT member_id, min(submitted_at) AS first_at, max(submitted_at) AS last_at, count(*) AS records,
        count(DISTINCT work_date) AS work_days, sum(effective_hours) AS effective_hours
 FROM (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY member_id ORDER BY submitted_at) AS sitting
+    SELECT *,
+           count(*) FILTER (starts) OVER (PARTITION BY member_id ORDER BY submitted_at) AS sitting
     FROM paused
 )
 GROUP BY member_id, sitting

@@ -26,7 +26,9 @@ from hourloom.streaming.feeds import cached
 def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The monthly summary, in buckets that each hold all rows of their identities."""
     schema = table_schema(
-        ("bucket", "long"), ((*BREAKDOWN_IDS, "month_label"), "string"), (SUMMARY_MEASURES, "double")
+        ("bucket", "long"),
+        ((*BREAKDOWN_IDS, "month_label"), "string"),
+        (SUMMARY_MEASURES, "double"),
     )
     return PartitionedTable(spark, path, schema, "bucket")
 

@@ -21,16 +21,20 @@ from hourloom.schema import (
 )
 from tests.builders import arrow_table, at, text_table
 
-MEMBERS = ["M0"] * 8 + [f"M{n}" for n in range(1, 13)] + [" M1\t", "m1", "M-2", "??", "", "\xa0", None]
-NAMES = ["Ada Lo", "ada  lo", "Ada Lu", "Zo\xeb Ka", "Zoë Ka", "Bo\U0001f600", "Bo", " ", None]
-ROLES = ["QA", "QA", "Lead", " QA　", "qa", "", None]
+MEMBERS = ["M0"] * 8 + [f"M{n}" for n in range(1, 13)]
+MEMBERS += [" M1\t", "m1", "M-2", "??", "", "\xa0", None]
+NAMES = ["Ada Lo", "ada  lo", "Ada Lu", "Zo\xeb Ka", "Zoe\u0308 Ka"]
+NAMES += ["Bo\U0001f600", "Bo", " ", None]
+ROLES = ["QA", "QA", "Lead", " QA\u3000", "qa", "", None]
 MONTHS = ["2026-01", "2026-1", "2026-02", " 2026-02\n", "2026-05", "2026-11", "2026-12"] * 3 + [
     *("2025-12", "1926-03", "2026-13", "2026-001", "0000-01", "2026-01-15", "٢٠٢٦-01", " ", None)
 ]
-NUMBERS = ["", None, "0", "0.0", "8", "7.50", "7.5", "30", "-7.5", "-0", "1e2", " .5 ", "6."] * 2 + [
+NUMBERS = [
+    *["", None, "0", "0.0", "8", "7.50", "7.5", "30", "-7.5", "-0", "1e2", " .5 ", "6."] * 2,
     *("1,200", "1d", "2f", "NaN", "0x1p3", "4.5.0", ".", "３０", "\xa05", "5\x1c", "\xa0", "1_000")
 ]
-MARKS = ["P", "Leave", "0", " p ", "✓", "", "", "", "", None, "\xa0", " UNAVAILABLE\t", "unavailable"]
+MARKS = ["P", "Leave", "0", " p ", "✓"]
+MARKS += ["", "", "", "", None, "\xa0", " UNAVAILABLE\t", "unavailable"]
 JOINING_DATES = [
     *("2026-01-05", "1/2/2026", "13/1/2026", "2-2-2026", " jan 7, 2025 ", "3-MAY-2026", "20251231"),
     *("2025-02-30", "0000-01-01", "2026-1-5 9:30:00", "1/2/2026 10:05:00", "TBD", "", None),
@@ -83,7 +87,7 @@ def _record(draw: random.Random) -> dict:
         **{metric: draw.choice(NUMBERS) for metric in METRICS if draw.random() < 0.7},
         "work_date": draw.choice(WORK_DATES),
         "project_code": draw.choice(["A", " A ", "B", "", None, f"P{draw.randrange(200)}"]),
-        "remarks": draw.choice([None, "", ' a, "b"\n\\c\\', "#x\r\ny\r", '""', "﻿", "\\N"]),
+        "remarks": draw.choice([None, "", ' a, "b"\n\\c\\', "#x\r\ny\r", '""', "\ufeff", "\\N"]),
         "submitted_at": _instant(draw) if draw.random() < 0.6 else None,
     }
 

@@ -35,7 +35,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Generated tables that are large enough to judge a model or an estimate on."""
+    """Generated tables that are large enough to assess a model or an estimate on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -40,7 +40,10 @@ def edit_distance(a, b):
 
 def test_percentiles_are_exact_when_a_group_spans_many_slices(spark, configure):
     configure(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "9",
+        }
     )
     draw = random.Random(0)
     groups = {
@@ -94,8 +97,9 @@ def test_rollup_over_a_deep_line_circles_and_several_leads(spark):
 
 def test_no_pair_within_one_edit_is_missed(spark):
     draw = random.Random(0)
+    letters = "ab \xe9\U0001f600"
     left, right = (
-        [(n, "".join(draw.choices("ab \xe9\U0001f600", k=draw.randrange(1, 6)))) for n in range(200)]
+        [(n, "".join(draw.choices(letters, k=draw.randrange(1, 6)))) for n in range(200)]
         for _ in range(2)
     )
     pairs = ((i, j, edit_distance(a, b)) for i, a in left for j, b in right)
@@ -106,6 +110,6 @@ def test_no_pair_within_one_edit_is_missed(spark):
 
 
 def test_folding_ignores_case_unicode_form_and_runs_of_spaces(spark):
-    names = sheet(spark, ["name"], ["ZOË   Ka"], ["zo\xeb ka"], ["Zoe\tKa"])
+    names = sheet(spark, ["name"], ["ZOE\u0308   Ka"], ["zo\xeb ka"], ["Zoe\tKa"])
     folded = rows_in_order(names.select(fold_name(F.col("name"))))
     assert folded == [("zo\xeb ka",), ("zo\xeb ka",), ("zoe\tka",)]

@@ -5,7 +5,6 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from hourloom.errors import ConfigurationError
 from hourloom.functions.dates import month_from_label, month_label, parse_month, utc_date
@@ -27,7 +26,7 @@ def random_texts(alphabet, count=4000):
 
 
 def test_trimming_is_that_of_python(spark):
-    texts = random_texts([*WHITESPACE, *"a!~\x7f\xe9​\0\U0001f600" * 3])
+    texts = random_texts([*WHITESPACE, *"a!~\x7f\xe9\u200b\0\U0001f600" * 3])
     assert evaluate(spark, trimmed("cell"), texts) == {text: text.strip() for text in texts}
     assert evaluate(spark, trimmed("cell"), [None]) == {None: ""}
 
@@ -60,7 +59,7 @@ def test_headers_with_dots_and_backticks_are_plain_names(spark):
 
 def test_only_blank_and_unavailable_are_absent(spark):
     present = ["P", "Leave", "Absent", "0", "Unavailble", "unavailable today", "✓", " ~ "]
-    absent = [None, "", "\xa0\t", "unavailable", " UNAVAILABLE　"]
+    absent = [None, "", "\xa0\t", "unavailable", " UNAVAILABLE\u3000"]
     expected = dict.fromkeys(present, True) | dict.fromkeys(absent, False)
     assert evaluate(spark, is_present("cell"), expected) == expected
 
@@ -79,7 +78,7 @@ def test_months(spark):
 
 
 def test_labels_lead_back_to_their_months(spark):
-    labels = ["March - 2026", "March - 2026 Active Days", "MARCH - 2026_QA", "march_2026_qa_minutes"]
+    labels = ["March - 2026", "March - 2026 Active Days", "MARCH - 2026_QA", "march_2026_bonus"]
     expected = dict.fromkeys(labels, "March - 2026") | dict.fromkeys(["notes", "March", "", None])
     assert evaluate(spark, month_label(month_from_label("cell")), expected) == expected
 
@@ -106,7 +105,8 @@ def test_date_formats_can_be_changed(spark):
 
 
 def test_the_utc_date_ignores_the_session_zone(spark):
-    instants = table(spark, "at timestamp", [[at("2026-03-15 00:00")], [at("1969-12-31 23:59:59.5")]])
+    edges = [[at("2026-03-15 00:00")], [at("1969-12-31 23:59:59.5")]]
+    instants = table(spark, "at timestamp", edges)
     dates = rows_in_order(instants.select(utc_date("at")))
     assert dates == [(date(2026, 3, 15),), (date(1969, 12, 31),)]
 

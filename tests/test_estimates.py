@@ -25,7 +25,7 @@ def data_dir(spark, tmp_path_factory):
     members = ["M0"] * 330 + ["H2"] * 24 + ["H1"] * 7 + [" ", None]
     rows = [
         record(
-            members[at] if (at := draw.randrange(1000)) < len(members) else f"M{draw.randrange(30_000)}",
+            draw.choice(members) if draw.random() < 0.363 else f"M{draw.randrange(30_000)}",
             draw.choice(["2026-01", "2026-1", "2026-02", "2026-05", "2025-12", "bad"]),
             draw.choice([str(draw.gauss(3, 3)), str(draw.gauss(3, 3)), "8", "0", "1:30", None]),
             qa_minutes=draw.choice(["", "", "30", "45"]),
@@ -54,7 +54,8 @@ def this_year(records):
 def test_distinct_members_are_within_five_percent(spark, data_dir, records):
     months = pd.to_datetime(records.month_start).dt.to_period("M").dt
     labelled = (records.assign(label=months.strftime(form)) for form in ("%Y-%m", "%Y-Q%q", "%Y"))
-    exact = pd.concat(labelled).groupby(["project_code", "label"]).member_id.agg(["size", "nunique"])
+    periods = pd.concat(labelled).groupby(["project_code", "label"])
+    exact = periods.member_id.agg(["size", "nunique"])
     found = rows_of(queries.approx_distinct_members(spark, data_dir))
     assert [row[:3] for row in found] == [(*key, size) for key, size in exact["size"].items()]
     for (*_, estimate), members in zip(found, exact["nunique"]):

@@ -3,7 +3,6 @@
 from datetime import date
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from hourloom.models import attrition, hours, profiles, queries
@@ -51,7 +50,8 @@ def test_attrition_risk_ranks_leavers_first_without_seeing_the_future(spark, lar
         FROM present_dates GROUP BY member_id HAVING present_days > 0"""
     assert_same_table(scores.drop("risk"), exact(facts, large_sample_dir))
     rows = by_member(scores)
-    gaps = np.subtract.outer(rows.risk[rows.dropped_out].values, rows.risk[~rows.dropped_out].values)
+    left, stayed = rows.risk[rows.dropped_out], rows.risk[~rows.dropped_out]
+    gaps = np.subtract.outer(left.values, stayed.values)
     assert rows.risk.between(0, 1).all()
     assert np.mean(gaps > 0) + np.mean(gaps == 0) / 2 >= 0.85
 
@@ -115,7 +115,8 @@ def test_models_answer_with_nothing_to_learn_from(spark):
     assert rows_of(hours.impute_effective_hours(report), "estimated_hours") == [(None,)]
     assert rows_of(profiles.infer_resource_type(records), "predicted_type") == [(None,)] * 2
     assert rows_of(profiles.cluster_work_profiles(records)) == []
-    assert np.isfinite(by_member(hours.forecast_effective_hours(records, DECEMBER)).predicted_hours).all()
+    forecast = by_member(hours.forecast_effective_hours(records, DECEMBER))
+    assert np.isfinite(forecast.predicted_hours).all()
     grid = sheet(spark, ["member_id", "day_10_31_2026"], ["M1", "P"], ["M2", ""])
     assert rows_of(attrition.predict_attrition(grid, OCTOBER)) == [("M1", 1, True, 0.5)]
 
@@ -126,5 +127,6 @@ def test_models_answer_with_one_example(spark):
     records = valid_records(report)
     assert rows_of(profiles.infer_resource_type(records), "predicted_type") == [("QA",)] * 3
     assert rows_of(profiles.cluster_work_profiles(records), "distance") == [(0,), (0,)]
-    assert rows_of(hours.forecast_effective_hours(records, DECEMBER), "predicted_hours") == [(0,)] * 2
+    forecast = hours.forecast_effective_hours(records, DECEMBER)
+    assert rows_of(forecast, "predicted_hours") == [(0,)] * 2
     assert 0 <= hours.impute_effective_hours(report).first().estimated_hours <= 24

@@ -54,6 +54,7 @@ def attendance(spark):
 @pytest.fixture(scope="module")
 def report(spark):
     ada, bo = person("Ada", "Annotator", "Full"), person("Bo", "Annotator", "Full")
+    promoted = person("Bo", "Lead", "Full")
     junk = {"annotation_minutes": "1,200", "qa_minutes": "n/a", "crosscheck_minutes": "1d"}
     minutes = {"annotation_minutes": "120", "qa_minutes": "30", "meeting_minutes": "15"}
     return report_of(
@@ -61,7 +62,7 @@ def report(spark):
         record("M1", "2026-01", "7.5", **ada, **minutes, total_logged_hours="8"),
         record(" M1", " 2026-1", "2.5", **ada | {"full_name": "Ada "}, **junk, break_minutes="45"),
         record("M2", "2026-01", "4", **bo, annotation_minutes="60"),
-        record("M2", "2026-02", "6", **person("Bo", "Lead", "Full"), resource_training_minutes="90"),
+        record("M2", "2026-02", "6", **promoted, resource_training_minutes="90"),
         record("M3", "2026-04", "-1", **person("Cy", "QA", ""), qa_minutes="1e2"),
         record("M4", "2026-01", "5", **person("Di", "QA", "Half")),
         record("M10", "2026-01", "", **person("Ed", "QA", "Half"), total_logged_hours="9"),
@@ -89,8 +90,9 @@ def test_a_run_publishes_both_tables_in_order_and_logs_its_stages(spark, setting
         job.run_monthly_report(spark, settings)
 
     assert published(spark, settings.summary_target) == SUMMARY
-    hours = ["effective_work_hour", "final_working_hour", "client_billing_hours", "total_logged_hours"]
-    metrics, days = [*hours, *MINUTE_METRICS], ["active_days", "active_days_office_hours"]
+    hours = ["effective_work_hour", "final_working_hour", "client_billing_hours"]
+    metrics = [*hours, "total_logged_hours", *MINUTE_METRICS]
+    days = ["active_days", "active_days_office_hours"]
     layout = {
         "december_2025": days,
         "january_2026": metrics + days,
@@ -100,7 +102,7 @@ def test_a_run_publishes_both_tables_in_order_and_logs_its_stages(spark, setting
     header = [*BREAKDOWN_IDS, *(f"{month}_{name}" for month in layout for name in layout[month])]
     assert spark.read.parquet(settings.breakdown_target).columns == header
     wide = [dict(zip(header, row)) for row in published(spark, settings.breakdown_target)]
-    shown = ("member_id", "january_2026_total_logged_hours", "january_2026_active_days_office_hours")
+    shown = ("member_id", "january_2026_total_logged_hours", f"january_2026_{days[1]}")
     assert [tuple(row[name] for name in shown) for row in wide] == [
         *(("M1", 8, 16), ("M10", 9, None), ("M2", 0, 8), ("M2", 0, 8)),
         *(("M3", 0, None), ("M4", 0, 16), ("M4", 0, 0)),

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourloom.catalog import all_queries
-from hourloom.operators.joins import join_activity
+from hourloom.operators import joins
+from hourloom.operators.joins import join_activity, join_lookup
+from tests.builders import rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -58,7 +60,12 @@ def test_leaders_are_picked_before_the_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["monthly_metric_totals", "audit_row_counts", "time_record_violations", "changed_monthly_hours"],
+    [
+        "monthly_metric_totals",
+        "audit_row_counts",
+        "time_record_violations",
+        "changed_monthly_hours",
+    ],
 )
 def test_generated_code_is_small_enough_for_the_jvm_to_compile(
     spark, sample_dir, configure, capsys, name
@@ -89,3 +96,19 @@ def test_a_hot_member_is_split_over_tasks_on_either_side_of_the_roster_join(
     tasks = pairs.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     per_task = tasks[tasks.member_id == 0].task.value_counts()
     assert per_task.sum() == 30_000 and per_task.max() <= 10_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_and_null_keys_are_salted_if_a_lookup_is_large(spark, configure, monkeypatch, how):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "16"})
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END").alias("key")
+    rows = spark.range(9000, numPartitions=18).select(key)
+    lookup = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS found")
+    assert "BroadcastHashJoin" in executed_plan(join_lookup(rows, lookup, ["key"], how))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    joined = join_lookup(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert tasks.groupby(["key", "task"], dropna=False).size().max() <= 1000

@@ -69,11 +69,12 @@ def test_the_basis_says_whether_the_witnesses_agree(spark):
 
 
 def test_months_and_joining_dates(spark):
-    march = ["2026/03", "202603", "Mar 2026", "2026–03", "26-03", "2026-003", "2026-03-15", "3/2026"]
+    march = ["2026/03", "202603", "Mar 2026", "2026–03", "26-03", "2026-003", "3/2026"]
+    march += ["2026-03-15"]
     rows = [record(month=text) for text in [*march, "2026-3", " "]]
     rows += [record(month="2026-13", work_date=date(2026, 12, 9))]
     fifth = ["5.3.2024", "March 5th, 2024", "45356"]
-    roster = [*(["M1", text] for text in fifth), ["M1", "tbd"], ["M2", "rejoined"], [" M2", "1/2/2020"]]
+    roster = [["M1", text] for text in [*fifth, "tbd"]] + [["M2", "rejoined"], [" M2", "1/2/2020"]]
     expected = dict.fromkeys(march, "2026-03") | dict.fromkeys(fifth, "2024-03-05")
     expected |= {"2026-13": "2026-12", "tbd": None, "rejoined": "2020-01-02"}
     assert dict(rows_of(repairs(spark, rows, roster), "cell_text", "repaired_value")) == expected

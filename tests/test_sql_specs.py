@@ -3,6 +3,7 @@
 import pytest
 
 from hourloom.catalog import all_queries
+from hourloom.operators import joins
 from hourloom.sql_specs import all_specs
 from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_same_table, run_sql
@@ -26,6 +27,23 @@ def test_query_agrees_with_sql(spark, request, name, tables):
     assert_same_table(all_queries()[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "apply_report_changes",
+        "changed_monthly_hours",
+        "dedupe_time_records",
+        "effective_hour_outliers",
+        "refresh_monthly_totals",
+        "workbook_monthly_reports",
+    ],
+)
+def test_query_agrees_with_sql_without_broadcasts(spark, awkward_dir, configure, monkeypatch, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    assert_same_table(all_queries()[name](spark, awkward_dir), run_sql(SPECS[name], awkward_dir))
+
+
 def test_only_estimates_samples_and_models_have_no_sql():
     assert set(all_queries()) - set(SPECS) == {
         "approx_distinct_members",

@@ -63,7 +63,7 @@ def test_a_change_counts_once_if_the_job_stops_within_a_journal_write(
     assert rows_of(stored.read(), "key", "n") == [("a", 3), ("b", 2), ("c", 1)]
 
 
-def test_a_partition_that_was_deleted_but_not_yet_replaced_comes_back(stored, monkeypatch, tmp_path):
+def test_a_partition_deleted_but_not_yet_replaced_comes_back(stored, monkeypatch, tmp_path):
     save = PartitionedTable._save
 
     def stop_within_commit(self, rows, folder, mode):

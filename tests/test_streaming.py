@@ -66,7 +66,8 @@ def test_ingestion_keeps_real_repeats_and_adds_none(spark, rig):
         ("clean", JANUARY, 3, 3),
         ("invalid_month", None, 1, 0),
     ]
-    assert rows_of(quarantine.read(), "member_id", "effective_work_hour") == [(" ", "5"), ("M1", "?")]
+    rejected = rows_of(quarantine.read(), "member_id", "effective_work_hour")
+    assert rejected == [(" ", "5"), ("M1", "?")]
 
 
 def test_only_a_newer_upsert_revives_a_deleted_entry(spark, rig):
@@ -147,7 +148,8 @@ def test_a_late_record_joins_two_sittings_across_the_end_of_a_month(spark, rig):
 def test_a_record_answers_its_mark_whichever_arrives_first(spark, rig):
     table = reminders.reminders_table(spark, rig.path("reminders"))
     answers = reminders.answers_log(spark, rig.path("answers"))
-    job = reminders.maintain_reminders(rig.feed(MARK_SCHEMA), rig.feed(REPORT_SCHEMA), table, answers)
+    feeds = rig.feed(MARK_SCHEMA), rig.feed(REPORT_SCHEMA)
+    job = reminders.maintain_reminders(*feeds, table, answers)
     marks = [mark(n, f"M{n}", FIFTH, "P", "2026-01-05 12:00") for n in range(3)]
 
     def sent(member, when):

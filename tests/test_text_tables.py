@@ -11,8 +11,8 @@ from hourloom.sources.attendance_files import load_attendance_files
 from hourloom.sources.text_tables import FORMATS, overwrite_table, scan_text_table
 from tests.builders import rows_of, sheet
 
-CELLS = [" padded\t", 'say "hi", ok', "back\\slash\\", '\\"', "a\nb\r\nc\r", "\n", "#x", "08", "NaN"]
-CELLS += ["メリ \U0001f600", "x" * 50_000, '""', "a", ""]
+CELLS = [" padded\t", 'say "hi", ok', "back\\slash\\", '\\"', "a\nb\r\nc\r", "\n", "#x"]
+CELLS += ["08", "NaN", "メリ \U0001f600", "x" * 50_000, '""', "a", ""]
 
 
 def deliver(folder, **files):
@@ -47,11 +47,13 @@ def test_a_header_without_rows_warns(spark, tmp_path, caplog):
 
 
 def test_windows_files_and_ragged_rows_are_read(spark, tmp_path):
-    loaded = scan_text_table(spark, deliver(tmp_path, a="﻿x,y\r\n1\r\n2,3,4\r\n"), "csv")
+    loaded = scan_text_table(spark, deliver(tmp_path, a="\ufeffx,y\r\n1\r\n2,3,4\r\n"), "csv")
     assert (loaded.columns, rows_of(loaded)) == (["x", "y"], [("1", ""), ("2", "3")])
 
 
-@pytest.mark.parametrize("headers", [("x,y", "y,x"), ("x,y", "x,y,z"), ("x,y", "x,Y"), ("x,,y", "y,,x")])
+@pytest.mark.parametrize(
+    "headers", [("x,y", "y,x"), ("x,y", "x,y,z"), ("x,y", "x,Y"), ("x,,y", "y,,x")]
+)
 def test_files_with_different_headers_fail(spark, tmp_path, headers):
     folder = deliver(tmp_path, a=f"{headers[0]}\n1,2\n3,4\n", b=f"{headers[1]}\n1,2\n")
     with pytest.raises(DataValidationError, match="different headers"):
@@ -66,7 +68,9 @@ def test_a_repeated_day_header_is_not_renamed_away(spark, tmp_path):
 
 def test_each_attendance_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
-        "site 1 [jan]": 'member_id,joining_date,day_01_05_2026,day_1_5_2026\n"M1\n",,P,P\n ,,P,P\nM2\n',
+        "site 1 [jan]": (
+            'member_id,joining_date,day_01_05_2026,day_1_5_2026\n"M1\n",,P,P\n ,,P,P\nM2\n'
+        ),
         "february": "day_2_1_2026,day_02_30_2026,joining_date,member_id\n,P,,M1\nP,P,,M2\nP,,,M2\n",
     }
     january, february = date(2026, 1, 1), date(2026, 2, 1)

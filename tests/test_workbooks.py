@@ -6,6 +6,7 @@ from hourloom.plans import workbooks
 from hourloom.schema import REPORT_COLUMNS
 from tests.builders import at, rows_of, table
 
+EXPORT_COLUMNS = "export_id long, workbook_id long, kind string, exported_at timestamp"
 GRID = [["1/5/2026", "member_id", "joining_date"], ["P", "M1"]]
 REPORT = [list(REPORT_COLUMNS), ["2026-01", "M1", "Ada", "QA", "Full", "5"]]
 
@@ -27,7 +28,7 @@ def sheets(spark):
     listed = [(n, book, kind, at("2026-12-01")) for n, (book, kind, _) in enumerate(exports)]
     rows = [(n, *row) for n, (_, _, lines) in enumerate(exports) for row in enumerate(lines)]
     return (
-        table(spark, "export_id long, workbook_id long, kind string, exported_at timestamp", listed),
+        table(spark, EXPORT_COLUMNS, listed),
         table(spark, "export_id long, row_no long, cells array<string>", rows),
     )
 
