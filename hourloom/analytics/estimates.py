@@ -12,6 +12,9 @@ from hourloom.schema import METRICS
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 16 KB.
 _REGISTER_BITS = 14
+
+# At this size a quantile is off by less than 0.1% of the values, in about 100 KB.
+_KLL_SIZE = 4096
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -35,22 +38,22 @@ def approx_distinct_members(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_metric_quantiles(records: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def approx_metric_quantiles(records: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of each metric's non-zero values in each month.
 
-    Each estimate is one of the values, at most `rank_error` of their number from the true place.
+    Each estimate is one of the values, taken from a KLL sketch.
     """
-    fractions = ", ".join(map(str, _QUANTILES.values()))
     summaries = ", ".join(
         f"""struct(
             '{metric}' AS metric,
             count_if({metric} != 0) AS value_count,
-            percentile_approx(
-                if({metric} != 0, {metric}, NULL), array({fractions}), {math.ceil(1 / rank_error)}
-            ) AS quantiles)"""
+            kll_sketch_agg_double(if({metric} != 0, {metric}, NULL), {_KLL_SIZE}) AS sketch)"""
         for metric in METRICS
     )
-    quantiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES))
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in _QUANTILES.items()
+    )
     return (
         records.groupBy("month_start")
         .agg(F.expr(f"array({summaries})").alias("summaries"))

@@ -18,16 +18,7 @@ def reporting_line_rollup(records: DataFrame, attendance: DataFrame) -> DataFram
     the paths between people. Most members, though, lead nobody and have one lead. They are summed
     into that lead's crew first and need no paths of their own.
     """
-    hours = records.groupBy("member_id").agg(F.sum("effective_work_hour").alias("hours"))
-    lines = _reporting_lines(attendance)
-    # Whoever is named on just one line, as the one who reports, has one lead and no reports.
-    ends = lines.select(F.explode(F.array("member_id", "lead_id")).alias("member_id"))
-    members = (
-        ends.groupBy("member_id")
-        .agg((F.count("*") == 1).alias("in_crew"))
-        .join(hours, "member_id", "left")
-    )
-    lines = materialize(join_aggregate(lines, members, ["member_id"]))
+    lines = _reporting_lines(records, attendance)
     others = lines.where(~F.col("in_crew"))
     crews = (
         lines.where("in_crew")
@@ -49,10 +40,17 @@ def reporting_line_rollup(records: DataFrame, attendance: DataFrame) -> DataFram
     )
 
 
-def _reporting_lines(attendance: DataFrame) -> DataFrame:
-    return materialize(
+def _reporting_lines(records: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Each member and lead once, with the member's `hours` and whether they are `in_crew`."""
+    lines = materialize(
         roster_rows(attendance, ["lead_id"])
         .transform(drop_blank_keys, ["lead_id"])
         .where(F.col("member_id") != F.col("lead_id"))
         .distinct()
     )
+    # A member who is named on no other line has one lead and no reports.
+    ends = lines.select(F.explode(F.array("member_id", "lead_id")).alias("member_id"))
+    members = ends.groupBy("member_id").agg((F.count("*") == 1).alias("in_crew"))
+    hours = records.groupBy("member_id").agg(F.sum("effective_work_hour").alias("hours"))
+    described = members.join(hours, "member_id", "left")
+    return materialize(join_aggregate(lines, described, ["member_id"]))

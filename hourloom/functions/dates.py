@@ -100,5 +100,6 @@ def utc_date(instant: Cell) -> Column:
 
 
 def date_array(dates: Iterable[date]) -> Column:
-    """One or more dates as a constant array."""
-    return F.split(F.lit(",".join(map(date.isoformat, dates))), ",").cast("array<date>")
+    """Dates as a constant array."""
+    literals = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"CAST(array({literals}) AS ARRAY<DATE>)")

@@ -118,7 +118,10 @@ def bit_of_date(bits: str) -> Column:
 
 def member_days(attendance: DataFrame) -> DataFrame:
     """One row per member and date that has a day column, saying whether they were `present`."""
-    days = explode_days(member_months(attendance), grid_days(attendance).values())
+    # Months are tiny next to their days, so by size Spark would leave all of them to few tasks.
+    tasks = int(attendance.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months = member_months(attendance).repartitionByRange(tasks, "month_start", "member_id")
+    days = explode_days(months, grid_days(attendance).values())
     return days.select(
         "member_id", "month_start", "work_date", bit_of_date("day_bits").alias("present")
     )

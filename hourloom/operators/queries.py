@@ -213,4 +213,4 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = attendance.roster_activity(read_attendance(spark, data_dir))
-    return summary.summarize(_records(spark, data_dir), activity)
+    return summary.summarize(totals.add_time_buckets(_records(spark, data_dir)), activity)

@@ -39,7 +39,7 @@ def valid_records(
     The identity and any `project_code` are trimmed, `month_start` is added, and `metrics` become
     numbers. Other columns pass through. Repeated rows stay, because the report counts them.
     """
-    check_columns(report, REPORT_COLUMNS, "The time report")
+    check_columns(report, ("report_month", *IDENTITY, *metrics), "The time report")
     if year is None:
         dated = report.transform(parse_months).transform(drop_invalid_months)
     else:

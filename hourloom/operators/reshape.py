@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from hourloom.functions.dates import date_array
 from hourloom.functions.headers import month_column_name, month_columns
+from hourloom.functions.numbers import number_sql
 from hourloom.functions.text import quoted
 from hourloom.operators.checks import check_no_repeats
-from hourloom.operators.cleaning import coerce_numeric, drop_invalid_months
 from hourloom.operators.totals import sum_monthly_metrics
 from hourloom.schema import BREAKDOWN_IDS, BREAKDOWN_PRIORITY, METRICS
 
@@ -103,16 +104,18 @@ def unpivot_months(
     check_no_repeats((month_column_name(c.month, c.metric) for c in wanted), "The breakdown")
     cells = {(column.month, column.metric): quoted(column.name) for column in wanted}
     typed = all(isinstance(df.schema[column.name].dataType, NumericType) for column in wanted)
-    cell_type = "double" if typed else "string"
-
-    def month_row(month: date | None) -> str:
-        values = (
-            f"{cell_type}({cells.get((month, metric), 'NULL')}) AS {quoted(metric)}"
-            for metric in metrics
-        )
-        return f"struct(try_cast('{month}' AS DATE) AS month_start, {', '.join(values)})"
-
-    # A table without month columns gets a placeholder, which gives the result its schema.
-    months = sorted({column.month for column in columns}) or [None]
-    rows = df.selectExpr(*map(quoted, ids), f"inline(array({', '.join(map(month_row, months))}))")
-    return rows.transform(drop_invalid_months).transform(coerce_numeric, metrics)
+    cell_type, number = ("double", "nanvl(cell, 0D)") if typed else ("string", number_sql("cell"))
+
+    def month_cells(month: date) -> str:
+        casts = (f"{cell_type}({cells.get((month, metric), 'NULL')})" for metric in metrics)
+        return f"array({', '.join(casts)})"
+
+    # Cells are parsed before they become rows, so a later filter cannot make Spark parse again.
+    months = sorted({column.month for column in columns})
+    grid = f"CAST(array({', '.join(map(month_cells, months))}) AS ARRAY<ARRAY<{cell_type}>>)"
+    numbers = F.expr(f"transform({grid}, row -> transform(row, cell -> coalesce({number}, 0D)))")
+    return df.select("*", F.posexplode(numbers).alias("_month", "_numbers")).select(
+        *map(quoted, ids),
+        date_array(months)[F.col("_month")].alias("month_start"),
+        *(F.expr(f"_numbers[{index}]").alias(metric) for index, metric in enumerate(metrics)),
+    )

@@ -11,7 +11,7 @@ from hourloom.operators.attendance import add_office_hours
 from hourloom.operators.cleaning import drop_all_zero, label_months
 from hourloom.operators.joins import join_activity
 from hourloom.operators.reshape import nest_months
-from hourloom.operators.totals import sum_monthly_hours
+from hourloom.operators.totals import sum_monthly_metrics
 from hourloom.schema import BREAKDOWN_IDS, HOUR_MEASURES, HOURS_PER_DAY, IDENTITY, SUMMARY_MEASURES
 
 
@@ -38,18 +38,16 @@ def _keys(by_month: Column) -> Column:
     return F.coalesce(F.map_keys(by_month), F.array())
 
 
-def summarize(records: DataFrame, activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The `monthly_rows` of valid records and roster activity.
+def summarize(hours: DataFrame, activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The `monthly_rows` of roster activity and of rows with an identity, month and hour measures.
 
-    `scope` names columns, such as a workbook or a report year, that divide the records into
-    independent reports. Where the activity has such a column too, pairs stay within it.
+    `scope` names columns, such as a report year, that divide `hours` into independent reports.
     """
     keys = [*scope, *IDENTITY]
-    shared_scope = [name for name in scope if name in activity.columns]
     return (
-        records.transform(sum_monthly_hours, keys)
+        hours.transform(sum_monthly_metrics, keys, HOUR_MEASURES)
         .transform(nest_months, keys, HOUR_MEASURES)
-        .transform(join_activity, activity, [*shared_scope, "member_id"])
+        .transform(join_activity, activity)
         .transform(monthly_rows)
     )
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.attendance import roster_activity
 from hourloom.operators.checks import check_has_rows
+from hourloom.operators.cleaning import project_report
 from hourloom.operators.records import valid_records
 from hourloom.operators.summary import project_summary, sort_summary, summarize
+from hourloom.operators.totals import add_time_buckets
 from hourloom.sources.partitioned import PartitionedTable
 
 
@@ -21,14 +23,15 @@ def backfill_yearly_summaries(
     of `target`: only `years`, or else the years that have records, are replaced.
     """
     activity = roster_activity(attendance)
-    records = valid_records(report).withColumn("report_year", F.year("month_start").cast("long"))
+    report_year = F.year("month_start").cast("long")
+    records = valid_records(project_report(report)).withColumn("report_year", report_year)
     if years is not None:
         records = records.where(F.col("report_year").isin(list(years)))
     check_has_rows(activity, "roster rows with a member id")
     check_has_rows(records, "valid time records to backfill")
 
     scope = ["report_year"]
-    rows = summarize(records, activity, scope)
+    rows = summarize(add_time_buckets(records), activity, scope)
     summaries = rows.transform(sort_summary, scope).transform(project_summary, scope)
     table = PartitionedTable(report.sparkSession, target, summaries.schema, "report_year")
     table.replace_partitions(summaries)

@@ -44,6 +44,9 @@ def validate_sheet_exports(
     member_at = F.when(is_attendance, ROSTER_COLUMNS.index("member_id")).otherwise(
         REPORT_COLUMNS.index("member_id")
     )
+    is_usable = F.when(is_attendance, ~is_blank("member_id")).otherwise(
+        rejection_reason(year).isNull()
+    )
     usable = (
         data_rows(sheet_rows, layouts)
         .withColumns(
@@ -52,15 +55,12 @@ def validate_sheet_exports(
                 "report_month": cell_at(F.get("positions", REPORT_COLUMNS.index("report_month"))),
             }
         )
-        .where(
-            F.when(is_attendance, ~is_blank("member_id")).otherwise(rejection_reason(year).isNull())
-        )
         .groupBy("export_id")
-        .agg(F.count("*").alias("usable_rows"))
+        .agg(F.count_if(is_usable).alias("usable_rows"))
     )
     content = (
         F.when(F.col("data_rows") == 0, "header_only")
-        .when(F.col("usable_rows").isNull(), "no_usable_rows")
+        .when(F.col("usable_rows") == 0, "no_usable_rows")
         .otherwise("ok")
     )
     return layouts.join(usable, "export_id", "left").select(

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourloom.operators.cleaning import project_report
+from hourloom.operators.records import valid_records
+from hourloom.operators.totals import sum_monthly_hours
 from hourloom.quality import identities, records, repairs, roster, sampling
 from hourloom.schema import DEFAULT_YEAR
+from hourloom.sources.scratch import materialize
 from hourloom.sources.tables import read_attendance, read_report, read_valid_records
 
 
@@ -33,6 +37,12 @@ def repair_mistyped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repair_mistyped_cells(report, read_attendance(spark, data_dir))
 
 
+def repaired_monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's hours per identity and month once the trustworthy repairs are made."""
+    repaired = repairs.repair_report(read_report(spark, data_dir))
+    return sum_monthly_hours(valid_records(materialize(project_report(repaired)), DEFAULT_YEAR))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 2% of the year's time records from every month and role."""
     return sampling.audit_sample(read_valid_records(spark, data_dir, DEFAULT_YEAR))

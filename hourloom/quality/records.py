@@ -1,6 +1,6 @@
 """Checks of single time records and cells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.numbers import add_up, number_or_zero, number_sql, parse_number
@@ -24,30 +24,23 @@ def rejected_time_records(report: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
     )
 
 
-def unparsed_cells(report: DataFrame) -> DataFrame:
-    """Repeat each row for each `metric` whose `cell_text` is neither blank nor a number.
-
-    The array `unparsed` lists all such cells of the row.
-    """
-    # One look at the whole row sets aside the many in which every cell is empty or plain digits.
-    whole_row = F.array_join(F.expr(text_array(METRICS)), ",", "")
-    plain = r"\d*+(?:\.\d++)?+"
-    suspects = report.where(~whole_row.rlike(rf"\A{plain}(?:,{plain}){{{len(METRICS) - 1}}}\z"))
-
+def unparsed_cells() -> Column:
+    """A raw row's metrics that are neither blank nor a number: `metric` and `cell_text` of each."""
     cells = ", ".join(f"struct('{name}' AS metric, {name} AS cell_text)" for name in METRICS)
     no_numbers = F.expr(f"filter(array({cells}), cell -> {number_sql('cell.cell_text')} IS NULL)")
     unparsed = F.filter(no_numbers, lambda cell: ~is_blank(cell.cell_text))
-    return (
-        suspects.withColumn("unparsed", unparsed)
-        .select("*", F.inline_outer("unparsed"))
-        .dropna(subset="metric")
-    )
+
+    # One look at the whole row clears the many in which every cell is empty or plain digits.
+    plain = r"\d*+(?:\.\d++)?+"
+    whole_row = F.array_join(F.expr(text_array(METRICS)), ",", "")
+    all_plain = whole_row.rlike(rf"\A{','.join([plain] * len(METRICS))}\z")
+    return F.when(all_plain, F.array()).otherwise(unparsed)
 
 
 def unparsed_metric_cells(report: DataFrame) -> DataFrame:
     """Each text that silently counts as 0 in a metric, with how many cells and members have it."""
     return (
-        unparsed_cells(report)
+        report.select("member_id", F.inline(unparsed_cells()))
         .groupBy("metric", "cell_text")
         .agg(
             F.count("*").alias("cells"),

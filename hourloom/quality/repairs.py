@@ -1,4 +1,4 @@
-"""Proposals for the cells that the report zeroes, drops or keeps as text.
+"""Recovering the cells that the report zeroes, drops or keeps as text.
 
 There are two independent witnesses. The *spelled* value is what the text says when it is read
 leniently. The *implied* value is what the rest of the data says:
@@ -6,93 +6,137 @@ leniently. The *implied* value is what the rest of the data says:
 - a minute metric is what is left of the logged total, and the total is the sum of the minutes
 - a month is that of the record's work date
 - a joining date is the readable one on another roster row of the same member
+
+The repair is the spelled value, unless that is impossible: more time than the record logs or than
+a day has, or a month that had not begun when the record was submitted. Otherwise it is the implied
+value. Its *basis* says how far to trust it:
+
+- 'confirmed': the two witnesses agree
+- 'spelling' or 'context': only one of them has a possible value
+- 'conflict': both have one, and they differ
+- 'unknown': neither has one, so there is no repair
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.functions.dates import parse_date, parse_month
-from hourloom.functions.numbers import add_up, number_or_zero, parse_number
+from hourloom.functions.dates import parse_date, parse_month, utc_date
+from hourloom.functions.numbers import number_sql, parse_number
 from hourloom.functions.spellings import plain_text, spelled_amount, spelled_date, spelled_month
-from hourloom.functions.text import is_blank, trimmed
+from hourloom.functions.text import WHITESPACE, is_blank, text_array
 from hourloom.operators.cleaning import trim_columns
 from hourloom.operators.joins import join_aggregate
 from hourloom.operators.presence import joining_dates
 from hourloom.quality.records import unparsed_cells
-from hourloom.schema import MINUTE_METRICS
+from hourloom.schema import METRICS, MINUTE_METRICS
+
+TRUSTED_BASES = ("confirmed", "spelling", "context")
 
 _TOTAL = "total_logged_hours"
 
 
 def repair_mistyped_cells(report: DataFrame, attendance: DataFrame) -> DataFrame:
-    """One row per cell that is neither blank nor readable, with the value to put in its place.
-
-    `repaired_value` is the spelled value, or else the implied one, as text that the report reads.
-    `basis` says how far to trust it: 'confirmed' if the two agree, 'conflict' if they differ,
-    'spelling' or 'context' if there is only one, and 'unknown' if there is none.
-    """
-    sheets = (_metric_repairs(report), _month_repairs(report), _joining_date_repairs(attendance))
-    spelled, implied = F.col("spelled_value"), F.col("implied_value")
-    basis = (
-        F.when(spelled == implied, "confirmed")
-        .when(spelled != implied, "conflict")
-        .when(spelled.isNotNull(), "spelling")
-        .when(implied.isNotNull(), "context")
-        .otherwise("unknown")
+    """One row per cell that is neither blank nor readable, with its witnesses and its repair."""
+    in_report = report.select(
+        F.lit("report").alias("sheet"), "entry_id", "member_id", F.inline(_record_repairs())
     )
-    return reduce(DataFrame.unionByName, sheets).withColumns(
-        {"repaired_value": F.coalesce(spelled, implied), "basis": basis}
+    return trim_columns(in_report, ["member_id"]).unionByName(
+        _joining_date_repairs(attendance), allowMissingColumns=True
     )
 
 
-def _metric_repairs(report: DataFrame) -> DataFrame:
-    metric = F.col("metric")
-    in_minutes = metric.isin(list(MINUTE_METRICS))
-    unknowns = F.filter("unparsed", lambda cell: cell.metric.isin(*MINUTE_METRICS, _TOTAL))
-    left_over = F.round(F.col("total") * 60 - F.col("minutes"))
-    implied = F.when(in_minutes & (left_over >= 0), left_over).when(
-        metric == _TOTAL, F.col("minutes") / 60
+def repair_report(report: DataFrame, bases: Sequence[str] = TRUSTED_BASES) -> DataFrame:
+    """The raw time records with the repairs of these `bases` written in. Nothing is shuffled."""
+    accepted = F.filter(_record_repairs(), lambda repair: repair.basis.isin(list(bases)))
+    entries = F.transform(accepted, lambda each: F.struct(each.column_name, each.repaired_value))
+    cells = ("report_month", *METRICS)
+    return (
+        report.withColumn("_repairs", F.map_from_entries(entries))
+        .withColumns({name: F.expr(f"coalesce(_repairs['{name}'], {name})") for name in cells})
+        .drop("_repairs")
     )
-    solved = F.when(F.size(unknowns) == 1, implied)
-    spelled = spelled_amount(F.col("text"), F.when(in_minutes, 1).otherwise(60))
-    cells = unparsed_cells(report).withColumns(
-        {"total": parse_number(_TOTAL), "minutes": add_up(map(number_or_zero, MINUTE_METRICS))}
+
+
+def _record_repairs() -> Column:
+    """The repairs of a raw time record, as an array."""
+    bad_month = parse_month("report_month").isNull() & ~is_blank("report_month")
+    months = F.when(bad_month, F.array("report_month")).otherwise(F.array())
+    witnessed = F.concat(
+        F.transform(months, _witness_month), F.transform(unparsed_cells(), _witness_metric)
     )
-    return _proposals(cells, "report", metric, F.round(spelled, 2), F.round(solved, 2))
+    return F.transform(witnessed, _weigh)
+
+
+def _witness_month(text: Column) -> Column:
+    spelled = spelled_month(plain_text(text))
+    values = (F.date_format(day, "yyyy-MM") for day in (spelled, "work_date"))
+    return _witnesses(F.lit("report_month"), text, *values, spelled > utc_date("submitted_at"))
 
 
-def _month_repairs(report: DataFrame) -> DataFrame:
-    cells = report.withColumnRenamed("report_month", "cell_text").where(
-        parse_month("cell_text").isNull() & ~is_blank("cell_text")
+def _witness_metric(cell: Column) -> Column:
+    in_minutes = cell.metric.isin(list(MINUTE_METRICS))
+    logged_minutes = parse_number(_TOTAL) * 60
+    known_minutes = F.expr(
+        f"aggregate({text_array(MINUTE_METRICS)}, 0D,"
+        f" (sum, text) -> sum + coalesce({number_sql('text')}, 0D))"
     )
-    months = (F.date_format(day, "yyyy-MM") for day in (spelled_month(F.col("text")), "work_date"))
-    return _proposals(cells, "report", F.lit("report_month"), *months)
+    unknowns = F.filter(unparsed_cells(), lambda other: other.metric.isin(*MINUTE_METRICS, _TOTAL))
+    left_over = F.round(logged_minutes - known_minutes)
+    implied = (
+        F.when(F.size(unknowns) > 1, None)
+        .when(in_minutes & (left_over >= 0), left_over)
+        .when(cell.metric == _TOTAL, F.round(known_minutes / 60, 2))
+    )
+
+    unit = F.when(in_minutes, 1).otherwise(60)
+    spelled = F.round(spelled_amount(plain_text(cell.cell_text), unit), 2)
+    most_minutes = F.least(F.lit(24 * 60), F.when(in_minutes, F.round(logged_minutes)))
+    return _witnesses(cell.metric, cell.cell_text, spelled, implied, spelled * unit > most_minutes)
 
 
 def _joining_date_repairs(attendance: DataFrame) -> DataFrame:
-    cells = (
-        attendance.select("member_id", "joining_date", F.col("joining_date").alias("cell_text"))
-        .transform(trim_columns, ["member_id", "joining_date"])
-        .where((F.col("joining_date") != "") & parse_date("joining_date").isNull())
+    def is_unreadable(cell: Column) -> Column:
+        return ~is_blank(cell) & parse_date(F.btrim(cell, F.lit(WHITESPACE))).isNull()
+
+    def witness(text: Column) -> Column:
+        spelled = spelled_date(plain_text(text))
+        return _witnesses(F.lit("joining_date"), text, spelled, F.col("joined_on"), F.lit(False))
+
+    unreadable = F.filter(F.array("joining_date"), is_unreadable)
+    repairs = F.transform(F.transform(F.array("typed"), witness), _weigh)
+    return (
+        attendance.select("member_id", F.explode(unreadable).alias("typed"))
+        .transform(trim_columns, ["member_id"])
         .transform(join_aggregate, joining_dates(attendance), ["member_id"], "left")
-        .withColumn("entry_id", F.lit(None).cast("long"))
+        .select(F.lit("attendance").alias("sheet"), "member_id", F.inline(repairs))
     )
-    spelled = spelled_date(F.col("text"))
-    return _proposals(cells, "attendance", F.lit("joining_date"), spelled, F.col("joined_on"))
-
-
-def _proposals(
-    cells: DataFrame, sheet: str, column: Column, spelled: Column, implied: Column
-) -> DataFrame:
-    """The common layout. `spelled` may use `text`, the plain form of `cell_text`."""
-    return cells.withColumn("text", plain_text("cell_text")).select(
-        F.lit(sheet).alias("sheet"),
-        "entry_id",
-        trimmed("member_id").alias("member_id"),
+
+
+def _witnesses(
+    column: Column, text: Column, spelled: Column, implied: Column, impossible: Column
+) -> Column:
+    """What is known about one cell, with the values as text in the form that the report reads."""
+    return F.struct(
         column.alias("column_name"),
-        "cell_text",
+        text.alias("cell_text"),
         spelled.cast("string").alias("spelled_value"),
         implied.cast("string").alias("implied_value"),
+        impossible.alias("impossible"),
+    )
+
+
+def _weigh(cell: Column) -> Column:
+    """Add `repaired_value` and `basis` to the `_witnesses` of a cell."""
+    spelled = F.when(cell.impossible, None).otherwise(cell.spelled_value)
+    implied = cell.implied_value
+    basis = (
+        F.when(spelled == implied, "confirmed")
+        .when(spelled != implied, "conflict")
+        .when(spelled.isNotNull(), "spelling")
+        .when(implied.isNotNull(), "context")
+        .otherwise("unknown")
     )
+    repaired = cell.withField("repaired_value", F.coalesce(spelled, implied))
+    return repaired.withField("basis", basis).dropFields("impossible")

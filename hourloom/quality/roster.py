@@ -4,7 +4,7 @@
 before any join, so a shared login brings no more rows to a join than anybody else.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.dates import month_label, parse_date, utc_date
@@ -53,15 +53,18 @@ def month_coverage(records: DataFrame, attendance: DataFrame) -> DataFrame:
         .groupBy(F.trunc("work_date", "month").alias("month_start"))
         .agg(F.count("*").alias("day_columns"), F.count_distinct("work_date").alias("dates"))
     )
-    # There is one row per calendar month by now, so one task can number them.
-    month_no = F.row_number().over(Window.orderBy("month_start"))
+    # There is one row per calendar month by now, so they fit in one array to be numbered.
+    in_order = F.sort_array(F.collect_list(F.struct("*")))
     return (
         reported.join(gridded, "month_start", "full")
         .fillna(0)
+        .agg(in_order.alias("months"))
+        .select(F.posexplode("months").alias("position", "month"))
+        .select("position", "month.*")
         .select(
             "month_start",
             month_label("month_start").alias("month_label"),
-            month_no.cast("long").alias("month_no"),
+            (F.col("position") + 1).cast("long").alias("month_no"),
             "records",
             "members",
             "day_columns",

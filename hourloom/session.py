@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key over many tasks even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes a couple of years' months needs no sort by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
     # Streaming totals never expire, so they belong on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -94,18 +94,31 @@ class PartitionedTable:
         self._at("_journal/intent").write_text(json.dumps(intent))
         self.recover()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in place of the stored rows with their keys. A key fixes its partition."""
-        self.rewrite(
-            self.partitions_of(rows),
-            lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows),
-        )
+    def merge(
+        self,
+        touched: DataFrame,
+        keys: Sequence[str],
+        change: Callable[[DataFrame], DataFrame],
+        change_id: str | None = None,
+    ) -> set[str]:
+        """Replace the stored rows whose keys occur in `touched` by `change` of those rows.
+
+        A key must always belong to the same partition. Returns the partitions that were rewritten.
+        """
+        partitions, given = self.partitions_of(touched), touched.select(*keys).distinct()
+
+        def merged(stored: DataFrame) -> DataFrame:
+            changed = change(stored.join(given, list(keys), "left_semi"))
+            return stored.join(given, list(keys), "left_anti").unionByName(changed)
+
+        self.rewrite(partitions, merged, change_id)
+        return partitions
 
     def upsert_newest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> set[str]:
-        """Keep each key's stored or given row that is greatest in `order`; name the partitions."""
-        touched = self.partitions_of(rows)
-        self.rewrite(touched, lambda stored: newest_per_key(stored.unionByName(rows), keys, order))
-        return touched
+        """`merge` so that each key keeps the stored or given row that is greatest in `order`."""
+        return self.merge(
+            rows, keys, lambda stored: newest_per_key(stored.unionByName(rows), keys, order)
+        )
 
     def recover(self) -> None:
         """Copy the saved change into the table, unless that was done to the end already."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from hourloom.errors import ConfigurationError, DataValidationError
 from hourloom.functions.text import quoted
 from hourloom.operators.checks import check_source
+from hourloom.sources.files import Location
 from hourloom.sources.scratch import materialize
 
 # With the format "table", a path is the name of a table in the session's catalog.
@@ -39,8 +40,7 @@ def scan_text_table(
     Fails if the source has no header, and warns if it has no rows. A reader that handles nulls
     itself should set `keep_nulls`, which lets its filters reach the files.
     """
-    check_format(format)
-    stored, header = _scan_csv(spark, path) if format == "csv" else _scan(spark, path, format)
+    stored, header = _scan(spark, path, check_format(format))
     as_text = _text if keep_nulls else _text_or_blank
     cells = (f"{as_text(old)} AS {quoted(new)}" for old, new in zip(stored.columns, header))
     return check_source(stored.selectExpr(*cells), path)
@@ -64,24 +64,19 @@ def scan_csv_cells(spark: SparkSession, path: str, max_columns: int) -> DataFram
     number of different headers. A file's header is its row with the lowest `row_no`. A file with
     more than `max_columns` columns fails the scan; nothing is cut off.
     """
-    # Selecting all columns but a spare one makes the parser pad short rows. Otherwise it would
-    # treat each of them as malformed, which gives the same cells several times more slowly.
-    *positions, spare = _positions(max_columns + 1)
-    reader = _csv_reader(spark).options(maxColumns=max_columns, columnPruning=True)
-    rows = reader.csv(path, _text_schema([*positions, spare]))
-    return materialize(
-        rows.selectExpr(
-            "_metadata.file_path AS file",
-            "monotonically_increasing_id() AS row_no",
-            f"array({', '.join(positions)}) AS cells",
-        )
-    )
+    reader = _csv_reader(spark).option("maxColumns", max_columns)
+    return materialize(_csv_cells(reader, path, max_columns))
 
 
 def _scan(spark: SparkSession, path: str, format: str) -> tuple[DataFrame, list[str]]:
-    """The rows and the header of a self-describing source."""
+    """The rows of a source and its header, which is empty if there is none."""
+    is_table = format == "table"
+    if not (spark.catalog.tableExists(path) if is_table else Location(spark, path).exists()):
+        raise ConfigurationError(f"The source {path} does not exist")
     try:
-        rows = spark.table(path) if format == "table" else spark.read.load(path, format)
+        if format == "csv":
+            return _scan_csv(spark, path)
+        rows = spark.table(path) if is_table else spark.read.load(path, format)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -90,32 +85,44 @@ def _scan(spark: SparkSession, path: str, format: str) -> tuple[DataFrame, list[
 
 
 def _scan_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """The rows of CSV files by position, and their header as it is written.
+    """The rows of CSV files, and their header as it is written.
 
     Spark's own header handling would rename blank and repeated names, and hide them from checks.
     """
     header = [name or "" for name in _csv_reader(spark).csv(path).head() or ()]
-    # The spare column shows a header that goes on where this one ends.
-    schema = _text_schema(_positions(len(header) + 1))
-    lines = _csv_reader(spark).csv(path, schema)
-    if len(lines.inputFiles()) > 1:
-        _check_same_headers(lines, [*header, ""])
-    return _csv_reader(spark).csv(path, schema, header=True), header
+    distinct = all(header) and len({name.lower() for name in header}) == len(header)
+    schema = _text_schema(header if distinct else _positions(len(header)))
+    rows = _csv_reader(spark).csv(path, schema, header=True)
+    if len(rows.inputFiles()) > 1:
+        _check_same_headers(spark, path, header)
+    return rows, header
 
 
-def _check_same_headers(lines: DataFrame, header: list[str]) -> None:
+def _check_same_headers(spark: SparkSession, path: str, header: list[str]) -> None:
     """Fail unless each file starts with `header`, since files are lined up by position."""
-    cells = F.expr(f"array({', '.join(map(_text_or_blank, lines.columns))})")
+    # One more cell shows a header that goes on where this one ends.
+    expected = F.lit([*(name or None for name in header), None]).cast("array<string>")
     stray = (
-        lines.select("_metadata.file_path", (cells == F.lit(header)).alias("is_header"))
-        .withColumn("row_no", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("is_header", "row_no").alias("starts_with_header"))
+        _csv_cells(_csv_reader(spark), path, len(header) + 1)
+        .groupBy("file")
+        .agg(F.min_by(F.col("cells") == expected, "row_no").alias("starts_with_header"))
         .where(~F.col("starts_with_header"))
         .first()
     )
     if stray:
-        raise DataValidationError(f"The files have different headers; see {stray.file_path}")
+        raise DataValidationError(f"The files have different headers; see {stray.file}")
+
+
+def _csv_cells(reader: DataFrameReader, path: str, width: int) -> DataFrame:
+    # Selecting all columns but a spare one makes the parser pad short rows. Otherwise it would
+    # treat each of them as malformed, which gives the same cells more slowly.
+    *positions, spare = _positions(width + 1)
+    rows = reader.option("columnPruning", True).csv(path, _text_schema([*positions, spare]))
+    return rows.selectExpr(
+        "_metadata.file_path AS file",
+        "monotonically_increasing_id() AS row_no",
+        f"array({', '.join(positions)}) AS cells",
+    )
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:

@@ -9,15 +9,12 @@ from pyspark.sql.types import StructType
 
 from hourloom.operators.attendance import roster_activity
 from hourloom.plans.attendance_marks import attendance_table
-from hourloom.schema import CHANGE_SCHEMA, MARK_SCHEMA, REPORT_SCHEMA
+from hourloom.schema import BUCKETED_METRICS, CHANGE_SCHEMA, IDENTITY, MARK_SCHEMA, REPORT_SCHEMA
 from hourloom.sources.scratch import materialize, scratch_folder
 from hourloom.sources.tables import read_attendance, read_changes, read_marks, read_report
 from hourloom.streaming import ingest, reminders, sittings, totals
 from hourloom.streaming.feeds import replay
 
-# Remarks are the longest cells of a record, and only the quarantine keeps them.
-_WITHOUT_REMARKS = StructType([field for field in REPORT_SCHEMA if field.name != "remarks"])
-
 
 def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest time records into a clean table and a quarantine, and count what each received."""
@@ -56,7 +53,7 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     table = totals.summary_table(spark, f"{scratch_folder(spark, 'summary')}/summary")
     replay(
         lambda report: totals.maintain_summary(report, activity, table),
-        (read_report(spark, data_dir), _WITHOUT_REMARKS),
+        _report_feed(spark, data_dir, *BUCKETED_METRICS),
     )
     return table.read().drop(table.partition_column)
 
@@ -76,9 +73,10 @@ def stream_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_submission_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch records, hours and downtime per project over sliding 24-hour windows."""
     table = totals.submission_windows_table(spark, f"{scratch_folder(spark, 'windows')}/windows")
+    metrics = ("effective_work_hour", "server_downtime_minutes")
     replay(
         lambda report: totals.maintain_submission_windows(report, table),
-        (read_report(spark, data_dir), _WITHOUT_REMARKS),
+        _report_feed(spark, data_dir, "submitted_at", "project_code", *metrics),
     )
     return table.read().drop(table.partition_column)
 
@@ -88,7 +86,7 @@ def stream_backfill_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sittings.sittings_table(spark, f"{scratch_folder(spark, 'sittings')}/sittings")
     replay(
         lambda report: sittings.maintain_sittings(report, table),
-        (read_report(spark, data_dir), _WITHOUT_REMARKS),
+        _report_feed(spark, data_dir, "submitted_at", "work_date", "effective_work_hour"),
     )
     return sittings.backfill_sittings(table)
 
@@ -101,6 +99,12 @@ def stream_missing_time_records(spark: SparkSession, data_dir: str) -> DataFrame
     replay(
         lambda marks, report: reminders.maintain_reminders(marks, report, table, answers),
         (read_marks(spark, data_dir), MARK_SCHEMA),
-        (read_report(spark, data_dir), _WITHOUT_REMARKS),
+        _report_feed(spark, data_dir, "submitted_at", "work_date"),
     )
     return reminders.due_reminders(table)
+
+
+def _report_feed(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, StructType]:
+    """The time records as a feed of their keys and `columns`, so that no others are copied."""
+    declared = [REPORT_SCHEMA[name] for name in ("report_month", *IDENTITY, *columns)]
+    return read_report(spark, data_dir), StructType(declared)

@@ -37,7 +37,7 @@ def maintain_sittings(report: DataFrame, table: PartitionedTable) -> DataStreamW
     """Merge arriving records into the stored sittings. A late record can join two into one."""
     keys = ["member_id", "submitted_month"]
     records = (
-        valid_records(report)
+        valid_records(report, metrics=["effective_work_hour"])
         .dropna(subset="submitted_at")
         .withColumn("submitted_month", _month_of(F.col("submitted_at")))
         .select(*keys, "submitted_at", "work_date", "effective_work_hour")
@@ -52,8 +52,9 @@ def maintain_sittings(report: DataFrame, table: PartitionedTable) -> DataStreamW
             F.collect_set("work_date").alias("work_dates"),
             F.sum("effective_work_hour").alias("effective_hours"),
         )
-        table.rewrite(
-            table.partitions_of(batch),
+        table.merge(
+            batch,
+            keys,
             lambda stored: _join_up(stored.unionByName(slots.drop("slot")), keys),
             change_id=f"batch-{batch_id}",
         )

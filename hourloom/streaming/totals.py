@@ -7,12 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from hourloom.functions.dates import utc_date
 from hourloom.operators.attendance import add_office_hours
 from hourloom.operators.changes import MARK_KEY, MARK_ORDER, usable_marks
-from hourloom.operators.joins import join_activity
+from hourloom.operators.cleaning import months_from_labels
 from hourloom.operators.records import valid_records
-from hourloom.operators.summary import monthly_rows, project_summary
+from hourloom.operators.summary import project_summary, summarize
 from hourloom.operators.totals import add_time_buckets
 from hourloom.schema import (
     BREAKDOWN_IDS,
+    BUCKETED_METRICS,
     DEFAULT_YEAR,
     HOUR_MEASURES,
     IDENTITY,
@@ -42,33 +43,27 @@ def maintain_summary(
 ) -> DataStreamWriter:
     """Keep the summary of `year` current. `activity` is the static output of `roster_activity`.
 
-    The state is one row per identity with its twelve months of hours. A batch yields the
-    identities that it changed, and their summary rows are replaced as a whole, so a month that
-    sums back to 0 disappears. Keep `buckets` for the life of the table.
+    The summary is its own state, since it holds every identity's hours so far. A batch adds to
+    those of the identities that it mentions, and their rows are replaced as a whole, so a month
+    that sums back to 0 disappears. Keep `buckets` for the life of the table.
     """
-    months = (f"DATE '{year}-{month}'" for month in range(1, 13))
-    entries = ", ".join(f"{month}, {_hours_in(month)}" for month in months)
-    identities = (
-        add_time_buckets(valid_records(report, year))
-        .groupBy(*IDENTITY)
-        .agg(F.expr(f"map({entries})").alias("totals_by_month"))
+    scope = ["bucket"]
+    columns = [*scope, *IDENTITY, "month_start", *HOUR_MEASURES]
+    hours = (
+        add_time_buckets(valid_records(report, year, BUCKETED_METRICS))
         .withColumn("bucket", F.pmod(F.xxhash64(*IDENTITY), F.lit(buckets)))
+        .select(*columns)
     )
 
-    def replace_identities(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            rows = project_summary(monthly_rows(join_activity(changed, activity)), ["bucket"])
-            table.rewrite(
-                table.partitions_of(changed),
-                lambda stored: stored.join(changed, list(IDENTITY), "left_anti").unionByName(rows),
-            )
-
-    return identities.writeStream.outputMode("update").foreachBatch(replace_identities)
+    def add_hours(batch: DataFrame, batch_id: int) -> None:
+        def updated(stored: DataFrame) -> DataFrame:
+            # A month's hours are repeated for each roster row of the member, and count once.
+            so_far = months_from_labels(stored).select(*columns).distinct()
+            return project_summary(summarize(so_far.union(batch), activity, scope), scope)
 
+        table.merge(batch, IDENTITY, updated, change_id=f"batch-{batch_id}")
 
-def _hours_in(month: str) -> str:
-    totals = (f"sum(if(month_start = {month}, {name}, 0D)) AS {name}" for name in HOUR_MEASURES)
-    return f"struct({', '.join(totals)})"
+    return hours.writeStream.foreachBatch(add_hours)
 
 
 def active_days_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -119,7 +114,7 @@ def maintain_submission_windows(
     The state grows with projects and time, not with records.
     """
     windows = (
-        valid_records(report)
+        valid_records(report, metrics=["effective_work_hour", "server_downtime_minutes"])
         .groupBy(F.window("submitted_at", length, slide), "project_code")
         .agg(
             F.count("*").alias("records"),
@@ -133,6 +128,6 @@ def maintain_submission_windows(
 
     def upsert(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:
-            table.upsert(changed, ["window_start", "project_code"])
+            table.merge(changed, ["window_start", "project_code"], lambda _: changed)
 
     return windows.writeStream.outputMode("update").foreachBatch(upsert)

@@ -205,6 +205,7 @@ def test_an_unusable_roster_is_refused(spark, report, days, member, complaint):
         ({"target_format": "xls"}, "Unknown format"),
         ({"summary_target": "c/"}, "overlaps"),
         ({"breakdown_target": "."}, "overlaps"),
+        ({"attendance_source": "no_such_sheet"}, "no_such_sheet does not exist"),
     ],
 )
 def test_bad_settings_are_refused(spark, changes, complaint):

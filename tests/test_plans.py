@@ -65,6 +65,8 @@ def test_leaders_are_picked_before_the_shuffle(plan_of):
         "audit_row_counts",
         "time_record_violations",
         "changed_monthly_hours",
+        "validate_sheet_exports",
+        "drop_all_zero",
     ],
 )
 def test_generated_code_is_small_enough_for_the_jvm_to_compile(

@@ -5,9 +5,11 @@ from datetime import date
 
 import pytest
 
+from hourloom.quality.queries import repaired_monthly_hours
 from hourloom.quality.repairs import repair_mistyped_cells
-from hourloom.schema import MINUTE_METRICS, ROSTER_COLUMNS
-from tests.builders import record, report_of, rows_of, sheet
+from hourloom.schema import HOUR_MEASURES, MINUTE_METRICS, ROSTER_COLUMNS
+from hourloom.sources.tables import table_path
+from tests.builders import at, record, report_of, rows_of, sheet
 
 
 def repairs(spark, records=(), roster=()):
@@ -31,7 +33,7 @@ def test_amounts_are_read_in_the_unit_of_their_column(spark):
     }
     readable = ["7.5", " 1e2 ", "", "\t", None]
     rows = [record(hours=text, qa_minutes=text) for text in [*hours_and_minutes, *readable]]
-    assert rows_of(repairs(spark, rows), "cell_text", "column_name", "repaired_value") == [
+    assert rows_of(repairs(spark, rows), "cell_text", "column_name", "spelled_value") == [
         (text, column, value)
         for text, values in sorted(hours_and_minutes.items())
         for column, value in zip(("effective_work_hour", "qa_minutes"), values)
@@ -68,6 +70,40 @@ def test_the_basis_says_whether_the_witnesses_agree(spark):
     ]
 
 
+def test_an_impossible_spelling_gives_way_to_the_row(spark):
+    sent = {"work_date": date(2026, 1, 5), "submitted_at": at("2026-01-06")}
+    rows = [
+        record(entry_id=1, qa_minutes="1,200", total_logged_hours="2"),
+        record(entry_id=2, hours="1,200"),
+        record(entry_id=3, month="Mar 2026", **sent),
+        record(entry_id=4, month="Dec 2025", **sent),
+    ]
+    assert rows_of(repairs(spark, rows), "entry_id", "basis", "repaired_value") == [
+        (1, "context", "120.0"),
+        (2, "unknown", None),
+        (3, "context", "2026-01"),
+        (4, "conflict", "2025-12"),
+    ]
+
+
+def test_trusted_repairs_restore_the_hours_of_an_undamaged_report(spark, tmp_path):
+    sound = record(hours="1.5", qa_minutes="90", demo_minutes="30", total_logged_hours="2")
+    damages = [
+        {},
+        {"effective_work_hour": "1:30"},
+        {"report_month": "Jan 2026", "qa_minutes": "1,5 h"},
+        {"report_month": "?", "work_date": date(2026, 1, 9), "demo_minutes": "#REF!"},
+    ]
+    doubtful = record("M2", hours=None, qa_minutes="1:30", total_logged_hours="8")
+    rows = [*(sound | damage for damage in damages), doubtful, record(None), record(month=None)]
+    report_of(spark, *rows).write.parquet(table_path(str(tmp_path), "report_raw"))
+    hours = repaired_monthly_hours(spark, str(tmp_path))
+    assert rows_of(hours, "member_id", "records", *HOUR_MEASURES) == [
+        ("M1", 4, 6, 360, 120),
+        ("M2", 1, 0, 0, 0),
+    ]
+
+
 def test_months_and_joining_dates(spark):
     march = ["2026/03", "202603", "Mar 2026", "2026–03", "26-03", "2026-003", "3/2026"]
     march += ["2026-03-15"]

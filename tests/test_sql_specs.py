@@ -44,7 +44,7 @@ def test_query_agrees_with_sql_without_broadcasts(spark, awkward_dir, configure,
     assert_same_table(all_queries()[name](spark, awkward_dir), run_sql(SPECS[name], awkward_dir))
 
 
-def test_only_estimates_samples_and_models_have_no_sql():
+def test_only_estimates_samples_repairs_and_models_have_no_sql():
     assert set(all_queries()) - set(SPECS) == {
         "approx_distinct_members",
         "approx_metric_quantiles",
@@ -56,4 +56,5 @@ def test_only_estimates_samples_and_models_have_no_sql():
         "infer_resource_type",
         "predict_attrition",
         "repair_mistyped_cells",
+        "repaired_monthly_hours",
     }
