@@ -8,7 +8,7 @@ from dataclasses import fields
 from hourloom.catalog import all_queries
 from hourloom.errors import ConfigurationError, DataValidationError
 from hourloom.plans.monthly_report import ReportSettings, publish, run_monthly_report
-from hourloom.schema import DEFAULT_YEAR
+from hourloom.schema import ABSENT_MARKS, DEFAULT_YEAR, HOURS_PER_DAY
 from hourloom.session import build_session
 from hourloom.sources.text_tables import FORMATS
 
@@ -60,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--source-format", choices=FORMATS, default="parquet")
     report.add_argument("--target-format", choices=FORMATS, default="parquet")
     report.add_argument("--member-header", help="use spreadsheet headers, with this member key")
+    report.add_argument("--absent-marks", nargs="*", default=ABSENT_MARKS, metavar="MARK")
+    report.add_argument("--hours-per-day", type=int, default=HOURS_PER_DAY)
     report.set_defaults(command=_report)
 
     query = commands.add_parser("query", help="run a ready-made query on a data folder")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourloom.functions.text import WHITESPACE, Cell, as_column, trimmed
+from hourloom.functions.text import Cell, as_column, strip
 
 # The spellings of a joining date. The first that fits wins, so month-first beats day-first.
 DATE_FORMATS = (
@@ -43,7 +43,7 @@ _SECONDS_PER_DAY = 86_400
 def parse_month(cell: Cell) -> Column:
     """The first day of a month typed as 'YYYY-MM' or 'YYYY-M', or null."""
     text = as_column(cell).cast("string")
-    padded = F.regexp_extract(F.btrim(text, F.lit(WHITESPACE)), _MONTH_PATTERN, 0)
+    padded = F.regexp_extract(strip(text), _MONTH_PATTERN, 0)
     return F.when(text.rlike(_MONTH_PATTERN), text).otherwise(padded).try_cast("date")
 
 
@@ -57,7 +57,7 @@ def month_from_label(cell: Cell) -> Column:
 
     'January - 2026', 'January - 2026 Active Days' and 'january_2026_qa_minutes' all name one.
     """
-    words = F.regexp_replace(trimmed(cell), "[ -]+", "_")
+    words = F.regexp_replace(strip(as_column(cell)), "[ -]+", "_")
     return date_in_format(F.substring_index(words, "_", 2), "MMMM_yyyy")
 
 

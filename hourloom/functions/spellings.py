@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hourloom.functions.dates import DATE_FORMATS, parse_date
-from hourloom.functions.text import WHITESPACE
+from hourloom.functions.text import strip
 from hourloom.schema import HOURS_PER_DAY
 
 # Characters that other keyboards and autocorrect put in place of ASCII ones.
@@ -37,7 +37,7 @@ _SPREADSHEET_EPOCH = "1899-12-30"
 
 def plain_text(cell: Column) -> Column:
     """A cell trimmed and in lower case, with lookalike digits and dashes made ASCII."""
-    return F.lower(F.translate(F.btrim(cell, F.lit(WHITESPACE)), _LOOKALIKES, _ASCII))
+    return F.lower(F.translate(strip(cell), _LOOKALIKES, _ASCII))
 
 
 def spelled_amount(text: Column, minutes_per_unit: Column) -> Column:

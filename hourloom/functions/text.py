@@ -30,22 +30,25 @@ def as_column(cell: Cell) -> Column:
     return F.col(quoted(cell)) if isinstance(cell, str) else cell
 
 
-def trimmed_or_null(cell: Cell) -> Column:
-    """The cell as text without outer white space. Null stays null."""
-    text = as_column(cell).cast("string")
-    # Most cells start and end in visible ASCII, and seeing that is much cheaper than trimming.
-    bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
-    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
+def strip(text: Column) -> Column:
+    """Text without outer white space. Null stays null."""
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
-def trimmed(cell: Cell) -> Column:
-    """The cell as text without outer white space. Null reads as ''."""
-    return F.coalesce(trimmed_or_null(cell), F.lit(""))
+def trimmed(name: str) -> Column:
+    """A column as text without outer white space. Null reads as ''."""
+    text = f"string({quoted(name)})"
+    # Most cells start and end in visible ASCII, and seeing that is much cheaper than trimming.
+    bare = (
+        f"{text} BETWEEN '!' AND '~'"
+        f" AND substring(binary({text}), -1) BETWEEN binary('!') AND binary('~')"
+    )
+    return F.expr(f"coalesce(if({bare}, {text}, btrim({text}, '{WHITESPACE}')), '')")
 
 
-def is_blank(cell: Cell) -> Column:
-    """Whether the cell is null or holds nothing but white space."""
-    return trimmed(cell) == ""
+def is_blank(name: str) -> Column:
+    """Whether a column is null or holds nothing but white space."""
+    return trimmed(name) == ""
 
 
 def is_present(cell: Cell, absent: Sequence[str] = ABSENT_MARKS) -> Column:
@@ -53,7 +56,7 @@ def is_present(cell: Cell, absent: Sequence[str] = ABSENT_MARKS) -> Column:
     mark = as_column(cell)
     # A short mark that starts in visible ASCII, such as 'P', needs no trimming or case folding.
     plain = (F.octet_length(mark) < min(map(len, absent), default=0)) & mark.between("!", "~")
-    folded = F.lower(F.btrim(mark, F.lit(WHITESPACE)))
+    folded = F.lower(strip(mark))
     counts = (mark != "") & (plain | ~folded.isin("", *(word.lower() for word in absent)))
     return F.coalesce(counts, F.lit(False))
 

@@ -12,6 +12,17 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _MAX_HOT_KEYS = 200
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether a table is safe to broadcast. This computes it once, to measure it."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Have joins broadcast a table that `is_small`, which spares the other side a shuffle."""
+    return F.broadcast(df) if is_small(df) else df
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -22,8 +33,7 @@ def join_lookup(
     their own, and the key's lookup row is copied to all of those. `how` is any join that does not
     keep unmatched lookup rows.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
     key = F.xxhash64(*on)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.functions.numbers import any_of
+from hourloom.operators.joins import broadcast_if_small
 from hourloom.sources.scratch import materialize
 
 
@@ -37,7 +38,7 @@ def values_at(values: DataFrame, keys: Sequence[str], positions: Mapping[str, Co
         return (F.col("start") <= position) & (position < F.col("start") + F.col(size))
 
     group = Window.partitionBy(*keys)
-    wanted_slices = materialize(
+    wanted_slices = broadcast_if_small(
         values.groupBy(*keys, "slice")
         .agg(F.sum("weight").alias("size"))
         .withColumns(

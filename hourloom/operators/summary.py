@@ -55,7 +55,7 @@ def summarize(hours: DataFrame, activity: DataFrame, scope: Sequence[str] = ())
 def sort_summary(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Sort by member, calendar month and name. The other columns break ties, for a stable order."""
     ties = ("resource_type", "resource_allocation", "joining_date", *SUMMARY_MEASURES)
-    return df.orderBy(*scope, "member_id", "month_start", "full_name", *ties)
+    return _sort(df, *scope, "member_id", "month_start", "full_name", *ties)
 
 
 def project_summary(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -67,4 +67,9 @@ def project_summary(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def sort_breakdown(df: DataFrame) -> DataFrame:
     """Sort by identity. Joining date and active days order a member's repeated roster rows."""
     days = (c.name for c in month_columns(df.columns) if c.metric == "active_days")
-    return df.orderBy(*IDENTITY, "joining_date", *map(quoted, days))
+    return _sort(df, *IDENTITY, "joining_date", *map(quoted, days))
+
+
+def _sort(df: DataFrame, *keys: str) -> DataFrame:
+    # The last key lets very many identical rows be split over tasks like any others.
+    return df.orderBy(*keys, F.spark_partition_id())

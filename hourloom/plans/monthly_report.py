@@ -1,7 +1,8 @@
 """The monthly run: two hand-typed sheets in, a wide breakdown and a long summary out."""
 
 import logging
-from dataclasses import dataclass, fields
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
@@ -23,7 +24,14 @@ from hourloom.operators.reshape import (
 from hourloom.operators.summary import monthly_rows, project_summary, sort_breakdown, sort_summary
 from hourloom.operators.totals import add_time_buckets, list_months, sum_monthly_metrics
 from hourloom.plans.stage_log import StageLog
-from hourloom.schema import DEFAULT_YEAR, HOUR_MEASURES, IDENTITY, METRICS
+from hourloom.schema import (
+    ABSENT_MARKS,
+    DEFAULT_YEAR,
+    HOUR_MEASURES,
+    HOURS_PER_DAY,
+    IDENTITY,
+    METRICS,
+)
 from hourloom.sources.files import Location
 from hourloom.sources.scratch import materialize
 from hourloom.sources.sheet_headers import from_sheet_headers, to_sheet_headers
@@ -37,7 +45,8 @@ class ReportSettings:
     """Where a run reads and writes, and for which year.
 
     Set `member_header` to the header of the member key when the sources have spreadsheet headers
-    such as 'Full Name' and '01/05/2026'. The outputs then get such headers too.
+    such as 'Full Name' and '01/05/2026'. The outputs then get such headers too. `absent_marks`
+    are the words that, besides a blank, do not count as an active day.
     """
 
     attendance_source: str
@@ -48,12 +57,14 @@ class ReportSettings:
     source_format: str = "parquet"
     target_format: str = "parquet"
     member_header: str | None = None
+    absent_marks: Sequence[str] = ABSENT_MARKS
+    hours_per_day: int = HOURS_PER_DAY
 
     def __post_init__(self) -> None:
-        given = {field.name: getattr(self, field.name) for field in fields(self)}
-        if self.member_header is None:
-            del given["member_header"]
-        if blank := [name for name, value in given.items() if not str(value or "").strip()]:
+        required = ["attendance_source", "report_source", "breakdown_target", "summary_target"]
+        if self.member_header is not None:
+            required.append("member_header")
+        if blank := [name for name in required if not (getattr(self, name) or "").strip()]:
             raise ConfigurationError(f"These settings are blank: {', '.join(blank)}")
         check_year(self.year)
         check_format(self.source_format)
@@ -68,14 +79,18 @@ class MonthlyReport(NamedTuple):
 
 
 def monthly_report(
-    attendance: DataFrame, report: DataFrame, year: int = DEFAULT_YEAR
+    attendance: DataFrame,
+    report: DataFrame,
+    year: int = DEFAULT_YEAR,
+    absent_marks: Sequence[str] = ABSENT_MARKS,
+    hours_per_day: int = HOURS_PER_DAY,
 ) -> MonthlyReport:
     """Validate both sheets and build both outputs, logging the row count of each stage.
 
     The time records are read once and joined to the roster once, with months kept in maps. Each
     output is then a projection and a sort of those pairs.
     """
-    activity = roster_activity(attendance)
+    activity = roster_activity(attendance, absent_marks)
     typed_in = project_report(report).withColumn("reason", rejection_reason(year))
     _check_roster(attendance)
 
@@ -96,13 +111,13 @@ def monthly_report(
     stages.write()
 
     breakdown = (
-        pairs.transform(widen_activity, grid_months(attendance))
+        pairs.transform(widen_activity, grid_months(attendance), hours_per_day)
         .transform(widen_totals, months, METRICS)
         .transform(fill_month_grid, months)
         .transform(order_breakdown_columns)
         .transform(sort_breakdown)
     )
-    summary = pairs.transform(monthly_rows).transform(sort_summary).transform(project_summary)
+    summary = monthly_rows(pairs, hours_per_day).transform(sort_summary).transform(project_summary)
     return MonthlyReport(breakdown, summary)
 
 
@@ -113,10 +128,11 @@ def prepare_report(spark: SparkSession, settings: ReportSettings) -> MonthlyRepo
         scan_text_table(spark, source, settings.source_format, keep_nulls=True)
         for source in (settings.attendance_source, settings.report_source)
     ]
+    rules = (settings.year, settings.absent_marks, settings.hours_per_day)
     if settings.member_header is None:
-        return monthly_report(*sheets, settings.year)
+        return monthly_report(*sheets, *rules)
     sheets = [from_sheet_headers(sheet, settings.member_header) for sheet in sheets]
-    outputs = monthly_report(*sheets, settings.year)
+    outputs = monthly_report(*sheets, *rules)
     return MonthlyReport(*(to_sheet_headers(table, settings.member_header) for table in outputs))
 
 

@@ -8,9 +8,10 @@
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourloom.errors import DataValidationError
-from hourloom.functions.text import trimmed_or_null
+from hourloom.functions.text import strip
 from hourloom.operators.attendance import grid_months, roster_activity, widen_activity
 from hourloom.operators.checks import check_columns, check_has_rows
 from hourloom.operators.cleaning import drop_all_zero, project_report, trim_columns
@@ -69,7 +70,7 @@ def member_summary(breakdown: DataFrame) -> DataFrame:
     return (
         check_columns(breakdown, BREAKDOWN_IDS, "The breakdown")
         .transform(trim_columns, IDENTITY)
-        .withColumn("joining_date", trimmed_or_null("joining_date"))
+        .withColumn("joining_date", strip(F.col("joining_date").cast("string")))
         .transform(unpivot_months, BREAKDOWN_IDS, metrics)
         .transform(add_time_buckets)
         .withColumnRenamed("active_days_office_hours", "active_hour")

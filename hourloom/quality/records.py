@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.numbers import add_up, number_or_zero, number_sql, parse_number
-from hourloom.functions.text import is_blank, text_array, trimmed
+from hourloom.functions.text import strip, text_array, trimmed
 from hourloom.operators.joins import join_aggregate, join_lookup
 from hourloom.operators.order_statistics import histogram, percentiles
 from hourloom.operators.records import rejected_records, valid_records
@@ -28,7 +28,7 @@ def unparsed_cells() -> Column:
     """A raw row's metrics that are neither blank nor a number: `metric` and `cell_text` of each."""
     cells = ", ".join(f"struct('{name}' AS metric, {name} AS cell_text)" for name in METRICS)
     no_numbers = F.expr(f"filter(array({cells}), cell -> {number_sql('cell.cell_text')} IS NULL)")
-    unparsed = F.filter(no_numbers, lambda cell: ~is_blank(cell.cell_text))
+    unparsed = F.filter(no_numbers, lambda cell: strip(cell.cell_text) != "")
 
     # One look at the whole row clears the many in which every cell is empty or plain digits.
     plain = r"\d*+(?:\.\d++)?+"

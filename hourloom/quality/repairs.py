@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hourloom.functions.dates import parse_date, parse_month, utc_date
 from hourloom.functions.numbers import number_sql, parse_number
 from hourloom.functions.spellings import plain_text, spelled_amount, spelled_date, spelled_month
-from hourloom.functions.text import WHITESPACE, is_blank, text_array
+from hourloom.functions.text import is_blank, strip, text_array
 from hourloom.operators.cleaning import trim_columns
 from hourloom.operators.joins import join_aggregate
 from hourloom.operators.presence import joining_dates
@@ -98,7 +98,7 @@ def _witness_metric(cell: Column) -> Column:
 
 def _joining_date_repairs(attendance: DataFrame) -> DataFrame:
     def is_unreadable(cell: Column) -> Column:
-        return ~is_blank(cell) & parse_date(F.btrim(cell, F.lit(WHITESPACE))).isNull()
+        return (strip(cell) != "") & parse_date(strip(cell)).isNull()
 
     def witness(text: Column) -> Column:
         spelled = spelled_date(plain_text(text))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.functions.dates import date_in_format
-from hourloom.functions.text import count_present, trimmed
+from hourloom.functions.text import count_present, strip
 from hourloom.operators.changes import newest_per_key
 from hourloom.operators.joins import join_lookup
 from hourloom.schema import REPORT_COLUMNS, ROSTER_COLUMNS
@@ -21,7 +21,7 @@ DayOfHeader = Callable[[Column], Column]
 
 def day_of_sheet_header(name: Column) -> Column:
     """The date of a header such as '01/05/2026' (January 5), or null."""
-    return date_in_format(trimmed(name), "M/d/yyyy")
+    return date_in_format(strip(name), "M/d/yyyy")
 
 
 def day_of_column_name(name: Column) -> Column:

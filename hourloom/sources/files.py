@@ -23,6 +23,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether what is here is a folder."""
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def child_names(self) -> list[str]:
         """The names directly inside a folder, or none if it is missing."""
         if not self.exists():

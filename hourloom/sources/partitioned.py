@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from hourloom.functions.text import quoted
 from hourloom.operators.changes import newest_per_key
+from hourloom.operators.joins import broadcast_if_small
 from hourloom.sources.files import Location
 
 # The folder name that Spark gives to a null partition value.
@@ -105,7 +106,8 @@ class PartitionedTable:
 
         A key must always belong to the same partition. Returns the partitions that were rewritten.
         """
-        partitions, given = self.partitions_of(touched), touched.select(*keys).distinct()
+        partitions = self.partitions_of(touched)
+        given = broadcast_if_small(touched.select(*keys).distinct())
 
         def merged(stored: DataFrame) -> DataFrame:
             changed = change(stored.join(given, list(keys), "left_semi"))

@@ -92,10 +92,9 @@ def _scan_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     header = [name or "" for name in _csv_reader(spark).csv(path).head() or ()]
     distinct = all(header) and len({name.lower() for name in header}) == len(header)
     schema = _text_schema(header if distinct else _positions(len(header)))
-    rows = _csv_reader(spark).csv(path, schema, header=True)
-    if len(rows.inputFiles()) > 1:
+    if Location(spark, path).is_folder():
         _check_same_headers(spark, path, header)
-    return rows, header
+    return _csv_reader(spark).csv(path, schema, header=True), header
 
 
 def _check_same_headers(spark: SparkSession, path: str, header: list[str]) -> None:

@@ -128,11 +128,17 @@ def test_the_separate_stages_give_the_same_outputs(attendance, report):
 
 
 def test_row_order_and_join_strategy_change_nothing(attendance, report, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
     shuffled = (df.repartition(5).sortWithinPartitions(F.rand(1)) for df in (attendance, report))
     assert rows_in_order(job.monthly_report(*shuffled).summary) == SUMMARY
 
 
+def test_absence_words_and_the_length_of_a_day_can_be_changed(attendance, report):
+    breakdown, summary = job.monthly_report(attendance, report, 2026, ["leave"], hours_per_day=6)
+    assert rows_in_order(summary.where("member_id = 'M1'"), "active_hour") == [(6,)] * 3
+    assert breakdown.first().january_2026_active_days_office_hours == 6
+
+
 def test_the_audit_accounts_for_every_row(attendance, report):
     assert rows_of(audit_row_counts(attendance, report)) == [(11, 2, 1, 1, 7, 6, 6, 6, 5, 7, 10)]
     assert rows_of(audit_row_counts(attendance.limit(0), report.limit(0))) == [(0,) * 11]

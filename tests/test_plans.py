@@ -10,7 +10,7 @@ from hourloom.operators import joins
 from hourloom.operators.joins import join_activity, join_lookup
 from tests.builders import rows_of
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 def executed_plan(df):

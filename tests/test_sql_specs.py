@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hourloom.catalog import all_queries
@@ -18,13 +20,31 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize("name", SPECS)
-def test_query_agrees_with_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(SPECS[name], data_dir)
-    assert expected.num_rows > 0
-    assert_same_table(all_queries()[name](spark, data_dir), expected)
+@pytest.fixture(scope="class")
+def results(spark, request):
+    """Start the selected queries several at a time, since one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return all_queries()[name](spark, data_dir).toArrow(), run_sql(SPECS[name], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnBothFolders:
+    @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+    @pytest.mark.parametrize("name", SPECS)
+    def test_query_agrees_with_sql(self, results, name, tables):
+        found, expected = results.pop((name, tables)).result()
+        assert expected.num_rows > 0
+        assert_same_table(found, expected)
 
 
 @pytest.mark.parametrize(
@@ -39,7 +59,7 @@ def test_query_agrees_with_sql(spark, request, name, tables):
     ],
 )
 def test_query_agrees_with_sql_without_broadcasts(spark, awkward_dir, configure, monkeypatch, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     assert_same_table(all_queries()[name](spark, awkward_dir), run_sql(SPECS[name], awkward_dir))
 
