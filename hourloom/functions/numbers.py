@@ -54,11 +54,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def is_finite(cell: Cell) -> Column:
-    """Whether a number is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(as_column(cell)) < float("inf")
-
-
 def clamp(cell: Cell, low: float, high: float) -> Column:
     """A number limited to the range from `low` to `high`. Null stays null."""
     value = as_column(cell)

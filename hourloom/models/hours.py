@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourloom.functions.numbers import add_up, clamp, is_finite, parse_number
+from hourloom.functions.numbers import add_up, clamp, parse_number
 from hourloom.models.features import feature_vector, linear_score
 from hourloom.operators.records import valid_records
 from hourloom.schema import DEFAULT_YEAR, HOURS_PER_DAY, MINUTE_METRICS
@@ -15,6 +15,9 @@ from hourloom.sources.scratch import materialize
 # No single record can truly hold more than a day.
 _MAX_RECORD_HOURS = 24.0
 
+# Beyond this, as for a typed 'inf', sums of squares overflow and no fit exists.
+_MAX_SQUARABLE = 1e100
+
 # All in hours per weekday. The `staying_` ones are 0 for somebody who went quiet before month end.
 _FORECAST_FEATURES = ("pace", "staying_pace", "staying_usual_pace", "staying")
 
@@ -93,8 +96,8 @@ def impute_effective_hours(report: DataFrame, year: int = DEFAULT_YEAR) -> DataF
         {"label": parse_number("effective_work_hour"), "total_minutes": add_up(MINUTE_METRICS)}
     )
     examples = records.where(F.col("label").between(0, _MAX_RECORD_HOURS))
-    training = materialize(examples.select(*MINUTE_METRICS, "total_minutes", "label")).where(
-        is_finite("total_minutes")
+    training = materialize(examples.select(*MINUTE_METRICS, "label")).where(
+        F.greatest(*map(F.abs, MINUTE_METRICS)) < _MAX_SQUARABLE
     )
     estimate = F.lit(None).cast("double")
     if not training.isEmpty():

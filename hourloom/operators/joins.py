@@ -24,14 +24,20 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join unaggregated `rows` to a stored table with one row per key.
 
     A lookup that is measured to be small is broadcast, and the rows stay where they are. Otherwise
-    the hot keys, null among them, are salted: each task's rows of such a key go to a reducer of
-    their own, and the key's lookup row is copied to all of those. `how` is any join that does not
-    keep unmatched lookup rows.
+    the hot keys, null among them, are salted: their rows are spread over all reducers, and their
+    lookup rows are copied to each. The salt comes from a row's partition and its `spread_by`
+    columns, so it also separates identical rows, and a retried task gives the same salts.
+
+    `how` is any join that does not keep unmatched lookup rows.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
@@ -39,7 +45,7 @@ def join_lookup(
     key = F.xxhash64(*on)
     reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(key.isin(_frequent_values(rows, key)), reducers).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 

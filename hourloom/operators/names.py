@@ -1,33 +1,29 @@
 """Comparing people's names across spellings."""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark has no function for Unicode normalization, but it ships the ICU library for its collations.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
-def fold_name(name: Column) -> Column:
-    """A trimmed name in composed Unicode form (NFC) and lower case, with single spaces.
-
-    Spark cannot normalize Unicode, so that step runs in Python, in Arrow batches. Only names
-    beyond ASCII are sent there; apply this to distinct names.
-    """
+# In a name with more characters than this, a wildcard covers several, which bounds its patterns.
+_MAX_WILDCARDS = 64
 
-    # Defined in here so that it travels to executors without this package being installed there.
-    @F.pandas_udf("string")
-    def compose(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC")
 
-    beyond_ascii = F.when(F.octet_length(name) > F.length(name), name)
-    return F.regexp_replace(F.lower(F.coalesce(compose(beyond_ascii), name)), " +", " ")
+def fold_name(name: Column) -> Column:
+    """A trimmed name in composed Unicode form (NFC) and lower case, with single spaces."""
+    composed = F.java_method(F.lit(_ICU_NORMALIZER), F.lit("compose"), name, F.lit(False))
+    beyond_ascii = F.octet_length(name) > F.length(name)
+    return F.regexp_replace(F.lower(F.when(beyond_ascii, composed).otherwise(name)), " +", " ")
 
 
 def join_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pair the rows whose `name`s are at most one inserted, deleted or replaced code point apart.
 
-    Returns the other columns of both sides and the `distance`. Two such names become equal when
-    a wildcard replaces, or is slipped in at, the place where they differ. An equi-join on those
-    patterns therefore misses no pair and compares no unrelated ones. It runs on hashes of distinct
-    names, so it stays narrow for long names and small for common ones.
+    Returns the other columns of both sides and the `distance`. Two such names are equal before and
+    after the place where they differ, so an equi-join on each name with a wildcard in each place
+    misses no pair and compares no unrelated ones. It runs on hashes of distinct names, so it stays
+    narrow for long names and small for common ones.
     """
     candidates = (
         _wildcard_patterns(left, "left_hash")
@@ -46,13 +42,15 @@ def join_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _wildcard_patterns(rows: DataFrame, hash_column: str) -> DataFrame:
-    name, cut = F.col("name"), F.col("cut")
-    head = F.left(name, cut)
-    slipped_in, replacing = (F.xxhash64(head, F.substr(name, cut + skip)) for skip in (1, 2))
+    """Patterns in terms of the longer name of a pair: this name, or one of one more character."""
+    name, longer, start = F.col("name"), F.col("longer"), F.col("start")
+    width = F.ceil(longer / _MAX_WILDCARDS).cast("int")
+    pattern = F.xxhash64(longer, F.left(name, start), F.right(name, longer - start - width))
     return (
         rows.select("name")
         .distinct()
-        .withColumn(hash_column, F.xxhash64(name))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .select(hash_column, F.explode(F.array(slipped_in, replacing)).alias("pattern"))
+        .withColumn("longer", F.explode(F.sequence(F.length(name), F.length(name) + 1)))
+        .where(longer > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), longer - 1, width)))
+        .select(F.xxhash64(name).alias(hash_column), pattern.alias("pattern"))
     )

@@ -162,10 +162,13 @@ def _check_roster(attendance: DataFrame) -> None:
 
 
 def _check_targets(spark: SparkSession, settings: ReportSettings) -> None:
-    """Refuse a target whose replacement would wipe out a source or the other target."""
-    breakdown, summary = settings.breakdown_target, settings.summary_target
+    """Refuse a target whose replacement would wipe out anything but an earlier output."""
+    targets = (settings.breakdown_target, settings.summary_target)
     sources = (settings.attendance_source, settings.report_source)
-    for target, other in [(breakdown, summary), *product((breakdown, summary), sources)]:
+    for target, other in [targets, *product(targets, sources)]:
         first, second = Location(spark, target), Location(spark, other)
         if first.contains(second) or second.contains(first):
             raise ConfigurationError(f"The target {target} overlaps {other}")
+    if settings.target_format != "table":
+        for target in targets:
+            Location(spark, target).check_replaceable()

@@ -43,18 +43,18 @@ def mark_repeats(records: DataFrame) -> DataFrame:
     # Writing the rows down is what makes their numbers the same for every reader.
     numbered = materialize(records.withColumn("row_id", F.monotonically_increasing_id()))
 
-    resubmitted = (
+    resubmitted = materialize(
         numbered.dropna(subset="entry_id")
         .groupBy("entry_id")
         .agg(F.count("*").alias("versions"), F.max("submitted_at").alias("latest"))
         .where(F.col("versions") > 1)
     )
     superseded = F.col("versions").isNotNull() & ~F.col("submitted_at").eqNullSafe(F.col("latest"))
-    versioned = join_lookup(numbered, materialize(resubmitted), ["entry_id"], "left").withColumns(
+    versioned = join_lookup(numbered, resubmitted, ["entry_id"], "left", ["row_id"]).withColumns(
         {"superseded": superseded, "content": F.struct(*_CONTENT)}
     )
 
-    repeated = (
+    repeated = materialize(
         versioned.where(~F.col("superseded"))
         .groupBy("content")
         .agg(F.count("*").alias("copies"), F.min("row_id").alias("first_row"))
@@ -65,7 +65,7 @@ def mark_repeats(records: DataFrame) -> DataFrame:
         .when(F.col("row_id") != F.col("first_row"), "duplicate")
         .otherwise("kept")
     )
-    marked = join_lookup(versioned, materialize(repeated), ["content"], "left")
+    marked = join_lookup(versioned, repeated, ["content"], "left", ["row_id"])
     return marked.select(*records.columns, outcome.alias("outcome"))
 
 

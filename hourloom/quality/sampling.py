@@ -37,7 +37,7 @@ def audit_sample(records: DataFrame, one_in: int = 50, seed: int = 0) -> DataFra
     )
     last_winners = values_at(tickets, _STRATUM, {"last_winner": F.ceil(F.col("n") / one_in) - 1})
     return (
-        join_lookup(tickets, materialize(last_winners), _STRATUM)
+        join_lookup(tickets, materialize(last_winners), _STRATUM, spread_by=["value"])
         .where(F.col("value") <= F.col("last_winner"))
         .selectExpr(*_STRATUM, "n AS stratum_records", *(f"value.{name}" for name in _SHOWN))
     )

@@ -104,7 +104,8 @@ def export_layouts(exports: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 def data_rows(rows: DataFrame, layouts: DataFrame, key: str = "export_id") -> DataFrame:
     """The rows below the header of each sound sheet, together with the sheet's layout."""
     sound = layouts.where(F.col("fault").isNull())
-    return join_lookup(rows, sound, [key]).where(F.col("row_no") > F.col("header_no"))
+    laid_out = join_lookup(rows, sound, [key], spread_by=["row_no"])
+    return laid_out.where(F.col("row_no") > F.col("header_no"))
 
 
 def cell_at(position: Column) -> Column:

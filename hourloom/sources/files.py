@@ -1,7 +1,14 @@
 """The few file operations that DataFrames lack, on any file system Spark is set up for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+from hourloom.errors import ConfigurationError
+
+# How the names start that a finished or interrupted write leaves in a table's folder.
+_TABLE_CONTENT = re.compile(r"\.?part-|\.?_SUCCESS|_temporary|_journal|\.spark-staging-|\w+=")
+
 
 class Location:
     """A file or folder on HDFS, an object store or a mounted disk."""
@@ -33,6 +40,13 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def check_replaceable(self) -> None:
+        """Refuse a target that holds something else than a table, as a mistyped path would."""
+        if not self.exists() or self._files.exists(self._path.suffix("/_SUCCESS")):
+            return
+        if not self.is_folder() or not all(map(_TABLE_CONTENT.match, self.child_names())):
+            raise ConfigurationError(f"{self.uri} exists and is not a table; it is left as it is")
+
     def read_text(self) -> str:
         """The content of a small file, or '' if it is missing."""
         if not self.exists():

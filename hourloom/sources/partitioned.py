@@ -64,6 +64,7 @@ class PartitionedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
+        self._at().check_replaceable()
         self.recover()
         self._save(rows, self.path, "static")
 

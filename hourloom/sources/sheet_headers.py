@@ -1,10 +1,12 @@
 """Translation between the headers people see in a spreadsheet and the library's column names."""
 
 import re
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hourloom.functions.headers import MONTH_NAMES, MonthColumn, day_of_column, month_columns
+from hourloom.functions.headers import MONTH_NAMES, day_of_column, month_column_name, month_columns
+from hourloom.schema import BREAKDOWN_PRIORITY
 
 DEFAULT_MEMBER_HEADER = "Member ID"
 
@@ -44,13 +46,19 @@ SHEET_HEADERS = {
 def from_sheet_headers(df: DataFrame, member_header: str = DEFAULT_MEMBER_HEADER) -> DataFrame:
     """Rename a downloaded sheet's columns: 'Full Name' to full_name, '1/5/2026' to day_1_5_2026."""
     names = {header: name for name, header in SHEET_HEADERS.items()} | {member_header: "member_id"}
+    for month in {column.month for column in month_columns(df.columns)}:
+        names |= {
+            _month_header(month, metric): month_column_name(month, metric)
+            for metric in BREAKDOWN_PRIORITY
+        }
     return df.toDF(*(names.get(header) or _day_column(header) or header for header in df.columns))
 
 
 def to_sheet_headers(df: DataFrame, member_header: str = DEFAULT_MEMBER_HEADER) -> DataFrame:
     """Give a breakdown or summary the headers that its readers know from the spreadsheet."""
     headers = SHEET_HEADERS | {"member_id": member_header}
-    headers |= {column.name: _month_header(column) for column in month_columns(df.columns)}
+    for name, month, metric in month_columns(df.columns):
+        headers[name] = _month_header(month, metric)
     return df.toDF(*(headers.get(name, name) for name in df.columns))
 
 
@@ -61,7 +69,7 @@ def _day_column(header: str) -> str | None:
     return name if day_of_column(name) else None
 
 
-def _month_header(column: MonthColumn) -> str:
-    label = f"{MONTH_NAMES[column.month.month - 1].title()} - {column.month.year:04d}"
-    separator = " " if column.metric.startswith("active_days") else "_"
-    return f"{label}{separator}{SHEET_HEADERS.get(column.metric, column.metric)}"
+def _month_header(month: date, metric: str) -> str:
+    label = f"{MONTH_NAMES[month.month - 1].title()} - {month.year:04d}"
+    separator = " " if metric.startswith("active_days") else "_"
+    return f"{label}{separator}{SHEET_HEADERS.get(metric, metric)}"

@@ -51,7 +51,9 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> None:
     writer = df.write.mode("overwrite")
     if check_format(format) == "table":
         writer.saveAsTable(path)
-    elif format == "csv":
+        return
+    Location(df.sparkSession, path).check_replaceable()
+    if format == "csv":
         writer.options(**_CSV_DIALECT).csv(path, header=True, quoteAll=True, lineSep="\n")
     else:
         writer.save(path, format, ignoreNullFields=False)

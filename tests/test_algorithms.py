@@ -109,6 +109,20 @@ def test_no_pair_within_one_edit_is_missed(spark):
     assert rows_of(found, "i", "j", "distance") == [pair for pair in pairs if pair[2] <= 1]
 
 
+@pytest.mark.parametrize("length", [63, 64, 65, 128, 1000])
+def test_an_edit_is_found_anywhere_in_a_long_name(spark, length):
+    name = "".join(random.Random(0).choices("ab\xe9", k=length))
+    places = {*range(0, length, 1 + length // 150), length - 1}
+    kinds = (("x", 0), ("x", 1), ("", 1))
+    edits = {name[:i] + put + name[i + cut :] for i in places for put, cut in kinds}
+    near, far = [*edits, name + "x"], ["xx" + name[2:], name + "xx", ""]
+    found = join_within_one_edit(
+        table(spark, "name string", [[name]]),
+        table(spark, "j long, name string", list(enumerate(near + far))),
+    )
+    assert rows_of(found) == [(j, 1) for j in range(len(near))]
+
+
 def test_folding_ignores_case_unicode_form_and_runs_of_spaces(spark):
     names = sheet(spark, ["name"], ["ZOE\u0308   Ka"], ["zo\xeb ka"], ["Zoe\tKa"])
     folded = rows_in_order(names.select(fold_name(F.col("name"))))

@@ -103,7 +103,7 @@ def test_imputation_copes_with_collinear_and_infinite_minutes(spark):
         return record(hours=typed, qa_minutes=str(minutes), demo_minutes=str(minutes))
 
     known = [worked(minutes, str(1 + minutes / 30)) for minutes in (0, 30, 90, 240)]
-    ignored = [worked(60, "480"), worked(60, "-1"), worked("inf", "2")]
+    ignored = [worked(60, "480"), worked(60, "-1"), worked("inf", "2"), worked("-1e300", "2")]
     unknown = [worked(60, "1:30"), worked(60, None), worked(-900, ""), worked(9000, "NaN")]
     found = hours.impute_effective_hours(report_of(spark, *known, *ignored, *unknown))
     assert np.allclose(rows_of(found, "estimated_hours"), [[0], [3], [3], [24]], atol=1e-3)

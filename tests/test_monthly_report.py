@@ -15,7 +15,7 @@ from hourloom.plans import stages
 from hourloom.plans.audit import audit_row_counts
 from hourloom.plans.backfill import backfill_yearly_summaries
 from hourloom.schema import BREAKDOWN_IDS, MINUTE_METRICS, SUMMARY_COLUMNS
-from hourloom.sources.sheet_headers import to_sheet_headers
+from hourloom.sources.sheet_headers import from_sheet_headers, to_sheet_headers
 from hourloom.sources.text_tables import overwrite_table
 from tests.builders import data_files, record, report_of, rows_in_order, rows_of, sheet
 
@@ -125,6 +125,7 @@ def test_the_separate_stages_give_the_same_outputs(attendance, report):
     direct = job.monthly_report(attendance, report).breakdown
     assert (breakdown.dtypes, rows_in_order(breakdown)) == (direct.dtypes, rows_in_order(direct))
     assert rows_in_order(stages.member_summary(breakdown)) == SUMMARY
+    assert from_sheet_headers(to_sheet_headers(breakdown)).columns == breakdown.columns
 
 
 def test_row_order_and_join_strategy_change_nothing(attendance, report, configure):
@@ -220,10 +221,13 @@ def test_bad_settings_are_refused(spark, changes, complaint):
 
 
 @pytest.mark.parametrize("months", [[], ["may_2024_total_logged_hours", "may_2024_bonus"]])
-def test_a_summary_without_rows_keeps_its_columns(spark, months):
+def test_a_summary_without_rows_keeps_its_columns(spark, months, tmp_path, caplog):
     breakdown = sheet(spark, [*BREAKDOWN_IDS, *months], ["7"] * (5 + len(months)))
-    summary = stages.member_summary(breakdown)
+    with caplog.at_level(logging.INFO, "hourloom"):
+        job.publish(stages.member_summary(breakdown), str(tmp_path))
+    summary = spark.read.parquet(str(tmp_path))
     assert (tuple(summary.columns), summary.count()) == (SUMMARY_COLUMNS, 0)
+    assert "(11 columns): 0 rows" in caplog.text
 
 
 def test_the_command_line_runs_on_downloaded_spreadsheets(report, tmp_path):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from hourloom.errors import DataValidationError
+from hourloom.errors import ConfigurationError, DataValidationError
 from hourloom.operators.attendance import grid_days
 from hourloom.sources.attendance_files import load_attendance_files
 from hourloom.sources.text_tables import FORMATS, overwrite_table, scan_text_table
@@ -34,6 +34,21 @@ def test_cells_survive_and_a_second_write_leaves_nothing_of_the_first(spark, tmp
     assert (smaller.dtypes, rows_of(smaller)) == ([("id", "string")], [("0",)])
 
 
+def test_a_target_that_is_not_a_table_is_left_alone(spark, tmp_path):
+    folder = deliver(tmp_path, minutes="keep me")
+    for target in (folder, f"{folder}/minutes.csv"):
+        with pytest.raises(ConfigurationError, match="not a table"):
+            overwrite_table(spark.range(1), target)
+    assert (tmp_path / "minutes.csv").read_text() == "keep me"
+
+
+def test_the_remains_of_an_interrupted_write_are_replaced(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    folder = deliver(tmp_path, **{"part-00000": "half a fi"})
+    overwrite_table(spark.range(1), folder)
+    assert rows_of(scan_text_table(spark, folder)) == [("0",)]
+
+
 @pytest.mark.parametrize(("format", "files"), [("csv", {"a": ""}), ("csv", {}), ("parquet", {})])
 def test_a_source_without_a_header_fails(spark, tmp_path, format, files):
     with pytest.raises(DataValidationError, match="no header"):
