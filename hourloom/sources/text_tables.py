@@ -78,7 +78,8 @@ def _scan(spark: SparkSession, path: str, format: str) -> tuple[DataFrame, list[
     try:
         if format == "csv":
             return _scan_csv(spark, path)
-        rows = spark.table(path) if is_table else spark.read.load(path, format)
+        # Without merging, day columns that only some of the files have would be dropped silently.
+        rows = spark.table(path) if is_table else spark.read.load(path, format, mergeSchema=True)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

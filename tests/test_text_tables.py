@@ -75,6 +75,12 @@ def test_files_with_different_headers_fail(spark, tmp_path, headers):
         scan_text_table(spark, folder, "csv")
 
 
+def test_parquet_files_with_different_columns_are_merged_by_name(spark, tmp_path):
+    for day in ("day_1_1_2026", "day_1_2_2026"):
+        sheet(spark, [day], ["P"]).write.parquet(str(tmp_path), mode="append")
+    assert rows_of(scan_text_table(spark, str(tmp_path))) == [("", "P"), ("P", "")]
+
+
 def test_a_repeated_day_header_is_not_renamed_away(spark, tmp_path):
     folder = deliver(tmp_path, a="member_id,day_1_5_2026,day_1_5_2026\nM1,P,P\n")
     with pytest.raises(DataValidationError, match="repeats headers"):
