@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most that is ever broadcast on purpose, measured as uncompressed JSON.
+from hourloom.session import plan_joins_safely
+from hourloom.sources.scratch import size_in_bytes
+
+# The most that is ever broadcast on purpose, measured uncompressed.
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 # A key is salted if it has more than one in this many rows, so there are at most this many.
@@ -13,9 +16,9 @@ _MAX_HOT_KEYS = 200
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether a table is safe to broadcast. This computes it once, to measure it."""
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size <= MAX_BROADCAST_BYTES
+    """Whether a table is safe to broadcast. Store it with `measure` to save a pass over it."""
+    plan_joins_safely(df.sparkSession)
+    return size_in_bytes(df) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -64,6 +67,7 @@ def join_aggregate(
     Spark would run the join inside the grouping's tasks to save a shuffle, and it can then no
     longer split a key. Rebalancing the grouped side, which is the smaller, prevents that.
     """
+    plan_joins_safely(rows.sparkSession)
     return rows.join(per_key.hint("rebalance"), list(on), how)
 
 

@@ -1,29 +1,36 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Broadcast by measured sizes only. Spark's estimate for a few columns of a wide, well
-    # compressed roster can be a hundred times too low.
+# Broadcast by measured sizes only. Spark's estimate for a few columns of a wide, well compressed
+# roster can be a hundred times too low.
+_BROADCAST_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-    # Split a hot join key over many tasks even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task that writes a couple of years' months needs no sort by month first.
-    "spark.sql.maxConcurrentOutputFileWriters": "24",
-    # Streaming totals never expire, so they belong on disk and not on the heap.
+}
+
+# Split a hot join key over many tasks even where that costs one more shuffle afterwards.
+_SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Streaming state never expires, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Results do not depend on any of these.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A task that writes a couple of years' months needs no sort by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
+    **STATE_SETTINGS,
+}
+
 # These can only be set before the session starts.
 _STARTUP_SETTINGS = {
     # Recording the Python call site of each expression dominates planning time on wide sheets.
@@ -43,7 +50,39 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    set_defaults(spark, RECOMMENDED_SETTINGS)
+    return plan_joins_safely(spark)
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the `settings` that nobody has chosen for this session."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def plan_joins_safely(spark: SparkSession) -> SparkSession:
+    """Have any session split hot join keys and broadcast only what it has measured.
+
+    The table readers and join helpers call this. A setting that the user has chosen stays.
+    """
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        set_defaults(spark, _BROADCAST_SETTINGS)
+    set_defaults(spark, _SKEW_SETTINGS)
     return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of a block, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -16,6 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
 
     @property
     def uri(self) -> str:
@@ -59,9 +60,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Make `text` the content of a small file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make `content` the content of a small file."""
         stream = self._files.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -75,6 +80,14 @@ class Location:
             raise FileExistsError(self.uri)
         self.make_folder()
         self._files.deleteOnExit(self._path)
+        self._is_temporary = True
+
+    def remove_temporary_folder(self) -> None:
+        """Remove, ahead of time, the temporary folder that this very object has made."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.uri} is not a temporary folder of this run")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def move_to(self, target: "Location") -> None:
         """Give the file or folder a new name on the same file system."""

@@ -2,19 +2,30 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from hourloom.errors import ConfigurationError
+from hourloom.session import overridden, plan_joins_safely
 from hourloom.sources.files import Location
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# What is known about the tables that `materialize` has returned.
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hourloom-"))
     return context.getCheckpointDir()
@@ -22,18 +33,54 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared one. It lasts until the Spark application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/hourloom-{purpose}-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    return _new_folder(spark, purpose).uri
+
 
+def _new_folder(spark: SparkSession, purpose: str) -> Location:
+    name = f"hourloom-{purpose}-{uuid.uuid4().hex}"
+    folder = Location(spark, f"{shared_folder(spark).rstrip('/')}/{name}")
+    folder.make_temporary_folder()
+    return folder
 
-def materialize(df: DataFrame) -> DataFrame:
+
+def materialize(
+    df: DataFrame, measure: bool = False, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute `df` once into a scratch table and continue from that table.
 
-    This cuts lineage in a way that survives lost executors, and it gives the optimizer the true
-    size of the rows when it chooses how to join them.
+    This cuts lineage in a way that survives lost executors, and frees the shuffle files behind
+    it. With `measure`, the write also takes the table's `size_in_bytes`. `options` go to the
+    Parquet writer.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    spark = plan_joins_safely(df.sparkSession)
+    folder, written = _new_folder(spark, "stage"), Observation()
+    rows = df.observe(written, _total_bytes(df).alias("bytes")) if measure else df
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        rows.write.options(**(options or {})).parquet(f"{folder.uri}/rows")
+    table = spark.read.schema(df.schema).parquet(f"{folder.uri}/rows")
+    _folders[table] = folder
+    if measure:
+        _sizes[table] = written.get["bytes"]
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).remove_temporary_folder()
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """The uncompressed size of all rows. It costs a pass unless it was measured on writing."""
+    return _sizes[df] if df in _sizes else df.agg(_total_bytes(df)).first()[0]
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    size = F.lit(8 * (1 + len(df.columns))).cast("long")
+    for field in df.schema:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += F.zeroifnull(F.octet_length(F.to_json(value)))
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(value))
+    return F.zeroifnull(F.sum(size))

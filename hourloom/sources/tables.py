@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourloom.operators.records import valid_records
+from hourloom.session import plan_joins_safely
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -10,9 +11,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, in a session that is set up to join it safely."""
+    return plan_joins_safely(spark).read.parquet(table_path(data_dir, name))
+
+
 def read_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time records as they were typed."""
-    return spark.read.parquet(table_path(data_dir, "report_raw"))
+    return read_table(spark, data_dir, "report_raw")
 
 
 def read_valid_records(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
@@ -22,29 +28,29 @@ def read_valid_records(spark: SparkSession, data_dir: str, year: int | None = No
 
 def read_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster, with one column per day."""
-    return spark.read.parquet(table_path(data_dir, "attendance_raw"))
+    return read_table(spark, data_dir, "attendance_raw")
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of corrections that the time records do not hold yet."""
-    return spark.read.parquet(table_path(data_dir, "report_changes"))
+    return read_table(spark, data_dir, "report_changes")
 
 
 def read_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of day marks that the roster does not hold yet."""
-    return spark.read.parquet(table_path(data_dir, "attendance_marks"))
+    return read_table(spark, data_dir, "attendance_marks")
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of sheets exported from other sites' workbooks."""
-    return spark.read.parquet(table_path(data_dir, "sheet_exports"))
+    return read_table(spark, data_dir, "sheet_exports")
 
 
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of those exports, each an array of cells."""
-    return spark.read.parquet(table_path(data_dir, "sheet_rows"))
+    return read_table(spark, data_dir, "sheet_rows")
 
 
 def read_legacy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept wide breakdown of an earlier year."""
-    return spark.read.parquet(table_path(data_dir, "legacy_breakdown"))
+    return read_table(spark, data_dir, "legacy_breakdown")
