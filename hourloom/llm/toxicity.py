@@ -51,8 +51,8 @@ _SWAPS_PER_SENTENCE = 4
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
-# The G statistic that chance exceeds once in a thousand features.
-_MIN_EVIDENCE = 10.83
+# The G statistic that chance exceeds once in a hundred features.
+_MIN_EVIDENCE = 6.63
 _SWEEPS = 100
 _FULL_SWEEP_EVERY = 20
 
@@ -110,14 +110,10 @@ def fit_toxicity_model(
     )
     features = _select_features(labelled, max_features)
     rows = store(_training_rows(labelled, features, identity_terms))
-    size = rows.agg(F.sum(F.size("features") + 1)).first()[0] or 1
-    draw = F.pmod(F.xxhash64("label", "features", "values"), 2**32) / 2**32
-    sample = rows.where(draw < max_sample_values / size).withColumn("draw", draw).toArrow()
+    sample = _sample(rows, max_sample_values)
     discard(labelled, rows)
 
-    *weights, bias = _minimize(
-        sample.sort_by("draw"), len(features), counterfactual_penalty, sparsity_penalty
-    )
+    *weights, bias = _minimize(sample, len(features), counterfactual_penalty, sparsity_penalty)
     used = np.flatnonzero(weights)
     return ToxicityModel(features[used], np.array(weights)[used], float(bias))
 
@@ -214,6 +210,15 @@ def _training_rows(
     return map_blocks(labelled, vectorize, schema).groupBy("label", "features", "values").count()
 
 
+def _sample(rows: DataFrame, max_values: int) -> pa.Table:
+    """Draw rows in proportion to their `count`, and weigh them so that all totals stay unbiased."""
+    size = rows.agg(F.sum(F.col("count") * (F.size("features") + 1))).first()[0] or 1
+    chance = F.least(F.col("count") * max_values / size, F.lit(1.0))
+    draw = F.pmod(F.xxhash64("label", "features", "values"), 2**32) / 2**32
+    drawn = rows.where(draw < chance).withColumns({"count": F.col("count") / chance, "draw": draw})
+    return drawn.toArrow().sort_by("draw")
+
+
 def _difference(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
     """The non-zero cells of one sparse matrix minus another."""
     places = [(rows << 32) + columns for rows, columns, _ in (left, right)]
@@ -244,10 +249,10 @@ def _minimize(
             chance = _sigmoid(logits[rows])
             error = np.where(is_text[rows], chance - labels[rows], logits[rows])
             bend = np.where(is_text[rows], chance * (1 - chance), 1)
-            slope = (importance[rows] * error) @ values + sparsity_penalty * (at < n_features)
-            step = np.clip(-slope / ((importance[rows] * bend) @ values**2 + 1e-9), -1, 1)
-            if at < n_features:
-                step = max(step, -weights[at])
+            penalty, floor = (sparsity_penalty, -weights[at]) if at < n_features else (0, -np.inf)
+            slope = (importance[rows] * error) @ values + penalty
+            curvature = (importance[rows] * bend) @ values**2 + 1e-9
+            step = max(np.clip(-slope / curvature, -1, 1), floor)
             weights[at] += step
             logits[rows] += step * values
     return weights
