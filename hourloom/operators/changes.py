@@ -37,12 +37,16 @@ def upserted_records(winners: DataFrame) -> DataFrame:
 
 def unchanged_records(report: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows that no change names, including those without an `entry_id`."""
-    return join_lookup(report, winners.select("entry_id"), ["entry_id"], "left_anti")
+    return _match_entries(report, winners, "left_anti")
 
 
 def replaced_records(report: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows that a change replaces or deletes."""
-    return join_lookup(report, winners.select("entry_id"), ["entry_id"], "left_semi")
+    return _match_entries(report, winners, "left_semi")
+
+
+def _match_entries(report: DataFrame, winners: DataFrame, how: str) -> DataFrame:
+    return join_lookup(report, winners.select("entry_id"), ["entry_id"], how, part_of=winners)
 
 
 def _mark_rejection_reason() -> Column:

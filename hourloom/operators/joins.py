@@ -32,6 +32,7 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    part_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join unaggregated `rows` to a stored table with one row per key.
 
@@ -40,9 +41,10 @@ def join_lookup(
     lookup rows are copied to each. The salt comes from a row's partition and its `spread_by`
     columns, so it also separates identical rows, and a retried task gives the same salts.
 
-    `how` is any join that does not keep unmatched lookup rows.
+    `how` is any join that does not keep unmatched lookup rows. If the lookup is some rows or
+    columns of a table stored with its size, name that as `part_of` to save measuring it.
     """
-    if is_small(lookup):
+    if (part_of is not None and is_small(part_of)) or is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
     key = F.xxhash64(*on)

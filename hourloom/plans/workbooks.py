@@ -39,7 +39,7 @@ def validate_sheet_exports(
     exports: DataFrame, sheet_rows: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """For every export, the first thing that would make a run for `year` fail on it, or 'ok'."""
-    layouts = materialize(export_layouts(exports, sheet_rows))
+    layouts = materialize(export_layouts(exports, sheet_rows), measure=True)
     is_attendance = F.col("kind") == "attendance"
     member_at = F.when(is_attendance, ROSTER_COLUMNS.index("member_id")).otherwise(
         REPORT_COLUMNS.index("member_id")
@@ -78,21 +78,21 @@ def merge_report_exports(
     exports: DataFrame, sheet_rows: DataFrame, target: str, skipped_target: str
 ) -> None:
     """Store the data rows of all current, sound report exports as one table of unchanged text."""
-    layouts = _current_layouts(exports, sheet_rows, "report")
+    layouts = current_layouts(exports, sheet_rows, "report")
     merged = data_rows(sheet_rows, layouts).select(
         "workbook_id", "row_no", *required_cells(REPORT_COLUMNS)
     )
     overwrite_table(merged, target)
-    overwrite_table(_skipped(layouts), skipped_target)
+    overwrite_table(skipped_exports(layouts), skipped_target)
 
 
 def attendance_export_days(
     exports: DataFrame, sheet_rows: DataFrame, target: str, skipped_target: str
 ) -> None:
     """Store the day cells of all current, sound attendance exports as one long table of marks."""
-    layouts = _current_layouts(exports, sheet_rows, "attendance")
-    overwrite_table(_day_marks(sheet_rows, layouts), target)
-    overwrite_table(_skipped(layouts), skipped_target)
+    layouts = current_layouts(exports, sheet_rows, "attendance")
+    overwrite_table(day_marks(sheet_rows, layouts), target)
+    overwrite_table(skipped_exports(layouts), skipped_target)
 
 
 def workbook_monthly_reports(
@@ -109,7 +109,7 @@ def workbook_monthly_reports(
     """
     scope = ["workbook_id"]
     keys = [*scope, *IDENTITY]
-    layouts = _current_layouts(exports, sheet_rows, *_KINDS)
+    layouts = current_layouts(exports, sheet_rows, *_KINDS)
     attendance_layouts, report_layouts = (layouts.where(F.col("kind") == kind) for kind in _KINDS)
     activity = materialize(
         data_rows(sheet_rows, group_days_by_month(attendance_layouts))
@@ -143,7 +143,7 @@ def double_booked_members(exports: DataFrame, sheet_rows: DataFrame) -> DataFram
     """
     sites = F.col("sites")
     return (
-        _day_marks(sheet_rows, _current_layouts(exports, sheet_rows, "attendance"))
+        day_marks(sheet_rows, current_layouts(exports, sheet_rows, "attendance"))
         .where("present")
         .groupBy("member_id", "work_date")
         .agg(F.count_distinct("workbook_id").alias("sites"))
@@ -166,7 +166,7 @@ def report_export_revisions(exports: DataFrame, sheet_rows: DataFrame) -> DataFr
     current = current_exports(exports, ["report"])
     previous = current_exports(exports.join(current, "export_id", "left_anti"), ["report"])
     both = current.selectExpr("*", "true AS is_new").union(previous.selectExpr("*", "false"))
-    layouts = materialize(export_layouts(both, sheet_rows).where(F.col("fault").isNull()))
+    layouts = materialize(export_layouts(both, sheet_rows).where("fault IS NULL"), measure=True)
 
     new, old = F.count_if("is_new"), F.count_if(~F.col("is_new"))
     surplus = F.col("surplus")
@@ -188,11 +188,13 @@ def report_export_revisions(exports: DataFrame, sheet_rows: DataFrame) -> DataFr
     return compared.join(changes, "workbook_id", "left").fillna(0)
 
 
-def _current_layouts(exports: DataFrame, sheet_rows: DataFrame, *kinds: str) -> DataFrame:
-    return materialize(export_layouts(current_exports(exports, kinds), sheet_rows))
+def current_layouts(exports: DataFrame, sheet_rows: DataFrame, *kinds: str) -> DataFrame:
+    """The stored layout of each workbook's current export of each of `kinds`."""
+    return materialize(export_layouts(current_exports(exports, kinds), sheet_rows), measure=True)
 
 
-def _day_marks(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def day_marks(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """A row for each day cell of each member in the sound attendance sheets of `layouts`."""
     return (
         data_rows(sheet_rows, layouts)
         .select("*", *required_cells(ROSTER_COLUMNS))
@@ -212,7 +214,8 @@ def _day_marks(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _skipped(layouts: DataFrame) -> DataFrame:
+def skipped_exports(layouts: DataFrame) -> DataFrame:
+    """The exports whose header is unusable, each with the reason."""
     return layouts.dropna(subset="fault").select(
         "workbook_id", "export_id", F.col("fault").alias("reason"), "missing_columns"
     )

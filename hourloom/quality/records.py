@@ -87,7 +87,9 @@ def effective_hour_outliers(report: DataFrame, year: int = DEFAULT_YEAR) -> Data
 
     score = F.try_divide(_MAD_TO_Z * (hours - F.col("peer_median")), F.col("peer_mad"))
     return (
-        join_lookup(records, materialize(spread), peers, spread_by=["entry_id", "member_id"])
+        join_lookup(
+            records, materialize(spread, measure=True), peers, spread_by=["entry_id", "member_id"]
+        )
         .select(*records.columns, "peer_median", "peer_mad", score.alias("score"))
         .where(F.abs("score") > _OUTLIER_SCORE)
     )

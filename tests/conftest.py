@@ -2,9 +2,11 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from hourloom.session import build_session
 
@@ -27,16 +29,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables of a few hundred members."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Generated tables that are large enough to assess a model or an estimate on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture
@@ -52,3 +60,19 @@ def configure(spark: SparkSession) -> Iterator:
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def rows_written(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, int]]:
+    """Each Parquet write of a test: its folder, and the number of rows in the files it added."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def counted(writer: DataFrameWriter, path: str, *args, **kwargs) -> None:
+        folder = Path(path.removeprefix("file:"))
+        before = set(folder.rglob("part-*"))
+        write(writer, path, *args, **kwargs)
+        added = set(folder.rglob("part-*")) - before
+        writes.append((path, sum(pq.read_metadata(file).num_rows for file in added)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return writes

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.catalog import all_queries
 from hourloom.operators import joins
-from hourloom.operators.joins import join_activity, join_lookup
+from hourloom.operators.joins import join_activity, join_aggregate, join_lookup
 from tests.builders import rows_of
 
 NO_BROADCASTS = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -114,3 +114,20 @@ def test_hot_and_null_keys_are_salted_if_a_lookup_is_large(spark, configure, mon
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
     tasks = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert tasks.groupby(["key", "task"], dropna=False).size().max() <= 1000
+
+
+def test_a_default_session_broadcasts_nothing_on_an_estimate_and_splits_hot_keys(spark, sample_dir):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    summary = all_queries()["project_summary"](plain, sample_dir)
+    assert "Broadcast" not in summary._jdf.queryExecution().sparkPlan().toString()
+
+    plain = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        plain.conf.set(f"spark.sql.adaptive.{setting}", "20k")
+    plain.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1k")
+    plain.conf.set("spark.sql.shuffle.partitions", "32")
+    member = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("member_id")
+    hot = plain.range(90_000, numPartitions=12).select(member, F.xxhash64("id").alias("payload"))
+    pairs = join_aggregate(hot, hot.groupBy("member_id").count(), ["member_id"])
+    assert "skew=true" in executed_plan(pairs.groupBy("member_id").max("payload", "count"))
