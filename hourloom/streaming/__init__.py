@@ -3,9 +3,9 @@
 Each job takes streaming DataFrames and its target tables, and returns a `DataStreamWriter` for the
 caller to give a checkpoint location and a trigger.
 
-Time sheets are filled in months late and must still count, so no job has a watermark. Window
-totals, which stay few, live in Spark's state store. State that grows with the workforce lives in
-the target table, of which a batch rewrites only the partitions that it touches.
+Time sheets are filled in months late and must still count, so no job has a watermark. Running
+totals live in Spark's state store. A batch writes only the rows of the keys that it changed, and
+readers take the newest row of each key, so a batch costs what it holds and not what came before.
 
 Every sink gives the same result when Spark delivers a batch again after a restart. It knows a
 batch by its number, so a job's tables and its checkpoint location belong together.

@@ -25,6 +25,8 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, in place of whatever an interrupted attempt at it left behind."""
         batch = rows.selectExpr(*self.schema.names, f"{batch_id}L AS batch_id")
+        # Otherwise every task would leave a small file in every partition.
+        batch = batch.hint("rebalance", *self.partition_columns)
         writer = batch.write.partitionBy(*self.partition_columns, "batch_id")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 

@@ -1,19 +1,20 @@
 """Reading feeds as streams, and running streaming jobs over them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from hourloom.session import STATE_SETTINGS, set_defaults
 from hourloom.sources.files import Location
 from hourloom.sources.scratch import scratch_folder
 
 
 def read_feed(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that land anywhere below `inbox`."""
+    set_defaults(spark, STATE_SETTINGS)
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
@@ -48,12 +49,3 @@ def replay(
             if due.exists():
                 due.move_to(Location(spark, f"{home}/inbox/delivery-{number}"))
         catch_up(writer, f"{folder}/checkpoint")
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while a sink uses them more than once, and free them afterwards."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()

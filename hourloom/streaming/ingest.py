@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from hourloom.functions.dates import parse_month, utc_date
 from hourloom.functions.numbers import number_or_zero
 from hourloom.functions.text import is_present
-from hourloom.operators.changes import CHANGE_ORDER
+from hourloom.operators.changes import CHANGE_ORDER, winning_changes
 from hourloom.operators.cleaning import trim_columns
 from hourloom.operators.records import rejected_records, valid_records
 from hourloom.schema import (
@@ -19,8 +19,8 @@ from hourloom.schema import (
     REPORT_SCHEMA,
     table_schema,
 )
-from hourloom.sources.partitioned import PartitionedTable
 from hourloom.streaming.batch_log import BatchLog
+from hourloom.streaming.keyed_log import KeyedLog
 
 
 def clean_log(spark: SparkSession, path: str) -> BatchLog:
@@ -43,7 +43,7 @@ def quarantine_log(spark: SparkSession, path: str) -> BatchLog:
 
 
 def ingest_records(report: DataFrame, clean: BatchLog, quarantine: BatchLog) -> DataStreamWriter:
-    """Append each arriving row to exactly one of the two logs. There is no state and no shuffle."""
+    """Append each arriving row to exactly one of the two logs. There is no state."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
         clean.append(valid_records(batch), batch_id)
@@ -66,31 +66,26 @@ def ingest_outcomes(clean: BatchLog, quarantine: BatchLog) -> DataFrame:
     )
 
 
-def entry_state_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The winning change of each entry, by range of entry ids."""
+def entry_state_table(spark: SparkSession, path: str) -> KeyedLog:
+    """The winning change of each entry."""
     head = table_schema(
         (("entry_id", "change_id"), "long"), ("changed_at", "timestamp"), ("deleted", "boolean")
     )
-    schema = StructType([*head, *RECORD_FIELDS, *table_schema(("entry_range", "long"))])
-    return PartitionedTable(spark, path, schema, "entry_range")
+    return KeyedLog(spark, path, StructType([*head, *RECORD_FIELDS]), ["entry_id"], CHANGE_ORDER)
 
 
-def track_entry_state(
-    changes: DataFrame, table: PartitionedTable, range_size: int = 1_000_000, ranges: int = 4096
-) -> DataStreamWriter:
+def track_entry_state(changes: DataFrame, table: KeyedLog) -> DataStreamWriter:
     """Upsert each entry's newest change. A delete stays as a row, so no older upsert revives it.
 
-    Corrections mostly concern recent entries, so consecutive ids share a partition. Ranges wrap
-    around, which bounds the number of partitions. Keep both settings for the life of the table.
+    A change carries its own rank, so the table alone decides which stands; there is no other state.
     """
     state = {
         "deleted": F.col("op") == "delete",
-        "entry_range": F.expr(f"pmod(entry_id DIV {range_size}, {ranges})"),
         **{field.name: F.expr(f"if(op = 'delete', NULL, {field.name})") for field in RECORD_FIELDS},
     }
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        table.upsert_newest(batch, ["entry_id"], CHANGE_ORDER)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(winning_changes(batch), batch_id)
 
     return changes.withColumns(state).drop("op").writeStream.foreachBatch(upsert)
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hourloom.operators.attendance import roster_activity
-from hourloom.plans.attendance_marks import attendance_table
 from hourloom.schema import BUCKETED_METRICS, CHANGE_SCHEMA, IDENTITY, MARK_SCHEMA, REPORT_SCHEMA
-from hourloom.sources.scratch import materialize, scratch_folder
+from hourloom.sources.scratch import scratch_folder
 from hourloom.sources.tables import read_attendance, read_changes, read_marks, read_report
 from hourloom.streaming import ingest, reminders, sittings, totals
 from hourloom.streaming.feeds import replay
@@ -35,7 +34,7 @@ def stream_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda changes: ingest.track_entry_state(changes, table),
         (read_changes(spark, data_dir), CHANGE_SCHEMA),
     )
-    return table.read().drop(table.partition_column)
+    return table.read()
 
 
 def stream_dedupe_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +48,20 @@ def stream_dedupe_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly summary current as time records arrive."""
-    activity = materialize(roster_activity(read_attendance(spark, data_dir)))
+    activity = roster_activity(read_attendance(spark, data_dir))
     table = totals.summary_table(spark, f"{scratch_folder(spark, 'summary')}/summary")
     replay(
         lambda report: totals.maintain_summary(report, activity, table),
         _report_feed(spark, data_dir, *BUCKETED_METRICS),
     )
-    return table.read().drop(table.partition_column)
+    return table.read()
 
 
 def stream_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each member's active days and office hours current as day marks arrive."""
-    folder = scratch_folder(spark, "active-days")
-    standing = attendance_table(spark, f"{folder}/standing")
-    table = totals.active_days_table(spark, f"{folder}/totals")
+    table = totals.active_days_table(spark, f"{scratch_folder(spark, 'active-days')}/totals")
     replay(
-        lambda marks: totals.maintain_active_days(marks, standing, table),
+        lambda marks: totals.maintain_active_days(marks, table),
         (read_marks(spark, data_dir), MARK_SCHEMA),
     )
     return table.read()
@@ -78,7 +75,7 @@ def stream_submission_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda report: totals.maintain_submission_windows(report, table),
         _report_feed(spark, data_dir, "submitted_at", "project_code", *metrics),
     )
-    return table.read().drop(table.partition_column)
+    return table.read()
 
 
 def stream_backfill_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +90,9 @@ def stream_backfill_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_missing_time_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the present marks that no time record answered within 48 hours."""
-    folder = scratch_folder(spark, "reminders")
-    table = reminders.reminders_table(spark, f"{folder}/reminders")
-    answers = reminders.answers_log(spark, f"{folder}/answers")
+    table = reminders.reminders_table(spark, f"{scratch_folder(spark, 'reminders')}/events")
     replay(
-        lambda marks, report: reminders.maintain_reminders(marks, report, table, answers),
+        lambda marks, report: reminders.maintain_reminders(marks, report, table),
         (read_marks(spark, data_dir), MARK_SCHEMA),
         _report_feed(spark, data_dir, "submitted_at", "work_date"),
     )

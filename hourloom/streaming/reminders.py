@@ -1,95 +1,70 @@
 """Reminders for days on which a member is marked present but sends no time record in time.
 
 A stream-to-stream outer join would have to give up on rows behind its watermark. Here both feeds
-update two tables, so a record withdraws its reminder however late it is delivered.
+update one table and are matched on reading, so a record withdraws its reminder however late it is
+delivered.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hourloom.functions.dates import time_slot
 from hourloom.operators.changes import MARK_KEY, usable_marks
+from hourloom.operators.joins import join_lookup
 from hourloom.operators.records import valid_records
 from hourloom.schema import table_schema
-from hourloom.sources.partitioned import PartitionedTable
-from hourloom.streaming.batch_log import BatchLog
+from hourloom.sources.scratch import materialize
+from hourloom.streaming.keyed_log import KeyedLog
 
 # A record answers a mark if it is submitted at most this long before or after it.
 GRACE_SECONDS = 48 * 60 * 60
 
 
-def reminders_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The present marks that no record has answered so far, by month of the work date."""
-    schema = table_schema(
-        ("mark_id", "long"),
-        ("member_id", "string"),
-        ("work_date", "date"),
-        ("marked_at", "timestamp"),
-        ("month_start", "date"),
-    )
-    return PartitionedTable(spark, path, schema, "month_start")
+def reminders_table(spark: SparkSession, path: str) -> KeyedLog:
+    """Per member and work date: each present mark, and the submissions of each `slot` of time.
 
-
-def answers_log(spark: SparkSession, path: str) -> BatchLog:
-    """Per member and work date, the spans of time in which a mark counts as answered."""
+    A slot is one grace period long, so its submissions, however many, answer one unbroken span.
+    """
     schema = table_schema(
         ("member_id", "string"),
-        (("work_date", "month_start"), "date"),
-        (("from_micros", "until_micros"), "long"),
+        ("work_date", "date"),
+        (("mark_id", "slot"), "long"),
+        (("first_at", "last_at"), "timestamp"),
     )
-    return BatchLog(spark, path, schema, ["month_start"])
+    return KeyedLog(spark, path, schema, [*MARK_KEY, "mark_id", "slot"])
 
 
-def maintain_reminders(
-    marks: DataFrame, report: DataFrame, reminders: PartitionedTable, answers: BatchLog
-) -> DataStreamWriter:
-    """Open a reminder for each unanswered present mark, and close it when its record arrives."""
-    present = usable_marks(marks).where("present").drop("present")
+def maintain_reminders(marks: DataFrame, report: DataFrame, table: KeyedLog) -> DataStreamWriter:
+    """Note each present mark and each submission for a work date, in whatever order they come."""
+    present = usable_marks(marks).where("present").withColumnRenamed("marked_at", "at")
     submissions = (
         valid_records(report, metrics=())
         .dropna(subset=["work_date", "submitted_at"])
-        .select(*MARK_KEY, "submitted_at", F.trunc("work_date", "month").alias("month_start"))
+        .selectExpr(*MARK_KEY, "submitted_at AS at")
+        .withColumn("slot", time_slot("at", GRACE_SECONDS))
     )
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        answers.append(_answered_spans(batch.dropna(subset="submitted_at")), batch_id)
-        new_marks = batch.dropna(subset="mark_id").drop("submitted_at")
-        reminders.recover()
-        matters = F.col("mark_id").isNotNull() | reminders.within(reminders.partitions())
-        months = reminders.partitions_of(batch.where(matters))
-        spans = answers.read().where(reminders.within(months))
-        reminders.rewrite(
-            months, lambda stored: _unanswered(stored.unionByName(new_marks).distinct(), spans)
-        )
-
-    events = present.unionByName(submissions, allowMissingColumns=True)
-    return events.writeStream.foreachBatch(update)
-
-
-def due_reminders(reminders: PartitionedTable, now: datetime | None = None) -> DataFrame:
-    """The open reminders whose time had run out by `now`, or all of them once the feeds end."""
-    open_reminders = reminders.read().drop("month_start")
-    if now is None:
-        return open_reminders
-    waited = F.unix_seconds(F.lit(now)) - F.unix_seconds("marked_at")
-    return open_reminders.where(waited > GRACE_SECONDS)
-
-
-def _answered_spans(submissions: DataFrame) -> DataFrame:
-    """Submissions within one grace period answer one unbroken span, however many they are."""
-    at, grace = F.unix_micros("submitted_at"), GRACE_SECONDS * 1_000_000
-    slot = time_slot("submitted_at", GRACE_SECONDS)
-    return submissions.groupBy(*MARK_KEY, "month_start", slot).agg(
-        (F.min(at) - grace).alias("from_micros"), (F.max(at) + grace).alias("until_micros")
-    )
-
-
-def _unanswered(marks: DataFrame, spans: DataFrame) -> DataFrame:
-    answered = F.expr(
-        """mark.member_id = span.member_id AND mark.work_date = span.work_date
-        AND unix_micros(marked_at) BETWEEN from_micros AND until_micros"""
+    events = present.unionByName(submissions, allowMissingColumns=True).groupBy(*table.keys)
+    return table.follow(events.agg(F.min("at").alias("first_at"), F.max("at").alias("last_at")))
+
+
+def due_reminders(table: KeyedLog, now: datetime | None = None) -> DataFrame:
+    """The unanswered marks whose time had run out by `now`, or all of them once the feeds end."""
+    events, marked_at, grace = table.read(), F.col("first_at"), GRACE_SECONDS * 1_000_000
+    marks = events.where(F.col("slot").isNull())
+    if now is not None:
+        marks = marks.where(F.unix_seconds(F.lit(now)) - F.unix_seconds(marked_at) > GRACE_SECONDS)
+    slots = F.collect_list(F.struct("first_at", "last_at")).alias("slots")
+    answers = materialize(events.dropna(subset="slot").groupBy(*MARK_KEY).agg(slots), measure=True)
+
+    def answers_mark(slot: Column) -> Column:
+        first, last = F.unix_micros(slot.first_at), F.unix_micros(slot.last_at)
+        return F.unix_micros(marked_at).between(first - grace, last + grace)
+
+    return (
+        join_lookup(marks, answers, MARK_KEY, "left", spread_by=["mark_id"])
+        .where(F.col("slots").isNull() | ~F.exists("slots", answers_mark))
+        .select("mark_id", *MARK_KEY, marked_at.alias("marked_at"))
     )
-    return marks.alias("mark").join(spans.alias("span"), answered, "left_anti")

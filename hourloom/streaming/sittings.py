@@ -1,102 +1,68 @@
 """Sittings: runs of a member's submissions with no pause longer than half an hour.
 
 Spark's session window needs a watermark, which would drop late records, and it sorts all records
-of a member in one task. Here records are first summed per half-hour slot, within which no pause
-can be too long. What is then ordered per member is bounded by the clock and not by the records.
+of a member in one task. Here records are summed per half-hour slot, within which no pause can be
+too long. What is then ordered per member is bounded by the clock and not by the records.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hourloom.functions.dates import time_slot, utc_date
+from hourloom.functions.dates import time_slot
 from hourloom.operators.records import valid_records
-from hourloom.operators.totals import sums
 from hourloom.schema import table_schema
-from hourloom.sources.partitioned import PartitionedTable
+from hourloom.streaming.keyed_log import KeyedLog
 
 MAX_PAUSE_SECONDS = 30 * 60
 
 
-def sittings_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Every sitting, by month of submission. One that spans a month's end is stored in parts."""
+def sittings_table(spark: SparkSession, path: str) -> KeyedLog:
+    """The parts that sittings are made of: a member's submissions in each half-hour slot."""
     schema = table_schema(
         ("member_id", "string"),
+        (("slot", "records"), "long"),
         (("first_at", "last_at"), "timestamp"),
-        ("records", "long"),
         ("work_dates", "array<date>"),
         ("effective_hours", "double"),
-        ("submitted_month", "date"),
     )
-    return PartitionedTable(spark, path, schema, "submitted_month")
+    return KeyedLog(spark, path, schema, ["member_id", "slot"])
 
 
-def maintain_sittings(report: DataFrame, table: PartitionedTable) -> DataStreamWriter:
-    """Merge arriving records into the stored sittings. A late record can join two into one."""
-    keys = ["member_id", "submitted_month"]
-    records = (
+def maintain_sittings(report: DataFrame, table: KeyedLog) -> DataStreamWriter:
+    """Add arriving records to their slots. A late record can join two sittings into one."""
+    slots = (
         valid_records(report, metrics=["effective_work_hour"])
         .dropna(subset="submitted_at")
-        .withColumn("submitted_month", _month_of(F.col("submitted_at")))
-        .select(*keys, "submitted_at", "work_date", "effective_work_hour")
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        slot = time_slot("submitted_at", MAX_PAUSE_SECONDS).alias("slot")
-        slots = batch.groupBy(*keys, slot).agg(
+        .groupBy("member_id", time_slot("submitted_at", MAX_PAUSE_SECONDS).alias("slot"))
+        .agg(
             F.min("submitted_at").alias("first_at"),
             F.max("submitted_at").alias("last_at"),
             F.count("*").alias("records"),
             F.collect_set("work_date").alias("work_dates"),
             F.sum("effective_work_hour").alias("effective_hours"),
         )
-        table.merge(
-            batch,
-            keys,
-            lambda stored: _join_up(stored.unionByName(slots.drop("slot")), keys),
-            change_id=f"batch-{batch_id}",
-        )
-
-    return records.writeStream.foreachBatch(merge)
-
-
-def backfill_sittings(table: PartitionedTable, min_work_days: int = 3) -> DataFrame:
-    """The sittings, open or not, in which a member filled in at least `min_work_days` days."""
-    parts = table.read()
-    earliest, latest = F.col("first_at") - _pause(), F.col("last_at") + _pause()
-    near_month_end = _month_of(earliest) != _month_of(latest)
-    whole = parts.where(~near_month_end).drop("submitted_month")
-    work_days = F.size("work_dates").cast("long").alias("work_days")
-    return (
-        whole.unionByName(_join_up(parts.where(near_month_end), ["member_id"]))
-        .select("member_id", "first_at", "last_at", "records", work_days, "effective_hours")
-        .where(F.col("work_days") >= min_work_days)
     )
+    return table.follow(slots)
 
 
-def _join_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the parts that overlap or are no more than a pause apart."""
-    in_order = Window.partitionBy(*keys).orderBy("first_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def backfill_sittings(table: KeyedLog, min_work_days: int = 3) -> DataFrame:
+    """The sittings, open or not, in which a member filled in at least `min_work_days` days."""
+    in_order = Window.partitionBy("member_id").orderBy("slot")
+    pause = F.expr(f"INTERVAL {MAX_PAUSE_SECONDS} SECONDS")
+    work_dates = F.array_distinct(F.flatten(F.collect_list("work_dates")))
     return (
-        parts.withColumn("after_pause", F.col("first_at") > reached + _pause())
+        table.read()
+        .withColumn("after_pause", F.col("first_at") > F.lag("last_at").over(in_order) + pause)
         .withColumn("sitting_no", F.count_if("after_pause").over(in_order))
-        .groupBy(*keys, "sitting_no")
+        .groupBy("member_id", "sitting_no")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            F.array_distinct(F.flatten(F.collect_list("work_dates"))).alias("work_dates"),
-            *sums(["records", "effective_hours"]),
+            F.sum("records").alias("records"),
+            F.size(work_dates).cast("long").alias("work_days"),
+            F.sum("effective_hours").alias("effective_hours"),
         )
+        .where(F.col("work_days") >= min_work_days)
         .drop("sitting_no")
     )
-
-
-def _pause() -> Column:
-    return F.expr(f"INTERVAL {MAX_PAUSE_SECONDS} SECONDS")
-
-
-def _month_of(instant: Column) -> Column:
-    return F.trunc(utc_date(instant), "month")

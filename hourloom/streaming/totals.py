@@ -1,113 +1,90 @@
 """Totals that stay current: the monthly summary, active days, and sliding submission windows."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hourloom.functions.dates import utc_date
 from hourloom.operators.attendance import add_office_hours
-from hourloom.operators.changes import MARK_KEY, MARK_ORDER, usable_marks
-from hourloom.operators.cleaning import months_from_labels
+from hourloom.operators.changes import MARK_ORDER, usable_marks
 from hourloom.operators.records import valid_records
 from hourloom.operators.summary import project_summary, summarize
-from hourloom.operators.totals import add_time_buckets
-from hourloom.schema import (
-    BREAKDOWN_IDS,
-    BUCKETED_METRICS,
-    DEFAULT_YEAR,
-    HOUR_MEASURES,
-    IDENTITY,
-    SUMMARY_MEASURES,
-    table_schema,
-)
-from hourloom.sources.partitioned import PartitionedTable
-from hourloom.streaming.feeds import cached
-
-
-def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The monthly summary, in buckets that each hold all rows of their identities."""
-    schema = table_schema(
-        ("bucket", "long"),
-        ((*BREAKDOWN_IDS, "month_label"), "string"),
-        (SUMMARY_MEASURES, "double"),
-    )
-    return PartitionedTable(spark, path, schema, "bucket")
+from hourloom.operators.totals import sum_monthly_hours
+from hourloom.schema import BUCKETED_METRICS, DEFAULT_YEAR, HOUR_MEASURES, IDENTITY, table_schema
+from hourloom.sources.text_tables import overwrite_table
+from hourloom.streaming.keyed_log import KeyedLog
 
 
-def maintain_summary(
-    report: DataFrame,
-    activity: DataFrame,
-    table: PartitionedTable,
-    year: int = DEFAULT_YEAR,
-    buckets: int = 8,
-) -> DataStreamWriter:
-    """Keep the summary of `year` current. `activity` is the static output of `roster_activity`.
+@dataclass(frozen=True)
+class StoredSummary:
+    """The monthly summary as its two halves: hours, which change, and the roster, which does not.
 
-    The summary is its own state, since it holds every identity's hours so far. A batch adds to
-    those of the identities that it mentions, and their rows are replaced as a whole, so a month
-    that sums back to 0 disappears. Keep `buckets` for the life of the table.
+    They are paired on reading, so a batch neither scans the roster nor rewrites its months.
     """
-    scope = ["bucket"]
-    columns = [*scope, *IDENTITY, "month_start", *HOUR_MEASURES]
-    hours = (
-        add_time_buckets(valid_records(report, year, BUCKETED_METRICS))
-        .withColumn("bucket", F.pmod(F.xxhash64(*IDENTITY), F.lit(buckets)))
-        .select(*columns)
-    )
 
-    def add_hours(batch: DataFrame, batch_id: int) -> None:
-        def updated(stored: DataFrame) -> DataFrame:
-            # A month's hours are repeated for each roster row of the member, and count once.
-            so_far = months_from_labels(stored).select(*columns).distinct()
-            return project_summary(summarize(so_far.union(batch), activity, scope), scope)
+    hours: KeyedLog
+    activity_path: str
+
+    def read(self) -> DataFrame:
+        """The summary of all records so far."""
+        activity = self.hours.spark.read.parquet(self.activity_path)
+        return project_summary(summarize(self.hours.read(), activity))
+
+
+def summary_table(spark: SparkSession, path: str) -> StoredSummary:
+    """The monthly summary that `maintain_summary` keeps below `path`."""
+    schema = table_schema((IDENTITY, "string"), ("month_start", "date"), (HOUR_MEASURES, "double"))
+    hours = KeyedLog(spark, f"{path}/hours", schema, [*IDENTITY, "month_start"])
+    return StoredSummary(hours, f"{path}/activity")
 
-        table.merge(batch, IDENTITY, updated, change_id=f"batch-{batch_id}")
 
-    return hours.writeStream.foreachBatch(add_hours)
+def maintain_summary(
+    report: DataFrame, activity: DataFrame, table: StoredSummary, year: int = DEFAULT_YEAR
+) -> DataStreamWriter:
+    """Keep the summary of `year` current. `activity`, from `roster_activity`, is stored now."""
+    overwrite_table(activity, table.activity_path)
+    return table.hours.follow(sum_monthly_hours(valid_records(report, year, BUCKETED_METRICS)))
 
 
-def active_days_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Marked days, active days and office hours per member, by month."""
+def active_days_table(spark: SparkSession, path: str) -> KeyedLog:
+    """Marked days, active days and office hours per member and month."""
     counts = ("marked_days", "active_days", "office_hours")
     schema = table_schema(("member_id", "string"), ("month_start", "date"), (counts, "long"))
-    return PartitionedTable(spark, path, schema, "month_start")
+    return KeyedLog(spark, path, schema, ["member_id", "month_start"])
 
 
-def maintain_active_days(
-    marks: DataFrame, standing: PartitionedTable, totals: PartitionedTable
-) -> DataStreamWriter:
+def maintain_active_days(marks: DataFrame, table: KeyedLog) -> DataStreamWriter:
     """Keep each member's monthly days current from marks that overwrite each other.
 
-    `standing`, an `attendance_table`, keeps the newest mark of each member and date. The totals of
-    the months that a batch touches are counted from it afresh, so a mark can take a day back.
+    The state of a member's month is the newest mark of each of its days, so a mark can take a day
+    back, and the totals are counted from that one row.
     """
-
-    def update(batch: DataFrame, _: int) -> None:
-        months = standing.upsert_newest(batch, MARK_KEY, MARK_ORDER)
-        totals.replace_partitions(
-            standing.read(months)
-            .groupBy("member_id", "month_start")
-            .agg(F.count("*").alias("marked_days"), F.count_if("present").alias("active_days"))
-            .transform(add_office_hours)
-        )
-
-    return usable_marks(marks).writeStream.foreachBatch(update)
+    mark = f"struct({', '.join(MARK_ORDER)}, present)"
+    standing = (f"max(if(day(work_date) = {day}, {mark}, NULL)).present" for day in range(1, 32))
+    totals = (
+        usable_marks(marks)
+        .groupBy(*table.keys)
+        .agg(F.expr(f"array_compact(array({', '.join(standing)}))").alias("days"))
+        .withColumn("marked_days", F.size("days").cast("long"))
+        .withColumn("active_days", F.size(F.array_remove("days", False)).cast("long"))
+    )
+    return table.follow(add_office_hours(totals))
 
 
-def submission_windows_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Totals per sliding window and project, by the month in which the window starts."""
+def submission_windows_table(spark: SparkSession, path: str) -> KeyedLog:
+    """Totals per sliding window and project."""
     schema = table_schema(
         ("window_start", "timestamp"),
         ("project_code", "string"),
         ("records", "long"),
         (("effective_hours", "downtime_minutes"), "double"),
-        ("window_month", "date"),
     )
-    return PartitionedTable(spark, path, schema, "window_month")
+    return KeyedLog(spark, path, schema, ["window_start", "project_code"])
 
 
 def maintain_submission_windows(
-    report: DataFrame, table: PartitionedTable, length: str = "24 hours", slide: str = "6 hours"
+    report: DataFrame, table: KeyedLog, length: str = "24 hours", slide: str = "6 hours"
 ) -> DataStreamWriter:
     """Keep records, hours and server downtime per project over sliding windows of submission time.
 
@@ -121,13 +98,5 @@ def maintain_submission_windows(
             F.sum("effective_work_hour").alias("effective_hours"),
             F.sum("server_downtime_minutes").alias("downtime_minutes"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("window_month", F.trunc(utc_date("window_start"), "month"))
-        .drop("window")
     )
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            table.merge(changed, ["window_start", "project_code"], lambda _: changed)
-
-    return windows.writeStream.outputMode("update").foreachBatch(upsert)
+    return table.follow(windows.withColumn("window_start", F.col("window.start")))

@@ -8,11 +8,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from hourloom.operators.attendance import roster_activity
-from hourloom.plans.attendance_marks import attendance_table
 from hourloom.schema import CHANGE_SCHEMA, MARK_SCHEMA, REPORT_SCHEMA
 from hourloom.streaming import ingest, reminders, sittings, totals
 from hourloom.streaming.feeds import catch_up, read_feed
-from tests.builders import at, change, changes_of, mark, marks_of, record, report_of, rows_of, sheet
+from hourloom.streaming.keyed_log import KeyedLog
+from tests.builders import (
+    at,
+    change,
+    changes_of,
+    data_files,
+    mark,
+    marks_of,
+    record,
+    report_of,
+    rows_of,
+    sheet,
+)
 
 FIFTH, SIXTH, SEVENTH = (date(2026, 1, day) for day in (5, 6, 7))
 JANUARY = date(2026, 1, 1)
@@ -111,8 +122,7 @@ def test_the_summary_is_current_after_each_batch(spark, rig):
 
 def test_a_newer_mark_takes_a_day_back_and_an_older_one_does_not(spark, rig):
     table = totals.active_days_table(spark, rig.path("totals"))
-    standing = attendance_table(spark, rig.path("standing"))
-    job = totals.maintain_active_days(rig.feed(MARK_SCHEMA), standing, table)
+    job = totals.maintain_active_days(rig.feed(MARK_SCHEMA), table)
     present = mark(1, "M1", FIFTH, "P", "2026-12-02"), mark(2, "M1", SIXTH, "P", "2026-12-02")
     rig.deliver(job, marks_of(spark, *present))
     assert rows_of(table.read()) == [("M1", JANUARY, 2, 2, 16)]
@@ -147,9 +157,8 @@ def test_a_late_record_joins_two_sittings_across_the_end_of_a_month(spark, rig):
 
 def test_a_record_answers_its_mark_whichever_arrives_first(spark, rig):
     table = reminders.reminders_table(spark, rig.path("reminders"))
-    answers = reminders.answers_log(spark, rig.path("answers"))
     feeds = rig.feed(MARK_SCHEMA), rig.feed(REPORT_SCHEMA)
-    job = reminders.maintain_reminders(*feeds, table, answers)
+    job = reminders.maintain_reminders(*feeds, table)
     marks = [mark(n, f"M{n}", FIFTH, "P", "2026-01-05 12:00") for n in range(3)]
 
     def sent(member, when):
@@ -162,3 +171,69 @@ def test_a_record_answers_its_mark_whichever_arrives_first(spark, rig):
     rig.deliver(job, report_of(spark, *replies, sent("M2", "2026-01-03 11:59")))
     rig.deliver(job, marks_of(spark, *marks))
     assert rows_of(reminders.due_reminders(table, now=at("2026-01-08")), "mark_id") == [(2,)]
+
+
+def keep_summary(report, table):
+    header = ["member_id", "joining_date", "day_1_5_2026"]
+    grid = sheet(report.sparkSession, header, ["M1", "", "P"])
+    return totals.maintain_summary(report, roster_activity(grid), table)
+
+
+@pytest.mark.parametrize(
+    ("make_table", "maintain", "schemas"),
+    [
+        (totals.summary_table, keep_summary, [REPORT_SCHEMA]),
+        (totals.active_days_table, totals.maintain_active_days, [MARK_SCHEMA]),
+        (ingest.entry_state_table, ingest.track_entry_state, [CHANGE_SCHEMA]),
+        (sittings.sittings_table, sittings.maintain_sittings, [REPORT_SCHEMA]),
+        (reminders.reminders_table, reminders.maintain_reminders, [MARK_SCHEMA, REPORT_SCHEMA]),
+    ],
+)
+def test_a_batch_of_one_row_writes_one_row_however_large_the_state(
+    spark, tmp_path, rows_written, make_table, maintain, schemas
+):
+    rig, when = Rig(spark, tmp_path), "2026-01-05 12:00"
+    job = maintain(*map(rig.feed, schemas), make_table(spark, rig.path("table")))
+    build, row_for = {
+        "entry_id": (report_of, lambda n: record(f"M{n}", submitted_at=at(when))),
+        "mark_id": (marks_of, lambda n: mark(n, f"M{n}", FIFTH, "P", when)),
+        "change_id": (changes_of, lambda n: change(n, n, when, record())),
+    }[feed := schemas[0].names[0]]
+    for size in (1, 500, 1):
+        build(spark, *map(row_for, range(size))).write.parquet(rig.path(feed), mode="append")
+        rows_written.clear()
+        catch_up(job, rig.path("checkpoint"))
+        assert sum(rows for _, rows in rows_written) == size
+
+
+def test_compaction_bounds_a_log_and_survives_a_write_that_lost_its_files(
+    spark, tmp_path, monkeypatch
+):
+    def batch(number):
+        return spark.range(1).selectExpr(f"{min(number, 3)} AS key", f"{number} AS value")
+
+    write = KeyedLog._write
+
+    def lose_snapshots(self, rows, part):
+        write(self, rows.limit(0) if part.startswith("snapshot") else rows, part)
+
+    log = KeyedLog(spark, str(tmp_path), batch(0).schema, ["key"], compact_every=2)
+    for number in range(8):
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedLog, "_write", lose_snapshots)
+            log.upsert(batch(number), number)
+        assert dict(rows_of(log.read())) == {min(n, 3): n for n in range(number + 1)}
+        log.upsert(batch(number), number)
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_a_batch_from_many_files_lands_as_one_file_per_month(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    clean = ingest.clean_log(spark, rig.path("clean"))
+    job = ingest.ingest_records(
+        rig.feed(REPORT_SCHEMA), clean, ingest.quarantine_log(spark, rig.path("quarantine"))
+    )
+    arrivals = report_of(spark, *(record(month=f"2026-{n % 4}") for n in range(2000)))
+    arrivals.repartition(50).write.parquet(rig.path("entry_id"), mode="append")
+    catch_up(job, rig.path("checkpoint"))
+    assert [len(data_files(tmp_path / name)) for name in ("clean", "quarantine")] == [3, 1]
