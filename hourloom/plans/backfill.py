@@ -20,19 +20,24 @@ def backfill_yearly_summaries(
     """Store, for each report year, the summary that a monthly run for that year would publish.
 
     The year is one more grouping key, so all years cost a single pass. Each has its own partition
-    of `target`: only `years`, or else the years that have records, are replaced.
+    of `target`. Only `years` are replaced, or else the whole table, so a year whose records have
+    all been corrected away ends up empty.
     """
     activity = roster_activity(attendance)
     report_year = F.year("month_start").cast("long")
     records = valid_records(project_report(report)).withColumn("report_year", report_year)
-    if years is not None:
-        records = records.where(F.col("report_year").isin(list(years)))
     check_has_rows(activity, "roster rows with a member id")
-    check_has_rows(records, "valid time records to backfill")
+    if years is None:
+        check_has_rows(records, "valid time records to backfill")
+    else:
+        records = records.where(F.col("report_year").isin(list(years)))
 
     scope = ["report_year"]
     rows = summarize(add_time_buckets(records), activity, scope)
     summaries = rows.transform(sort_summary, scope).transform(project_summary, scope)
     table = PartitionedTable(report.sparkSession, target, summaries.schema, "report_year")
-    table.replace_partitions(summaries)
+    if years is None:
+        table.replace_all(summaries)
+    else:
+        table.replace_partitions(set(map(str, years)), summaries)
     return table

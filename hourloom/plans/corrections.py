@@ -35,13 +35,13 @@ def report_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def store_report(report: DataFrame, table: PartitionedTable) -> None:
     """Fill a `report_table` with raw time records, changing no cell."""
-    table.replace_all(parse_months(report))
+    table.replace_all(parse_months(report).hint("rebalance", "month_start"))
 
 
 def apply_report_changes(table: PartitionedTable, changes: DataFrame) -> None:
     """Merge inserts, updates and deletes into a `report_table`."""
     table.recover()
-    winners = materialize(winning_changes(changes))
+    winners = materialize(winning_changes(changes), measure=True)
     upserts = parse_months(upserted_records(winners))
     table.rewrite(
         table.partitions_of(replaced_records(table.read(), winners).unionByName(upserts)),
@@ -71,30 +71,31 @@ def refresh_monthly_totals(table: PartitionedTable, report: DataFrame, changes:
     The touched months are summed afresh. Subtracting old rows would save reading them, but it
     would leave rounding residue, and a second run would subtract them again.
     """
-    winners = materialize(winning_changes(changes))
+    winners = materialize(winning_changes(changes), measure=True)
     stored, upserts = _record_hours(report), _record_hours(upserted_records(winners))
     months = table.partitions_of(replaced_records(stored, winners).unionByName(upserts))
     records = unchanged_records(stored.where(table.within(months)), winners).unionByName(upserts)
     table.rewrite(months, lambda _: sum_monthly_metrics(records, IDENTITY, HOUR_MEASURES))
 
 
-def changed_monthly_hours(
-    report: DataFrame, changes: DataFrame, year: int = DEFAULT_YEAR
-) -> DataFrame:
-    """The identity-months of `year` whose published hours the changes would add, remove or alter.
+def hours_before_and_after(report: DataFrame, winners: DataFrame, year: int) -> DataFrame:
+    """The hours of the year's records, each tagged as `old`, `new` (after the changes) or both.
 
-    Each record is tagged with the sides it is on, so one aggregate gives both the old and the
-    new totals from a single read of the report.
+    One aggregate then gives the totals of both sides from a single read of the report.
     """
-    winners = materialize(winning_changes(changes))
-    stored = join_lookup(
-        _record_hours(report, year), winners.select("entry_id", "op"), ["entry_id"], "left"
-    )
+    changed = winners.select("entry_id", "op")
+    stored = join_lookup(_record_hours(report, year), changed, ["entry_id"], "left", (), winners)
     upserts = _record_hours(upserted_records(winners), year)
-    records = stored.selectExpr("* EXCEPT (op)", "true AS old", "op IS NULL AS new").unionByName(
+    return stored.selectExpr("* EXCEPT (op)", "true AS old", "op IS NULL AS new").unionByName(
         upserts.selectExpr("*", "false AS old", "true AS new")
     )
 
+
+def changed_monthly_hours(
+    report: DataFrame, changes: DataFrame, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """The identity-months of `year` whose hours the changes would add, remove or alter."""
+    winners = materialize(winning_changes(changes), measure=True)
     measures = {
         f"{side}_{name}": F.sum(F.when(F.col(side), F.col(name)))
         for side in ("old", "new")
@@ -106,7 +107,8 @@ def changed_monthly_hours(
         .when(any_of(map(_differs, HOUR_MEASURES)), "changed")
     )
     return (
-        records.groupBy(*IDENTITY, "month_start")
+        hours_before_and_after(report, winners, year)
+        .groupBy(*IDENTITY, "month_start")
         .agg(*(total.alias(name) for name, total in measures.items()))
         .select(*IDENTITY, "month_start", kind.alias("change_kind"), *measures)
         .dropna(subset="change_kind")
@@ -118,7 +120,8 @@ def report_as_of(report: DataFrame, changes: DataFrame, instant: datetime) -> Da
 
     A record without a submission time counts as having always been there.
     """
-    winners = materialize(winning_changes(changes.where(F.col("changed_at") < instant)))
+    made = changes.where(F.col("changed_at") < instant)
+    winners = materialize(winning_changes(made), measure=True)
     submitted = report.where(F.col("submitted_at").isNull() | (F.col("submitted_at") < instant))
     return unchanged_records(submitted, winners).unionByName(upserted_records(winners))
 

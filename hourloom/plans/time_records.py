@@ -16,17 +16,21 @@ _SOURCE_COLUMNS = (*REPORT_COLUMNS, "entry_id", "work_date", "project_code", "su
 # Two records that agree in all of these describe the same work.
 _CONTENT = (*IDENTITY, "month_start", "work_date", "project_code", *METRICS)
 
+# Enough of them to tell nearly all records apart without parsing every metric.
+_FINGERPRINT = (*IDENTITY, "month_start", "work_date", "project_code", "effective_work_hour")
+
 
 def clean_time_records(report: DataFrame, target: str, quarantine_target: str) -> PartitionedTable:
     """Store the valid records, trimmed and typed, by month, and all other rows in a quarantine.
 
-    Neither write shuffles, so a month that holds most of the rows is written by every task.
+    Rebalancing gives a small month one file and spreads a large one over tasks, so the number of
+    files follows the size of the data and not the number of input splits.
     """
     check_columns(report, _SOURCE_COLUMNS, "The time report")
     clean = valid_records(report).select(*CLEAN_COLUMNS)
     table = PartitionedTable(report.sparkSession, target, clean.schema, "month_start")
-    table.replace_all(clean)
-    overwrite_table(rejected_records(report), quarantine_target)
+    table.replace_all(clean.hint("rebalance", "month_start"))
+    overwrite_table(rejected_records(report).hint("rebalance"), quarantine_target)
     return table
 
 
@@ -37,36 +41,36 @@ def mark_repeats(records: DataFrame) -> DataFrame:
     - 'duplicate': another record that is not superseded has the same content and is kept
     - 'kept'
 
-    Both steps find the repeated keys with an aggregate and join only those back. A window would
-    put all copies of a record pasted a million times into one task.
+    Repeated entries and fingerprints are found by narrow aggregates. A record whose fingerprint is
+    unique passes straight through; only the others are stored, numbered and compared in full. A
+    window would put all copies of a record pasted a million times into one task.
     """
-    # Writing the rows down is what makes their numbers the same for every reader.
-    numbered = materialize(records.withColumn("row_id", F.monotonically_increasing_id()))
-
     resubmitted = materialize(
-        numbered.dropna(subset="entry_id")
+        records.dropna(subset="entry_id")
         .groupBy("entry_id")
         .agg(F.count("*").alias("versions"), F.max("submitted_at").alias("latest"))
-        .where(F.col("versions") > 1)
+        .where(F.col("versions") > 1),
+        measure=True,
     )
+    hashed = records.withColumn("fingerprint", F.xxhash64(*_FINGERPRINT))
+    alike = materialize(hashed.groupBy("fingerprint").count().where("count > 1"), measure=True)
+    versioned = join_lookup(hashed, resubmitted, ["entry_id"], "left", ["fingerprint"])
+    judged = join_lookup(versioned, alike, ["fingerprint"], "left")
+
     superseded = F.col("versions").isNotNull() & ~F.col("submitted_at").eqNullSafe(F.col("latest"))
-    versioned = join_lookup(numbered, resubmitted, ["entry_id"], "left", ["row_id"]).withColumns(
-        {"superseded": superseded, "content": F.struct(*_CONTENT)}
-    )
+    suspect = ~superseded & F.col("count").isNotNull()
+    outcome = F.when(superseded, "superseded").otherwise("kept").alias("outcome")
+    settled = judged.where(~suspect).select(*records.columns, outcome)
+    return settled.union(_keep_one_of_each(judged.where(suspect).select(*records.columns)))
 
-    repeated = materialize(
-        versioned.where(~F.col("superseded"))
-        .groupBy("content")
-        .agg(F.count("*").alias("copies"), F.min("row_id").alias("first_row"))
-        .where(F.col("copies") > 1)
-    )
-    outcome = (
-        F.when(F.col("superseded"), "superseded")
-        .when(F.col("row_id") != F.col("first_row"), "duplicate")
-        .otherwise("kept")
-    )
-    marked = join_lookup(versioned, repeated, ["content"], "left", ["row_id"])
-    return marked.select(*records.columns, outcome.alias("outcome"))
+
+def _keep_one_of_each(records: DataFrame) -> DataFrame:
+    # Writing the rows down is what makes their numbers the same for every reader.
+    numbered = materialize(records.withColumn("row_id", F.monotonically_increasing_id()))
+    firsts = numbered.groupBy(*_CONTENT).agg(F.min("row_id").alias("row_id"))
+    kept = materialize(firsts.selectExpr("row_id", "'kept' AS outcome"), measure=True)
+    marked = join_lookup(numbered, kept, ["row_id"], "left")
+    return marked.select(*records.columns, "outcome").fillna("duplicate", "outcome")
 
 
 def dedupe_time_records(report: DataFrame, target: str) -> PartitionedTable:

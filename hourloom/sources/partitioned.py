@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,27 +18,25 @@ from hourloom.sources.files import Location
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_PARTITIONS_AT_ONCE = 8
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table in the column order of `schema`. One that was never written has no rows."""
     if not Location(spark, path).exists():
-        return _no_rows(spark, schema)
+        # The limit lets the optimizer see that there is nothing, and drop joins and unions with it.
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    # The limit lets the optimizer see that there is nothing, and drop joins and unions with it.
-    return spark.createDataFrame([], schema).limit(0)
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
     """An ordinary Parquet table with one folder per date, number or plain word in a column.
 
     Spark replaces a partition by deleting it and then moving the new files in, so a job that stops
-    between the two would lose the rows that it was only carrying over. `rewrite` therefore saves
-    the new content first, in a `_journal` folder that readers skip, and the next writer finishes
-    a change that it finds half done. One job at a time may write to a table.
+    between the two would lose the rows that it was only carrying over. New content is therefore
+    written to a `_journal` folder that readers skip, and its files are then moved into place. The
+    next writer finishes a change that it finds half done. One job at a time may write to a table.
     """
 
     spark: SparkSession
@@ -47,7 +46,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions."""
-        rows = self._load(self.path)
+        rows = read_or_empty(self.spark, self.path, self.schema)
         return rows if partitions is None else rows.where(self.within(partitions))
 
     def within(self, partitions: Collection[str]) -> Column:
@@ -66,78 +65,78 @@ class PartitionedTable:
         """Make `rows` the whole table."""
         self._at().check_replaceable()
         self.recover()
-        self._save(rows, self.path, "static")
+        self._save(rows, self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, which must not be read from this table."""
-        self.recover()
-        self._save(rows, self.path, "dynamic")
-
-    def rewrite(
-        self,
-        partitions: Collection[str],
-        change: Callable[[DataFrame], DataFrame],
-        change_id: str | None = None,
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, change_id: str | None = None
     ) -> None:
-        """Replace `partitions` by `change` of their rows. A partition may end up empty.
+        """Make `rows`, which may be read from this table, the content of `partitions`.
 
-        Give a `change_id` where applying a change twice would be wrong: a change with the same
-        id as the one before it is skipped.
+        A partition may end up empty. Give a `change_id` where applying a change twice would be
+        wrong: a change with the same id as the one before it is skipped.
         """
         self.recover()
         if not partitions or change_id == self._at("_journal/done").read_text():
             return
-        # Rebalancing gives a small partition one file and still splits a large one over tasks.
-        changed = change(self.read(partitions)).hint("rebalance", self.partition_column)
-        self._save(changed, f"{self.path}/_journal/rows", "static")
+        self._save(rows, f"{self.path}/_journal/rows")
         if strays := self._partitions_in("_journal/rows") - set(partitions):
             raise ValueError(f"The change reaches partitions it did not read: {sorted(strays)}")
         intent = {"id": change_id or uuid.uuid4().hex, "partitions": sorted(partitions)}
         self._at("_journal/intent").write_text(json.dumps(intent))
         self.recover()
 
-    def merge(
+    def rewrite(
         self,
-        touched: DataFrame,
-        keys: Sequence[str],
+        partitions: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         change_id: str | None = None,
-    ) -> set[str]:
-        """Replace the stored rows whose keys occur in `touched` by `change` of those rows.
+    ) -> None:
+        """Replace `partitions` by `change` of their rows."""
+        self.recover()
+        # Rebalancing gives a small partition one file and still splits a large one over tasks.
+        changed = change(self.read(partitions)).hint("rebalance", self.partition_column)
+        self.replace_partitions(partitions, changed, change_id)
+
+    def upsert_newest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        """Have each key keep the stored or given row that is greatest in `order`.
 
-        A key must always belong to the same partition. Returns the partitions that were rewritten.
+        A key must always belong to the same partition.
         """
-        partitions = self.partitions_of(touched)
-        given = broadcast_if_small(touched.select(*keys).distinct())
+        given = broadcast_if_small(rows.select(*keys).distinct())
 
         def merged(stored: DataFrame) -> DataFrame:
-            changed = change(stored.join(given, list(keys), "left_semi"))
-            return stored.join(given, list(keys), "left_anti").unionByName(changed)
-
-        self.rewrite(partitions, merged, change_id)
-        return partitions
+            rivals = stored.join(given, list(keys), "left_semi").unionByName(rows)
+            untouched = stored.join(given, list(keys), "left_anti")
+            return untouched.unionByName(newest_per_key(rivals, keys, order))
 
-    def upsert_newest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> set[str]:
-        """`merge` so that each key keeps the stored or given row that is greatest in `order`."""
-        return self.merge(
-            rows, keys, lambda stored: newest_per_key(stored.unionByName(rows), keys, order)
-        )
+        self.rewrite(self.partitions_of(rows), merged)
 
     def recover(self) -> None:
-        """Copy the saved change into the table, unless that was done to the end already."""
+        """Move the saved change into the table, unless that was done to the end already."""
         try:
             intent = json.loads(self._at("_journal/intent").read_text())
         except json.JSONDecodeError:
             # There is no complete intent, so the table has not been touched.
             return
-        if intent["id"] == self._at("_journal/done").read_text():
-            return
-        self._save(self._load(f"{self.path}/_journal/rows"), self.path, "dynamic")
-        emptied = set(intent["partitions"]) - self._partitions_in("_journal/rows")
-        for name in emptied & self.partitions():
-            nothing = _no_rows(self.spark, self.schema).drop(self.partition_column)
-            nothing.write.parquet(f"{self.path}/{self.partition_column}={name}", mode="overwrite")
-        self._at("_journal/done").write_text(intent["id"])
+        for marker, step in (("cleared", self._clear), ("done", self._promote)):
+            if intent["id"] != self._at(f"_journal/{marker}").read_text():
+                with ThreadPoolExecutor(_PARTITIONS_AT_ONCE) as pool:
+                    list(pool.map(step, intent["partitions"]))
+                self._at(f"_journal/{marker}").write_text(intent["id"])
+
+    def _clear(self, partition: str) -> None:
+        folder = self._at(f"{self.partition_column}={partition}")
+        if folder.exists():
+            fields = (field for field in self.schema if field.name != self.partition_column)
+            nothing = self.spark.range(0).select().to(StructType(list(fields)).toNullable())
+            nothing.write.parquet(folder.uri, mode="overwrite")
+
+    def _promote(self, partition: str) -> None:
+        folder = f"{self.partition_column}={partition}"
+        if names := self._at(f"_journal/rows/{folder}").child_names():
+            self._at(folder).make_folder()
+        for name in names:
+            self._at(f"_journal/rows/{folder}/{name}").move_to(self._at(f"{folder}/{name}"))
 
     def _at(self, child: str = "") -> Location:
         return Location(self.spark, f"{self.path}/{child}")
@@ -150,10 +149,7 @@ class PartitionedTable:
         names = self._at(child).child_names()
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def _load(self, folder: str) -> DataFrame:
-        return read_or_empty(self.spark, folder, self.schema)
-
-    def _save(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
+    def _save(self, rows: DataFrame, folder: str) -> None:
         columns = rows.selectExpr(*map(quoted, self.schema.names))
         writer = columns.write.partitionBy(self.partition_column)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(folder, mode="overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")

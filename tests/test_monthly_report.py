@@ -265,3 +265,13 @@ def test_backfilling_one_year_leaves_the_others_alone(attendance, report, tmp_pa
     table = backfill_yearly_summaries(attendance, corrected, str(tmp_path), years=[2025])
     assert rows_of(table.read(["2025"]), "effective_hours") == [(0,), (11,)]
     assert data_files(tmp_path / "report_year=2026") == untouched
+
+
+@pytest.mark.parametrize("years", [None, [2026, 2062], [2062]])
+def test_a_year_that_lost_its_records_is_emptied(spark, attendance, tmp_path, years):
+    mistyped = report_of(spark, record("M9", "2062-01", "7"), record("M9", "2026-01", "1"))
+    backfill_yearly_summaries(attendance, mistyped, str(tmp_path))
+    corrected = mistyped.replace("2062-01", "2026-01")
+    table = backfill_yearly_summaries(attendance, corrected, str(tmp_path), years)
+    hours = 1 if years == [2062] else 8
+    assert rows_of(table.read(), "report_year", "effective_hours") == [(2026, hours)]

@@ -1,6 +1,6 @@
 """Partitioned tables and scratch space, including jobs that stop halfway."""
 
-import shutil
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourloom.errors import ConfigurationError
 from hourloom.sources.files import Location
 from hourloom.sources.partitioned import PartitionedTable
-from hourloom.sources.scratch import materialize, shared_folder
+from hourloom.sources.scratch import discard, materialize, shared_folder, size_in_bytes
 from tests.builders import data_files, rows_of, table
 
 
@@ -42,7 +42,7 @@ def test_a_change_can_empty_every_partition(stored):
     assert stored.read().isEmpty()
 
 
-@pytest.mark.parametrize("journal_file", ["intent", "done"])
+@pytest.mark.parametrize("journal_file", ["intent", "cleared", "done"])
 def test_a_change_counts_once_if_the_job_stops_within_a_journal_write(
     stored, monkeypatch, journal_file
 ):
@@ -63,20 +63,21 @@ def test_a_change_counts_once_if_the_job_stops_within_a_journal_write(
     assert rows_of(stored.read(), "key", "n") == [("a", 3), ("b", 2), ("c", 1)]
 
 
-def test_a_partition_deleted_but_not_yet_replaced_comes_back(stored, monkeypatch, tmp_path):
-    save = PartitionedTable._save
+@pytest.mark.parametrize("files_moved", [0, 1])
+def test_a_partition_deleted_but_not_yet_replaced_comes_back(stored, monkeypatch, files_moved):
+    move, moves = Location.move_to, count()
 
-    def stop_within_commit(self, rows, folder, mode):
-        if folder == self.path:
-            shutil.rmtree(tmp_path / "part=1")
+    def stop_within_commit(source, target):
+        if next(moves) == files_moved:
             raise InterruptedError
-        save(self, rows, folder, mode)
+        move(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_save", stop_within_commit)
-        stored.rewrite({"1"}, add_one)
+        patch.setattr(Location, "move_to", stop_within_commit)
+        stored.rewrite({"1", "2"}, add_one)
+    assert ("a", 1) not in rows_of(stored.read(), "key", "n")
     stored.recover()
-    assert rows_of(stored.read(), "key", "n") == [("a", 2), ("b", 1), ("c", 1)]
+    assert rows_of(stored.read(), "key", "n") == [("a", 2), ("b", 2), ("c", 1)]
 
 
 def test_a_change_may_not_reach_a_partition_that_it_did_not_read(stored):
@@ -100,3 +101,14 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Location(spark, str(tmp_path)).make_temporary_folder()
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).remove_temporary_folder()
+
+
+def test_a_table_is_measured_as_it_is_written_and_can_be_discarded(spark):
+    rows = table(spark, "n long, word string, more array<int>", [(1, "äb", [7]), (2, None, None)])
+    stored = materialize(rows, measure=True)
+    file = stored.inputFiles()[0]
+    discard(stored)
+    assert not Location(spark, file).exists()
+    assert size_in_bytes(stored) == size_in_bytes(rows) == 2 * 32 + 3 + 3
