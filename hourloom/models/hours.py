@@ -1,5 +1,6 @@
 """Estimates of effective hours that are not known yet, or were not typed in."""
 
+import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -15,9 +16,6 @@ from hourloom.sources.scratch import materialize
 # No single record can truly hold more than a day.
 _MAX_RECORD_HOURS = 24.0
 
-# Beyond this, as for a typed 'inf', sums of squares overflow and no fit exists.
-_MAX_SQUARABLE = 1e100
-
 # All in hours per weekday. The `staying_` ones are 0 for somebody who went quiet before month end.
 _FORECAST_FEATURES = ("pace", "staying_pace", "staying_usual_pace", "staying")
 
@@ -91,16 +89,20 @@ def impute_effective_hours(report: DataFrame, year: int = DEFAULT_YEAR) -> DataF
     """Estimate from their minutes the effective hours of records whose cell is blank or junk.
 
     The estimate is an ordinary least squares fit on all records of `year` with plausible hours.
+    Only a record with infinite minutes cannot take part, since no fit through it exists.
     """
     records = valid_records(report, year, MINUTE_METRICS).withColumns(
         {"label": parse_number("effective_work_hour"), "total_minutes": add_up(MINUTE_METRICS)}
     )
     examples = records.where(F.col("label").between(0, _MAX_RECORD_HOURS))
-    training = materialize(examples.select(*MINUTE_METRICS, "label")).where(
-        F.greatest(*map(F.abs, MINUTE_METRICS)) < _MAX_SQUARABLE
-    )
+    finite = F.greatest(*map(F.abs, MINUTE_METRICS)) < math.inf
+    training = materialize(examples.select(*MINUTE_METRICS, "label")).where(finite)
+    largest = training.agg(*(F.max(F.abs(name)) for name in MINUTE_METRICS)).first()
     estimate = F.lit(None).cast("double")
-    if not training.isEmpty():
+    if largest[0] is not None:
+        # On this scale no sum of squares overflows, whatever was typed.
+        scaled = {name: F.col(name) / (top or 1) for name, top in zip(MINUTE_METRICS, largest)}
+        training, records = training.withColumns(scaled), records.withColumns(scaled)
         # The iteration settings matter only where the normal equations have no single solution.
         regression = LinearRegression(solver="normal", maxIter=1000, tol=1e-12)
         model = regression.fit(training.select(feature_vector(MINUTE_METRICS), "label"))

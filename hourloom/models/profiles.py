@@ -1,18 +1,21 @@
 """What the split of somebody's time says about their work. `records` come from `valid_records`."""
 
-from pyspark.ml.classification import NaiveBayes
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.functions.numbers import add_up
 from hourloom.models.features import add_time_profile
+from hourloom.operators.joins import join_lookup
 from hourloom.operators.totals import sum_monthly_metrics, sums
 from hourloom.schema import MINUTE_METRICS
 from hourloom.sources.scratch import materialize
 
-# A role that fewer member-months state than this share is taken for a typo and never predicted.
-_MIN_ROLE_SHARE = 0.005
+# A profile is compared with about this many roles at a time, however many there are.
+_ROLES_PER_BLOCK = 1000
 
 # A month's profile weighs as much against the roles' frequencies as this many observed tasks.
 _PROFILE_WEIGHT = 30
@@ -58,23 +61,30 @@ def infer_resource_type(records: DataFrame, first_held_out_month: int = 10) -> D
         .withColumn("held_out", F.month("month_start") >= first_held_out_month)
         .transform(add_time_profile)
     )
-    counts = F.transform("profile", lambda share: share * _PROFILE_WEIGHT)
-    points = months.withColumn("features", array_to_vector(counts))
-    labelled = points.where(~F.col("held_out") & F.col("stated_type").isNotNull())
-
-    predicted = F.lit(None).cast("string")
-    if roles := _established_roles(labelled):
-        label = F.array_position(F.lit(roles), F.col("stated_type")) - 1
-        training = labelled.withColumn("label", label).where(F.col("label") >= 0)
-        points = NaiveBayes(modelType="multinomial").fit(training).transform(points)
-        predicted = F.lit(roles)[F.col("prediction").cast("int")]
-    return points.select(
-        "member_id", "month_start", "stated_type", "held_out", predicted.alias("predicted_type")
+    roles = materialize(_fit_roles(months.where(~F.col("held_out")).dropna(subset="stated_type")))
+    n_blocks = max(math.ceil(roles.count() / _ROLES_PER_BLOCK), 1)
+    block = F.pmod(F.xxhash64("role"), n_blocks).alias("block")
+    blocks = roles.groupBy(block).agg(F.collect_list(F.struct("*")).alias("roles"))
+
+    def misfit(candidate: Column) -> Column:
+        terms = (F.col("profile")[i] * candidate.log_shares[i] for i in range(len(MINUTE_METRICS)))
+        log_chance = candidate.log_prior + _PROFILE_WEIGHT * add_up(terms)
+        return F.struct(-log_chance, candidate.role.alias("role"))
+
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long")))
+    best = F.min(F.array_min(F.transform("roles", misfit)))
+    return (
+        months.withColumn("block", every_block)
+        .transform(join_lookup, materialize(blocks, measure=True), ["block"], "left", ["member_id"])
+        .groupBy("member_id", "month_start", "stated_type", "held_out")
+        .agg(best.role.alias("predicted_type"))
     )
 
 
-def _established_roles(labelled: DataFrame) -> list[str]:
-    """The stated roles that are not rare, of which there can be 200 at most, or else the first."""
-    counts = labelled.groupBy("stated_type").count()
-    common = counts.where(F.col("count") >= labelled.count() * _MIN_ROLE_SHARE).collect()
-    return sorted(row.stated_type for row in common or counts.orderBy("stated_type").take(1))
+def _fit_roles(labelled: DataFrame) -> DataFrame:
+    """Every stated `role`, however rare, with its frequency and mix, both smoothed by one."""
+    tasks = [F.sum(F.col("profile")[i]) * _PROFILE_WEIGHT + 1 for i in range(len(MINUTE_METRICS))]
+    return labelled.groupBy(F.col("stated_type").alias("role")).agg(
+        F.log(F.count("*") + 1).alias("log_prior"),
+        F.array(*(F.log(count / add_up(tasks)) for count in tasks)).alias("log_shares"),
+    )

@@ -1,6 +1,7 @@
 """Models: accuracy on held-out months, no leaks from the future, and too little data."""
 
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -103,12 +104,40 @@ def test_imputation_copes_with_collinear_and_infinite_minutes(spark):
         return record(hours=typed, qa_minutes=str(minutes), demo_minutes=str(minutes))
 
     known = [worked(minutes, str(1 + minutes / 30)) for minutes in (0, 30, 90, 240)]
-    ignored = [worked(60, "480"), worked(60, "-1"), worked("inf", "2"), worked("-1e300", "2")]
+    ignored = [worked(60, "480"), worked(60, "-1"), worked("inf", "2"), worked("-inf", "2")]
     unknown = [worked(60, "1:30"), worked(60, None), worked(-900, ""), worked(9000, "NaN")]
     found = hours.impute_effective_hours(report_of(spark, *known, *ignored, *unknown))
     assert np.allclose(rows_of(found, "estimated_hours"), [[0], [3], [3], [24]], atol=1e-3)
 
 
+def test_huge_finite_minutes_stay_in_the_fit(spark):
+    known = [record(hours=str(1 + n), qa_minutes=str(30 * n)) for n in range(4)]
+    huge = record(hours="11", demo_minutes="1e300"), record(hours=None, demo_minutes="5e299")
+    found = hours.impute_effective_hours(report_of(spark, *known, *huge))
+    assert np.allclose(rows_of(found, "estimated_hours"), [[6]], atol=1e-3)
+
+
+def test_a_rare_but_distinctive_role_is_predicted(spark):
+    rows = [record(f"A{n}", resource_type="Annotator", annotation_minutes="9") for n in range(2241)]
+    rows += [record(f"T{n}", resource_type="Trainer", demo_minutes="9") for n in range(9)]
+    roles = profiles.infer_resource_type(valid_records(report_of(spark, *rows)))
+    assert rows_of(roles.groupBy("stated_type", "predicted_type").count()) == [
+        ("Annotator", "Annotator", 2241),
+        ("Trainer", "Trainer", 9),
+    ]
+
+
+def test_hundreds_of_equally_common_roles_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "_ROLES_PER_BLOCK", 60)
+    rows = [
+        record(f"M{n}", f"2026-{month}", resource_type=f"R{n}", **dict.fromkeys(activities, "60"))
+        for n, activities in zip(range(250), combinations(MINUTE_METRICS, 4))
+        for month in (1, 2, 3, 12)
+    ]
+    roles = profiles.infer_resource_type(valid_records(report_of(spark, *rows)))
+    assert roles.where("predicted_type = stated_type").count() == 1000
+
+
 def test_models_answer_with_nothing_to_learn_from(spark):
     report = report_of(spark, record(month="2026-11", hours="n/a"), record("M2", "2026-11", "inf"))
     records = valid_records(report)
