@@ -5,52 +5,132 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.cleaning import drop_blank_keys
 from hourloom.operators.graphs import shortest_paths
-from hourloom.operators.joins import join_aggregate
+from hourloom.operators.joins import join_lookup
 from hourloom.operators.presence import roster_rows
 from hourloom.operators.totals import sums
-from hourloom.sources.scratch import materialize
+from hourloom.sources.scratch import discard, materialize
+
+# What is known about the people below somebody.
+_TOTALS = ("reports", "levels", "hours")
 
 
 def reporting_line_rollup(records: DataFrame, attendance: DataFrame) -> DataFrame:
     """Per lead: direct and indirect reports, how many levels they span, and their effective hours.
 
-    A member may have several leads and lines may run in circles, so counting everybody once takes
-    the paths between people. Most members, though, lead nobody and have one lead. They are summed
-    into that lead's crew first and need no paths of their own.
+    Where everybody below a lead has one lead, sums simply add up the tree, at any depth. Only a
+    lead who is *tangled*, by being on a circle or above somebody with several leads, needs the
+    paths between people to count each once, and whole trees enter those paths as one node.
     """
-    lines = _reporting_lines(records, attendance)
-    others = lines.where(~F.col("in_crew"))
-    crews = (
-        lines.where("in_crew")
-        .groupBy(F.col("lead_id").alias("source"))
-        .agg(F.count("*").alias("people"), *sums(["hours"]), F.lit(1).alias("below"))
+    lines = materialize(
+        roster_rows(attendance, ["lead_id"])
+        .transform(drop_blank_keys, ["lead_id"])
+        .where(F.col("member_id") != F.col("lead_id"))
+        .distinct()
+    )
+    people = _sum_trees(_people(records, lines))
+    plain = people.where(~F.col("tangled")).selectExpr("member_id AS target", *_TOTALS)
+    direct = people.selectExpr("member_id AS target", "direct")
+    return (
+        plain.unionByName(_reach_tangled_leads(people, lines))
+        .unionByName(direct, allowMissingColumns=True)
+        .groupBy(F.col("target").alias("lead_id"))
+        .agg(
+            F.sum("direct").alias("direct_reports"),
+            F.sum("reports").alias("all_reports"),
+            F.max("levels").alias("levels"),
+            F.sum("hours").alias("effective_hours"),
+        )
+        .where(F.col("direct_reports") > 0)
     )
-    individuals = others.selectExpr("member_id AS source", "1 AS people", "hours", "0 AS below")
 
-    paths = shortest_paths(others.selectExpr("member_id AS source", "lead_id AS target"))
-    reached = paths.join(crews.unionByName(individuals.distinct()), "source").unionByName(
-        crews.withColumns({"target": F.col("source"), "steps": F.lit(0)})
+
+def _people(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Everybody on a line, with `up`, their only lead, and as yet nobody counted below them."""
+    members = lines.groupBy("member_id").agg(
+        F.when(F.count("*") == 1, F.min("lead_id")).alias("up")
+    )
+    mentions = lines.selectExpr("lead_id", "1 AS direct", "0 AS exclusive").union(
+        members.dropna().selectExpr("up", "0", "1")
     )
-    level = F.col("steps") + F.col("below")
-    return reached.groupBy(F.col("target").alias("lead_id")).agg(
-        F.sum(F.when(level == 1, F.col("people"))).alias("direct_reports"),
-        F.sum("people").alias("all_reports"),
-        F.max(level).alias("levels"),
-        F.coalesce(F.sum("hours"), F.lit(0.0)).alias("effective_hours"),
+    leads = mentions.groupBy(F.col("lead_id").alias("member_id")).agg(
+        *sums(["direct"]), (F.sum("exclusive") < F.sum("direct")).alias("tangled")
+    )
+    hours = records.groupBy("member_id").agg(F.sum("effective_work_hour").alias("own_hours"))
+    return (
+        members.join(leads, "member_id", "full")
+        .join(hours, "member_id", "left")
+        .selectExpr(
+            "member_id",
+            "up",
+            "up IS NOT NULL AS has_one_lead",
+            "direct",
+            "coalesce(own_hours, 0D) AS own_hours",
+            "coalesce(tangled, false) AS tangled",
+            "0L AS reports",
+            "0L AS levels",
+            "0D AS hours",
+        )
     )
 
 
-def _reporting_lines(records: DataFrame, attendance: DataFrame) -> DataFrame:
-    """Each member and lead once, with the member's `hours` and whether they are `in_crew`."""
-    lines = materialize(
-        roster_rows(attendance, ["lead_id"])
-        .transform(drop_blank_keys, ["lead_id"])
-        .where(F.col("member_id") != F.col("lead_id"))
-        .distinct()
+def _sum_trees(people: DataFrame) -> DataFrame:
+    """Sum up the lines of those with one lead, by pointer doubling: one row per person and pass.
+
+    Each pass, everybody hands what they have gathered to the person `up`, and then points twice as
+    far. Those who are pointed at for ever are on a circle.
+    """
+    people, distance, pointed_at = materialize(people, measure=True), 1, None
+    while (count := people.select("up").dropna().distinct().count()) not in (0, pointed_at):
+        further = people.selectExpr("member_id AS up", "up AS next")
+        moved = join_lookup(people, further, ["up"], "left", ["member_id"], part_of=people)
+        handed = people.dropna(subset="up").selectExpr(
+            "up AS member_id", "tangled", *_with_oneself(distance)
+        )
+        gathered = (
+            moved.unionByName(handed, allowMissingColumns=True)
+            .groupBy("member_id")
+            .agg(
+                F.max("next").alias("up"),
+                *(F.max(name).alias(name) for name in ("has_one_lead", "direct", "own_hours")),
+                *(F.max(name).alias(name) for name in ("tangled", "levels")),
+                *sums(["reports", "hours"]),
+            )
+        )
+        previous, people = people, materialize(gathered, measure=True)
+        discard(previous)
+        distance, pointed_at = 2 * distance, count
+    circling = people.selectExpr("up AS member_id", "true AS circles").distinct()
+    return people.join(circling, "member_id", "left").withColumn(
+        "tangled", F.coalesce("circles", "tangled")
+    )
+
+
+def _with_oneself(steps: int) -> list[str]:
+    """A person together with those below them, as seen from so many steps above."""
+    return ["reports + 1 AS reports", f"levels + {steps} AS levels", "hours + own_hours AS hours"]
+
+
+def _reach_tangled_leads(people: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each tangled `target`, the totals of separate groups that make up all its reports."""
+    tangled = F.col("tangled")
+    targets = people.where(tangled).selectExpr("member_id AS lead_id")
+    core = materialize(
+        lines.join(targets, "lead_id", "left_semi")
+        .join(people, "member_id")
+        .withColumns({name: F.when(tangled, 0).otherwise(F.col(name)) for name in _TOTALS})
+    )
+    in_crew = ~tangled & F.col("has_one_lead")
+    crews = (
+        core.where(in_crew)
+        .selectExpr("lead_id AS source", *_with_oneself(1))
+        .groupBy("source")
+        .agg(*sums(["reports", "hours"]), F.max("levels").alias("levels"))
+    )
+    others = core.where(~in_crew)
+    individuals = others.selectExpr("member_id AS source", *_with_oneself(0)).distinct()
+    paths = shortest_paths(others.selectExpr("member_id AS source", "lead_id AS target"))
+    return (
+        paths.join(crews.unionByName(individuals), "source")
+        .selectExpr("target", "reports", "levels + steps AS levels", "hours")
+        .unionByName(crews.withColumnRenamed("source", "target"))
     )
-    # A member who is named on no other line has one lead and no reports.
-    ends = lines.select(F.explode(F.array("member_id", "lead_id")).alias("member_id"))
-    members = ends.groupBy("member_id").agg((F.count("*") == 1).alias("in_crew"))
-    hours = records.groupBy("member_id").agg(F.sum("effective_work_hour").alias("hours"))
-    described = members.join(hours, "member_id", "left")
-    return materialize(join_aggregate(lines, described, ["member_id"]))

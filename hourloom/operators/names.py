@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.operators.joins import join_aggregate
+
 # Spark has no function for Unicode normalization, but it ships the ICU library for its collations.
 _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
@@ -23,7 +25,7 @@ def join_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     Returns the other columns of both sides and the `distance`. Two such names are equal before and
     after the place where they differ, so an equi-join on each name with a wildcard in each place
     misses no pair and compares no unrelated ones. It runs on hashes of distinct names, so it stays
-    narrow for long names and small for common ones.
+    narrow for long names and small for common ones, and each pair of names is measured once.
     """
     candidates = (
         _wildcard_patterns(left, "left_hash")
@@ -31,14 +33,18 @@ def join_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
         .select("left_hash", "right_hash")
         .distinct()
     )
-    for side, rows in (("left", left), ("right", right)):
-        hashed = rows.withColumn(f"{side}_hash", F.xxhash64("name"))
-        candidates = candidates.join(hashed.withColumnRenamed("name", side), f"{side}_hash")
-    return (
-        candidates.withColumn("distance", F.levenshtein("left", "right", 1).cast("long"))
-        .where(F.col("distance") >= 0)
-        .drop("left", "right", "left_hash", "right_hash")
-    )
+    sides = {
+        side: rows.withColumn(f"{side}_hash", F.xxhash64("name")).withColumnRenamed("name", side)
+        for side, rows in (("left", left), ("right", right))
+    }
+    for side, rows in sides.items():
+        names = rows.select(f"{side}_hash", side).distinct()
+        candidates = join_aggregate(candidates, names, [f"{side}_hash"])
+    distance = F.levenshtein("left", "right", 1).cast("long").alias("distance")
+    pairs = candidates.select("left", "right", distance).where(F.col("distance") >= 0)
+    for side, rows in sides.items():
+        pairs = pairs.join(rows.drop(f"{side}_hash"), side)
+    return pairs.select(*left.drop("name").columns, *right.drop("name").columns, "distance")
 
 
 def _wildcard_patterns(rows: DataFrame, hash_column: str) -> DataFrame:

@@ -95,6 +95,15 @@ def test_rollup_over_a_deep_line_circles_and_several_leads(spark):
     assert rows_of(reporting_line_rollup(valid_records(report), roster)) == expected
 
 
+def test_a_very_deep_line_stores_no_paths(spark, rows_written):
+    depth = 3000
+    roster = sheet(spark, ["member_id", "lead_id"], *((f"C{n}", f"C{n + 1}") for n in range(depth)))
+    report = report_of(spark, *(record(f"C{n}", hours="2") for n in range(depth)))
+    found = rows_of(reporting_line_rollup(valid_records(report), roster))
+    assert found == sorted((f"C{n}", 1, n, n, 2 * n) for n in range(1, depth + 1))
+    assert sum(rows for _, rows in rows_written) < 1.5 * depth * np.log2(depth)
+
+
 def test_no_pair_within_one_edit_is_missed(spark):
     draw = random.Random(0)
     letters = "ab \xe9\U0001f600"
