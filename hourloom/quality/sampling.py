@@ -1,6 +1,6 @@
 """Repeatable samples of time records, for checking by hand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.joins import join_lookup
@@ -10,8 +10,11 @@ from hourloom.sources.scratch import materialize
 _STRATUM = ["month_start", "resource_type"]
 _SHOWN = ["entry_id", "member_id", "work_date", "effective_hours"]
 
-# Tickets are uniform, so their leading bits cut a stratum into even slices without a shuffle.
-_SLICE_BITS = 12
+# The shortlist aims this many standard deviations above the number of records to draw.
+_SAFETY_MARGIN = 6.0
+
+# Tickets are uniform, so their size cuts a shortlist into even slices without a shuffle.
+_SLICES = 4096
 
 # Copies of one record are numbered in blocks of this many, each block in any task.
 _COPIES_PER_BLOCK = 10_000
@@ -22,24 +25,53 @@ def audit_sample(records: DataFrame, one_in: int = 50, seed: int = 0) -> DataFra
 
     Every record draws a ticket, a hash of its cells and of which copy of them it is, and the
     lowest tickets of a stratum win. So chances are equal, and neither row order nor partitioning
-    changes the sample. The highest winning ticket is found without sorting a stratum in one task.
+    changes the sample. Only a shortlist of low tickets is stored and ranked. Should it ever fall
+    short for a stratum, it is drawn again with a wider margin.
     """
     shown = records.withColumnRenamed("effective_work_hour", "effective_hours")
-    copies = _number_copies(shown.select(*_STRATUM, *_SHOWN))
-    ticket = F.xxhash64(F.lit(seed), *copies.columns)
-    tickets = materialize(
-        copies.select(
-            *_STRATUM,
-            F.struct(ticket.alias("ticket"), *_SHOWN, "copy_no").alias("value"),
-            F.lit(1).alias("weight"),
-            F.shiftright(ticket, 64 - _SLICE_BITS).alias("slice"),
-        )
+    shown = shown.select(*_STRATUM, *_SHOWN).withColumn("cells", F.xxhash64(*_STRATUM, *_SHOWN))
+    strata = materialize(
+        shown.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_records")), measure=True
     )
-    last_winners = values_at(tickets, _STRATUM, {"last_winner": F.ceil(F.col("n") / one_in) - 1})
+    repeated = materialize(shown.groupBy("cells").count().where("count > 1"), measure=True)
+    sized = join_lookup(shown, strata, _STRATUM, spread_by=["cells"])
+    described = join_lookup(sized, repeated, ["cells"], "left")
+
+    keys, wanted = [*_STRATUM, "stratum_records"], F.ceil(F.col("stratum_records") / one_in)
+    n_strata, margin = strata.count(), _SAFETY_MARGIN
+    while True:
+        limit = (wanted + margin * (F.sqrt(wanted) + margin)) / F.col("stratum_records")
+        shortlist = materialize(_shortlist(described, keys, limit, seed))
+        last_winners = materialize(
+            values_at(shortlist, keys, {"last_winner": wanted - 1}), measure=True
+        )
+        if last_winners.count() == n_strata:
+            break
+        margin = 2 * margin + 1
     return (
-        join_lookup(tickets, materialize(last_winners), _STRATUM, spread_by=["value"])
+        join_lookup(shortlist, last_winners, keys, spread_by=["value"])
         .where(F.col("value") <= F.col("last_winner"))
-        .selectExpr(*_STRATUM, "n AS stratum_records", *(f"value.{name}" for name in _SHOWN))
+        .selectExpr(*keys, *(f"value.{name}" for name in _SHOWN))
+    )
+
+
+def _shortlist(described: DataFrame, keys: list[str], limit: Column, seed: int) -> DataFrame:
+    """The tickets below `limit`, as a histogram. Of the other rows, only repeats are shuffled."""
+
+    def ticket(copy_no: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "cells", copy_no), 11) / 2**53
+
+    may_win = F.col("count").isNotNull() | (ticket(F.lit(1).cast("long")) < limit)
+    return (
+        _number_copies(described.where(may_win).drop("count"))
+        .withColumn("ticket", ticket(F.col("copy_no")))
+        .where(F.col("ticket") < limit)
+        .select(
+            *keys,
+            F.struct("ticket", *_SHOWN, "copy_no").alias("value"),
+            F.lit(1).alias("weight"),
+            F.floor(F.col("ticket") / limit * _SLICES).alias("slice"),
+        )
     )
 
 

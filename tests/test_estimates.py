@@ -111,3 +111,15 @@ def test_copies_of_a_record_are_drawn_one_by_one(spark, monkeypatch):
     drawn = Counter(rows_of(sample, "member_id", "stratum_records"))
     assert drawn.total() == 600
     assert drawn["pasted", 6000] == pytest.approx(200, abs=40)
+
+
+def test_only_a_shortlist_is_stored_and_a_short_one_is_widened(spark, monkeypatch, rows_written):
+    rows = [record(f"M{n * (n % 3 > 0)}", f"2026-{n % 4 + 1}") for n in range(30_000)]
+    records = valid_records(report_of(spark, *rows))
+    sample = rows_of(sampling.audit_sample(records))
+    assert len(sample) == 600 and sum(rows for _, rows in rows_written) < 1500
+
+    writes = len(rows_written)
+    monkeypatch.setattr(sampling, "_SAFETY_MARGIN", 0.0)
+    assert rows_of(sampling.audit_sample(records)) == sample
+    assert len(rows_written) > 2 * writes
