@@ -1,48 +1,85 @@
-"""Attendance that is delivered as CSV files, each with the day columns of its own period."""
+"""Attendance that is delivered as CSV files of any width, each with its own day columns.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark would line the files up by position, which moves marks to other dates when the headers differ.
+Here every file is read by its own header.
+"""
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.errors import DataValidationError
-from hourloom.operators.attendance import add_office_hours
-from hourloom.operators.cleaning import drop_blank_keys, trim_columns
+from hourloom.operators.attendance import add_office_hours, clean_roster
 from hourloom.schema import ROSTER_COLUMNS
 from hourloom.sources import exports
 from hourloom.sources.scratch import materialize
-from hourloom.sources.text_tables import scan_csv_cells
+from hourloom.sources.text_tables import overwrite_table, scan_csv_cells
 
+log = logging.getLogger(__name__)
 
-def load_attendance_files(spark: SparkSession, folder: str, max_columns: int = 96) -> DataFrame:
+
+def load_attendance_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per member and delivered month: their roster rows, active days and office hours.
 
-    Spark would line the files up by position, which moves marks to other dates when the headers
-    differ. Here every file is read by its own header, and one bad header fails the delivery.
-    Raise `max_columns` for files that cover more than a quarter.
+    Days may be headed 'day_01_05_2026' or '01/05/2026'. One file that lacks a required column or
+    any day, or that repeats a header, fails the delivery.
     """
-    rows = scan_csv_cells(spark, folder, max_columns)
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), F.lit("attendance").alias("kind")
-    )
-    layouts = materialize(
-        files.join(exports.sheet_headers(rows, "file"), "file", "left")
-        .transform(exports.read_layouts, exports.day_of_column_name)
-        .transform(exports.group_days_by_month)
-    )
+
+    def day_of(name: Column) -> Column:
+        return F.coalesce(exports.day_of_column_name(name), exports.day_of_sheet_header(name))
+
+    rows = scan_csv_cells(spark, folder)
+    layouts = _store(exports.read_layouts(_headers(rows, folder), day_of, all_names_unique=True))
     _check_sound(layouts)
     return (
-        exports.data_rows(rows, layouts, "file")
-        .select(
-            *exports.required_cells(ROSTER_COLUMNS),
-            F.explode(exports.present_cells_by_month()).alias("month_start", "days"),
-        )
-        .transform(trim_columns, ["member_id"])
-        .transform(drop_blank_keys, ["member_id"])
+        _monthly_days(rows, layouts)
         .groupBy("member_id", "month_start")
-        .agg(F.count("*").alias("roster_rows"), F.sum("days").alias("active_days"))
+        .agg(F.count("*").alias("roster_rows"), F.sum("active_days").alias("active_days"))
         .transform(add_office_hours)
     )
 
 
+def ingest_attendance_grids(
+    spark: SparkSession, folder: str, target: str, unsound_target: str
+) -> None:
+    """Store the active days and office hours of each `file`, roster row and month of its header.
+
+    The grids are as people keep them, with days headed '01/05/2026'. One with an unusable header
+    is listed in `unsound_target` with the reason and stops no other.
+    """
+    rows = scan_csv_cells(spark, folder)
+    layouts = _store(exports.read_layouts(_headers(rows, folder)))
+    _log_delivery(layouts)
+    verdicts = layouts.selectExpr("file", "fault AS reason", "missing_columns")
+    overwrite_table(verdicts.dropna(subset="reason"), unsound_target)
+    overwrite_table(add_office_hours(_monthly_days(rows, layouts)), target)
+    log.info("Built %s rows of monthly activity", spark.read.parquet(target).count())
+
+
+def _headers(rows: DataFrame, folder: str) -> DataFrame:
+    """Every file, even an empty one, with its header and the number of `named_columns` in it."""
+    files = rows.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"), F.lit("attendance").alias("kind")
+    )
+    headers = files.join(exports.sheet_headers(rows, "file"), "file", "left")
+    return headers.withColumn("named_columns", F.array_size(F.array_compact("header")))
+
+
+def _store(layouts: DataFrame) -> DataFrame:
+    return materialize(exports.group_days_by_month(layouts), measure=True)
+
+
+def _monthly_days(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    days = exports.present_cells_by_month().alias("days")
+    return (
+        exports.data_rows(rows, layouts, "file")
+        .select("file", *exports.required_cells(ROSTER_COLUMNS), days)
+        .transform(clean_roster)
+        .select("file", *ROSTER_COLUMNS, F.explode("days").alias("month_start", "active_days"))
+    )
+
+
 def _check_sound(layouts: DataFrame) -> None:
     faulty = layouts.where(F.col("fault").isNotNull())
     count, first = faulty.agg(
@@ -51,3 +88,18 @@ def _check_sound(layouts: DataFrame) -> None:
     if count:
         detail = f"{first.fault} {first.missing_columns}".strip()
         raise DataValidationError(f"{count} attendance files are unusable. {first.file}: {detail}")
+
+
+def _log_delivery(layouts: DataFrame) -> None:
+    bare_file = F.when(F.col("data_rows") == 0, F.col("file"))
+    *sizes, n_bare, first_bare = layouts.agg(
+        F.count("*"),
+        F.sum("data_rows"),
+        F.max("named_columns"),
+        F.count("fault"),
+        F.count(bare_file),
+        F.min(bare_file),
+    ).first()
+    log.info("Loaded %s sheets with %s rows and up to %s columns; %s are unsound", *sizes)
+    if n_bare:
+        log.warning("%s sheets have a header but no rows, such as %s", n_bare, first_bare)

@@ -44,13 +44,17 @@ def sheet_headers(rows: DataFrame, key: str = "export_id") -> DataFrame:
     )
 
 
-def read_layouts(headers: DataFrame, day_of: DayOfHeader = day_of_sheet_header) -> DataFrame:
+def read_layouts(
+    headers: DataFrame, day_of: DayOfHeader = day_of_sheet_header, all_names_unique: bool = False
+) -> DataFrame:
     """Replace the `header` of each sheet, whose `kind` says what it must hold, by its layout.
 
     - `positions`: where each required column is, counted from 1, or 0 if it is missing
     - `days`: the `column_no` and `work_date` of each day header
     - `missing_columns`: the missing names, joined by commas
     - `fault`: the first thing that makes the header unusable, or null if it is sound
+
+    No required name or day may be repeated; with `all_names_unique`, nothing but a blank may.
     """
     is_attendance = F.col("kind") == "attendance"
     names, required, days = F.col("names"), F.col("required"), F.col("days")
@@ -66,6 +70,8 @@ def read_layouts(headers: DataFrame, day_of: DayOfHeader = day_of_sheet_header)
         F.filter(names, lambda name: F.array_contains(required, name)),
         F.when(is_attendance, day_names).otherwise(F.array()),
     )
+    if all_names_unique:
+        must_be_unique = F.filter(names, lambda name: strip(name) != "")
     fault = (
         F.when(F.col("header").isNull(), "empty")
         .when(F.col("missing_columns") != "", "missing_columns")
@@ -104,7 +110,7 @@ def export_layouts(exports: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 def data_rows(rows: DataFrame, layouts: DataFrame, key: str = "export_id") -> DataFrame:
     """The rows below the header of each sound sheet, together with the sheet's layout."""
     sound = layouts.where(F.col("fault").isNull())
-    laid_out = join_lookup(rows, sound, [key], spread_by=["row_no"])
+    laid_out = join_lookup(rows, sound, [key], spread_by=["row_no"], part_of=layouts)
     return laid_out.where(F.col("row_no") > F.col("header_no"))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +24,9 @@ _CSV_DIALECT = {
     "encoding": "UTF-8",
 }
 
+# The room that the parser keeps for cells beyond the widest header.
+_STRAY_CELLS = 20_480
+
 
 def check_format(format: str) -> str:
     """Reject a format that is not one of `FORMATS`."""
@@ -59,15 +62,50 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> None:
         writer.save(path, format, ignoreNullFields=False)
 
 
-def scan_csv_cells(spark: SparkSession, path: str, max_columns: int) -> DataFrame:
+def scan_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     """Load CSV files whose headers may differ as `file`, `row_no` and an array of `cells`.
 
     All files below `path` are read by position in one scan, so the plan does not grow with the
-    number of different headers. A file's header is its row with the lowest `row_no`. A file with
-    more than `max_columns` columns fails the scan; nothing is cut off.
+    number of different headers. A file's header is its row with the lowest `row_no`, and every
+    array is long enough for the widest header.
     """
-    reader = _csv_reader(spark).option("maxColumns", max_columns)
-    return materialize(_csv_cells(reader, path, max_columns))
+    width = _widest_header(spark, path)
+    reader = _csv_reader(spark).option("maxColumns", width + _STRAY_CELLS)
+    return materialize(_csv_cells(reader, path, width))
+
+
+def _widest_header(spark: SparkSession, path: str) -> int:
+    """A number of columns that no header exceeds, from counting commas without parsing."""
+
+    def occurrences(character: str) -> Column:
+        return F.octet_length("value") - F.octet_length(F.replace("value", F.lit(character)))
+
+    lines = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where("_metadata.file_block_start = 0 AND value != ''")
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("line_no"),
+            occurrences(",").alias("commas"),
+            (occurrences('"') % 2 == 1).alias("odd_quotes"),
+        )
+    )
+    firsts = lines.groupBy("file").agg(
+        *(F.min_by(name, "line_no").alias(name) for name in ("line_no", "commas", "odd_quotes"))
+    )
+    commas, goes_on = firsts.agg(F.zeroifnull(F.max("commas")), F.max("odd_quotes")).first()
+    if goes_on:
+        # A header with a line break in a quoted name ends on the next line with odd quotes.
+        ends = (
+            lines.where("odd_quotes")
+            .join(firsts.where("odd_quotes").selectExpr("file", "line_no AS first_no"), "file")
+            .where("line_no > first_no")
+            .groupBy("file")
+            .agg(F.min("line_no").alias("last_no"))
+        )
+        headers = lines.join(ends, "file").where("line_no <= last_no").groupBy("file").sum("commas")
+        commas = max(commas, headers.agg(F.zeroifnull(F.max("sum(commas)"))).first()[0])
+    return commas + 1
 
 
 def _scan(spark: SparkSession, path: str, format: str) -> tuple[DataFrame, list[str]]:

@@ -1,13 +1,12 @@
 """Reading and writing sheets. The files are made up, and some are broken on purpose."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from hourloom.errors import ConfigurationError, DataValidationError
 from hourloom.operators.attendance import grid_days
-from hourloom.sources.attendance_files import load_attendance_files
+from hourloom.sources.attendance_files import ingest_attendance_grids, load_attendance_files
 from hourloom.sources.text_tables import FORMATS, overwrite_table, scan_text_table
 from tests.builders import rows_of, sheet
 
@@ -109,6 +108,7 @@ def test_each_attendance_file_is_read_by_its_own_header(spark, tmp_path):
         ("member_id,day_1_5_2026\nM1,P\n", "missing_columns joining_date"),
         ("member_id,joining_date\nM1,\n", "no_day_columns"),
         ("member_id,joining_date,day_1_5_2026,day_1_5_2026\n", "repeated_header"),
+        ("member_id,joining_date,day_1_5_2026,notes,notes\n", "repeated_header"),
         ("\n", "empty"),
     ],
 )
@@ -118,8 +118,32 @@ def test_one_bad_attendance_file_fails_the_delivery(spark, tmp_path, bad, compla
         load_attendance_files(spark, folder)
 
 
-def test_a_file_that_is_too_wide_fails_instead_of_losing_days(spark, tmp_path):
-    folder = deliver(tmp_path, a="member_id,joining_date,day_2_1_2026,day_2_2_2026\nM1,,P,P\n")
-    assert load_attendance_files(spark, folder, max_columns=4).first().active_days == 2
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        load_attendance_files(spark, folder, max_columns=3)
+@pytest.mark.parametrize("first_header", ["notes", '"two,\nlines"', ",,"])
+def test_a_file_of_any_width_loses_no_day(spark, tmp_path, first_header):
+    days = [f"{date(2026, 1, 1) + timedelta(n):%m/%d/%Y}" for n in range(400)]
+    padding = "," * (first_header == ",,") * 2
+    wide = f"{first_header},member_id,joining_date,{','.join(days)}\n{padding},M1,{',P' * 450}\n"
+    folder = deliver(tmp_path, wide=wide, narrow="member_id,joining_date,day_2_1_2026\nM1,,P\n")
+    assert load_attendance_files(spark, folder).groupBy().sum("active_days").first()[0] == 401
+
+
+def test_unsound_grids_are_listed_and_stop_no_other(spark, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    header = "notes,member_id,1/5/2026, 01/05/2026,02/30/2026,2/1/2026,joining_date,notes\n"
+    grids = {
+        "good": header + '"a\nb", M1,P,Leave,P,,3/4/2024\n' * 2 + ", ,P\n",
+        "bare": header,
+        "twice": "member_id,joining_date,1/5/2026,1/5/2026\nM2,,P,P\n",
+    }
+    targets = str(tmp_path / "activity"), str(tmp_path / "unsound")
+    with caplog.at_level("INFO", "hourloom"):
+        ingest_attendance_grids(spark, deliver(tmp_path / "in", **grids), *targets)
+    activity, unsound = map(spark.read.parquet, targets)
+    assert rows_of(activity.drop("file")) == [
+        *[("M1", "2024-03-04", date(2026, 1, 1), 2, 16)] * 2,
+        *[("M1", "2024-03-04", date(2026, 2, 1), 0, 0)] * 2,
+    ]
+    [(file, reason, _)] = rows_of(unsound)
+    assert file.endswith("twice.csv") and reason == "repeated_header"
+    for message in ("3 sheets with 4 rows and up to 8 columns", "bare.csv", "Built 4 rows"):
+        assert message in caplog.text
