@@ -17,9 +17,11 @@ from hourloom.plans import (
     backfill,
     breakdown,
     corrections,
+    history,
     stages,
     time_records,
     workbooks,
+    year_close,
 )
 from hourloom.plans.monthly_report import (
     ReportSettings,
@@ -196,6 +198,27 @@ def apply_attendance_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return attendance_marks.apply_attendance_marks(table, marks, f"{folder}/quarantine")
 
 
+def close_report_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle both pending feeds and publish the year's final hours against office hours."""
+    sheets = read_attendance(spark, data_dir), read_report(spark, data_dir)
+    feeds = read_marks(spark, data_dir), read_changes(spark, data_dir)
+    return year_close.close_report_year(*sheets, *feeds, scratch_folder(spark, "year-close"))
+
+
+def consolidate_hours_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool the main sheets, all sites and the old breakdown into one monthly history."""
+    folder = scratch_folder(spark, "history")
+    history.consolidate_hours_history(
+        read_attendance(spark, data_dir),
+        read_report(spark, data_dir),
+        *_exported_sheets(spark, data_dir),
+        read_legacy_breakdown(spark, data_dir),
+        f"{folder}/history",
+        f"{folder}/skipped",
+    )
+    return spark.read.parquet(f"{folder}/history")
+
+
 def _scratch_settings(spark: SparkSession, data_dir: str) -> ReportSettings:
     folder = scratch_folder(spark, "monthly-report")
     return ReportSettings(

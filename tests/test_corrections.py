@@ -6,6 +6,7 @@ import pytest
 
 from hourloom.errors import DataValidationError
 from hourloom.plans import attendance_marks, corrections, time_records
+from hourloom.plans.year_close import close_report_year
 from tests.builders import (
     at,
     change,
@@ -150,3 +151,61 @@ def test_the_newest_mark_stands_even_against_a_later_feed(spark, tmp_path):
     for again in (feed, feed.where("mark_id = 2")):
         attendance_marks.apply_attendance_marks(table, again, quarantine)
         assert rows_of(table.read()) == cells
+
+
+def test_files_follow_the_data_and_a_merge_writes_each_month_once(
+    spark, changes, tmp_path, rows_written
+):
+    raw = report_of(spark, *(record(month=f"2026-{n % 4}") for n in range(2000))).repartition(50)
+    time_records.clean_time_records(raw, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    table = corrections.report_table(spark, str(tmp_path / "report"))
+    corrections.store_report(raw, table)
+    assert [len(data_files(tmp_path / n)) for n in ("clean", "quarantine", "report")] == [3, 1, 4]
+
+    rows_written.clear()
+    corrections.apply_report_changes(table, changes)
+    assert sum(rows for path, rows in rows_written if table.path in path) == 500 + 2
+
+
+def test_only_lookalike_records_are_copied_when_one_row_is_a_third_of_all(
+    spark, tmp_path, rows_written
+):
+    lookalikes = [record("M0")] * 1000 + [record("M0", qa_minutes="5")]
+    raw = report_of(spark, *lookalikes, *(record(f"M{n}", entry_id=n) for n in range(1, 2000)))
+    table = time_records.dedupe_time_records(raw.repartition(8), str(tmp_path))
+    assert rows_of(table.read().groupBy("outcome").count()) == [("duplicate", 999), ("kept", 2001)]
+    assert sum(rows for path, rows in rows_written if table.path not in path) < 1010
+
+
+def test_closing_a_year_settles_both_feeds_and_can_be_repeated(spark, report, changes, tmp_path):
+    header = ["member_id", "joining_date", "day_12_31_2025", "day_1_5_2026", "day_1_6_2026"]
+    grid = sheet(spark, header, ["M1", "", "P", "P", "P"], ["M2", "", "", "P", ""])
+    feed = marks_of(
+        spark,
+        mark(1, "M1", date(2026, 1, 5), "unavailable", "2026-12-02"),
+        mark(2, "M1", date(2026, 1, 5), "P", "2026-12-01"),
+        mark(3, "M2", date(2026, 1, 5), None, "2026-12-01"),
+        mark(4, "M3", APRIL, "P", "2026-12-01"),
+        mark(5, "M4", APRIL, "", "2026-12-01"),
+        mark(6, "M4", None, "P", "2026-12-01"),
+    )
+    raw = report.union(report_of(spark, record(" ", entry_id=5)))
+    with pytest.raises(DataValidationError, match="joining_date"):
+        close_report_year(grid.drop("joining_date"), raw, feed, changes, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+    for _ in range(2):
+        assert rows_of(close_report_year(grid, raw, feed, changes, str(tmp_path))) == [
+            ("M1", JANUARY, 6, 9, 0, 0, 2, 1, 8, 1.125),
+            ("M1", FEBRUARY, 3, 0, 0, 0, 0, 0, 0, None),
+            ("M1", MARCH, 4, 4, 0, 0, 0, 0, 0, None),
+            ("M1", APRIL, 0, 6, 0, 0, 0, 0, 0, None),
+            ("M2", JANUARY, 0, 0, 0, 0, 1, 0, 0, None),
+            ("M3", APRIL, 0, 0, 0, 0, 0, 1, 8, 0),
+        ]
+    invalid, unusable = (
+        spark.read.parquet(f"{tmp_path}/2026/{name}")
+        for name in ("invalid_records", "unusable_marks")
+    )
+    assert rows_of(invalid, "entry_id", "reason") == [(5, "blank_member_id")]
+    assert rows_of(unusable, "mark_id", "reason") == [(6, "missing_work_date")]

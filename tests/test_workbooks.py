@@ -1,10 +1,13 @@
-"""What the workbook jobs say about the sheets that they cannot use."""
+"""The workbook jobs on hand-worked sheets, including those that they cannot use."""
+
+from datetime import date
 
 import pytest
 
 from hourloom.plans import workbooks
-from hourloom.schema import REPORT_COLUMNS
-from tests.builders import at, rows_of, table
+from hourloom.plans.history import consolidate_hours_history
+from hourloom.schema import IDENTITY, REPORT_COLUMNS
+from tests.builders import at, record, report_of, rows_of, sheet, table
 
 EXPORT_COLUMNS = "export_id long, workbook_id long, kind string, exported_at timestamp"
 GRID = [["1/5/2026", "member_id", "joining_date"], ["P", "M1"]]
@@ -24,7 +27,11 @@ WORKBOOKS = {
 
 @pytest.fixture(scope="module")
 def sheets(spark):
-    exports = [(book, *export) for book, exported in WORKBOOKS.items() for export in exported]
+    return exported_sheets(spark, WORKBOOKS)
+
+
+def exported_sheets(spark, books):
+    exports = [(book, *export) for book, exported in books.items() for export in exported]
     listed = [(n, book, kind, at("2026-12-01")) for n, (book, kind, _) in enumerate(exports)]
     rows = [(n, *row) for n, (_, _, lines) in enumerate(exports) for row in enumerate(lines)]
     return (
@@ -65,3 +72,40 @@ def test_skipped_attendance_is_listed(spark, sheets, tmp_path):
     days, skipped = run(spark, workbooks.attendance_export_days, sheets, tmp_path)
     assert rows_of(days, "workbook_id") == [(1,), (3,), (6,), (7,)]
     assert rows_of(skipped, "workbook_id", "reason") == [(4, "repeated_header")]
+
+
+def test_only_sound_current_grids_can_double_book_a_member(sheets):
+    assert rows_of(workbooks.double_booked_members(*sheets)) == [("M1", date(2026, 1, 1), 1, 4, 24)]
+
+
+def test_revisions_compare_rows_whatever_their_order(spark):
+    header, row = REPORT
+    before = [header, row, row, [*row[:5], "3"]]
+    after = [["remarks", *header], ["edited", *row[:5], "4.5"], ["", *row]]
+    books = {1: [("report", REPORT), ("report", before), ("report", after)], 2: WORKBOOKS[2]}
+    revisions = workbooks.report_export_revisions(*exported_sheets(spark, books))
+    assert rows_of(revisions) == [(1, 1, 1, 2, -3.5)]
+
+
+def test_the_history_pools_all_sites_and_falls_back_on_the_old_sheet(spark, sheets, tmp_path):
+    grid = sheet(spark, ["member_id", "day_1_5_2026", "day_1_6_2026"], ["M1", "P", "P"])
+    months = ["january_2026_effective_work_hour", "may_2024_effective_work_hour"]
+    legacy = sheet(
+        spark,
+        [*IDENTITY, *months, "may_2024_active_days"],
+        ["M1", "Ada", "QA", "Full", "999", "10", "3"],
+        ["M1 ", "Ada", "QA", "Full", "999", "10", "4"],
+        ["M1", "Ada", "Lead", "Full", None, "1", "4"],
+        ["M2", "Bo", "QA", "Full", "0", "junk", None],
+    )
+
+    def consolidate(exports, rows, *targets):
+        consolidate_hours_history(grid, report_of(spark, record()), exports, rows, legacy, *targets)
+
+    history, skipped = run(spark, consolidate, sheets, tmp_path)
+    assert rows_of(history) == [
+        ("M1", date(2024, 5, 1), 11, 4, 32, 0, True),
+        ("M1", date(2025, 1, 1), 0, 0, 0, 1, False),
+        ("M1", date(2026, 1, 1), 21, 2, 16, 8, False),
+    ]
+    assert rows_of(skipped, "workbook_id") == [(3,), (4,), (7,)]
