@@ -4,7 +4,8 @@
                                        >-- member_breakdown --> member_summary
     report_metrics(report, year) -----'
 
-`monthly_report` gives the same two outputs without widening and then narrowing the data.
+`monthly_report` gives the same two outputs without widening and then narrowing the data. Its
+`publish` writes any of these tables and logs its rows and columns.
 """
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,17 @@ from hourloom.operators.attendance import grid_months, roster_activity, widen_ac
 from hourloom.operators.checks import check_columns, check_has_rows
 from hourloom.operators.cleaning import drop_all_zero, project_report, trim_columns
 from hourloom.operators.joins import join_activity
-from hourloom.operators.records import valid_records
+from hourloom.operators.records import fate_rules, rejection_reason, valid_records
 from hourloom.operators.reshape import (
-    combine_metric_pivots,
     fill_month_grid,
+    nest_months,
     order_breakdown_columns,
     unpivot_months,
+    widen_totals,
 )
 from hourloom.operators.summary import project_summary, sort_breakdown, sort_summary
-from hourloom.operators.totals import add_time_buckets, list_months
+from hourloom.operators.totals import add_time_buckets, list_months, sum_monthly_metrics
+from hourloom.plans.stage_log import StageLog
 from hourloom.schema import (
     BREAKDOWN_IDS,
     BUCKETED_METRICS,
@@ -34,6 +37,7 @@ from hourloom.schema import (
     ROSTER_COLUMNS,
     SUMMARY_MEASURES,
 )
+from hourloom.sources.scratch import materialize
 
 
 def attendance_activity(attendance: DataFrame) -> DataFrame:
@@ -42,13 +46,26 @@ def attendance_activity(attendance: DataFrame) -> DataFrame:
 
 
 def report_metrics(report: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Per identity: the 16 metrics of each month of `year` in which anybody reported."""
-    records = valid_records(project_report(report), year)
-    months = list_months(records)
+    """Per identity: the 16 metrics of each month of `year` in which anybody reported.
+
+    The records are read once, and the rows read, dropped and grouped are logged.
+    """
+    stages = StageLog()
+    totals = materialize(
+        project_report(report)
+        .withColumn("reason", rejection_reason(year))
+        .transform(stages.count, "Time report", fate_rules())
+        .transform(valid_records, year)
+        .transform(sum_monthly_metrics)
+        .transform(stages.count, "Identity months")
+        .transform(nest_months, IDENTITY, METRICS)
+        .transform(stages.count, "Identities")
+    )
+    months = list_months(totals.selectExpr("explode(map_keys(totals_by_month)) AS month_start"))
     if not months:
         raise DataValidationError(f"There are no valid time records for {year}")
-    pivoted = combine_metric_pivots(records, IDENTITY, METRICS, months)
-    return fill_month_grid(pivoted, months)
+    stages.write()
+    return totals.transform(widen_totals, months, METRICS).transform(fill_month_grid, months)
 
 
 def member_breakdown(metrics: DataFrame, activity: DataFrame) -> DataFrame:
