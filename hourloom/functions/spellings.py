@@ -1,5 +1,7 @@
 """Lenient readings of cells that the report's strict rules reject. They serve repairs only."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ _MINUTES_PER_UNIT = {
     "h|hrs?|hours?": 60,
     "d|days?": 60 * HOURS_PER_DAY,
 }
-_LOOSE_DATE_FORMATS = (*DATE_FORMATS, "yyyy.M.d", "d.M.yyyy", "MMM d yyyy", "MMMM d yyyy")
+_LOOSE_DATE_FORMATS = ("yyyy.M.d", "M.d.yyyy", "d.M.yyyy", "MMM d yyyy", "MMMM d yyyy")
+_SHORT_YEAR_FORMATS = ("M/d/yy", "d/M/yy", "d-MMM-yy")
 _LOOSE_MONTH_FORMATS = (
     "yyyy-M",
     "yyyy/M",
@@ -27,10 +30,11 @@ _LOOSE_MONTH_FORMATS = (
     "MMM yyyy",
     "MMMM yyyy",
     "MMMM - yyyy",
-    "yy-MM",
-    "yyyy-M-d",
 )
 
+# A year of two digits lies in the century that ends with this one.
+_LAST_SHORT_YEAR = 2068
+
 # A spreadsheet shows a date that lost its format as the number of days since this one.
 _SPREADSHEET_EPOCH = "1899-12-30"
 
@@ -71,14 +75,21 @@ def spelled_amount(text: Column, minutes_per_unit: Column) -> Column:
 def spelled_month(text: Column) -> Column:
     """The month in `plain_text` such as '2026/03', '202603', 'mar 2026' or '2026-03-15'."""
     without_extra_zeros = F.regexp_replace(text, r"\A(\d{4})-0+(\d\d)\z", "$1-$2")
-    return F.trunc(parse_date(without_extra_zeros, _LOOSE_MONTH_FORMATS), "month")
+    months = parse_date(without_extra_zeros, _LOOSE_MONTH_FORMATS)
+    return F.coalesce(months, _short_year_date(text, ["yy-MM"]), F.trunc(parse_date(text), "month"))
 
 
 def spelled_date(text: Column) -> Column:
-    """The date in `plain_text` such as '5.3.2024', 'march 5th, 2024' or the day number '45356'."""
+    """The date in `plain_text` such as '3.5.2024', '3/5/24', 'march 5th, 2024' or day '45356'."""
     without_ordinals = F.regexp_replace(text, r"(?<=\d)(st|nd|rd|th)\b", "")
     day_number = F.when(text.rlike(r"\A[2-5]\d{4}\z"), text.try_cast("int"))
     return F.coalesce(
-        parse_date(without_ordinals, _LOOSE_DATE_FORMATS),
+        parse_date(without_ordinals, (*DATE_FORMATS, *_LOOSE_DATE_FORMATS)),
+        _short_year_date(text, _SHORT_YEAR_FORMATS),
         F.date_add(F.lit(_SPREADSHEET_EPOCH), day_number),
     )
+
+
+def _short_year_date(text: Column, formats: Sequence[str]) -> Column:
+    day = parse_date(text, formats)
+    return F.add_months(day, F.when(F.year(day) > _LAST_SHORT_YEAR, -1200).otherwise(0))

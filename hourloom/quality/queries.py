@@ -8,7 +8,7 @@ from hourloom.operators.totals import sum_monthly_hours
 from hourloom.quality import identities, records, repairs, roster, sampling
 from hourloom.schema import DEFAULT_YEAR
 from hourloom.sources.scratch import materialize
-from hourloom.sources.tables import read_attendance, read_report, read_valid_records
+from hourloom.sources.tables import read_attendance, read_report, read_table, read_valid_records
 
 
 def rejected_time_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,13 @@ def repair_mistyped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repair_mistyped_cells(report, read_attendance(spark, data_dir))
 
 
+def repair_paper_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same repairs for the field crew's records and joining dates, keyed in from paper."""
+    keyed_in = read_table(spark, data_dir, "paper_records")
+    report = keyed_in.selectExpr("*", "timestamp(NULL) AS submitted_at")
+    return repairs.repair_mistyped_cells(report, read_table(spark, data_dir, "paper_roster"))
+
+
 def repaired_monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's hours per identity and month once the trustworthy repairs are made."""
     repaired = repairs.repair_report(read_report(spark, data_dir))

@@ -7,9 +7,10 @@ leniently. The *implied* value is what the rest of the data says:
 - a month is that of the record's work date
 - a joining date is the readable one on another roster row of the same member
 
-The repair is the spelled value, unless that is impossible: more time than the record logs or than
-a day has, or a month that had not begun when the record was submitted. Otherwise it is the implied
-value. Its *basis* says how far to trust it:
+The repair is the spelled value, unless that is impossible: more time than a day has, more minutes
+or effective hours than the record logs, or a month that had not begun when the record was
+submitted. Final and billed hours are agreed figures and not parts of the logged time, so only the
+day bounds them. Otherwise the repair is the implied value. Its *basis* says how far to trust it:
 
 - 'confirmed': the two witnesses agree
 - 'spelling' or 'context': only one of them has a possible value
@@ -92,8 +93,11 @@ def _witness_metric(cell: Column) -> Column:
 
     unit = F.when(in_minutes, 1).otherwise(60)
     spelled = F.round(spelled_amount(plain_text(cell.cell_text), unit), 2)
-    most_minutes = F.least(F.lit(24 * 60), F.when(in_minutes, F.round(logged_minutes)))
-    return _witnesses(cell.metric, cell.cell_text, spelled, implied, spelled * unit > most_minutes)
+    logged = F.when(in_minutes, F.round(logged_minutes)).when(
+        cell.metric == "effective_work_hour", parse_number(_TOTAL)
+    )
+    most = F.least(24 * 60 / unit, logged)
+    return _witnesses(cell.metric, cell.cell_text, spelled, implied, spelled > most)
 
 
 def _joining_date_repairs(attendance: DataFrame) -> DataFrame:

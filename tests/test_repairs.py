@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
-from hourloom.quality.queries import repaired_monthly_hours
-from hourloom.quality.repairs import repair_mistyped_cells
+from hourloom.functions.numbers import parse_number
+from hourloom.quality.queries import repair_paper_records, repaired_monthly_hours
+from hourloom.quality.repairs import repair_mistyped_cells, repair_report
 from hourloom.schema import HOUR_MEASURES, MINUTE_METRICS, ROSTER_COLUMNS
-from hourloom.sources.tables import table_path
+from hourloom.sources.tables import read_report, table_path
 from tests.builders import at, record, report_of, rows_of, sheet
 
 
@@ -86,6 +87,28 @@ def test_an_impossible_spelling_gives_way_to_the_row(spark):
     ]
 
 
+def test_effective_hours_cannot_exceed_the_logged_ones_but_billed_hours_can(spark):
+    rows = [
+        record(entry_id=1, hours="1d", total_logged_hours="2"),
+        record(entry_id=2, hours="1:20", total_logged_hours="1.33"),
+        record(entry_id=3, client_billing_hours="1d", total_logged_hours="2"),
+    ]
+    assert rows_of(repairs(spark, rows), "entry_id", "basis", "repaired_value") == [
+        (1, "unknown", None),
+        (2, "spelling", "1.33"),
+        (3, "spelling", "8.0"),
+    ]
+
+
+def test_no_repair_in_the_sample_exceeds_its_logged_total(spark, large_sample_dir):
+    typed = {"typed": "effective_work_hour", "logged": "total_logged_hours"}
+    report = read_report(spark, large_sample_dir)
+    mistyped = report.withColumns({name: parse_number(cell) for name, cell in typed.items()})
+    repaired = repair_report(mistyped.where("typed IS NULL"))
+    excess = repaired.withColumn("excess", parse_number("effective_work_hour") - repaired.logged)
+    assert excess.groupBy().max("excess").first()[0] <= 0
+
+
 def test_trusted_repairs_restore_the_hours_of_an_undamaged_report(spark, tmp_path):
     sound = record(hours="1.5", qa_minutes="90", demo_minutes="30", total_logged_hours="2")
     damages = [
@@ -106,11 +129,18 @@ def test_trusted_repairs_restore_the_hours_of_an_undamaged_report(spark, tmp_pat
 
 def test_months_and_joining_dates(spark):
     march = ["2026/03", "202603", "Mar 2026", "2026–03", "26-03", "2026-003", "3/2026"]
-    march += ["2026-03-15"]
+    march += ["2026-03-15", "15 Mar 2026"]
     rows = [record(month=text) for text in [*march, "2026-3", " "]]
     rows += [record(month="2026-13", work_date=date(2026, 12, 9))]
-    fifth = ["5.3.2024", "March 5th, 2024", "45356"]
-    roster = [["M1", text] for text in [*fifth, "tbd"]] + [["M2", "rejoined"], [" M2", "1/2/2020"]]
-    expected = dict.fromkeys(march, "2026-03") | dict.fromkeys(fifth, "2024-03-05")
+    fifth = ["3.5.2024", "March 5th, 2024", "5TH March 2024", "3/5/24", "5-mar-24", "45356"]
+    others = {"25.3.2024": "2024-03-25", "31/12/68": "2068-12-31", "1/1/69": "1969-01-01"}
+    roster = [["M1", text] for text in [*fifth, *others, "tbd"]]
+    roster += [["M2", "rejoined"], [" M2", "1/2/2020"]]
+    expected = dict.fromkeys(march, "2026-03") | dict.fromkeys(fifth, "2024-03-05") | others
     expected |= {"2026-13": "2026-12", "tbd": None, "rejoined": "2020-01-02"}
     assert dict(rows_of(repairs(spark, rows, roster), "cell_text", "repaired_value")) == expected
+
+
+def test_on_paper_records_the_text_and_the_rest_of_the_row_mostly_agree(spark, sample_dir):
+    bases = dict(rows_of(repair_paper_records(spark, sample_dir).groupBy("basis").count()))
+    assert bases["confirmed"] > 4 * bases["conflict"]

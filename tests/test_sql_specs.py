@@ -76,5 +76,6 @@ def test_only_estimates_samples_repairs_and_models_have_no_sql():
         "infer_resource_type",
         "predict_attrition",
         "repair_mistyped_cells",
+        "repair_paper_records",
         "repaired_monthly_hours",
     }
