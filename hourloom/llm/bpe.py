@@ -21,19 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hourloom.llm.arrays import bounds_of
+from hourloom.llm.arrays import bounded_slices, bounds_of
 from hourloom.llm.tasks import Columns, map_blocks, require, spare_name, text_bytes, with_computed
+from hourloom.llm.words import NOT_SPACE
 from hourloom.operators.joins import join_aggregate
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The characters with the Unicode property White_Space. No token spans the end of a word that one
-# of them follows, so a word with the space before it can be encoded once and remembered.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_REMEMBERED_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 150
-_PIECES_PER_CALL = 1024
+_OUTPUTS = {"ids": "array<int>", "packed": "binary", "decoded": "string"}
+_IDS = pa.list_(pa.int32())
+_REMEMBERED_BYTES = 16 * 2**20
+_BYTES_PER_CALL = 2**13
 
 # A cut changes how the text is split before merging for at most this many bytes, or for the
 # length of a special token more.
@@ -54,29 +52,38 @@ class Encoder:
         self._starts_character = np.array([not b"\x80" <= token < b"\xc0" for token in spelled])
         special = self._lengths[list(self._tokenizer.get_added_tokens_decoder())]
         self._margin = _REACH_OF_A_CUT + int(special.max(initial=0))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._pieces, self._piece_ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text in one go."""
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        pieces = _PIECE.findall(text)
-        unknown = list(set(pieces).difference(self._known))
-        for at in range(0, len(unknown), _PIECES_PER_CALL):
-            self._learn(unknown[at : at + _PIECES_PER_CALL])
-        return np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), np.int32)
-
-    def _learn(self, pieces: list[str]) -> None:
+        """The ids of one text in one go."""
+        return self._encode_apart([text])
+
+    def encode_block(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The ids of many texts. Each distinct piece is encoded once and remembered for a while."""
+        while self._pieces.nbytes + self._piece_ids.nbytes > _REMEMBERED_BYTES:
+            half = slice(len(self._pieces) // 2)
+            self._pieces, self._piece_ids = self._pieces[half], self._piece_ids[half]
+        pieces, first_pieces = _split_pieces([t.decode(errors="replace").encode() for t in texts])
+        n_known = len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        learnt = self._encode_pieces(coded.dictionary[n_known:])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, *learnt])
+        self._pieces = coded.dictionary
+        ids = self._piece_ids.take(coded.indices[n_known:])
+        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
+
+    def _encode_pieces(self, pieces: pa.Array) -> Iterator[pa.ListArray]:
+        sizes = pc.binary_length(pieces).to_numpy()
+        for part in bounded_slices(sizes, _BYTES_PER_CALL):
+            ids = self._encode_apart(pieces[part].cast(pa.string()).to_numpy(False).tolist())
+            cuts = np.searchsorted(bounds_of(self._lengths[ids]), bounds_of(sizes[part]))
+            yield pa.ListArray.from_arrays(cuts, ids)
+
+    def _encode_apart(self, texts: list[str]) -> np.ndarray:
         [encoded] = self._tokenizer.encode_batch_fast(
-            [pieces], is_pretokenized=True, add_special_tokens=False
+            [texts], is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.array(encoded.ids, np.int32)
-        piece_bounds = bounds_of([len(piece.encode()) for piece in pieces])
-        cuts = (np.searchsorted(bounds_of(self._lengths[ids]), piece_bounds) * 4).tolist()
-        packed = ids.tobytes()
-        self._known.update(zip(pieces, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
-        self._known_bytes += _BYTES_PER_ENTRY * len(pieces) + len(packed) + piece_bounds[-1]
+        return np.array(encoded.ids, np.int32)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. Bytes that are no valid UTF-8 become U+FFFD."""
@@ -124,6 +131,22 @@ class Encoder:
         return position if bounds[position] == offset and new[position] == old[at] else None
 
 
+def _split_pieces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where white space begins, which no token spans. Also says where each text starts.
+
+    A character that starts in the byte C2, or E1 to E3, might be white space itself, so there is no
+    cut after it.
+    """
+    data, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
+    codes, visible = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(NOT_SPACE), bool)
+    ends = np.flatnonzero(visible[:-1] & ~visible[1:]) + 1
+    sure = (codes[ends - 2] != 0xC2) & ~np.isin(codes[ends - 3], (0xE1, 0xE2, 0xE3))
+    cuts = np.sort(np.concatenate([ends[sure], bounds]), kind="stable")
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return pieces, cuts.searchsorted(bounds)
+
+
 def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     """What each id stands for.
 
@@ -162,7 +185,7 @@ def _share_definition(spark: SparkSession, path: str | None) -> Broadcast:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["lstrip"] or token["rstrip"] or re.search(f"[{_SPACE}]", token["content"])
+            token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
             for token in parts["added_tokens"]
         ),
         "The tokenizer must be plain byte-level BPE that leaves the text as it is",
@@ -171,51 +194,71 @@ def _share_definition(spark: SparkSession, path: str | None) -> Broadcast:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_path: str | None = None, leaf_bytes: int = 2**15
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    outputs: Sequence[str] = ("ids",),
+    leaf_bytes: int = 2**15,
 ) -> DataFrame:
-    """Add `ids`, the tokens of `text`, without added special tokens, truncation or padding.
+    """Tokenize `text`, without added special tokens, truncation or padding. `outputs` are any of:
+
+    - `ids`: the tokens as an array
+    - `packed`: the same as little-endian unsigned 32-bit integers, ready to be memory-mapped
+    - `decoded`: those tokens decoded again, to verify the encoding without a second pass
 
     Texts of more than `leaf_bytes` are spread over several tasks, once for all their copies. A null
-    text has no tokens, like an empty one. Every row stays, and an input column `ids` is replaced.
-    The default tokenizer is `byte_bpe_50k.json` in the folder that `TOKENIZER_DIR` names.
+    text has no tokens, like an empty one. Every row stays, and input columns named like an output
+    are replaced. The default tokenizer is `byte_bpe_50k.json` in the folder `TOKENIZER_DIR`.
     """
     require(leaf_bytes >= 4, "A leaf must have room for one character")
+    require(set() < set(outputs) <= set(_OUTPUTS), f"outputs must be among {', '.join(_OUTPUTS)}")
     definition = _share_definition(docs.sparkSession, tokenizer_path)
 
+    def describe(ids: pa.ListArray) -> Columns:
+        derive = {"packed": _pack, "decoded": _encoder(definition.value).decode}
+        return {name: derive[name](ids) if name in derive else ids for name in outputs}
+
     def encode(block: pa.RecordBatch) -> Columns:
-        texts = (text.decode(errors="replace") for text in block["text"].to_pylist())
-        return {"ids": list(map(_encoder(definition.value).encode, texts))}
+        return describe(_encoder(definition.value).encode_block(block["text"].to_pylist()))
+
+    def concatenate(block: pa.RecordBatch) -> Columns:
+        rows = block["leaves"].to_pylist()
+        trees = ([np.frombuffer(leaf, "<i4") for leaf in leaves] for leaves in rows)
+        return describe(pa.array(map(_encoder(definition.value).concatenate, trees), _IDS))
+
+    docs, key = docs.drop(*outputs), spare_name(docs, "digest")
+    schema = ", ".join(f"{name} {_OUTPUTS[name]}" for name in outputs)
+    is_long = F.length(text_bytes()) > leaf_bytes
+    short_rows = with_computed(docs.where(~is_long), encode, schema, text_bytes())
+    long_rows = docs.where(is_long).withColumn(key, F.sha2(text_bytes(), 256))
+    trees = _encode_leaves(long_rows.select(key, text_bytes()), definition, leaf_bytes)
+    joined = with_computed(trees.toDF(key, "leaves"), concatenate, schema, F.col("leaves"))
+    return short_rows.union(join_aggregate(long_rows, joined.drop("leaves"), [key]).drop(key))
+
+
+def _encode_leaves(texts: DataFrame, definition: Broadcast, leaf_bytes: int) -> DataFrame:
+    """For rows of a digest and a text: each distinct digest and the packed ids of its leaves."""
 
     def halve(block: pa.RecordBatch) -> Iterator[Columns]:
-        for digest, text in zip(block["digest"].to_pylist(), block["text"].to_pylist()):
+        for digest, text in zip(*(column.to_pylist() for column in block.columns)):
             leaves = list(_leaves(text.decode(errors="replace"), leaf_bytes))
             yield {"digest": [digest] * len(leaves), "leaf": range(len(leaves)), "text": leaves}
 
-    def concatenate(block: pa.RecordBatch) -> Columns:
-        trees = ([leaf.values.to_numpy() for leaf in leaves] for leaves in block["leaves"])
-        return {"ids": list(map(_encoder(definition.value).concatenate, trees))}
-
-    docs, schema = docs.drop("ids"), "ids array<int>"
-    is_long, digest = F.length(text_bytes()) > leaf_bytes, F.sha2(text_bytes(), 256)
-    long_texts = docs.where(is_long).select(digest.alias("digest"), text_bytes())
-    leaves = map_blocks(long_texts, halve, "digest string, leaf int, text binary").distinct()
-    trees = (
-        with_computed(leaves, encode, schema, F.col("text"))
+    def encode(block: pa.RecordBatch) -> Columns:
+        return {"ids": _pack(_encoder(definition.value).encode_block(block["text"].to_pylist()))}
+
+    leaves = map_blocks(texts, halve, "digest string, leaf int, text binary").distinct()
+    return (
+        with_computed(leaves, encode, "ids binary", F.col("text"))
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves"))
-    )
-    key = spare_name(docs, "digest")
-    joined = with_computed(trees, concatenate, schema, F.col("leaves"))
-    long_rows = join_aggregate(
-        docs.where(is_long).withColumn(key, digest),
-        joined.select(F.col("digest").alias(key), "ids"),
-        [key],
-    )
-    return with_computed(docs.where(~is_long), encode, schema, text_bytes()).union(
-        long_rows.drop(key)
+        .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"])
     )
 
 
+def _pack(ids: pa.ListArray) -> list[bytes]:
+    values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+    return [values[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+
+
 def _leaves(text: str, limit: int) -> Iterator[bytes]:
     if len(text) <= limit and len(data := text.encode()) <= limit:
         yield data

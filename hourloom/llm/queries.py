@@ -1,12 +1,9 @@
 """The corpus operators, each applied to the whole of its table in a data folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.llm import bpe
+from hourloom.llm.bpe import encode_texts
 from hourloom.llm.chat_formatting import format_conversations
 from hourloom.llm.decontamination import find_contamination
 from hourloom.llm.katz import fit_katz
@@ -15,7 +12,6 @@ from hourloom.llm.near_duplicates import near_duplicate_groups
 from hourloom.llm.quality_classifier import score_quality
 from hourloom.llm.quality_rules import COUNTS, apply_quality_rules
 from hourloom.llm.repeated_passages import remove_repeated_passages
-from hourloom.llm.tasks import Columns, with_computed
 from hourloom.llm.toxicity import fit_toxicity_model
 from hourloom.llm.url_filter import Rule, filter_urls, looks_like_spam
 from hourloom.sources.tables import read_table
@@ -50,17 +46,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of their decoded text."""
-
-    def digest_ids(block: pa.RecordBatch) -> Columns:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in block["ids"])
-        return {"ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in packed]}
-
-    encoded = bpe.encode_texts(_documents(spark, data_dir)).select("doc_id", "ids")
-    digested = with_computed(encoded, digest_ids, "ids_sha256 string", F.col("ids"))
-    return bpe.decode_ids(digested).select(
+    return encode_texts(_documents(spark, data_dir), outputs=["packed", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        (F.length("packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -140,5 +129,5 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -48,7 +48,8 @@ def encoder(definition):
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=1), st.integers(1, 40), st.integers(5, 400))
 def test_joined_parts_give_the_ids_of_the_whole(library, encoder, fragments, times, size):
     text = "".join(fragments) * times
-    parts = [encoder.encode(text[at : at + size]) for at in range(0, len(text), size)]
+    leaves = [text[at : at + size].encode() for at in range(0, len(text), size)]
+    parts = [ids.values.to_numpy() for ids in encoder.encode_block(leaves)]
     assert encoder.concatenate(parts).tolist() == library.encode(text).ids
 
 
