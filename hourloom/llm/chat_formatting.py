@@ -47,7 +47,7 @@ def format_conversations(
 
     Repeated rows count once. Different rows with one number are ordered by role and then text, and
     a null number counts as the last of part 0. A null text is empty, a null role is the template's
-    `missing_role`, rows without a `conv_id` belong to no conversation, and other columns are ignored.
+    `missing_role`, rows without a `conv_id` are left out, and other columns are ignored.
     """
     require(turns_per_part >= 1, "turns_per_part must be positive")
     number = F.coalesce(F.col("turn").cast("long"), F.lit(turns_per_part - 1))
@@ -117,9 +117,9 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         )
 
     def write(turn: Column) -> Column:
-        head = F.concat(F.lit(template.before_role), defused(turn.role), F.lit(template.before_text))
+        role = defused(turn.role)
         return F.struct(
-            head.alias("head"),
+            F.concat(F.lit(template.before_role), role, F.lit(template.before_text)).alias("head"),
             F.concat(defused(turn.text), F.lit(template.after_text)).alias("body"),
             (turn.role == template.trained_role).alias("trained"),
         )

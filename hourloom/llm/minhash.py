@@ -122,7 +122,7 @@ class MinHashScheme:
 
 
 def _minima(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """The least value of a set under each permutation `x * multiplier` of the odd 32-bit numbers."""
+    """A set's least value under each permutation `x * multiplier` of the odd 32-bit numbers."""
     values = shingles.astype(np.uint32) | 1
     minima = np.full(len(multipliers), 2**32 - 1, np.uint32)
     for at in range(0, len(values), _SHINGLES_AT_ONCE):

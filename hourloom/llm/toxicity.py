@@ -191,7 +191,7 @@ def _select_features(labelled: DataFrame, limit: int) -> np.ndarray:
 def _training_rows(
     labelled: DataFrame, features: np.ndarray, identity_terms: Sequence[str]
 ) -> DataFrame:
-    """Distinct sparse rows with their `count`: texts, and counterfactual changes without a label."""
+    """Distinct sparse rows with their `count`: texts, and unlabelled counterfactual changes."""
     terms = list(dict.fromkeys(term.encode().lower() for term in identity_terms))
 
     def sparse(labels: pa.Array, rows: np.ndarray, *cells: np.ndarray) -> Columns:
@@ -260,9 +260,10 @@ def _minimize(
 
 def _columns(sample: pa.Table, n_features: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each feature, the rows that have it and their values."""
-    lists, values = sample["features"].combine_chunks(), sample["values"].combine_chunks()
+    lists = sample["features"].combine_chunks()
     numbers = lists.flatten().to_numpy()
     order = np.argsort(numbers, kind="stable")
-    rows, values = lists.value_parent_indices().to_numpy()[order], values.flatten().to_numpy()[order]
+    rows = lists.value_parent_indices().to_numpy()[order]
+    values = sample["values"].combine_chunks().flatten().to_numpy()[order]
     bounds = bounds_of(np.bincount(numbers, minlength=n_features))
     return [(rows[start:end], values[start:end]) for start, end in zip(bounds, bounds[1:])]

@@ -18,12 +18,12 @@ WILDCARD = "*"
 # Words in the addresses of gambling, pill and adult spam.
 SPAM_WORDS = ("bets", "betting", "casino", "lottery", "pills", "poker", "porn", "viagra", "xxx")
 
-# Parts of a path that identify one page: long hexadecimal ids, with or without hyphens, and numbers.
+# Parts of a path that identify one page: long hexadecimal ids, hyphenated or not, and numbers.
 _VARIABLE = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?![a-z])|[0-9]++"
 
 
 class Rule(NamedTuple):
-    """A `verdict`, allow or block, for a host and its subdomains where the path starts with `path`."""
+    """A `verdict`, allow or block, for a host and its subdomains, on paths that start so."""
 
     verdict: str
     host: str
@@ -63,9 +63,9 @@ def filter_urls(
 
     The longest fitting rule decides; of equally long ones, the first. Any other page is blocked if
     its template's purity is at least `min_purity`. The tree learns from the verdicts of the rules
-    and elsewhere from `is_bad`, a boolean over `pages` that is null for unlabelled ones. A null URL,
-    or one without `://`, has an empty host and path. Repeated rows count each time and get equal
-    verdicts. `tree_settings` are those of `learn_templates`.
+    and elsewhere from `is_bad`, a boolean over `pages` that is null for unlabelled ones. A null
+    URL, or one without `://`, has an empty host and path. Repeated rows count each time and get
+    equal verdicts. `tree_settings` are those of `learn_templates`.
     """
     require(all(r.verdict in ("allow", "block") for r in rules), "A rule must allow or block")
     label, shape = spare_name(pages, "bad"), spare_name(pages, "shape")
@@ -90,7 +90,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = (
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     )

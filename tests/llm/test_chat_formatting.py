@@ -19,7 +19,9 @@ def test_only_maximal_conversations_stay(spark, turns_per_part):
     choices = [("user", "a"), ("user", "b"), ("assistant", "a")]
     talks = [draw.choices(choices, k=draw.randint(1, 7)) for _ in range(300)]
     rows = [
-        (i, i % 3 + at * (1 + i % 2), *turn) for i, t in enumerate(talks) for at, turn in enumerate(t)
+        (i, i % 3 + at * (1 + i % 2), *turn)
+        for i, talk in enumerate(talks)
+        for at, turn in enumerate(talk)
     ]
     draw.shuffle(rows)
     expected = {

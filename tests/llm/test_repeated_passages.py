@@ -32,7 +32,8 @@ def assert_removal_matches(spark, rows, width):
 def test_planted_passages_of_every_kind_are_removed(spark, either_plan):
     passage = prose(0, 120).split()
     excerpts = [passage[at : at + size] for at, size in ((0, 120), (3, 35), (50, 34), (70, 50))]
-    texts = [f"{prose(i + 1, 60)}\n{'  '.join(e)} {prose(i + 9, 40)}" for i, e in enumerate(excerpts)]
+    spaced = map("  ".join, excerpts)
+    texts = [f"{prose(i + 1, 60)}\n{words} {prose(i + 9, 40)}" for i, words in enumerate(spaced)]
     texts += [f"{prose(20, 40)} between {prose(20, 40)}", "x " * 36, "y " * 35, "p q r " * 400]
     texts += [prose(21, 30_000), prose(21, 900), prose(22, 50), prose(22, 50).upper()]
     rows = [*enumerate(texts), (50, prose(50, 40)), (50, prose(50, 40)), *ODD_ROWS]

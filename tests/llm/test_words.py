@@ -23,7 +23,7 @@ def test_words_are_those_of_split(block):
 
 
 def test_every_byte_of_a_long_word_changes_its_hash():
-    variants = [b"x" * at + b"y" + b"x" * (length - at) for length in range(70) for at in range(length)]
+    variants = [b"x" * at + b"y" + b"x" * (n - at) for n in range(70) for at in range(n)]
     assert len(set(split_words(variants).hashes)) == len(variants)
 
 
