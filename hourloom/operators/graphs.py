@@ -7,7 +7,7 @@ Neighbours are never gathered in a list, so a node with millions of them is spre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.operators.joins import join_aggregate
+from hourloom.operators.joins import join_aggregate, join_fanning_out
 from hourloom.sources.scratch import materialize
 
 
@@ -64,7 +64,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not (longest := paths.where(F.col("steps") == covered)).isEmpty():
         extended = (
             longest.select("source", F.col("target").alias("via"))
-            .join(paths.withColumnRenamed("source", "via"), "via")
+            .transform(join_fanning_out, paths.withColumnRenamed("source", "via"), "via")
             .where(F.col("source") != F.col("target"))
             .select("source", "target", (F.col("steps") + covered).alias("steps"))
         )

@@ -1,5 +1,6 @@
 """Joins that hold up when one key has a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # A key is salted if it has more than one in this many rows, so there are at most this many.
 _MAX_HOT_KEYS = 200
 
+# A key whose join gives more rows than this is shared between tasks.
+_MAX_PAIRS_PER_TASK = 1_000_000
+
 
 def is_small(df: DataFrame) -> bool:
     """Whether a table is safe to broadcast. Store it with `measure` to save a pass over it."""
@@ -61,6 +65,36 @@ def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
     return [item for item, count in heaviest if count * _MAX_HOT_KEYS > total]
 
 
+def join_fanning_out(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join of two stored tables of distinct rows, both of which may repeat a key.
+
+    Adaptive execution splits by input size, so it misses a key whose few thousand rows on each side
+    make millions. The keys with the most pairs get a square grid of tasks instead: a left row goes
+    to one row of the grid, and a right row to one of its columns.
+    """
+    key = F.xxhash64(on).alias("key")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    n_pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+    tasks = sides.groupBy("key").agg((n_pairs / _MAX_PAIRS_PER_TASK).alias("tasks"))
+    hot = tasks.where("tasks > 1").orderBy(F.desc("tasks")).take(_MAX_HOT_KEYS)
+    if not hot:
+        return left.join(right, on)
+
+    widths = [math.ceil(math.sqrt(row.tasks)) for row in hot]
+    width_of = F.map_from_arrays(F.lit([row.key for row in hot]), F.lit(widths))
+    width = F.coalesce(width_of[F.xxhash64(on)], F.lit(1)).cast("long")
+    reducers = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = [on, "_row", "_column"]
+
+    def place(rows: DataFrame, one: str, every: str) -> DataFrame:
+        placed = rows.withColumn(one, F.pmod(F.xxhash64(*rows.columns), width))
+        copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), width - 1)))
+        return copied.repartition(reducers, *cell)
+
+    joined = place(left, "_row", "_column").join(place(right, "_column", "_row"), cell)
+    return joined.drop("_row", "_column")
+
+
 def join_aggregate(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

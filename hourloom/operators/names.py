@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.operators.joins import join_aggregate
+from hourloom.operators.joins import join_aggregate, join_fanning_out
+from hourloom.sources.scratch import materialize
 
 # Spark has no function for Unicode normalization, but it ships the ICU library for its collations.
 _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
@@ -33,17 +34,13 @@ def join_within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
         .select("left_hash", "right_hash")
         .distinct()
     )
-    sides = {
-        side: rows.withColumn(f"{side}_hash", F.xxhash64("name")).withColumnRenamed("name", side)
-        for side, rows in (("left", left), ("right", right))
-    }
-    for side, rows in sides.items():
-        names = rows.select(f"{side}_hash", side).distinct()
+    for side, rows in (("left", left), ("right", right)):
+        names = rows.select(F.xxhash64("name"), "name").toDF(f"{side}_hash", side).distinct()
         candidates = join_aggregate(candidates, names, [f"{side}_hash"])
     distance = F.levenshtein("left", "right", 1).cast("long").alias("distance")
-    pairs = candidates.select("left", "right", distance).where(F.col("distance") >= 0)
-    for side, rows in sides.items():
-        pairs = pairs.join(rows.drop(f"{side}_hash"), side)
+    close = candidates.select("left", "right", distance).where(F.col("distance") >= 0)
+    reaching = materialize(close.join(left.withColumnRenamed("name", "left"), "left").drop("left"))
+    pairs = join_fanning_out(reaching, right.withColumnRenamed("name", "right"), "right")
     return pairs.select(*left.drop("name").columns, *right.drop("name").columns, "distance")
 
 

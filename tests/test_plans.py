@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.catalog import all_queries
 from hourloom.operators import joins
-from hourloom.operators.joins import join_activity, join_aggregate, join_lookup
+from hourloom.operators.joins import join_activity, join_aggregate, join_fanning_out, join_lookup
 from tests.builders import rows_of
 
 NO_BROADCASTS = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -131,3 +131,14 @@ def test_a_default_session_broadcasts_nothing_on_an_estimate_and_splits_hot_keys
     hot = plain.range(90_000, numPartitions=12).select(member, F.xxhash64("id").alias("payload"))
     pairs = join_aggregate(hot, hot.groupBy("member_id").count(), ["member_id"])
     assert "skew=true" in executed_plan(pairs.groupBy("member_id").max("payload", "count"))
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_shared_between_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr(joins, "_MAX_PAIRS_PER_TASK", 1000)
+    left = spark.range(400).selectExpr("greatest(id, 299) AS key", "id")
+    right = left.withColumnRenamed("id", "other")
+    pairs = join_fanning_out(left, right, "key")
+    assert rows_of(pairs) == rows_of(left.join(right, "key"))
+    tasks = pairs.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert tasks.task.value_counts().max() < 90_000 / 5
