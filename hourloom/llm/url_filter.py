@@ -106,7 +106,7 @@ def path_shape(path: Column) -> Column:
 
 def learn_templates(
     examples: DataFrame,
-    depth: int = 3,
+    depth: int = 8,
     min_pages: int = 3,
     z_limit: float = 2.58,
     smoothing: float = 2.0,

@@ -49,7 +49,7 @@ def test_similar_branches_merge_and_pure_templates_are_blocked(spark, either_pla
         "http://b.org/ads/999.html": ("/*/*", 0.1, "allow"),
         "http://c.org/newcomer/login": ("/*/login", 0.929, "block"),
         "http://c.org/newcomer/about": ("/*/about", 0.071, "allow"),
-        "http://c.org/x/y/z/deeper/still": ("/*/*/*/**", 0.5, "allow"),
+        "http://c.org/s/t/u/v/w/x/y/z/deeper/still": ("/*" * 8 + "/**", 0.5, "allow"),
         "http://d.org/7c9e6679-7425-40de-944b-e07fc1f90ae7": ("/*", 0.667, "allow"),
     }
     judged = filter_urls(pages(spark, rows + [(url, None) for url in unlabelled]), F.col("spam"))
