@@ -94,23 +94,33 @@ def gather(rows: pa.RecordBatch | pa.Table, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(pieces), dtype)
 
 
-def reduce_shards(
+def sum_shards(
     dealt: DataFrame,
     dtype: np.dtype,
-    compute: Callable[[np.ndarray], Columns],
+    fields: Sequence[str],
+    finish: Callable[[np.ndarray], Columns] = lambda summed: {"records": summed.tobytes()},
     schema: str = SHARD_SCHEMA,
 ) -> DataFrame:
-    """Store one row per shard, whose values `compute` makes from all records dealt to it."""
+    """Sum `fields` by key, and store the one row per shard that `finish` makes of the sums.
+
+    Records are summed as they stream in, so memory follows a shard's distinct keys and not the
+    number of blocks that send them.
+    """
     layout = arrow_schema(schema)
 
-    def run(rows: pa.Table) -> pa.Table:
-        row = {"shard": rows["shard"][0].as_py(), **compute(gather(rows, dtype))}
-        return pa.Table.from_pylist([row], layout)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(gather(batch, dtype))
+            if sum(map(len, held[1:])) > 2 * _RECORDS_PER_SHARD:
+                held = [sum_by_key(np.concatenate(held), *fields)]
+        row = finish(sum_by_key(np.concatenate(held), *fields))
+        yield pa.RecordBatch.from_pylist([{"shard": batch["shard"][0].as_py(), **row}], layout)
 
     return store(dealt.groupBy("shard").applyInArrow(run, schema), measure=True)
 
 
-class SortedRecords:
+class _SortedRecords:
     """Records in memory, searchable by key for the fields of `wanted`."""
 
     def __init__(self, records: np.ndarray, wanted: np.dtype) -> None:
@@ -173,7 +183,7 @@ class HashTable:
     def _consult_copies(
         self, rows: DataFrame, ask: Question, wanted: np.dtype, schema: str | StructType
     ) -> DataFrame:
-        whole = SortedRecords(gather(self.rows.toArrow(), self.dtype), wanted)
+        whole = _SortedRecords(gather(self.rows.toArrow(), self.dtype), wanted)
         copy = rows.sparkSession.sparkContext.broadcast(whole)
 
         def answer(block: pa.RecordBatch) -> Iterable[Columns]:
@@ -226,10 +236,10 @@ def _reply(
             for start, length in zip(*runs(kinds)):
                 yield kinds[start], batch.slice(start, length)
 
-    held = SortedRecords(np.empty(0, dtype), wanted)
+    held = _SortedRecords(np.empty(0, dtype), wanted)
     for kind, group in groupby(stretches(), lambda stretch: stretch[0]):
         if kind % 2 == 0:
-            held = SortedRecords(np.concatenate([gather(rows, dtype) for _, rows in group]), wanted)
+            held = _SortedRecords(np.concatenate([gather(rows, dtype) for _, rows in group]), wanted)
             continue
         for _, rows in group:
             found = held.find(gather(rows, np.dtype("<u8")))

@@ -25,14 +25,13 @@ from hourloom.llm.hash_tables import (
     SHARD_SCHEMA,
     Finish,
     HashTable,
-    SortedRecords,
     deal,
     gather,
     make_records,
-    reduce_shards,
     shard_count,
     shard_of,
     sum_by_key,
+    sum_shards,
     union,
 )
 from hourloom.llm.tasks import Columns, extended_schema, map_blocks, require, store, text_bytes
@@ -44,9 +43,10 @@ _START, _END = mix(np.array([1, 2], np.uint64))
 # tokens. `shorter` is the probability of its last token after the shorter history.
 _COUNTED = np.dtype([("key", "<u8"), ("history", "<u8"), ("count", "<i8")])
 _ESTIMATED = np.dtype([*_COUNTED.descr, ("probability", "<f8"), ("shorter", "<f8")])
-_MASSES = np.dtype([("key", "<u8"), ("probability", "<f8"), ("shorter", "<f8")])
-# `value` is the count of a single token, and the probability of a longer n-gram.
+# `value` is the count of a single token, and the probability of a longer n-gram. As a history, an
+# n-gram has the masses of its held continuations: their probabilities, and their `shorter` ones.
 _ENTRY = np.dtype([("key", "<u8"), ("value", "<f4"), ("log_weight", "<f4")])
+_MASSES = np.dtype([("key", "<u8"), ("value", "<f4"), ("held", "<f8"), ("shorter", "<f8")])
 
 # What a count too large for a Good-Turing discount gives up, so that no weight is zero.
 _LEAST_DISCOUNT = 0.01
@@ -181,10 +181,10 @@ def fit_katz(
         counted, tally = _count(texts, n, shards, waves, min_count, max_discounted)
         higher = _with_probabilities(counted, lower, Discounts.estimate(tally[:-2]))
         counted.discard()
-        entries.append(_with_weights(lower, higher.rows))
+        entries.append(_with_weights(lower, higher))
         lower.discard()
         lower = higher
-    entries.append(_with_weights(lower, lower.rows.limit(0)))
+    entries.append(store(_as_records(lower, _ENTRY), measure=True))
     lower.discard()
     return KatzModel(order, unigrams, HashTable(tuple(entries), _ENTRY, shards))
 
@@ -226,8 +226,7 @@ def _count(
         records = make_records(_COUNTED, key=keys[ends], history=shorter[ends - 1], count=counts)
         yield deal(records, shards)
 
-    def count_shard(records: np.ndarray) -> Columns:
-        summed = sum_by_key(records, "count")
+    def count_shard(summed: np.ndarray) -> Columns:
         counts = summed["count"][summed["key"] != _START]
         rare = np.bincount(counts[counts <= max_discounted + 1], minlength=max_discounted + 2)
         return {
@@ -239,7 +238,7 @@ def _count(
     for wave in range(waves):
         dealt = map_blocks(texts, lambda block, wave=wave: count_block(block, wave), SHARD_SCHEMA)
         schema = f"{SHARD_SCHEMA}, tally array<long>"
-        parts.append(reduce_shards(dealt, _COUNTED, count_shard, schema))
+        parts.append(sum_shards(dealt, _COUNTED, ["count"], count_shard, schema))
     sums = (F.zeroifnull(F.sum(F.col("tally")[at])) for at in range(max_discounted + 4))
     return HashTable(tuple(parts), _COUNTED, shards), list(union(parts).agg(*sums).first())
 
@@ -285,28 +284,34 @@ def _with_probabilities(counted: HashTable, lower: HashTable, discounts: Discoun
     return HashTable(tuple(parts), _ESTIMATED, shards)
 
 
-def _with_weights(histories: HashTable, continuations: DataFrame) -> DataFrame:
+def _as_records(table: HashTable, dtype: np.dtype) -> DataFrame:
+    """The n-grams of a table as other records, of which only `key` and `value` are filled."""
+    shards = table.shards
+
+    def convert(rows: pa.RecordBatch) -> Iterator[Columns]:
+        grams = gather(rows.sort_by("shard"), _ESTIMATED)
+        values = np.where(grams["history"] == 0, grams["count"], grams["probability"])
+        yield deal(make_records(dtype, key=grams["key"], value=values), shards)
+
+    return map_blocks(table.rows, convert, SHARD_SCHEMA)
+
+
+def _with_weights(histories: HashTable, continuations: HashTable) -> DataFrame:
     """The model's entries for one order: each n-gram with its backoff weight as a history."""
     shards = histories.shards
 
     def sum_masses(rows: pa.RecordBatch) -> Iterator[Columns]:
         grams = gather(rows, _ESTIMATED)
-        masses = make_records(_MASSES, key=grams["history"])
-        masses[["probability", "shorter"]] = grams[["probability", "shorter"]]
-        yield deal(sum_by_key(masses, "probability", "shorter"), shards)
-
-    def normalize(own: pa.Table, masses: pa.Table) -> pa.Table:
-        grams = gather(own, _ESTIMATED)
-        summed = sum_by_key(gather(masses, _MASSES), "probability", "shorter")
-        held = SortedRecords(summed, _MASSES).find(grams["key"])
-        entries = make_records(
-            _ENTRY,
-            key=grams["key"],
-            value=np.where(grams["history"] == 0, grams["count"], grams["probability"]),
-            log_weight=np.log10((1 - held["probability"]) / (1 - held["shorter"])),
+        masses = make_records(
+            _MASSES, key=grams["history"], held=grams["probability"], shorter=grams["shorter"]
         )
-        return pa.table({"shard": own["shard"][:1], "records": [entries.tobytes()]})
+        yield deal(sum_by_key(masses, "held", "shorter"), shards)
+
+    def normalize(summed: np.ndarray) -> Columns:
+        entries = make_records(_ENTRY, key=summed["key"], value=summed["value"])
+        entries["log_weight"] = np.log10((1 - summed["held"]) / (1 - summed["shorter"]))
+        return {"records": entries.tobytes()}
 
-    masses = map_blocks(continuations, sum_masses, SHARD_SCHEMA)
-    paired = histories.rows.groupBy("shard").cogroup(masses.groupBy("shard"))
-    return store(paired.applyInArrow(normalize, SHARD_SCHEMA), measure=True)
+    masses = map_blocks(continuations.rows, sum_masses, SHARD_SCHEMA)
+    dealt = _as_records(histories, _MASSES).union(masses)
+    return sum_shards(dealt, _MASSES, ["value", "held", "shorter"], normalize)

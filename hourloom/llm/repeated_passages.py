@@ -28,9 +28,9 @@ from hourloom.llm.hash_tables import (
     HashTable,
     deal,
     make_records,
-    reduce_shards,
     shard_count,
     sum_by_key,
+    sum_shards,
     union,
 )
 from hourloom.llm.tasks import (
