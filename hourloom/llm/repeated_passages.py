@@ -143,12 +143,11 @@ def _recurring_anchors(texts: DataFrame, width: int) -> HashTable:
         chosen = _Anchoring(split_words(block["text"].to_pylist()), width).chosen_phrases()
         yield deal(sum_by_key(make_records(_ANCHOR, key=chosen, count=1), "count"), shards)
 
-    def keep_recurring(records: np.ndarray) -> Columns:
-        summed = sum_by_key(records, "count")
+    def keep_recurring(summed: np.ndarray) -> Columns:
         return {"records": summed[summed["count"] > 1].tobytes()}
 
-    stored = reduce_shards(map_blocks(texts, count_block, SHARD_SCHEMA), _ANCHOR, keep_recurring)
-    return HashTable((stored,), _ANCHOR, shards)
+    dealt = map_blocks(texts, count_block, SHARD_SCHEMA)
+    return HashTable((sum_shards(dealt, _ANCHOR, ["count"], keep_recurring),), _ANCHOR, shards)
 
 
 def _suspect_segments(rows: DataFrame, recurring: HashTable, width: int) -> list[DataFrame]:
