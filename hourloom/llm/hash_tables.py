@@ -6,11 +6,13 @@ combine equal keys before they send them, so the most frequent key weighs no mor
 any other that occurs in every block.
 """
 
+import json
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,18 @@ from hourloom.llm.arrays import (
     positions_in,
     runs,
 )
-from hourloom.llm.tasks import Columns, arrow_schema, map_blocks, map_partitions, store, to_batch
+from hourloom.llm.tasks import (
+    WRITE_OPTIONS,
+    Columns,
+    arrow_schema,
+    map_blocks,
+    map_partitions,
+    require,
+    store,
+    to_batch,
+)
 from hourloom.operators import joins
+from hourloom.sources.files import Location
 from hourloom.sources.scratch import discard, size_in_bytes
 
 SHARD_SCHEMA = "shard long, records binary"
@@ -137,7 +149,7 @@ class _SortedRecords:
 
 @dataclass(frozen=True)
 class HashTable:
-    """Records with distinct keys, in `parts` that were stored with their sizes measured."""
+    """Records with distinct keys, in one or more stored `parts`."""
 
     parts: tuple[DataFrame, ...]
     dtype: np.dtype
@@ -149,9 +161,23 @@ class HashTable:
         return union(part.select("shard", "records") for part in self.parts)
 
     def discard(self) -> None:
-        """Free the table's space."""
+        """Free the space of a table in scratch storage."""
         discard(*self.parts)
 
+    def save(self, folder: str, settings: Mapping[str, Any]) -> None:
+        """Write the table to a new folder, along with the `settings` of the model that it holds."""
+        self.rows.write.options(**WRITE_OPTIONS).parquet(f"{folder}/shards")
+        description = json.dumps({"shards": self.shards, "settings": settings})
+        Location(self.rows.sparkSession, f"{folder}/model.json").write_text(description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, dtype: np.dtype) -> tuple["HashTable", dict]:
+        """A saved table and its settings."""
+        text = Location(spark, f"{folder}/model.json").read_text()
+        require(text != "", f"There is no saved model in {folder}")
+        description, rows = json.loads(text), spark.read.parquet(f"{folder}/shards")
+        return cls((rows,), dtype, description["shards"]), description["settings"]
+
     def consult(
         self,
         rows: DataFrame,

@@ -13,11 +13,11 @@ continuations of a history.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.llm.arrays import GOLDEN, bounds_of, hash_order, mix, ranges, runs
@@ -60,7 +60,7 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 class Discounts:
     """Good-Turing discounts: a count `r` is lowered by `amounts[r]`, or by the last amount."""
 
-    amounts: tuple[float, ...]
+    amounts: Sequence[float]
 
     @classmethod
     def estimate(cls, n: Sequence[int]) -> "Discounts":
@@ -102,12 +102,23 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. Its `entries` are scratch tables that last as long as the application."""
+    """A fitted model. Unless it is saved, it lasts as long as the Spark application."""
 
     order: int
     unigrams: Unigrams
     entries: HashTable
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
+        self.entries.save(folder, {"order": self.order, **asdict(self.unigrams)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """Read a saved model."""
+        entries, settings = HashTable.load(spark, folder, _ENTRY)
+        order, discounts = settings.pop("order"), Discounts(**settings.pop("discounts"))
+        return cls(order, Unigrams(discounts=discounts, **settings), entries)
+
     def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
 

@@ -35,7 +35,7 @@ _CANDIDATES_AT_ONCE = 2**20
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """The segments for all rows of `docs`. Write them to a table to search them more than once.
+    """The segments for all rows of `docs`. To keep them, write them with `tasks.WRITE_OPTIONS`.
 
     A segment lists its documents (`row_keys`, `doc_ids`, `lengths` in words), its sorted `terms`,
     their `frequencies`, and for each term in turn its ascending `positions` in the segment.

@@ -26,7 +26,7 @@ from hourloom.sources.scratch import materialize, scratch_folder
 BLOCK_BYTES = 4 * 2**20
 
 # Rows here can hold megabytes, so the writer has to watch the size of its buffers row by row.
-_SCRATCH_OPTIONS = {
+WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
@@ -64,7 +64,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def store(df: DataFrame, measure: bool = False) -> DataFrame:
     """`materialize` for rows that hold texts or packed arrays."""
-    return materialize(df, measure, _SCRATCH_OPTIONS)
+    return materialize(df, measure, WRITE_OPTIONS)
 
 
 def text_bytes() -> Column:

@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 
 from hourloom.llm import katz
-from hourloom.llm.katz import Discounts, fit_katz
+from hourloom.llm.katz import Discounts, KatzModel, fit_katz
 from tests.llm.corpus import (
     ODD_ROWS,
     approximately,
@@ -105,6 +105,13 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     assert 0.999 < total < 1 + 1e-6
 
 
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 500, vocabulary=50)), (2, prose(2, 50))])
+    model = fit_katz(docs.where("doc_id = 1"), order=2)
+    model.save(str(tmp_path))
+    assert rows_of(KatzModel.load(spark, str(tmp_path)).score(docs)) == rows_of(model.score(docs))
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = fit_katz(nothing)
