@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourloom.llm.arrays import bounds_of, over_windows, ranges, runs, window_hashes
+from hourloom.llm.arrays import bounds_of, mix, over_windows, ranges, runs, window_hashes
 from hourloom.llm.hash_tables import (
     SHARD_SCHEMA,
     Finish,
@@ -105,7 +105,7 @@ def locate_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     anchors = _recurring_anchors(rows.select("text"), width)
     segments = _suspect_segments(rows, anchors, width)
     passages = _confirm_passages(union(segments), width)
-    occurrences = store(_stream(union(segments), passages))
+    occurrences = store(_stream(union(segments), sum(map(size_in_bytes, segments)), passages))
     discard(*anchors.parts, *segments, passages)
     return occurrences
 
@@ -120,13 +120,16 @@ class _Anchoring:
         self._per_window = width - phrase_words + 1
         self._owners = words.owners
         self.starts = words.window_starts(width)
-        self.anchors = over_windows(self._phrases, self._per_window, np.minimum)[self.starts]
+        self._minima = over_windows(self._phrases, self._per_window, np.minimum)[self.starts]
+        # Minima are small numbers, and would crowd into the first shards of a table.
+        self.anchors = mix(self._minima)
 
-    def chosen_phrases(self) -> np.ndarray:
-        """The phrase at each position where it is the anchor of a window around it."""
+    def occurrences(self) -> np.ndarray:
+        """Each anchor, once for every position at which it is the least phrase of a window."""
         padded = np.zeros(self._per_window - 1 + len(self._phrases), np.uint64)
-        padded[self._per_window - 1 + self.starts] = self.anchors
-        return self._phrases[self._phrases == over_windows(padded, self._per_window, np.maximum)]
+        padded[self._per_window - 1 + self.starts] = self._minima
+        chosen = self._phrases == over_windows(padded, self._per_window, np.maximum)
+        return mix(self._phrases[chosen])
 
     def segments(self) -> tuple[np.ndarray, np.ndarray]:
         """The index of each segment's first window, and its number of windows."""
@@ -140,7 +143,7 @@ def _recurring_anchors(texts: DataFrame, width: int) -> HashTable:
     shards = shard_count(texts.sparkSession, size / min(width, _BYTES_PER_ANCHOR))
 
     def count_block(block: pa.RecordBatch) -> Iterator[Columns]:
-        chosen = _Anchoring(split_words(block["text"].to_pylist()), width).chosen_phrases()
+        chosen = _Anchoring(split_words(block["text"].to_pylist()), width).occurrences()
         yield deal(sum_by_key(make_records(_ANCHOR, key=chosen, count=1), "count"), shards)
 
     def keep_recurring(summed: np.ndarray) -> Columns:
@@ -249,17 +252,19 @@ def _chain_recurring(windows: DataFrame) -> DataFrame:
     )
 
 
-def _stream(segments: DataFrame, passages: DataFrame) -> DataFrame:
+def _stream(segments: DataFrame, segment_bytes: int, passages: DataFrame) -> DataFrame:
     """Bring each segment to the passages of its anchor's shard, and search it there.
 
     A crowded shard is split into a grid: its passages into `parts` and its segments into `lanes`.
+    A tile is no larger than a reducer's fair share, down to the size of one automaton.
     """
     reducers = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile_bytes = min(max(segment_bytes // reducers, _AUTOMATON_BYTES), _TILE_BYTES)
     shard = F.pmod("anchor", max(size_in_bytes(passages) // _AUTOMATON_BYTES, reducers))
     segments, passages = segments.withColumn("shard", shard), passages.withColumn("shard", shard)
 
     def tiles_needed(side: str) -> Column:
-        return F.ceil(F.sum(side) / _TILE_BYTES).alias(side)
+        return F.ceil(F.sum(side) / tile_bytes).alias(side)
 
     loads = segments.select("shard", F.length("words").alias("lanes")).unionByName(
         passages.select("shard", F.length("words").alias("parts")), allowMissingColumns=True
