@@ -103,8 +103,7 @@ def _group_rows(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
     placed = _follow(_follow(placed, roots), later_roots)
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
     by_digest = join_aggregate(placed.drop("first"), firsts, ["component"]).drop("component")
-    rows = sketches.drop("buckets")
-    return join_lookup(rows, store(by_digest, measure=True), ["digest"], "left", ["row_key"])
+    return join_aggregate(sketches.drop("buckets"), by_digest, ["digest"], "left")
 
 
 def _sketch(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
