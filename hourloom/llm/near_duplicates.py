@@ -11,6 +11,7 @@ share a bucket in some band are candidates, and they are checked in two passes:
 Pairs exist only inside a task, which returns one link for each two components that it joins.
 """
 
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -145,20 +146,23 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _load_candidates(
     docs: DataFrame, nodes: DataFrame, members: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
-    """For each `node` in a shared bucket: its `buckets`, `signature` and full set of `shingles`."""
+    """For each `node` in a shared bucket: its `buckets`, `signature` and compressed `text`.
+
+    The text travels to every tile of the node, and is much smaller than its set of shingles.
+    """
 
     def describe(block: pa.RecordBatch) -> Columns:
-        sets = scheme.shingle_sets(block["text"].to_pylist())
+        texts = block["text"].to_pylist()
         return {
-            "signature": [scheme.signature(shingles).tobytes() for shingles in sets],
-            "shingles": [shingles.tobytes() for shingles in sets],
+            "signature": [scheme.signature(own).tobytes() for own in scheme.shingle_sets(texts)],
+            "text": [zlib.compress(text, level=1) for text in texts],
         }
 
     wanted = nodes.join(members, "node", "left_semi").select("first.row_key", "node", "buckets")
     rows = docs.select(row_key(), text_bytes())
     texts = join_lookup(rows, store(wanted, measure=True), ["row_key"]).dropDuplicates(["node"])
-    described = with_computed(texts, describe, "signature binary, shingles binary", F.col("text"))
-    return described.select("node", "buckets", "signature", "shingles")
+    described = with_computed(texts, describe, "signature binary, text binary", F.col("text"))
+    return described.select("node", "buckets", "signature", "text")
 
 
 def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -213,18 +217,12 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     in_core = F.col("component") == F.col("core")
     own = F.when(in_core, strays + F.pmod(draw, others)).otherwise(F.pmod(draw, strays))
     n_partners = F.when(in_core, strays).otherwise(strays + others)
+    tile = F.concat_ws(":", "bucket", F.least(own, "partner"), F.greatest(own, "partner"))
     return (
         join_lookup(members, store(buckets, measure=True), ["bucket"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(
-            F.concat_ws(":", "bucket", F.least(own, "partner"), F.greatest(own, "partner")).alias(
-                "tile"
-            ),
-            "node",
-            (own <= F.col("partner")).alias("probes"),
-            "component",
-            "bucket",
-        )
+        .withColumns({"tile": tile, "probes": own <= F.col("partner")})
+        .select("tile", "node", "probes", "component", "bucket")
     )
 
 
@@ -253,7 +251,7 @@ def _tile_links(rows: list[dict], scheme: MinHashScheme) -> Iterator[tuple[int,
     components = np.array([row["component"] for row in rows])
     buckets = np.array([row["buckets"] for row in rows])
     signatures = np.array([np.frombuffer(row["signature"], np.uint8) for row in rows])
-    sets = _TileSets([np.frombuffer(row["shingles"], np.uint64) for row in rows])
+    sets = _TileSets(scheme.shingle_sets([zlib.decompress(row["text"]) for row in rows]))
 
     for probe in range(n_probes):
         others = np.arange(n_probes if n_probes < len(rows) else probe + 1, len(rows))
