@@ -14,6 +14,7 @@ from hourloom.analytics import queries
 from hourloom.operators.records import valid_records
 from hourloom.quality import sampling
 from hourloom.schema import METRICS
+from hourloom.sources.scratch import materialize
 from hourloom.sources.tables import read_valid_records, table_path
 from tests.builders import record, report_of, rows_of
 
@@ -115,7 +116,8 @@ def test_copies_of_a_record_are_drawn_one_by_one(spark, monkeypatch):
 
 def test_only_a_shortlist_is_stored_and_a_short_one_is_widened(spark, monkeypatch, rows_written):
     rows = [record(f"M{n * (n % 3 > 0)}", f"2026-{n % 4 + 1}") for n in range(30_000)]
-    records = valid_records(report_of(spark, *rows))
+    records = materialize(valid_records(report_of(spark, *rows).repartition(4)))
+    rows_written.clear()
     sample = rows_of(sampling.audit_sample(records))
     assert len(sample) == 600 and sum(rows for _, rows in rows_written) < 1500
 
