@@ -73,14 +73,20 @@ def make_records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 def sum_by_key(records: np.ndarray, *fields: str) -> np.ndarray:
     """One record per key in key order, with the sums of `fields` and the first of all else."""
-    ordered = records.take(hash_order(np.ascontiguousarray(records["key"])))
-    starts, _ = runs(ordered["key"])
-    summed = ordered.take(starts)
+    keys = np.ascontiguousarray(records["key"])
+    order = hash_order(keys)
+    starts, _ = runs(keys.take(order))
+    summed = records.take(order.take(starts))
     for name in fields:
-        summed[name] = np.add.reduceat(ordered[name], starts)
+        summed[name] = np.add.reduceat(records[name].take(order), starts)
     return summed
 
 
+def _join(pieces: Sequence[np.ndarray]) -> np.ndarray:
+    """`np.concatenate`, which would copy records field by field, as one copy of their bytes."""
+    return pieces[0] if len(pieces) == 1 else np.frombuffer(b"".join(pieces), pieces[0].dtype)
+
+
 def deal(records: np.ndarray, shards: int) -> Columns:
     """Cut records that are in key order into a row for each shard."""
     targets = shard_of(records["key"], shards)
@@ -125,8 +131,8 @@ def sum_shards(
         for batch in batches:
             held.append(gather(batch, dtype))
             if sum(map(len, held[1:])) > 2 * _RECORDS_PER_SHARD:
-                held = [sum_by_key(np.concatenate(held), *fields)]
-        row = finish(sum_by_key(np.concatenate(held), *fields))
+                held = [sum_by_key(_join(held), *fields)]
+        row = finish(sum_by_key(_join(held), *fields))
         yield pa.RecordBatch.from_pylist([{"shard": batch["shard"][0].as_py(), **row}], layout)
 
     return store(dealt.groupBy("shard").applyInArrow(run, schema), measure=True)
@@ -197,11 +203,15 @@ class HashTable:
             return [self._consult_copies(rows, ask, wanted, schema)]
 
         packed = map_blocks(rows, lambda block: [{"rows": [_serialize(block)]}], "rows binary")
-        numbered = store(packed.withColumn("block", F.monotonically_increasing_id()))
-        partition_and_position = F.shiftright("block", 33) + F.col("block") % 2**33
+        # Neighbouring blocks share a wave, so that each wave can skip the others' row groups.
+        numbered = store(
+            packed.withColumn("block", F.monotonically_increasing_id()).withColumn(
+                "wave", (F.spark_partition_id() + F.shiftright(F.col("block") % 2**33, 4)) % waves
+            )
+        )
         results = []
         for wave in range(waves):
-            current = numbered.where(partition_and_position % waves == wave)
+            current = numbered.where(F.col("wave") == wave).drop("wave")
             results.append(store(self._consult_shards(current, ask, wanted, schema), measure=True))
         discard(numbered)
         return results
@@ -265,7 +275,7 @@ def _reply(
     held = _SortedRecords(np.empty(0, dtype), wanted)
     for kind, group in groupby(stretches(), lambda stretch: stretch[0]):
         if kind % 2 == 0:
-            held = _SortedRecords(np.concatenate([gather(rows, dtype) for _, rows in group]), wanted)
+            held = _SortedRecords(_join([gather(rows, dtype) for _, rows in group]), wanted)
             continue
         for _, rows in group:
             found = held.find(gather(rows, np.dtype("<u8")))

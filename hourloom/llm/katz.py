@@ -131,39 +131,38 @@ class KatzModel:
 
         def ask(block: pa.RecordBatch) -> tuple[np.ndarray, Finish]:
             tokens, depths = _tokenize(block)
-            complete = [depths >= n for n in range(order)]
-            keys = [grams[whole] for grams, whole in zip(_gram_keys(tokens, order), complete)]
-            cuts = bounds_of([len(part) for part in keys])[1:-1]
+            complete = depths >= np.arange(order)[:, None]
 
             def finish(found: np.ndarray) -> Iterator[Columns]:
-                levels = np.zeros((order, len(depths)), [("value", "<f8"), ("log_weight", "<f8")])
-                for level, whole, part in zip(levels, complete, np.split(found, cuts)):
-                    level[whole] = part
-                predicted, starts = depths > 0, np.flatnonzero(depths == 0)
-                counts = levels[0]["value"]
+                values, log_weights = np.zeros((2, order, len(depths)))
+                values[complete], log_weights[complete] = found["value"], found["log_weight"]
+                counts, predicted, starts = values[0], depths > 0, np.flatnonzero(depths == 0)
                 per_token = {
                     "n_tokens": np.ones(len(depths), np.int64),
                     "n_known": (counts > 0).astype(np.int64),
                     "base_score": np.log10((counts + smoothing) / smoothed_total),
-                    "score": _log_probabilities(levels, unigrams),
+                    "score": _log_probabilities(values, log_weights, unigrams),
                 }
                 sums = {k: np.add.reduceat(v * predicted, starts) for k, v in per_token.items()}
                 yield {"doc_id": block["doc_id"], **sums}
 
-            return np.concatenate(keys), finish
+            return np.stack(_gram_keys(tokens, order))[complete], finish
 
         schema = extended_schema(docs.select("doc_id"), _SCORES)
         texts = docs.select("doc_id", text_bytes())
         return union(self.entries.consult(texts, ask, ["value", "log_weight"], schema))
 
 
-def _log_probabilities(levels: np.ndarray, unigrams: Unigrams) -> np.ndarray:
-    """Katz's recursion. `levels[n - 1][i]` is the entry of the n-gram that ends at token `i`."""
-    if len(levels) == 1:
-        return np.log10(unigrams.probabilities(levels[0]["value"]))
-    backed_off = np.roll(levels[-2]["log_weight"], 1) + _log_probabilities(levels[:-1], unigrams)
-    held = levels[-1]["value"]
-    return np.log10(held, out=backed_off, where=held > 0)
+def _log_probabilities(
+    values: np.ndarray, log_weights: np.ndarray, unigrams: Unigrams
+) -> np.ndarray:
+    """Katz's recursion. Row `n - 1` has the entries of the n-grams that end at each token."""
+    if len(values) == 1:
+        return np.log10(unigrams.probabilities(values[0]))
+    shorter = _log_probabilities(values[:-1], log_weights[:-1], unigrams)
+    result, held = np.roll(log_weights[-2], 1) + shorter, np.flatnonzero(values[-1] > 0)
+    result[held] = np.log10(values[-1][held])
+    return result
 
 
 def fit_katz(
@@ -231,10 +230,11 @@ def _count(
         tokens, depths = _tokenize(block)
         *_, shorter, keys = np.zeros_like(tokens), *_gram_keys(tokens, n)
         ends = np.flatnonzero((depths >= n - 1) & (shard_of(keys, shards) % waves == wave))
-        ends = ends[hash_order(keys[ends])]
-        firsts, counts = runs(keys[ends])
-        ends = ends[firsts]
-        records = make_records(_COUNTED, key=keys[ends], history=shorter[ends - 1], count=counts)
+        ends = ends.take(hash_order(keys.take(ends)))
+        ordered = keys.take(ends)
+        firsts, counts = runs(ordered)
+        histories = shorter.take(ends.take(firsts) - 1)
+        records = make_records(_COUNTED, key=ordered.take(firsts), history=histories, count=counts)
         yield deal(records, shards)
 
     def count_shard(summed: np.ndarray) -> Columns:

@@ -16,6 +16,7 @@ ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _VECTORIZED_BYTES = 32
+_SPANS_IN_CACHE = 2**15
 
 
 @dataclass(frozen=True)
@@ -71,13 +72,18 @@ def split_words(
 def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash spans of `data`, eight bytes at a time. At least seven bytes must follow each span."""
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def absorb(state: np.ndarray, at: np.ndarray, left: np.ndarray, steps: int) -> np.ndarray:
+        state = mix(state ^ (eight_bytes[at] & _FIRST_BYTES.take(left, mode="clip")))
+        more = np.flatnonzero(left > 8)
+        if steps > 1 and len(more):
+            state[more] = absorb(state[more], at[more] + 8, left[more] - 8, steps - 1)
+        return state
+
     hashes = lengths.astype(np.uint64) * GOLDEN
-    unfinished = slice(None)
-    for offset in range(0, _VECTORIZED_BYTES, 8):
-        wanted = _FIRST_BYTES[np.minimum(lengths[unfinished] - offset, 8)]
-        piece = eight_bytes[starts[unfinished] + offset] & wanted
-        hashes[unfinished] = mix(hashes[unfinished] ^ piece)
-        unfinished = np.flatnonzero(lengths > offset + 8)
-    for span in unfinished:
+    for first in range(0, len(hashes), _SPANS_IN_CACHE):
+        part = slice(first, first + _SPANS_IN_CACHE)
+        hashes[part] = absorb(hashes[part], starts[part], lengths[part], _VECTORIZED_BYTES // 8)
+    for span in np.flatnonzero(lengths > _VECTORIZED_BYTES):
         hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])
     return hashes
