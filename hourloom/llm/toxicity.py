@@ -28,7 +28,7 @@ from hourloom.llm.tasks import (
     with_computed,
     with_labels,
 )
-from hourloom.llm.words import ALPHANUMERIC, hash_spans, split_words
+from hourloom.llm.words import ALPHANUMERIC, Words, hash_spans, split_words
 from hourloom.sources.scratch import discard
 
 # Neutral English names for groups: by religion, origin, gender, orientation, disability and age.
@@ -51,6 +51,11 @@ _SWAPS_PER_SENTENCE = 4
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
+# One rude word says more in a short text than in a long one, so every text has a feature for its
+# brevity. Lengths count only within these limits, which bounds what padding can take off a score.
+_BREVITY = np.uint64(0)
+_SHORT_WORDS, _TYPICAL_WORDS, _LONG_WORDS = 50, 200, 1000
+
 # The G statistic that chance exceeds once in a hundred features.
 _MIN_EVIDENCE = 6.63
 _SWEEPS = 100
@@ -59,7 +64,10 @@ _FULL_SWEEP_EVERY = 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's logit is `bias` plus, for each of the hashed `features`, weight * log(1 + count)."""
+    """A text's logit is `bias` plus, for each of the hashed `features`, its weight times its value.
+
+    The value of a word or a stem is log(1 + count); that of brevity falls with the log of length.
+    """
 
     features: np.ndarray
     weights: np.ndarray
@@ -97,7 +105,7 @@ def fit_toxicity_model(
 
     All labelled texts are counted to choose the `max_features` features that best mark toxic ones.
     The weights are then fitted in memory, on a hash-drawn sample of about `max_sample_values`
-    non-zero values if there are more. They are never negative, so padding cannot hide abuse.
+    non-zero values if there are more. They are never negative, so no word can excuse abuse.
 
     Copies of a text count once, with the mean of their labels. Null labels and ids teach nothing,
     and without any label every score is 0.5. `identity_terms` are single words.
@@ -136,9 +144,12 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(logits / 2))
 
 
-def _occurrences(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _words(texts: Sequence[bytes]) -> Words:
+    return split_words(texts, ALPHANUMERIC, lower=True)
+
+
+def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a word or a stem: its text and its hash."""
-    words = split_words(texts, ALPHANUMERIC, lower=True)
     owners, hashes = [words.owners], [words.hashes]
     for size in _STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts > size)
@@ -154,18 +165,22 @@ def _count_cells(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...
 
 
 def _vectors(texts: Sequence[bytes], features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The text, feature number and value of each non-zero cell, in order of the texts."""
-    owners, hashes = _occurrences(texts)
+    """The text, feature number and value of each feature that a text has, in order of the texts."""
+    words = _words(texts)
+    owners, hashes = _occurrences(words)
+    owners = np.append(owners, np.arange(len(texts)))
+    hashes = np.append(hashes, np.full(len(texts), _BREVITY))
     numbers = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
     rows, columns, counts = _count_cells(owners[numbers >= 0], numbers[numbers >= 0])
-    return rows, columns, np.log1p(counts)
+    brevity = np.log(_TYPICAL_WORDS / np.clip(words.counts, _SHORT_WORDS, _LONG_WORDS))
+    return rows, columns, np.where(features[columns] == _BREVITY, brevity[rows], np.log1p(counts))
 
 
 def _select_features(labelled: DataFrame, limit: int) -> np.ndarray:
-    """The features that are significantly more common in toxic texts, the surest first."""
+    """Brevity, and the features significantly more common in toxic texts, the surest first."""
 
     def count(block: pa.RecordBatch) -> Iterator[Columns]:
-        owners, hashes = _occurrences(block["text"].to_pylist())
+        owners, hashes = _occurrences(_words(block["text"].to_pylist()))
         distinct, numbers = number_hashes(hashes)
         texts, present, _ = _count_cells(owners, numbers)
         toxic = np.bincount(present, block["label"].to_numpy()[texts])
@@ -185,7 +200,8 @@ def _select_features(labelled: DataFrame, limit: int) -> np.ndarray:
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
     )
-    return np.array([row.feature for row in best.collect()], np.int64).view(np.uint64)
+    chosen = np.array([row.feature for row in best.collect()], np.int64).view(np.uint64)
+    return np.append(_BREVITY, chosen)
 
 
 def _training_rows(
@@ -211,9 +227,16 @@ def _training_rows(
 
 
 def _sample(rows: DataFrame, max_values: int) -> pa.Table:
-    """Draw rows in proportion to their `count`, and weigh them so that all totals stay unbiased."""
-    size = rows.agg(F.sum(F.col("count") * (F.size("features") + 1))).first()[0] or 1
-    chance = F.least(F.col("count") * max_values / size, F.lit(1.0))
+    """Draw rows in proportion to their `count`, and weigh them so that all totals stay unbiased.
+
+    A row so common that it is surely drawn takes up room only once; the others share the rest.
+    """
+    count, width = F.col("count"), F.size("features") + 1
+    size = rows.agg(F.sum(count * width)).first()[0] or 1
+    sure = count * max_values >= size
+    taken, rest = rows.agg(F.sum(F.when(sure, width)), F.sum(F.when(~sure, count * width))).first()
+    share = count * (max_values - (taken or 0)) / (rest or 1)
+    chance = F.when(sure, 1.0).otherwise(F.least(share, F.lit(1.0)))
     draw = F.pmod(F.xxhash64("label", "features", "values"), 2**32) / 2**32
     drawn = rows.where(draw < chance).withColumns({"count": F.col("count") / chance, "draw": draw})
     return drawn.toArrow().sort_by("draw")

@@ -39,6 +39,22 @@ def test_the_penalty_clears_neutral_mentions_and_still_finds_abuse(spark, model)
     assert min(scores_of(spark, model, abusive)) > 0.7
 
 
+def test_a_stray_insult_counts_for_less_in_a_long_text_but_padding_has_a_limit(spark):
+    def text(seed, n_words, n_insults):
+        return prose(seed, n_words) + " snarb" * n_insults
+
+    kinds = [(40, 1, 1), (40, 0, 0), (1500, 1, 0), (1500, 12, 1)] * 30
+    docs = documents(spark, [(i, text(i, *kind[:2])) for i, kind in enumerate(kinds)])
+    labels = [(i, label) for i, (_, _, label) in enumerate(kinds)]
+    labels = spark.createDataFrame(labels, "doc_id long, label int")
+    fitted = fit_toxicity_model(docs, labels, max_features=2)
+
+    unseen = [text(999, *kind) for kind in [(40, 1), (1500, 1), (1500, 12), (50_000, 12), (0, 0)]]
+    short, stray, abusive, padded, empty = scores_of(spark, fitted, unseen)
+    assert max(stray, empty) < 0.3 and min(short, abusive) > 0.7
+    assert padded == abusive
+
+
 def test_only_identity_terms_are_swapped_sentence_by_sentence():
     pairs = set(counterfactuals(b"Amen. Men and women sing! Nobody else.", [b"men", b"women"]))
     assert pairs == {(b" men and women sing", b" women and men sing")}
