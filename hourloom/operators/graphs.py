@@ -1,14 +1,15 @@
 """Graph algorithms as repeated joins, in a number of passes that is logarithmic in path length.
 
-Each pass is written down, which keeps plans short and lets the job outlive lost executors.
-Neighbours are never gathered in a list, so a node with millions of them is spread over many tasks.
+Each pass is written down, which keeps plans short and lets the job outlive lost executors, and the
+pass before it is then freed. Neighbours are never gathered in a list, so a node with millions of
+them is spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.operators.joins import join_aggregate, join_fanning_out
-from hourloom.sources.scratch import materialize
+from hourloom.sources.scratch import discard, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, materialize(_small_star(_large_star(edges)))
+        discard(previous)
     return edges
 
 
@@ -68,7 +70,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .where(F.col("source") != F.col("target"))
             .select("source", "target", (F.col("steps") + covered).alias("steps"))
         )
-        known = paths.unionByName(extended)
-        paths = materialize(known.groupBy("source", "target").agg(F.min("steps").alias("steps")))
+        known = paths.unionByName(extended).groupBy("source", "target")
+        previous, paths = paths, materialize(known.agg(F.min("steps").alias("steps")))
+        discard(previous)
         covered *= 2
     return paths
