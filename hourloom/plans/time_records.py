@@ -41,21 +41,21 @@ def mark_repeats(records: DataFrame) -> DataFrame:
     - 'duplicate': another record that is not superseded has the same content and is kept
     - 'kept'
 
-    Repeated entries and fingerprints are found by narrow aggregates. A record whose fingerprint is
+    Repeated entries and fingerprints are found in one narrow pass. A record whose fingerprint is
     unique passes straight through; only the others are stored, numbered and compared in full. A
     window would put all copies of a record pasted a million times into one task.
     """
-    resubmitted = materialize(
-        records.dropna(subset="entry_id")
-        .groupBy("entry_id")
-        .agg(F.count("*").alias("versions"), F.max("submitted_at").alias("latest"))
-        .where(F.col("versions") > 1),
+    hashed = records.withColumn("fingerprint", F.xxhash64(*_FINGERPRINT))
+    repeats = materialize(
+        hashed.groupingSets([["entry_id"], ["fingerprint"]], "entry_id", "fingerprint")
+        .agg(F.count("*").alias("count"), F.max("submitted_at").alias("latest"))
+        .where(F.col("count") > 1),
         measure=True,
     )
-    hashed = records.withColumn("fingerprint", F.xxhash64(*_FINGERPRINT))
-    alike = materialize(hashed.groupBy("fingerprint").count().where("count > 1"), measure=True)
-    versioned = join_lookup(hashed, resubmitted, ["entry_id"], "left", ["fingerprint"])
-    judged = join_lookup(versioned, alike, ["fingerprint"], "left")
+    resent = repeats.dropna(subset="entry_id").selectExpr("entry_id", "count AS versions", "latest")
+    alike = repeats.dropna(subset="fingerprint").select("fingerprint", "count")
+    versioned = join_lookup(hashed, resent, ["entry_id"], "left", ["fingerprint"], part_of=repeats)
+    judged = join_lookup(versioned, alike, ["fingerprint"], "left", part_of=repeats)
 
     superseded = F.col("versions").isNotNull() & ~F.col("submitted_at").eqNullSafe(F.col("latest"))
     suspect = ~superseded & F.col("count").isNotNull()
