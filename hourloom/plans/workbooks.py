@@ -7,7 +7,7 @@ from hourloom.functions.numbers import number_or_zero
 from hourloom.functions.text import is_blank, is_present, trimmed
 from hourloom.operators.attendance import clean_roster
 from hourloom.operators.cleaning import drop_blank_keys, trim_columns
-from hourloom.operators.joins import join_activity
+from hourloom.operators.joins import is_small, join_activity
 from hourloom.operators.records import rejection_reason, valid_records
 from hourloom.operators.reshape import nest_months
 from hourloom.operators.summary import monthly_rows, project_summary, sort_summary
@@ -189,8 +189,14 @@ def report_export_revisions(exports: DataFrame, sheet_rows: DataFrame) -> DataFr
 
 
 def current_layouts(exports: DataFrame, sheet_rows: DataFrame, *kinds: str) -> DataFrame:
-    """The stored layout of each workbook's current export of each of `kinds`."""
-    return materialize(export_layouts(current_exports(exports, kinds), sheet_rows), measure=True)
+    """The stored layout of each workbook's current export of each of `kinds`.
+
+    The rows of other exports are left out before headers are sought, unless that takes a shuffle.
+    """
+    current = materialize(current_exports(exports, kinds), measure=True)
+    if is_small(current):
+        sheet_rows = sheet_rows.join(F.broadcast(current), "export_id", "left_semi")
+    return materialize(export_layouts(current, sheet_rows), measure=True)
 
 
 def day_marks(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
