@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -283,6 +283,148 @@ def _reply(
             yield {"shard": rows["shard"], "block": rows["block"], "records": _pack(found, sizes)}
 
 
+class Offer(NamedTuple):
+    """What a block adds to some distinct, sorted `keys`, and whether it wants their sums back."""
+
+    keys: np.ndarray
+    values: Mapping[str, np.ndarray]
+    asking: bool
+
+
+class Sums(NamedTuple):
+    """For each block, the stored sums of the keys that it asked for, in their order."""
+
+    rows: DataFrame
+    dtype: np.dtype
+
+
+@dataclass(frozen=True)
+class BlockPool:
+    """Stored blocks of rows that add up values by key among themselves.
+
+    Only the sums are stored and not their keys, which each block can derive again.
+    """
+
+    blocks: DataFrame
+    shards: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, shards: int) -> "BlockPool":
+        """Cut `rows` into blocks once, so that every pass sees the same ones."""
+        packed = map_blocks(rows, lambda block: [{"rows": [_serialize(block)]}], "rows binary")
+        return cls(store(packed.withColumn("block", F.monotonically_increasing_id())), shards)
+
+    def add_up(
+        self,
+        offer: Callable[..., Iterable[Offer]],
+        dtype: np.dtype,
+        known: Sequence[Sums] = (),
+        tally: Callable[[np.ndarray, np.ndarray], list[int]] = lambda keys, sums: [],
+    ) -> Sums:
+        """Sum what `offer` yields for each block and its `known` sums. One offer a block may ask.
+
+        Each shard's first reply also has the `tally` of the shard's keys and sums.
+        """
+        shards, schema = self.shards, f"{SHARD_SCHEMA}, block long, tally array<long>"
+        layout = arrow_schema(schema)
+
+        def send(number: int, *given: Any) -> Iterator[Columns]:
+            for keys, values, asking in offer(*given):
+                records, targets = np.zeros(len(keys), dtype), shard_of(keys, shards)
+                for name, column in values.items():
+                    records[name] = column
+                starts, sizes = runs(targets)
+                yield {
+                    "shard": targets[starts],
+                    "block": [number if asking else None] * len(starts),
+                    "keys": _pack(keys, sizes),
+                    "records": _pack(records, sizes),
+                }
+
+        def reply(rows: pa.Table) -> pa.Table:
+            offered = gather(pa.table({"records": rows["keys"]}), np.dtype("<u8"))
+            keys, numbers = number_hashes(offered)
+            records, sums = gather(rows, dtype), np.zeros(len(keys), dtype)
+            for name in dtype.names:
+                sums[name] = np.bincount(numbers, records[name])
+            sizes = pc.binary_length(rows["keys"]).to_numpy() // 8
+            asking = rows["block"].is_valid().to_numpy()
+            asked = sums.take(numbers[np.repeat(asking, sizes)])
+            replies = {
+                "shard": rows["shard"].to_numpy()[asking],
+                "block": rows["block"].drop_null().to_numpy(),
+                "records": _pack_planes(asked, sizes[asking]),
+                "tally": [None if at else tally(keys, sums) for at in range(asking.sum())],
+            }
+            return pa.Table.from_batches([to_batch(replies, layout)])
+
+        offers = self._visit(send, known, f"{SHARD_SCHEMA}, block long, keys binary")
+        if known:
+            # This frees the shuffle that paired blocks and sums before the next one is written.
+            offers = store(offers)
+        replied = store(offers.groupBy("shard").applyInArrow(reply, schema))
+        if known:
+            discard(offers)
+        return Sums(replied, dtype)
+
+    def finish(
+        self, compute: Callable[..., Iterable[Columns]], known: Sequence[Sums], schema: StructType
+    ) -> DataFrame:
+        """Store what `compute` yields for each block and its `known` sums, and free both."""
+        result = store(self._visit(lambda _, *given: compute(*given), known, schema))
+        discard(self.blocks, *(sums.rows for sums in known))
+        return result
+
+    def _visit(
+        self,
+        compute: Callable[..., Iterable[Columns]],
+        known: Sequence[Sums],
+        schema: str | StructType,
+    ) -> DataFrame:
+        dtypes, layout = [sums.dtype for sums in known], arrow_schema(schema)
+
+        def run(rows: pa.RecordBatch | pa.Table, *found: np.ndarray) -> Iterator[Columns]:
+            for number, content in zip(rows["block"], rows["rows"]):
+                yield from compute(number.as_py(), _deserialize(content), *found)
+
+        def run_paired(block: pa.Table, replies: pa.Table) -> pa.Table:
+            order, sources = np.argsort(replies["shard"].to_numpy()), replies["source"].to_numpy()
+            found = (
+                _gather_planes(replies.take(order[sources[order] == at]), dtype)
+                for at, dtype in enumerate(dtypes)
+            )
+            return pa.Table.from_batches([to_batch(c, layout) for c in run(block, *found)], layout)
+
+        if not known:
+            return map_blocks(self.blocks, run, schema)
+        replies = union(
+            sums.rows.drop("tally").withColumn("source", F.lit(at)) for at, sums in enumerate(known)
+        )
+        paired = self.blocks.groupBy("block").cogroup(replies.groupBy("block"))
+        return paired.applyInArrow(run_paired, schema)
+
+
+def _pack_planes(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Rows of their records' first bytes, then second bytes and so on, which compress better."""
+    width = records.itemsize
+    planes = records.view(np.uint8).reshape(-1, width).T.ravel()
+    return _pack(_transpose_pieces(planes, np.tile(sizes, (width, 1))), sizes * width)
+
+
+def _gather_planes(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
+    """`gather` for the rows of `_pack_planes`."""
+    width = dtype.itemsize
+    sizes = pc.binary_length(rows["records"]).to_numpy() // width
+    planes = _transpose_pieces(gather(rows, np.dtype("u1")), np.tile(sizes, (width, 1)).T)
+    return planes.reshape(width, -1).T.ravel().view(dtype)
+
+
+def _transpose_pieces(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Cut bytes by a matrix of `sizes` row by row, and join the pieces column by column."""
+    order = np.arange(sizes.size).reshape(sizes.shape).T.ravel()
+    return gather(pa.table({"records": _pack(data, sizes.ravel()).take(order)}), data.dtype)
+
+
 def _serialize(block: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

@@ -9,22 +9,25 @@ folded; each text ends with one end token and is conditioned on a start marker.
 
 where weight(h) hands exactly the probability that the held n-grams leave over to all others.
 N-grams are identified by 64-bit hashes and live in partitioned tables; no task ever holds all
-continuations of a history.
+continuations of a history. `score_corpus` gives the same scores without keeping those tables.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.llm.arrays import GOLDEN, bounds_of, hash_order, mix, ranges, runs
+from hourloom.llm.arrays import GOLDEN, bounds_of, hash_order, mix, number_hashes, ranges, runs
 from hourloom.llm.hash_tables import (
     SHARD_SCHEMA,
+    BlockPool,
     Finish,
     HashTable,
+    Offer,
     deal,
     gather,
     make_records,
@@ -48,6 +51,11 @@ _ESTIMATED = np.dtype([*_COUNTED.descr, ("probability", "<f8"), ("shorter", "<f8
 _ENTRY = np.dtype([("key", "<u8"), ("value", "<f4"), ("log_weight", "<f4")])
 _MASSES = np.dtype([("key", "<u8"), ("value", "<f4"), ("held", "<f8"), ("shorter", "<f8")])
 
+# Only a text outside the training can back off, so only its n-grams are `needed` as histories.
+_OCCURRENCES = np.dtype([("count", "<i8"), ("needed", "?")])
+# Summed over a history's continuations: their discounts, and their suffixes' discounted counts.
+_CONTINUED = np.dtype([("freed", "<f8"), ("shorter", "<f8")])
+
 # What a count too large for a Good-Turing discount gives up, so that no weight is zero.
 _LEAST_DISCOUNT = 0.01
 _BYTES_PER_TOKEN = 5
@@ -127,7 +135,6 @@ class KatzModel:
         consists of the end token. Repeated rows get equal results; other columns are ignored.
         """
         order, unigrams = self.order, self.unigrams
-        smoothed_total = unigrams.n_tokens + smoothing * (unigrams.n_distinct + 1)
 
         def ask(block: pa.RecordBatch) -> tuple[np.ndarray, Finish]:
             tokens, depths = _tokenize(block)
@@ -136,14 +143,8 @@ class KatzModel:
             def finish(found: np.ndarray) -> Iterator[Columns]:
                 values, log_weights = np.zeros((2, order, len(depths)))
                 values[complete], log_weights[complete] = found["value"], found["log_weight"]
-                counts, predicted, starts = values[0], depths > 0, np.flatnonzero(depths == 0)
-                per_token = {
-                    "n_tokens": np.ones(len(depths), np.int64),
-                    "n_known": (counts > 0).astype(np.int64),
-                    "base_score": np.log10((counts + smoothing) / smoothed_total),
-                    "score": _log_probabilities(values, log_weights, unigrams),
-                }
-                sums = {k: np.add.reduceat(v * predicted, starts) for k, v in per_token.items()}
+                logs = _log_probabilities(values, log_weights, unigrams)
+                sums = _sum_per_text(depths, values[0], logs, unigrams, smoothing)
                 yield {"doc_id": block["doc_id"], **sums}
 
             return np.stack(_gram_keys(tokens, order))[complete], finish
@@ -153,6 +154,21 @@ class KatzModel:
         return union(self.entries.consult(texts, ask, ["value", "log_weight"], schema))
 
 
+def _sum_per_text(
+    depths: np.ndarray, counts: np.ndarray, logs: np.ndarray, unigrams: Unigrams, smoothing: float
+) -> Columns:
+    """The scores of each text, from the count and the log probability of each token."""
+    smoothed_total = unigrams.n_tokens + smoothing * (unigrams.n_distinct + 1)
+    predicted, starts = depths > 0, np.flatnonzero(depths == 0)
+    per_token = {
+        "n_tokens": np.ones(len(depths), np.int64),
+        "n_known": (counts > 0).astype(np.int64),
+        "base_score": np.log10((counts + smoothing) / smoothed_total),
+        "score": logs,
+    }
+    return {k: np.add.reduceat(v * predicted, starts) for k, v in per_token.items()}
+
+
 def _log_probabilities(
     values: np.ndarray, log_weights: np.ndarray, unigrams: Unigrams
 ) -> np.ndarray:
@@ -166,19 +182,18 @@ def _log_probabilities(
 
 
 def fit_katz(
-    docs: DataFrame, order: int = 3, min_count: int = 2, max_discounted: int = 5
+    docs: DataFrame, order: int = 3, min_count: int = 1, max_discounted: int = 5
 ) -> KatzModel:
     """Count all n-grams of all texts, up to `order` tokens, and estimate a model from them.
 
-    Counts up to `max_discounted` get Good-Turing discounts. N-grams of two or more tokens that
-    occur fewer than `min_count` times shape the discounts and then count as unseen, as Katz
-    proposes for singletons; pass 1 to hold them all. Repeated rows count each time, a null text
-    counts as an end token, and without any rows every token has probability 1.
+    Counts up to `max_discounted` get Good-Turing discounts. By default the model holds every
+    n-gram. With a greater `min_count`, rarer n-grams of two or more tokens shape the discounts and
+    then count as unseen. Repeated rows count each time, a null text counts as an end token, and
+    without any rows every token has probability 1.
     """
     require(min(order, min_count, max_discounted) >= 1, "Orders and counts start at 1")
     texts = docs.select(text_bytes())
-    size, n_texts = texts.agg(F.zeroifnull(F.sum(F.length("text"))), F.count("*")).first()
-    expected_tokens = size / _BYTES_PER_TOKEN + n_texts
+    expected_tokens = _expected_tokens(texts)
     shards = shard_count(docs.sparkSession, expected_tokens)
     waves = 2 if expected_tokens > _TOKENS_IN_ONE_WAVE else 1
 
@@ -199,6 +214,121 @@ def fit_katz(
     return KatzModel(order, unigrams, HashTable(tuple(entries), _ENTRY, shards))
 
 
+def score_corpus(
+    docs: DataFrame,
+    is_training: Column,
+    order: int = 3,
+    max_discounted: int = 5,
+    smoothing: float = 0.1,
+) -> DataFrame:
+    """Score all rows under the model of every n-gram in the rows where `is_training` is true.
+
+    The result is that of `fit_katz(docs.where(is_training)).score(docs)`, plus `train_tokens`. It
+    takes far less disk, because each block gets the counts of its own n-grams back as they are
+    counted. No model remains for other texts.
+    """
+    require(min(order, max_discounted) >= 1, "Orders and counts start at 1")
+    texts = docs.select("doc_id", text_bytes(), is_training.eqNullSafe(True).alias("training"))
+    pool = BlockPool.of(texts, shard_count(docs.sparkSession, _expected_tokens(texts)))
+
+    tally = partial(_tally, max_discounted=max_discounted)
+    counts = [
+        pool.add_up(partial(_offer_occurrences, n), _OCCURRENCES, tally=tally)
+        for n in range(1, order + 1)
+    ]
+    tallies = [_sum_tallies(sums.rows, max_discounted) for sums in counts]
+    unigrams = _estimate_unigrams(tallies[0])
+    discounts = [Discounts.estimate(by_count) for *by_count, _, _ in tallies]
+    masses = [
+        pool.add_up(partial(_offer_continuations, n, discounts), _CONTINUED, counts[n - 2 : n])
+        for n in range(2, order + 1)
+    ]
+
+    def score(block: pa.RecordBatch, *found: np.ndarray) -> Iterator[Columns]:
+        grams = _Grams(block, order)
+        seen = [found[n - 1]["count"].take(grams.distinct(n)[1]) for n in range(1, order + 1)]
+        logs = _pooled_log_probabilities(grams, seen, found[order:], unigrams, discounts)
+        sums = _sum_per_text(grams.depths, seen[0], logs, unigrams, smoothing)
+        yield {"doc_id": block["doc_id"], **sums}
+
+    scores = pool.finish(score, counts + masses, extended_schema(docs.select("doc_id"), _SCORES))
+    return scores.withColumn("train_tokens", F.lit(unigrams.n_tokens).cast("long"))
+
+
+class _Grams:
+    """The n-grams of a block, each at the position of its last token."""
+
+    def __init__(self, block: pa.RecordBatch, order: int) -> None:
+        tokens, self.depths = _tokenize(block)
+        self.keys = _gram_keys(tokens, order)
+        lengths = np.diff(np.flatnonzero(self.depths == 0), append=len(tokens))
+        self.training = np.repeat(block["training"].to_numpy(zero_copy_only=False), lengths)
+
+    def distinct(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams, and which ends at each position. Key 0 stands for none."""
+        return number_hashes(self.keys[n - 1] * (self.depths >= n - 1))
+
+    def backing_off(self, n: int, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Where an unseen n-gram has a seen history, by the counts of orders n and n - 1."""
+        return np.flatnonzero((self.depths >= n - 1) & (counts == 0) & np.roll(lower > 0, 1))
+
+    def histories(self, n: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct histories of the n-grams at `ends`, and which of them each has."""
+        return number_hashes(self.keys[n - 2].take(ends - 1))
+
+
+def _offer_occurrences(n: int, block: pa.RecordBatch) -> Iterator[Offer]:
+    grams = _Grams(block, n)
+    keys, numbers = grams.distinct(n)
+    counts = np.bincount(numbers[grams.training & (grams.depths >= n - 1)], minlength=len(keys))
+    needed = np.zeros(len(keys), bool)
+    needed[numbers[~grams.training]] = True
+    yield Offer(keys, {"count": counts, "needed": needed}, asking=True)
+
+
+def _offer_continuations(
+    n: int, discounts: Sequence[Discounts], block: pa.RecordBatch, *found: np.ndarray
+) -> Iterator[Offer]:
+    """Each of the `c` occurrences of an n-gram adds `1 / c` of its masses to its history."""
+    grams = _Grams(block, n)
+    keys, numbers = grams.distinct(n - 1)
+    lower, counts = found[0]["count"].take(numbers), found[1]["count"].take(grams.distinct(n)[1])
+    needed = np.roll(found[0]["needed"].take(numbers), 1)
+    ends = np.flatnonzero(grams.training & (counts > 0) & needed)
+    histories, seen = numbers.take(ends - 1), counts.take(ends)
+    freed = np.bincount(histories, np.take(discounts[n - 1].amounts, seen, mode="clip") / seen)
+    shorter = np.bincount(histories, discounts[n - 2].apply(lower.take(ends)) / seen)
+    used = np.flatnonzero(freed)
+    yield Offer(keys[used], {"freed": freed[used], "shorter": shorter[used]}, asking=False)
+    wanted, _ = grams.histories(n, grams.backing_off(n, counts, lower))
+    yield Offer(wanted, {}, asking=True)
+
+
+def _pooled_log_probabilities(
+    grams: _Grams,
+    counts: Sequence[np.ndarray],
+    masses: Sequence[np.ndarray],
+    unigrams: Unigrams,
+    discounts: Sequence[Discounts],
+) -> np.ndarray:
+    """Katz's recursion, from each order's counts at each token and the masses that it asked for."""
+    result = np.log10(unigrams.probabilities(counts[0]))
+    totals = np.full(len(result), unigrams.n_tokens)
+    for n, (lower, seen, sums) in enumerate(zip(counts, counts[1:], masses), 2):
+        shorter_totals, totals = totals, np.roll(lower, 1)
+        held, unseen = np.flatnonzero(seen), grams.backing_off(n, seen, lower)
+        mass = sums.take(grams.histories(n, unseen)[1])
+        left_over = 1 - mass["shorter"] / shorter_totals[unseen]
+        result[unseen] += np.log10(mass["freed"] / totals[unseen] / left_over)
+        result[held] = np.log10(discounts[n - 1].apply(seen[held]) / totals[held])
+    return result
+
+
+def _expected_tokens(texts: DataFrame) -> float:
+    size, n_texts = texts.agg(F.zeroifnull(F.sum(F.length("text"))), F.count("*")).first()
+    return size / _BYTES_PER_TOKEN + n_texts
+
+
 def _tokenize(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all tokens and start markers, and how many precede each in its text."""
     words = split_words(block["text"].to_pylist(), lower=True)
@@ -238,11 +368,9 @@ def _count(
         yield deal(records, shards)
 
     def count_shard(summed: np.ndarray) -> Columns:
-        counts = summed["count"][summed["key"] != _START]
-        rare = np.bincount(counts[counts <= max_discounted + 1], minlength=max_discounted + 2)
         return {
             "records": summed[summed["count"] >= min_count].tobytes(),
-            "tally": [*rare, len(counts), counts.sum()],
+            "tally": _tally(summed["key"], summed, max_discounted),
         }
 
     parts = []
@@ -250,8 +378,18 @@ def _count(
         dealt = map_blocks(texts, lambda block, wave=wave: count_block(block, wave), SHARD_SCHEMA)
         schema = f"{SHARD_SCHEMA}, tally array<long>"
         parts.append(sum_shards(dealt, _COUNTED, ["count"], count_shard, schema))
+    return HashTable(tuple(parts), _COUNTED, shards), _sum_tallies(union(parts), max_discounted)
+
+
+def _tally(keys: np.ndarray, summed: np.ndarray, max_discounted: int) -> list[int]:
+    counts = summed["count"][(keys != _START) & (summed["count"] > 0)]
+    rare = np.bincount(counts[counts <= max_discounted + 1], minlength=max_discounted + 2)
+    return [*rare, len(counts), counts.sum()]
+
+
+def _sum_tallies(rows: DataFrame, max_discounted: int) -> list[int]:
     sums = (F.zeroifnull(F.sum(F.col("tally")[at])) for at in range(max_discounted + 4))
-    return HashTable(tuple(parts), _COUNTED, shards), list(union(parts).agg(*sums).first())
+    return list(rows.agg(*sums).first())
 
 
 def _estimate_unigrams(tally: Sequence[int]) -> Unigrams:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourloom.llm.bpe import encode_texts
 from hourloom.llm.chat_formatting import format_conversations
 from hourloom.llm.decontamination import find_contamination
-from hourloom.llm.katz import fit_katz
+from hourloom.llm.katz import score_corpus
 from hourloom.llm.minhash import MinHashScheme
 from hourloom.llm.near_duplicates import near_duplicate_groups
 from hourloom.llm.quality_classifier import score_quality
@@ -69,13 +69,12 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a Katz model of nine tenths of the documents."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, of=10)
-    model = fit_katz(docs.where(~held_out))
-    return model.score(docs).select(
+    return score_corpus(docs, ~held_out).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.unigrams.n_tokens).cast("long").alias("train_tokens"),
+        "train_tokens",
         "base_score",
         "score",
     )

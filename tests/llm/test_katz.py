@@ -5,9 +5,10 @@ from collections import Counter
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from hourloom.llm import katz
-from hourloom.llm.katz import Discounts, KatzModel, fit_katz
+from hourloom.llm import katz, queries
+from hourloom.llm.katz import Discounts, KatzModel, fit_katz, score_corpus
 from tests.llm.corpus import (
     ODD_ROWS,
     approximately,
@@ -86,6 +87,37 @@ def test_other_orders_match_with_singletons_held(spark, order):
     assert_scores_match(spark, order, min_count=1)
 
 
+def test_n_grams_that_were_seen_once_are_credited(spark, tmp_path):
+    rows = [(i, prose(i % 25, 100, vocabulary=900)) for i in range(40)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    scores = queries.language_model_scores(spark, str(tmp_path))
+    held_out = {row.doc_id for row in scores.where("held_out").collect()}
+    training = [row for row in rows if row[0] not in held_out]
+    expected = rows_of(plain_scores(training, rows, order=3, min_count=1))
+    assert held_out
+    assert rows_of(scores.drop("held_out", "train_tokens")) == approximately(expected, rel=1e-6)
+    model = fit_katz(documents(spark, training))
+    assert rows_of(model.score(documents(spark, rows))) == approximately(expected, rel=1e-6)
+
+
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_corpus_scores_match_a_dictionary_model(spark, order):
+    rows = [(100 + i, prose(i % 27, 300, vocabulary=900)) for i in range(40)]
+    rows += [(50, prose(50, 30_000).upper()), (51, "de " * 500), (55, "de " * 9), *ODD_ROWS]
+    training = [(i, text) for i, text in rows if i is not None and i % 5]
+    docs = with_clashing_columns(documents(spark, rows), "score", "training", "block")
+    scores = score_corpus(docs, F.col("doc_id") % 5 != 0, order)
+    expected = rows_of(plain_scores(training, rows, order, min_count=1))
+    assert rows_of(scores.drop("train_tokens")) == approximately(expected, rel=1e-9)
+    assert scores.first().train_tokens == sum(len(tokens_of(text)) - 1 for _, text in training)
+
+
+def test_a_corpus_without_training_rows(spark):
+    assert score_corpus(documents(spark, []), F.lit(True)).isEmpty()
+    scores = score_corpus(documents(spark, [(1, "two words"), (2, None)]), F.lit(False))
+    assert rows_of(scores) == [(1, 3, 0, 0.0, 0.0, 0), (2, 1, 0, 0.0, 0.0, 0)]
+
+
 def test_discounts_follow_good_turing_and_free_the_mass_of_singletons():
     n = [0, 1000, 300, 140, 80, 50, 35]
     amounts = Discounts.estimate(n).amounts
