@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hourloom.llm.tasks import require, spare_name, store
 from hourloom.operators.joins import join_aggregate, join_lookup
+from hourloom.sources.scratch import discard
 
 WILDCARD = "*"
 
@@ -21,6 +22,8 @@ SPAM_WORDS = ("bets", "betting", "casino", "lottery", "pills", "poker", "porn",
 # Parts of a path that identify one page: long hexadecimal ids, hyphenated or not, and numbers.
 _VARIABLE = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?![a-z])|[0-9]++"
 
+_COUNTS = ("pages", "labelled", "bad")
+
 
 class Rule(NamedTuple):
     """A `verdict`, allow or block, for a host and its subdomains, on paths that start so."""
@@ -106,36 +109,35 @@ def path_shape(path: Column) -> Column:
 
 def learn_templates(
     examples: DataFrame,
-    depth: int = 8,
     min_pages: int = 3,
     z_limit: float = 2.58,
     smoothing: float = 2.0,
 ) -> DataFrame:
     """From pages (`host`, `shape`, nullable `bad`): each host and shape's `template` and `purity`.
 
-    Each host's tree is grown a level at a time. A branch joins the wildcard branch of its parent if
-    it has fewer than `min_pages` pages, or if its share of bad pages is within `z_limit` standard
-    errors of the parent's; merged branches then share their subtrees. Whatever lies below `depth`
-    segments is one branch `**`. Purity is the share of bad pages among a template's labelled ones,
-    after adding `smoothing` pages that are half bad, so it is 0.5 without labels.
+    Each host's tree is grown from fork to fork, to the end of every path. A branch joins the
+    wildcard branch of its parent if it has fewer than `min_pages` pages, or if its share of bad
+    pages is within `z_limit` standard errors of the parent's; merged branches then share their
+    subtrees. Purity is the share of bad pages among a template's labelled ones, after adding
+    `smoothing` pages that are half bad, so it is 0.5 without labels.
     """
-    require(depth >= 1 and smoothing > 0, "depth and smoothing must be positive")
-    segments = F.split(F.substring("shape", 2, 2**31 - 1), "/", depth + 1)
-    shapes = store(
+    require(smoothing > 0, "smoothing must be positive")
+    growing = store(
         examples.groupBy("host", "shape")
         .agg(
             F.count("*").alias("pages"),
             F.count("bad").alias("labelled"),
             F.count_if("bad").alias("bad"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
         .withColumn("template", F.lit(""))
+        .withColumn("rest", F.split(F.substring("shape", 2, 2**31 - 1), "/"))
     )
-    levels = shapes.agg(F.zeroifnull(F.max(F.size(segments)))).first()[0]
-    for level in range(min(levels, depth)):
-        branching = shapes.withColumn("segment", F.concat(F.lit("/"), F.get(segments, level)))
-        shapes = store(_descend(branching.fillna("", "segment"), min_pages, z_limit))
-    deeper = F.when(F.size(segments) > depth, "/**").otherwise("")
-    shapes = shapes.withColumn("template", F.concat("template", deeper))
+    ended = F.get("rest", 0).isNull()
+    shapes = growing.where(ended)
+    while not growing.where(~ended).isEmpty():
+        growing = _descend(growing.where(~ended), min_pages, z_limit)
+        shapes = shapes.unionByName(growing.where(ended))
 
     purity = (F.sum("bad") + smoothing / 2) / (F.sum("labelled") + smoothing)
     purities = shapes.groupBy("host", "template").agg(purity.alias("purity"))
@@ -144,27 +146,48 @@ def learn_templates(
 
 
 def _descend(shapes: DataFrame, min_pages: int, z_limit: float) -> DataFrame:
-    """Extend each `template` by its next `segment`, or by a wildcard. Ended paths have none."""
-    node, counts = ["host", "template"], ("pages", "labelled", "bad")
-    branches = (
-        shapes.where(F.col("segment") != "")
-        .groupBy(*node, "segment")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+    """Move segments from `rest` to `template`, through the first level where its shapes part.
+
+    Until then they share one node on each level, so all those levels can be judged in one pass.
+    """
+    # A digest stands for the template, which would otherwise be repeated for each segment.
+    node = F.unhex(F.sha2(F.to_json(F.struct("host", "template")), 256)).alias("node")
+    segments = shapes.select("id", node, *_COUNTS, "rest").select(
+        "id", "node", *_COUNTS, F.posexplode("rest").alias("level", "segment")
+    )
+    steps = store(_steps(segments, min_pages, z_limit))
+    first_fork = F.min(F.when(F.col("parts"), F.col("level")))
+    forks = (
+        steps.groupBy("node", "level")
+        .agg((F.min("step") != F.max("step")).alias("parts"))
+        .groupBy("node")
+        .agg(F.coalesce(first_fork, F.max("level")).alias("fork"))
+    )
+    taken = join_aggregate(steps, forks, ["node"]).where(F.col("level") <= F.col("fork"))
+    routes = (
+        segments.join(taken, ["node", "level", "segment"])
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "step")))["step"].alias("route"))
+    )
+    grown = store(
+        shapes.join(routes, "id")
+        .withColumn("template", F.concat_ws("/", "template", "route"))
+        .withColumn("rest", F.slice("rest", F.size("route") + 1, F.size("rest")))
+        .drop("route")
     )
+    discard(steps)
+    return grown
+
+
+def _steps(segments: DataFrame, min_pages: int, z_limit: float) -> DataFrame:
+    """For each `node`, `level` and `segment`, its `step`: the segment itself, or a wildcard."""
+    parent = ["node", "level"]
+    branches = segments.groupBy(*parent, "segment").agg(*(F.sum(c).alias(c) for c in _COUNTS))
     rate = F.try_divide(F.sum("bad"), F.sum("labelled"))
-    parents = branches.groupBy(*node).agg(rate.alias("rate"))
+    parents = branches.groupBy(*parent).agg(rate.alias("rate"))
 
     expected = F.col("labelled") * F.col("rate")
     error = F.sqrt(expected * (1 - F.col("rate")))
     similar = (F.col("labelled") > 0) & (F.abs(F.col("bad") - expected) <= z_limit * error)
-    literal = (
-        join_aggregate(branches, parents, node)
-        .where((F.col("pages") >= min_pages) & ~similar)
-        .select(*node, "segment", F.col("segment").alias("step"))
-    )
-    merged = F.when(F.col("segment") == "", "").otherwise(f"/{WILDCARD}")
-    return (
-        shapes.join(literal, [*node, "segment"], "left")
-        .withColumn("template", F.concat("template", F.coalesce("step", merged)))
-        .drop("segment", "step")
-    )
+    step = F.when((F.col("pages") >= min_pages) & ~similar, F.col("segment")).otherwise(WILDCARD)
+    return join_aggregate(branches, parents, parent).select(*parent, "segment", step.alias("step"))

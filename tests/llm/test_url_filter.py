@@ -1,5 +1,6 @@
 """URL rules and path templates on hand-worked sites. All addresses are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourloom.llm.queries import URL_RULES
@@ -49,7 +50,7 @@ def test_similar_branches_merge_and_pure_templates_are_blocked(spark, either_pla
         "http://b.org/ads/999.html": ("/*/*", 0.1, "allow"),
         "http://c.org/newcomer/login": ("/*/login", 0.929, "block"),
         "http://c.org/newcomer/about": ("/*/about", 0.071, "allow"),
-        "http://c.org/s/t/u/v/w/x/y/z/deeper/still": ("/*" * 8 + "/**", 0.5, "allow"),
+        "http://c.org/s/t/u/v/w/x/y/z/deeper/still": ("/*" * 10, 0.5, "allow"),
         "http://d.org/7c9e6679-7425-40de-944b-e07fc1f90ae7": ("/*", 0.667, "allow"),
     }
     judged = filter_urls(pages(spark, rows + [(url, None) for url in unlabelled]), F.col("spam"))
@@ -57,6 +58,19 @@ def test_similar_branches_merge_and_pure_templates_are_blocked(spark, either_pla
     assert {url: tuple(rest) for url, *rest in found.collect()} == unlabelled
 
 
+@pytest.mark.parametrize("depth", [8, 2_000])
+def test_branches_are_told_apart_at_any_depth(spark, depth):
+    stems = [f"http://a.org{segment * depth}" for segment in ("/a", "/b")]
+    rows = [(f"{stem}/ads/{i}", True) for stem in stems for i in range(9)]
+    rows += [(f"{stem}/news/{i}", False) for stem in stems for i in range(9)]
+    judged = filter_urls(pages(spark, rows), F.col("spam"))
+    found = judged.groupBy("spam", "template", "purity", "verdict").count()
+    assert set(found.collect()) == {
+        (True, "/*" * depth + "/ads/*", 0.95, "block", 18),
+        (False, "/*" * depth + "/news/*", 0.05, "allow", 18),
+    }
+
+
 def test_weak_labels(spark):
     rows = [
         ("http://big-casino.test/", None, True),
