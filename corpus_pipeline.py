@@ -52,9 +52,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each document's text by its BPE token `ids`, and count them."""
-    encoded = encode_texts(_document_columns(docs)).drop("text")
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Replace each text by its BPE token `ids`, their count and their decoding's digest."""
+    encoded = encode_texts(_document_columns(docs), outputs=("ids", "decoded"))
+    return encoded.withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    ).drop("text", "decoded")
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The pipeline on a corpus with one planted fault for each stage. All texts are made up."""
 
+import hashlib
+
 import pytest
 
 import corpus_pipeline
@@ -46,6 +48,13 @@ def test_each_fault_is_removed_and_all_else_is_left_alone(spark, data_dir):
     assert rows_of(result.select("doc_id", "decoded", "n_chars")) == rows_of(expected)
 
 
+def test_tokens_are_decoded_back_to_their_text(spark, data_dir):
+    rows = CLEAN[-3:] + ODD_ROWS
+    result = corpus_pipeline.tokenize(spark, table(spark, rows), data_dir)
+    expected = [(i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text in rows]
+    assert rows_of(result.select("doc_id", "decoded_sha256")) == rows_of(expected)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_passes_an_empty_table_on(spark, data_dir, name):
     nothing = table(spark, [])
