@@ -5,37 +5,38 @@ phrases inside it, so equal windows have equal anchors, and neighbouring windows
 of windows with one anchor is a segment.
 
 1. Anchors are counted over the corpus. Only a segment whose anchor recurs can hold a repeat.
-2. Recurring passages are confirmed among those segments, each from one witness.
-3. The passages are sharded by anchor and compiled into one automaton per shard.
-4. The segments of all documents stream through the automaton of their anchor, which locates every
-   occurrence. Routing by anchor keeps the work linear, however many automata there are.
+2. Those segments are sharded by anchor, which is the only time that they are shuffled.
+3. Each shard confirms its recurring passages, each from one witness, and compiles an automaton.
+4. The shard's segments stream through that automaton, which locates every occurrence.
+
+An anchor with too much text for one shard is crowded. Its passages are confirmed beforehand, by
+counting their windows, and can then go to any shard. The work is linear however common a phrase is.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.llm.arrays import bounds_of, mix, over_windows, ranges, runs, window_hashes
-from hourloom.llm.hash_tables import (
-    SHARD_SCHEMA,
-    Finish,
-    HashTable,
-    deal,
-    make_records,
-    shard_count,
-    sum_by_key,
-    sum_shards,
-    union,
+from hourloom.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    hash_order,
+    mix,
+    number_hashes,
+    over_windows,
+    ranges,
+    runs,
+    window_hashes,
 )
+from hourloom.llm.hash_tables import BlockPool, Offer, shard_count, union
 from hourloom.llm.tasks import (
     Columns,
-    map_blocks,
     merge_spans,
     require,
     row_key,
@@ -45,22 +46,22 @@ from hourloom.llm.tasks import (
     with_row_values,
 )
 from hourloom.llm.words import Words, split_words
-from hourloom.operators.joins import join_aggregate, join_lookup
-from hourloom.sources.scratch import discard, size_in_bytes
+from hourloom.sources.scratch import discard
 
-_ANCHOR = np.dtype([("key", "<u8"), ("count", "<i8")])
+# How often an anchor occurs, counting up to two in each block, and the size of its segments.
+_ANCHOR = np.dtype([("count", "<u4"), ("bytes", "<f4")])
 _BYTES_PER_ANCHOR = 32
+_WINDOW = np.dtype([("count", "<u4")])
+_BYTES_PER_WINDOW = 16
+
+_SEGMENT_SCHEMA = "row_key binary, start long, anchor long, crowded boolean, words binary"
 
 # Runs of one anchor are cut after this many windows; only periodic text has longer ones.
 _SEGMENT_WINDOWS = 64
 
-# The usual size of the passages in one automaton, and the most of either side that a task takes.
-_AUTOMATON_BYTES = 2**17
+# The usual size of the segments in one shard. An anchor with over a quarter of it is crowded.
 _TILE_BYTES = 2**20
 
-# An automaton reads one character for each word. This one stands for any word it does not know.
-_OTHER_WORD = 1
-
 
 def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     """Cut from `text` each word in a window of `width` words that also starts anywhere else.
@@ -101,12 +102,22 @@ def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
 def locate_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     """The occurrences of recurring passages: `row_key` and the words from `start` up to `end`."""
     require(width >= 1, "width must be positive")
-    rows = docs.select(row_key(), text_bytes())
-    anchors = _recurring_anchors(rows.select("text"), width)
-    segments = _suspect_segments(rows, anchors, width)
-    passages = _confirm_passages(union(segments), width)
-    occurrences = store(_stream(union(segments), sum(map(size_in_bytes, segments)), passages))
-    discard(*anchors.parts, *segments, passages)
+    segments, size, crowded_size = _suspect_segments(docs.select(row_key(), text_bytes()), width)
+    confirmed = []
+    if crowded_size:
+        confirmed.append(_confirm_crowded(segments.where("crowded"), crowded_size, width))
+
+    reducers = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anywhere = F.xxhash64(F.spark_partition_id(), "row_key", "start")
+    route = F.when(F.col("crowded"), anywhere).otherwise(F.col("anchor"))
+    occurrences = store(
+        union([segments.where(~F.col("crowded")), *confirmed])
+        .withColumn("shard", F.pmod(route, max(size // _TILE_BYTES, reducers)))
+        .drop("anchor")
+        .groupBy("shard")
+        .applyInArrow(lambda rows: _search(rows, width), "row_key binary, start long, end long")
+    )
+    discard(segments, *confirmed)
     return occurrences
 
 
@@ -118,7 +129,7 @@ class _Anchoring:
         phrase_words = math.ceil(width / 3)
         self._phrases = window_hashes(words.hashes, phrase_words)
         self._per_window = width - phrase_words + 1
-        self._owners = words.owners
+        self._words, self._width = words, width
         self.starts = words.window_starts(width)
         self._minima = over_windows(self._phrases, self._per_window, np.minimum)[self.starts]
         # Minima are small numbers, and would crowd into the first shards of a table.
@@ -131,192 +142,168 @@ class _Anchoring:
         chosen = self._phrases == over_windows(padded, self._per_window, np.maximum)
         return mix(self._phrases[chosen])
 
-    def segments(self) -> tuple[np.ndarray, np.ndarray]:
-        """The index of each segment's first window, and its number of windows."""
-        firsts = np.union1d(runs(self.anchors)[0], runs(self._owners[self.starts])[0])
-        depths = ranges(np.zeros_like(firsts), np.diff(firsts, append=len(self.starts)))
-        return runs(np.cumsum(depths % _SEGMENT_WINDOWS == 0))
-
-
-def _recurring_anchors(texts: DataFrame, width: int) -> HashTable:
-    size = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
-    shards = shard_count(texts.sparkSession, size / min(width, _BYTES_PER_ANCHOR))
-
-    def count_block(block: pa.RecordBatch) -> Iterator[Columns]:
-        chosen = _Anchoring(split_words(block["text"].to_pylist()), width).occurrences()
-        yield deal(sum_by_key(make_records(_ANCHOR, key=chosen, count=1), "count"), shards)
-
-    def keep_recurring(summed: np.ndarray) -> Columns:
-        return {"records": summed[summed["count"] > 1].tobytes()}
-
-    dealt = map_blocks(texts, count_block, SHARD_SCHEMA)
-    return HashTable((sum_shards(dealt, _ANCHOR, ["count"], keep_recurring),), _ANCHOR, shards)
-
-
-def _suspect_segments(rows: DataFrame, recurring: HashTable, width: int) -> list[DataFrame]:
-    """Each segment with a recurring `anchor`: its `row_key`, `start` and single-spaced `words`."""
-
-    def ask(block: pa.RecordBatch) -> tuple[np.ndarray, Finish]:
+    def segments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each segment's anchor, its first word and its last word."""
+        breaks = np.zeros(len(self.starts), bool)
+        breaks[runs(self._words.owners[self.starts])[0]] = True
+        breaks[runs(self.anchors)[0]] = True
+        firsts = np.flatnonzero(breaks)
+        pieces = -(-np.diff(firsts, append=len(breaks)) // _SEGMENT_WINDOWS)
+        firsts = firsts.repeat(pieces) + _SEGMENT_WINDOWS * ranges(np.zeros_like(pieces), pieces)
+        first, n_windows = self.starts[firsts], np.diff(firsts, append=len(breaks))
+        return self.anchors[firsts], first, first + n_windows + self._width - 2
+
+
+def _suspect_segments(rows: DataFrame, width: int) -> tuple[DataFrame, int, int]:
+    """The stored segments whose anchor recurs, their bytes, and those of the `crowded` ones."""
+    size = rows.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
+    pool = BlockPool.of(rows, shard_count(rows.sparkSession, size / min(width, _BYTES_PER_ANCHOR)))
+    most = _TILE_BYTES // 4
+
+    def offer(block: pa.RecordBatch) -> Iterator[Offer]:
         words = split_words(block["text"].to_pylist())
         anchoring = _Anchoring(words, width)
-        firsts, n_windows = anchoring.segments()
-
-        def finish(found: np.ndarray) -> Iterator[Columns]:
-            suspect = found["count"] > 0
-            first = anchoring.starts[firsts[suspect]]
-            last, owners = first + n_windows[suspect] + width - 2, words.owners[first]
-            extents = zip(words.starts[first].tolist(), words.ends[last].tolist())
-            yield {
-                "row_key": block["row_key"].take(owners),
-                "start": first - words.bounds[owners],
-                "anchor": anchoring.anchors[firsts[suspect]].view(np.int64),
-                "words": [b" ".join(words.data[start:end].split()) for start, end in extents],
-            }
-
-        return anchoring.anchors[firsts], finish
+        anchors, first, last = anchoring.segments()
+        keys, numbers = number_hashes(anchors)
+        _, counts = runs(np.sort(anchoring.occurrences()))
+        sizes = np.bincount(numbers, words.ends[last] - words.starts[first])
+        yield Offer(keys, {"count": np.minimum(counts, 2), "bytes": sizes}, asking=True)
 
-    schema = "row_key binary, start long, anchor long, words binary"
-    return recurring.consult(rows, ask, ["count"], schema)
+    def tally(_: np.ndarray, sums: np.ndarray) -> list[int]:
+        sizes = sums["bytes"][sums["count"] > 1]
+        return [int(sizes.sum()), int(sizes[sizes > most].sum())]
 
-
-def _confirm_passages(segments: DataFrame, width: int) -> DataFrame:
-    """Stored passages (`anchor`, `words`) whose occurrences cover exactly the recurring windows.
-
-    A segment that occurs twice is such a passage as it stands. One that occurs once may still share
-    some of its windows with other segments of its anchor.
-    """
-    distinct = store(
-        segments.groupBy("anchor", "words")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("segment", F.monotonically_increasing_id())
-    )
-    unsettled = distinct.where(F.col("copies") == 1).select("anchor").distinct()
-    windows = _windows(join_aggregate(distinct, unsettled, ["anchor"]), width)
-
-    def excerpt(block: pa.RecordBatch) -> Iterator[Columns]:
-        runs_of_windows = zip(*(block[name].to_pylist() for name in ("words", "first", "last")))
+    def select(block: pa.RecordBatch, sums: np.ndarray) -> Iterator[Columns]:
+        words = split_words(block["text"].to_pylist())
+        anchors, first, last = _Anchoring(words, width).segments()
+        found = sums.take(number_hashes(anchors)[1])
+        suspect = found["count"] > 1
+        first, last = first[suspect], last[suspect]
+        owners = words.owners[first]
         yield {
-            "anchor": block["anchor"],
-            "words": [b" ".join(text.split()[i : j + width]) for text, i, j in runs_of_windows],
+            "row_key": block["row_key"].take(owners),
+            "start": first - words.bounds[owners],
+            "anchor": anchors[suspect].view(np.int64),
+            "crowded": found["bytes"][suspect] > most,
+            "words": _excerpts(words, first, last),
         }
 
-    witnessed = _chain_recurring(windows).join(distinct.drop("copies"), "segment")
-    partial = map_blocks(witnessed, excerpt, "anchor long, words binary")
-    whole = distinct.where(F.col("copies") > 1).select("anchor", "words")
-    passages = store(whole.union(partial), measure=True)
-    discard(distinct)
-    return passages
+    counted = pool.add_up(offer, _ANCHOR, tally=tally)
+    totals = counted.rows.agg(*(F.zeroifnull(F.sum(F.col("tally")[at])) for at in (0, 1))).first()
+    return pool.finish(select, [counted], _SEGMENT_SCHEMA), *totals
+
 
+def _excerpts(words: Words, first: np.ndarray, last: np.ndarray) -> list[bytes]:
+    extents = zip(words.starts[first].tolist(), words.ends[last].tolist())
+    return [words.data[start:end] for start, end in extents]
 
-def _windows(distinct: DataFrame, width: int) -> DataFrame:
-    """Each window of each segment. Its `place` combines the segment and its offset in that."""
 
-    def list_windows(block: pa.RecordBatch) -> Iterator[Columns]:
+def _confirm_crowded(segments: DataFrame, size: int, width: int) -> DataFrame:
+    """Segments cut down to their runs of recurring windows, which are counted by hash."""
+    pool = BlockPool.of(segments, shard_count(segments.sparkSession, size / _BYTES_PER_WINDOW))
+
+    def windows(block: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         words = split_words(block["words"].to_pylist())
         starts = words.window_starts(width)
-        owners = words.owners[starts]
-        offsets = starts - words.bounds[owners]
+        return words, starts, *number_hashes(window_hashes(words.hashes, width)[starts])
+
+    def offer(block: pa.RecordBatch) -> Iterator[Offer]:
+        *_, keys, numbers = windows(block)
+        yield Offer(keys, {"count": np.minimum(np.bincount(numbers), 2)}, asking=True)
+
+    def trim(block: pa.RecordBatch, sums: np.ndarray) -> Iterator[Columns]:
+        words, starts, _, numbers = windows(block)
+        recurring = starts[sums["count"][numbers] > 1]
+        heads, n_windows = runs(recurring + words.owners[recurring] - np.arange(len(recurring)))
+        first = recurring[heads]
+        owners = words.owners[first]
         yield {
-            "anchor": block["anchor"].take(owners),
-            "hash": window_hashes(words.hashes, width)[starts].view(np.int64),
-            "single": pc.equal(block["copies"], 1).take(owners),
-            "place": block["segment"].to_numpy()[owners] * _SEGMENT_WINDOWS + offsets,
+            **{name: block[name].take(owners) for name in ("row_key", "anchor", "crowded")},
+            "start": block["start"].to_numpy()[owners] + first - words.bounds[owners],
+            "words": _excerpts(words, first, first + n_windows + width - 2),
         }
 
-    return map_blocks(distinct, list_windows, "anchor long, hash long, single boolean, place long")
+    return pool.finish(trim, [pool.add_up(offer, _WINDOW)], _SEGMENT_SCHEMA)
 
 
-def _chain_recurring(windows: DataFrame) -> DataFrame:
-    """Runs of recurring windows, from `first` to `last` in a witness `segment`.
+def _search(segments: pa.Table, width: int) -> pa.Table:
+    """Compile a shard's passages into an automaton over words, and run its segments through it.
 
-    A window continues a run if its places are exactly those after the places of the window before.
-    A run therefore occurs whole wherever any of its windows does. Windows are compared by 128
-    bits, their anchor and their hash, and sets of places by the XOR of their hashes.
+    Equal segments are read once and share what is found.
     """
-    in_order = Window.partitionBy("segment").orderBy("offset")
-    return (
-        windows.groupBy("anchor", "hash")
-        .agg(
-            ((F.count("*") > 1) & F.bool_or("single")).alias("wanted"),
-            F.min("place").alias("witness"),
-            F.bit_xor(F.xxhash64("place")).alias("places"),
-            F.bit_xor(F.xxhash64(F.col("place") + 1)).alias("next_places"),
-        )
-        .where("wanted")
-        .withColumn("segment", F.expr(f"witness div {_SEGMENT_WINDOWS}"))
-        .withColumn("offset", F.col("witness") % _SEGMENT_WINDOWS)
-        .withColumn("breaks", F.lag("next_places").over(in_order) != F.col("places"))
-        .withColumn("run", F.count_if("breaks").over(in_order))
-        .groupBy("segment", "run")
-        .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    distinct = segments["words"].combine_chunks().dictionary_encode()
+    numbers, words = distinct.indices.to_numpy(), split_words(distinct.dictionary.to_pylist())
+    whole = np.bincount(numbers) > 1
+    whole[numbers[segments["crowded"].to_numpy()]] = True
+    codes = _word_codes(words)
+    stream = codes.tobytes().decode("utf-32-le", "surrogatepass")
+
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for start, end in _confirm_passages(words, codes, whole, width):
+        automaton.add_word(stream[start:end])
+    automaton.make_automaton()
+    matches = automaton.iter(stream) if len(automaton) else ()
+    last, lengths = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+    owners, starts, ends = _covered(words, last + 1 - lengths, last)
+
+    n_spans = np.bincount(owners, minlength=len(whole))
+    spans = ranges(bounds_of(n_spans)[numbers], n_spans[numbers])
+    rows = np.arange(len(numbers)).repeat(n_spans[numbers])
+    offsets, keys = segments["start"].to_numpy()[rows], segments["row_key"].take(rows)
+    return pa.table(
+        {"row_key": keys, "start": offsets + starts[spans], "end": offsets + ends[spans]}
     )
 
 
-def _stream(segments: DataFrame, segment_bytes: int, passages: DataFrame) -> DataFrame:
-    """Bring each segment to the passages of its anchor's shard, and search it there.
+def _word_codes(words: Words) -> np.ndarray:
+    """A character for each word. A shard has fewer distinct words than Unicode has code points."""
+    edges = np.stack([words.starts, words.ends], axis=1).ravel()
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(words.data)]
+    words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    coded = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()
+    return coded.indices.to_numpy().astype("<u4") + 1
 
-    A crowded shard is split into a grid: its passages into `parts` and its segments into `lanes`.
-    A tile is no larger than a reducer's fair share, down to the size of one automaton.
-    """
-    reducers = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile_bytes = min(max(segment_bytes // reducers, _AUTOMATON_BYTES), _TILE_BYTES)
-    shard = F.pmod("anchor", max(size_in_bytes(passages) // _AUTOMATON_BYTES, reducers))
-    segments, passages = segments.withColumn("shard", shard), passages.withColumn("shard", shard)
 
-    def tiles_needed(side: str) -> Column:
-        return F.ceil(F.sum(side) / tile_bytes).alias(side)
+def _confirm_passages(
+    words: Words, codes: np.ndarray, whole: np.ndarray, width: int
+) -> Iterator[tuple[int, int]]:
+    """Ranges of words whose occurrences cover exactly the recurring windows of distinct segments.
 
-    loads = segments.select("shard", F.length("words").alias("lanes")).unionByName(
-        passages.select("shard", F.length("words").alias("parts")), allowMissingColumns=True
-    )
-    grids = loads.groupBy("shard").agg(tiles_needed("lanes"), tiles_needed("parts"))
-    crowded = store(grids.where((F.col("lanes") > 1) | (F.col("parts") > 1)), measure=True)
-
-    def place(rows: DataFrame, one: str, every: str) -> DataFrame:
-        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return (
-            join_lookup(rows, crowded, ["shard"], "left")
-            .fillna(1, ["lanes", "parts"])
-            .withColumn(one, F.pmod(draw, F.col(one)))
-            .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-        )
-
-    tile = ("shard", "lanes", "parts")
-    return (
-        place(segments, "lanes", "parts")
-        .groupBy(*tile)
-        .cogroup(place(passages, "parts", "lanes").groupBy(*tile))
-        .applyInArrow(_search_tile, "row_key binary, start long, end long")
+    A segment that recurs `whole` is such a passage as it stands. Any other may still share some of
+    its windows. A window continues a passage if its places are exactly those after the places of
+    the window before, so a passage occurs whole wherever any of its windows does. Sets of places
+    are compared by the XOR of their hashes.
+    """
+    yield from zip(words.bounds[:-1][whole].tolist(), words.bounds[1:][whole].tolist())
+
+    starts = words.window_starts(width)
+    hashes = window_hashes(mix(codes * GOLDEN), width)[starts]
+    order = hash_order(hashes)
+    places, (heads, counts) = starts[order], runs(hashes[order])
+    settled = np.logical_and.reduceat(whole[words.owners[places]], heads)
+    wanted = np.flatnonzero((counts > 1) & ~settled)
+    wanted = wanted[np.argsort(places[heads[wanted]])]
+    own, following = (
+        np.bitwise_xor.reduceat(mix((places + step).view(np.uint64) * GOLDEN), heads)[wanted]
+        for step in (1, 2)
     )
-
-
-def _search_tile(segments: pa.Table, passages: pa.Table) -> pa.Table:
-    """Compile the passages into an automaton over words, and run the segments through it."""
-    patterns = pc.split_pattern(passages["words"].combine_chunks(), b" ")
-    texts = pc.split_pattern(segments["words"].combine_chunks(), b" ")
-    alphabet = patterns.flatten().dictionary_encode()
-    bounds = bounds_of(texts.value_lengths().to_numpy())
-
-    found = np.empty((0, 2), np.int64)
-    if len(patterns) and len(texts):
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        spelled, cuts = _spell(alphabet.indices), bounds_of(patterns.value_lengths().to_numpy())
-        for start, end in zip(cuts.tolist(), cuts[1:].tolist()):
-            automaton.add_word(spelled[start:end])
-        automaton.make_automaton()
-        stream = _spell(pc.index_in(texts.flatten(), alphabet.dictionary))
-        found = np.fromiter(automaton.iter(stream), np.dtype((np.int64, 2)))
-
-    last, lengths = found.T
-    owners = np.searchsorted(bounds, last, "right") - 1
-    offsets = last + 1 - lengths - bounds[owners]
-    starts = segments["start"].to_numpy()[owners] + offsets
-    keys = segments["row_key"].take(owners)
-    matches = pa.table({"row_key": keys, "start": starts, "end": starts + lengths})
-    return matches.filter(offsets >= 0)
-
-
-def _spell(word_numbers: pa.Array) -> str:
-    """A character for each word. A tile has fewer distinct words than Unicode has code points."""
-    codes = word_numbers.fill_null(-1).to_numpy() + _OTHER_WORD + 1
-    return codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    breaks = np.ones(len(wanted), bool)
+    witnesses = places[heads[wanted]]
+    breaks[1:] = own[1:] != following[:-1]
+    # With windows of one word, the next place may already lie in another segment.
+    breaks |= np.logical_or.reduceat(places == words.bounds[words.owners[places]], heads)[wanted]
+    firsts, n_windows = runs(np.cumsum(breaks))
+    yield from zip(witnesses[firsts].tolist(), (witnesses[firsts] + n_windows + width - 1).tolist())
+
+
+def _covered(
+    words: Words, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Matches in the order of their `last` word, merged: each span's text, start and end in it."""
+    within_one_text = words.owners[first] == words.owners[last]
+    first, last = first[within_one_text], last[within_one_text]
+    earliest = np.minimum.accumulate(first[::-1])[::-1]
+    heads, sizes = runs(np.cumsum(earliest > np.append(-1, last)[:-1]))
+    owners = words.owners[last[heads]]
+    base = words.bounds[owners]
+    return owners, earliest[heads] - base, last[heads + sizes - 1] + 1 - base

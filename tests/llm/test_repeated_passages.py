@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from hourloom.llm import repeated_passages
-from hourloom.llm.repeated_passages import remove_repeated_passages
+from hourloom.llm.repeated_passages import locate_repeats, remove_repeated_passages
 from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, with_clashing_columns, words_of
 
 
@@ -47,6 +47,21 @@ def test_chance_repeats_are_found_in_crowded_shards(spark, monkeypatch, width, v
     assert_removal_matches(spark, [*rows, *ODD_ROWS], width)
 
 
+def test_near_copies_do_not_multiply_the_located_spans(spark):
+    words = prose(0, 200).split()
+    rows = [(at, " ".join([*words[:at], f"edit{at}", *words[at + 1 :]])) for at in range(200)]
+    windows = len(rows) * (len(words) - 34)
+    assert locate_repeats(documents(spark, rows)).count() < windows / 5
+    assert_removal_matches(spark, rows, 35)
+
+
+def test_a_phrase_that_is_too_common_for_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_TILE_BYTES", 2000)
+    common = prose(0, 33)
+    rows = [(i, f"{prose(1 + i % 70, 30, 9)} {common} {prose(100 + i, 30, 9)}") for i in range(90)]
+    assert_removal_matches(spark, [*rows, (90, "x " * 5000), *ODD_ROWS], 35)
+
+
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, " A\nb\t1 2  3 c\n\nd 1 2 3\n"), (2, "1 2 3"), (3, " left\talone \n"), (4, None)]
     result = remove_repeated_passages(documents(spark, rows), width=3)
