@@ -3,7 +3,7 @@
 Bytes suit a model that judges the corpus it was counted on: it cannot memorise a document, so
 copies look no better than originals, and it needs no word boundaries in any language. An n-gram
 is packed into one integer behind a leading 1, so its history is `gram >> 8`, and no history has
-more than 256 continuations.
+more than 256 continuations. It sees spelling only; `word_perplexity` models the order of words.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -60,7 +60,7 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4) -> KneserNeyModel:
     adjusted = store(_adjusted_counts(_count(docs, order), order))
     tally = adjusted.groupBy("n", F.least("count", F.lit(5)).alias("times")).count().collect()
     discounts = [
-        _discounts({times: grams for n, times, grams in tally if n == level})
+        estimate_discounts({times: grams for n, times, grams in tally if n == level})
         for level in range(1, order + 1)
     ]
     shards = shard_count(docs.sparkSession, sum(grams for *_, grams in tally))
@@ -141,7 +141,7 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
     return grouped.select("n", "gram", count.otherwise(F.col("contexts")).alias("count"))
 
 
-def _discounts(n: Mapping[int, int]) -> list[float]:
+def estimate_discounts(n: Mapping[int, int]) -> list[float]:
     """What counts of 1, 2 and more give up; half their size where the estimate is out of range."""
     if all(n.get(count) for count in (1, 2, 3, 4)):
         scale = n[1] / (n[1] + 2 * n[2])

@@ -104,7 +104,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the basic rules and its language's perplexity band."""
     judged = apply_quality_rules(_documents(spark, data_dir))
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "perplexity", "lower", "upper")
+    reasons = "perplexity", "lower", "upper", "word_perplexity", "word_upper"
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", *reasons)
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
