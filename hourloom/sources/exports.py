@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from hourloom.functions.dates import date_in_format
 from hourloom.functions.text import count_present, strip
 from hourloom.operators.changes import newest_per_key
-from hourloom.operators.joins import join_lookup
+from hourloom.operators.joins import broadcast_if_small, join_lookup
 from hourloom.schema import REPORT_COLUMNS, ROSTER_COLUMNS
+from hourloom.sources.scratch import materialize
 
 DayOfHeader = Callable[[Column], Column]
 
@@ -36,11 +37,26 @@ def current_exports(exports: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 
 def sheet_headers(rows: DataFrame, key: str = "export_id") -> DataFrame:
-    """Per sheet: its first row as `header`, that row's `header_no`, and its `data_rows` count."""
-    return rows.groupBy(key).agg(
-        F.min_by("cells", "row_no").alias("header"),
-        F.min("row_no").alias("header_no"),
-        (F.count("*") - 1).alias("data_rows"),
+    """Per sheet: its first row as `header`, that row's `header_no`, and its `data_rows` count.
+
+    To aggregate arrays, Spark sorts all that a task has read. The first rows are therefore found
+    by their numbers alone, and only their cells reach that sort.
+    """
+    extents = rows.groupBy(key).agg(
+        F.min("row_no").alias("header_no"), (F.count("*") - 1).alias("data_rows")
+    )
+    extents = materialize(extents)
+    places = broadcast_if_small(extents.select(F.xxhash64(key, "header_no").alias("place")))
+    firsts = rows.select(key, "row_no", "cells").join(
+        places, F.xxhash64(key, "row_no") == F.col("place"), "left_semi"
+    )
+    return (
+        firsts.unionByName(extents, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            F.min_by("cells", "row_no").alias("header"),
+            *(F.max(name).alias(name) for name in ("header_no", "data_rows")),
+        )
     )
 
 
