@@ -23,11 +23,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task that writes a couple of years' months needs no sort of all its rows by month first.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
 # Results do not depend on any of these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # A task that writes a couple of years' months needs no sort by month first.
-    "spark.sql.maxConcurrentOutputFileWriters": "24",
+    **WRITE_SETTINGS,
     **STATE_SETTINGS,
 }
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from hourloom.session import WRITE_SETTINGS, set_defaults
 from hourloom.sources.partitioned import read_or_empty
 
 
@@ -24,6 +25,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, in place of whatever an interrupted attempt at it left behind."""
+        set_defaults(rows.sparkSession, WRITE_SETTINGS)
         batch = rows.selectExpr(*self.schema.names, f"{batch_id}L AS batch_id")
         # Otherwise every task would leave a small file in every partition.
         batch = batch.hint("rebalance", *self.partition_columns)

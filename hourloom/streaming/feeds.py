@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from hourloom.session import STATE_SETTINGS, set_defaults
+from hourloom.session import STATE_SETTINGS, WRITE_SETTINGS, set_defaults
 from hourloom.sources.files import Location
 from hourloom.sources.scratch import scratch_folder
 
@@ -33,6 +33,7 @@ def replay(
     from its checkpoint for the next.
     """
     spark = feeds[0][0].sparkSession
+    set_defaults(spark, WRITE_SETTINGS)
     folder = scratch_folder(spark, "replay")
     homes = [f"{folder}/feed-{index}" for index in range(len(feeds))]
     streams = []
