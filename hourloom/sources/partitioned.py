@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from hourloom.functions.text import quoted
 from hourloom.operators.changes import newest_per_key
 from hourloom.operators.joins import broadcast_if_small
+from hourloom.session import WRITE_SETTINGS, overridden, set_defaults
 from hourloom.sources.files import Location
 
 # The folder name that Spark gives to a null partition value.
@@ -20,6 +21,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _PARTITIONS_AT_ONCE = 8
 
+_ROWS_PER_REDUCER = 2**20
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table in the column order of `schema`. One that was never written has no rows."""
@@ -109,7 +112,10 @@ class PartitionedTable:
             untouched = stored.join(given, list(keys), "left_anti")
             return untouched.unionByName(newest_per_key(rivals, keys, order))
 
-        self.rewrite(self.partitions_of(rows), merged)
+        self.recover()
+        partitions = self.partitions_of(rows)
+        with overridden(self.spark, self._reducers_for(self.read(partitions).count())):
+            self.rewrite(partitions, merged)
 
     def recover(self) -> None:
         """Move the saved change into the table, unless that was done to the end already."""
@@ -124,6 +130,16 @@ class PartitionedTable:
                     list(pool.map(step, intent["partitions"]))
                 self._at(f"_journal/{marker}").write_text(intent["id"])
 
+    def _reducers_for(self, n_rows: int) -> dict[str, str]:
+        """Settings that size a join's tasks by rows, which take far more to sort than to send."""
+        if n_rows <= _ROWS_PER_REDUCER:
+            return {}
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return {
+            "spark.sql.shuffle.partitions": str(max(n_rows // _ROWS_PER_REDUCER, configured)),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+
     def _clear(self, partition: str) -> None:
         folder = self._at(f"{self.partition_column}={partition}")
         if folder.exists():
@@ -150,6 +166,7 @@ class PartitionedTable:
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def _save(self, rows: DataFrame, folder: str) -> None:
+        set_defaults(rows.sparkSession, WRITE_SETTINGS)
         columns = rows.selectExpr(*map(quoted, self.schema.names))
         writer = columns.write.partitionBy(self.partition_column)
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
