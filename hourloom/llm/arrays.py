@@ -50,11 +50,22 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     A plain sort is much faster, so positions ride along in the low bits first. That leaves next
     to nothing for the second sort to do.
     """
-    bits = len(hashes).bit_length()
-    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    return _sort_hashes(hashes)[0]
+
+
+def _sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `hash_order`, and the hashes in that order."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
-    order = (tagged & np.uint64(2**bits - 1)).view(np.int64)
-    return order[np.argsort(hashes[order], kind="stable")]
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return order, ordered
+    again = np.argsort(ordered, kind="stable")
+    return order.take(again), ordered.take(again)
 
 
 def distinct_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -65,8 +76,7 @@ def distinct_hashes(hashes: np.ndarray) -> np.ndarray:
 
 def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in ascending order, and which of them each input is."""
-    order = hash_order(hashes)
-    ordered = hashes[order]
+    order, ordered = _sort_hashes(hashes)
     starts, lengths = runs(ordered)
     numbers = np.empty(len(hashes), np.int32)
     numbers[order] = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
@@ -92,3 +102,35 @@ def over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarra
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of each `width` consecutive hashes."""
     return over_windows(hashes, width, lambda left, right: mix(left * GOLDEN + right))
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts in 32 bits, if that leaves room to add up eight of them."""
+    return counts.astype(np.int32) if counts.max(initial=0) < 2**28 else counts
+
+
+def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Integers from zero up as seven bits a byte (LEB128), and the bounds of each one's bytes."""
+    lengths = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        lengths += values >= 2**bits
+    bounds = bounds_of(lengths)
+    data, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    while len(at):
+        data[at] = values.astype(np.uint8)
+        more = np.flatnonzero(values > 127)
+        data[at[more]] |= 128
+        at, values = at[more] + 1, values[more] >> 7
+    return data, bounds
+
+
+def from_varints(data: np.ndarray) -> np.ndarray:
+    """The integers in the bytes of `to_varints`."""
+    ends = np.flatnonzero(data < 128)
+    values = data[ends].astype(np.int64)
+    longer, back = np.flatnonzero(data[ends - 1] > 127), 1
+    while len(longer):
+        at = ends[longer] - back
+        values[longer] = values[longer] << 7 | data[at] & 127
+        longer, back = longer[data[at - 1] > 127], back + 1
+    return values

@@ -19,9 +19,9 @@ from hourloom.llm.kneser_ney import (
     fit_kneser_ney,
     perplexity_question,
 )
-from hourloom.llm.tasks import Columns, extended_schema, store, text_bytes
+from hourloom.llm.tasks import Columns, extended_schema, row_key, store, text_bytes
 from hourloom.llm.text_statistics import text_statistics
-from hourloom.llm.word_perplexity import with_word_perplexity
+from hourloom.llm.word_perplexity import word_perplexities
 from hourloom.operators.joins import join_lookup
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -48,8 +48,12 @@ def apply_quality_rules(
     A kept row also has a `word_perplexity` of at most its language's `word_upper`. The word model
     is always that of `docs`. It sets no lower limit, which would reject good texts with copies.
     """
-    scored = with_word_perplexity(docs.select("doc_id", "text", "lang"))
-    measured = measure_documents(scored, model or fit_kneser_ney(docs), keep=["word_perplexity"])
+    scores = store(word_perplexities(docs), measure=True)
+    keyed = docs.select("doc_id", "text", "lang", row_key())
+    measured = measure_documents(keyed, model or fit_kneser_ney(docs), keep=["row_key"])
+    # The scores join the measures and not the documents, so that no text is shuffled.
+    scored = join_lookup(measured, scores, ["row_key"], "left")
+    measured = store(scored.select("doc_id", "lang", "word_perplexity", *COUNTS, "perplexity"))
     measured = measured.withColumn(
         "base_failed",
         (F.col("n_words") < min_words)

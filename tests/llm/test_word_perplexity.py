@@ -1,12 +1,21 @@
 """The word model against a dictionary model that is counted anew without each token."""
 
 import math
+import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
+import numpy as np
+
+from hourloom.llm import word_perplexity
+from hourloom.llm.arrays import from_varints, hash_order, to_varints
 from hourloom.llm.kneser_ney import estimate_discounts
 from hourloom.llm.quality_rules import apply_quality_rules
 from hourloom.llm.word_perplexity import with_word_perplexity
+from hourloom.sources import scratch
 from tests.llm.corpus import ODD_ROWS, approximately, documents, prose, rows_of, words_of
 
 
@@ -51,3 +60,46 @@ def test_usual_words_in_an_unusual_order_are_rejected(spark):
     rows = [(i, " ".join(text), "plain") for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert rows_of(apply_quality_rules(docs).where("NOT kept").select("doc_id")) == [(40,)]
+
+
+def file_sizes(folders):
+    sizes = {}
+    for parent, _, names in (found for folder in folders for found in os.walk(folder)):
+        for name in names:
+            with suppress(FileNotFoundError):
+                sizes[parent, name] = os.path.getsize(os.path.join(parent, name))
+    return sizes
+
+
+def test_waves_need_little_disk_and_change_no_score(spark, monkeypatch, tmp_path):
+    rows = [(i, prose(i, 1000, 100_000)) for i in range(1000)] + ODD_ROWS
+    docs = documents(spark, rows).repartition(8)
+
+    def scores():
+        return rows_of(with_word_perplexity(docs).select("doc_id", "word_perplexity"))
+
+    at_once = scores()
+    monkeypatch.setattr(word_perplexity, "_BYTES_PER_WAVE", 2**19, raising=False)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    shuffles = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [tmp_path, *shuffles.localDirsString()]
+    before, peak = file_sizes(folders), 0
+    with ThreadPoolExecutor(1) as thread:
+        in_waves = thread.submit(scores)
+        while not in_waves.done():
+            sizes = file_sizes(folders)
+            peak = max(peak, sum(sizes[file] for file in sizes.keys() - before.keys()))
+            time.sleep(0.1)
+    assert 0 < peak < 1.25 * sum(len(text or "") for _, text in rows)
+    assert in_waves.result() == approximately(at_once, rel=1e-12)
+
+
+def test_counts_of_any_size_survive_packing():
+    counts = np.array([0, *(2**bits + step for bits in range(63) for step in (-1, 0, 1))])
+    for given in (counts, counts[::-1], counts[:0]):
+        assert from_varints(to_varints(given)[0]).tolist() == given.tolist()
+
+
+def test_keys_that_differ_only_in_their_low_bits_are_sorted():
+    keys = np.array([2**63 + 1, 3, 2**63, 1, 3, 0, 2**63 + 1], np.uint64)
+    assert hash_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
