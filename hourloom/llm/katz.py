@@ -28,6 +28,7 @@ from hourloom.llm.hash_tables import (
     Finish,
     HashTable,
     Offer,
+    block_buckets,
     deal,
     gather,
     make_records,
@@ -229,7 +230,9 @@ def score_corpus(
     """
     require(min(order, max_discounted) >= 1, "Orders and counts start at 1")
     texts = docs.select("doc_id", text_bytes(), is_training.eqNullSafe(True).alias("training"))
-    pool = BlockPool.of(texts, shard_count(docs.sparkSession, _expected_tokens(texts)))
+    spark, expected_tokens = docs.sparkSession, _expected_tokens(texts)
+    buckets = block_buckets(spark, expected_tokens * _BYTES_PER_TOKEN)
+    pool = BlockPool.of(texts, shard_count(spark, expected_tokens), buckets)
 
     tally = partial(_tally, max_discounted=max_discounted)
     counts = [

@@ -1,6 +1,7 @@
 """Katz backoff against a dictionary model, and its exact normalisation."""
 
 import math
+import random
 from collections import Counter
 from functools import cache
 
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.plan_metrics import stages_of
 
 START, END = " start", " end"
 
@@ -112,6 +114,22 @@ def test_corpus_scores_match_a_dictionary_model(spark, order):
     assert scores.first().train_tokens == sum(len(tokens_of(text)) - 1 for _, text in training)
 
 
+def shuffled_bytes_of_correct_scores(spark, rows):
+    docs, scores = documents(spark, rows), []
+    stages = stages_of(spark, lambda: scores.append(score_corpus(docs, F.col("doc_id") % 5 != 0)))
+    training = [(i, text) for i, text in rows if i is not None and i % 5]
+    expected = rows_of(plain_scores(training, rows, order=3, min_count=1))
+    assert rows_of(scores[0].drop("train_tokens")) == approximately(expected, rel=1e-9)
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def test_scoring_a_corpus_shuffles_none_of_its_texts(spark):
+    # These made-up words are so long that the texts far outweigh their n-grams.
+    draw, word_bytes = random.Random(0), 50_000
+    rows = [(i, f"{prose(i, 20, 30)} {draw.randbytes(word_bytes).hex()}") for i in range(30)]
+    assert shuffled_bytes_of_correct_scores(spark, rows + ODD_ROWS) < len(rows) * word_bytes / 5
+
+
 def test_a_corpus_without_training_rows(spark):
     assert score_corpus(documents(spark, []), F.lit(True)).isEmpty()
     scores = score_corpus(documents(spark, [(1, "two words"), (2, None)]), F.lit(False))
