@@ -17,6 +17,7 @@ from hourloom.llm.quality_rules import apply_quality_rules
 from hourloom.llm.word_perplexity import with_word_perplexity
 from hourloom.sources import scratch
 from tests.llm.corpus import ODD_ROWS, approximately, documents, prose, rows_of, words_of
+from tests.plan_metrics import stages_of
 
 
 def trigrams_of(text):
@@ -94,6 +95,26 @@ def test_waves_need_little_disk_and_change_no_score(spark, monkeypatch, tmp_path
     assert in_waves.result() == approximately(at_once, rel=1e-12)
 
 
+def test_texts_are_not_shuffled_and_waves_may_be_empty(spark, monkeypatch):
+    # These made-up texts have so few different words that they far outweigh their n-grams.
+    n_texts, n_words = 20, 50_000
+    docs = documents(spark, [(i, prose(i, n_words, 8)) for i in range(n_texts)] + ODD_ROWS)
+    found = []
+
+    def score():
+        found.append(rows_of(with_word_perplexity(docs).select("doc_id", "word_perplexity")))
+
+    shuffled = sum(stage.shuffleWriteBytes() for stage in stages_of(spark, score))
+    assert shuffled < n_texts * n_words / 5
+    monkeypatch.setattr(word_perplexity, "_BYTES_PER_WAVE", n_texts * n_words)
+    score()
+    assert found[1] == found[0] and len(found[0]) == n_texts + len(ODD_ROWS)
+
+
+def test_an_empty_corpus_has_no_perplexities(spark):
+    assert with_word_perplexity(documents(spark, [])).isEmpty()
+
+
 def test_counts_of_any_size_survive_packing():
     counts = np.array([0, *(2**bits + step for bits in range(63) for step in (-1, 0, 1))])
     for given in (counts, counts[::-1], counts[:0]):
