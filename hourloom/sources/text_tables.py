Compare CSV headers without reading the rows (report_csv_round_trip)

Symptom: Loading a folder of CSV files parsed every file twice.
Evidence: On 2,400,000 records the query read 7,200,020 rows, of which 2,400,009 served only to compare the headers of nine files.
Fix: One scan stops after the first row of each file, and both finds and compares the headers. Differing headers still fail before any row is returned, and the error now names two files that disagree.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 552 -> 548 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 3.73 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 2416 -> 1970 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 42.31 -> 22.45 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 682 -> 430 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 3.72 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hourloom.errors import ConfigurationError, DataValidationError
 from hourloom.functions.text import quoted
 from hourloom.operators.checks import check_source
+from hourloom.session import overridden
 from hourloom.sources.files import Location
 from hourloom.sources.scratch import materialize
 
@@ -27,6 +28,13 @@ _CSV_DIALECT = {
 # The room that the parser keeps for cells beyond the widest header.
 _STRAY_CELLS = 20_480
 
+# No two files share a task if opening one costs as much as a task may read.
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.files.openCostInBytes": "128m",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 def check_format(format: str) -> str:
     """Reject a format that is not one of `FORMATS`."""
@@ -130,27 +138,35 @@ def _scan_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
 
     Spark's own header handling would rename blank and repeated names, and hide them from checks.
     """
-    header = [name or "" for name in _csv_reader(spark).csv(path).head() or ()]
+    lines = _csv_reader(spark).csv(path)
+    if lines.columns and Location(spark, path).is_folder():
+        names = _check_same_headers(spark, path, len(lines.columns))
+    else:
+        names = lines.head() or ()
+    header = [name or "" for name in names]
     distinct = all(header) and len({name.lower() for name in header}) == len(header)
     schema = _text_schema(header if distinct else _positions(len(header)))
-    if Location(spark, path).is_folder():
-        _check_same_headers(spark, path, header)
     return _csv_reader(spark).csv(path, schema, header=True), header
 
 
-def _check_same_headers(spark: SparkSession, path: str, header: list[str]) -> None:
-    """Fail unless each file starts with `header`, since files are lined up by position."""
-    # One more cell shows a header that goes on where this one ends.
-    expected = F.lit([*(name or None for name in header), None]).cast("array<string>")
-    stray = (
-        _csv_cells(_csv_reader(spark), path, len(header) + 1)
-        .groupBy("file")
-        .agg(F.min_by(F.col("cells") == expected, "row_no").alias("starts_with_header"))
-        .where(~F.col("starts_with_header"))
-        .first()
-    )
-    if stray:
-        raise DataValidationError(f"The files have different headers; see {stray.file}")
+def _check_same_headers(spark: SparkSession, path: str, width: int) -> list[str | None]:
+    """The `width` names that all files must start with, since files are lined up by position.
+
+    Spark applies a limit within each task first, so every file is read only up to its first row.
+    """
+    # One more cell shows a header that goes on where the others end.
+    rows, headers = _csv_cells(_csv_reader(spark), path, width + 1), Observation()
+    # The low 33 bits of `row_no` count the rows of a task.
+    header = F.when(F.col("row_no") % 2**33 == 0, F.struct("cells", "file"))
+    rows = rows.observe(headers, F.min(header).alias("least"), F.max(header).alias("greatest"))
+    with overridden(spark, _ONE_FILE_PER_TASK):
+        rows.limit(1).write.save(format="noop", mode="append")
+    one, other = headers.get["least"], headers.get["greatest"]
+    if one.cells != other.cells:
+        raise DataValidationError(
+            f"The files have different headers; see {one.file} and {other.file}"
+        )
+    return one.cells[:width]
 
 
 def _csv_cells(reader: DataFrameReader, path: str, width: int) -> DataFrame:

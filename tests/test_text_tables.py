@@ -6,9 +6,11 @@ import pytest
 
 from hourloom.errors import ConfigurationError, DataValidationError
 from hourloom.operators.attendance import grid_days
+from hourloom.session import overridden
 from hourloom.sources.attendance_files import ingest_attendance_grids, load_attendance_files
 from hourloom.sources.text_tables import FORMATS, overwrite_table, scan_text_table
 from tests.builders import rows_of, sheet
+from tests.plan_metrics import stages_of
 
 CELLS = [" padded\t", 'say "hi", ok', "back\\slash\\", '\\"', "a\nb\r\nc\r", "\n", "#x"]
 CELLS += ["08", "NaN", "メリ \U0001f600", "x" * 50_000, '""', "a", ""]
@@ -74,6 +76,37 @@ def test_files_with_different_headers_fail(spark, tmp_path, headers):
         scan_text_table(spark, folder, "csv")
 
 
+def test_checking_headers_reads_one_row_of_each_file(spark, tmp_path):
+    files = {f"site{number}": "x,y\n" + "1,2\n" * 1000 for number in range(12)}
+    folder = deliver(tmp_path, **files)
+    stages = stages_of(spark, lambda: scan_text_table(spark, folder, "csv"))
+    # Finding the width takes one row too, and seeing that there are rows at most one of each file.
+    assert sum(stage.inputRecords() for stage in stages) <= 2 * len(files) + 1
+
+
+@pytest.mark.parametrize("stray", ["x,z", "x\n", ",\nx,y\n", "x,y,z\n" + "x,y\n" * 50])
+def test_one_stray_header_is_found_among_many_files(spark, tmp_path, stray):
+    files = {f"site{number}": "x,y\n" + "1,2\n" * number for number in range(40)}
+    folder = deliver(tmp_path, **files, stray=stray)
+    with overridden(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+        with pytest.raises(DataValidationError, match="different headers.*stray.csv"):
+            scan_text_table(spark, folder, "csv")
+        assert spark.conf.get("spark.sql.files.maxPartitionNum") == "1"
+
+
+def test_equal_headers_may_be_written_differently(spark, tmp_path):
+    files = {
+        "empty": "",
+        "blank": "\n\n",
+        "bare": 'x,,"y\nz"',
+        "late": '\n\nx,,"y\nz"\n1,2,3\n1,2,3\n',
+        "quoted": '\ufeff"x","","y\nz"\n,,\nx,,"y\nz"\n',
+    }
+    loaded = scan_text_table(spark, deliver(tmp_path, **files), "csv")
+    assert loaded.columns == ["x", "", "y\nz"]
+    assert rows_of(loaded) == [("", "", ""), *[("1", "2", "3")] * 2, ("x", "", "y\nz")]
+
+
 def test_parquet_files_with_different_columns_are_merged_by_name(spark, tmp_path):
     for day in ("day_1_1_2026", "day_1_2_2026"):
         sheet(spark, [day], ["P"]).write.parquet(str(tmp_path), mode="append")
