@@ -15,6 +15,7 @@ continuations of a history. `score_corpus` gives the same scores without keeping
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from hourloom.llm.hash_tables import (
     Finish,
     HashTable,
     Offer,
+    Sums,
     block_buckets,
     deal,
     gather,
@@ -235,21 +237,21 @@ def score_corpus(
     pool = BlockPool.of(texts, shard_count(spark, expected_tokens), buckets)
 
     tally = partial(_tally, max_discounted=max_discounted)
-    counts = [
-        pool.add_up(partial(_offer_occurrences, n), _OCCURRENCES, tally=tally)
-        for n in range(1, order + 1)
-    ]
+    counts: list[Sums] = []
+    for n in range(1, order + 1):
+        offer = partial(_offer_occurrences, n, max_discounted)
+        counts.append(pool.add_up(offer, _OCCURRENCES, counts[1:], tally))
     tallies = [_sum_tallies(sums.rows, max_discounted) for sums in counts]
     unigrams = _estimate_unigrams(tallies[0])
     discounts = [Discounts.estimate(by_count) for *by_count, _, _ in tallies]
-    masses = [
-        pool.add_up(partial(_offer_continuations, n, discounts), _CONTINUED, counts[n - 2 : n])
-        for n in range(2, order + 1)
-    ]
+    masses = []
+    for n in range(2, order + 1):
+        known = counts[1:n] if n > 2 else counts[:2]
+        masses.append(pool.add_up(partial(_offer_continuations, n, discounts), _CONTINUED, known))
 
     def score(block: pa.RecordBatch, *found: np.ndarray) -> Iterator[Columns]:
         grams = _Grams(block, order)
-        seen = [found[n - 1]["count"].take(grams.distinct(n)[1]) for n in range(1, order + 1)]
+        seen = [level.counts.take(level.numbers) for level in grams.summed(order, found[:order])]
         logs = _pooled_log_probabilities(grams, seen, found[order:], unigrams, discounts)
         sums = _sum_per_text(grams.depths, seen[0], logs, unigrams, smoothing)
         yield {"doc_id": block["doc_id"], **sums}
@@ -258,6 +260,19 @@ def score_corpus(
     return scores.withColumn("train_tokens", F.lit(unigrams.n_tokens).cast("long"))
 
 
+class _Level(NamedTuple):
+    """A block's distinct n-grams of one length, and in `numbers` which ends at each position.
+
+    An n-gram is `shared` if other blocks may add to its count or ask for it.
+    """
+
+    keys: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+    needed: np.ndarray
+    shared: np.ndarray
+
+
 class _Grams:
     """The n-grams of a block, each at the position of its last token."""
 
@@ -271,6 +286,33 @@ class _Grams:
         """The distinct n-grams, and which ends at each position. Key 0 stands for none."""
         return number_hashes(self.keys[n - 1] * (self.depths >= n - 1))
 
+    def own(self, n: int, lower: Sequence[_Level]) -> _Level:
+        """The n-grams as this block alone counts them, given the `summed` levels below.
+
+        An n-gram is shared only if its first and its last n - 1 tokens are. Bigrams are not
+        tested, because few of them have a word that is confined to one block.
+        """
+        keys, numbers = self.distinct(n)
+        counts = np.bincount(numbers[self.training & (self.depths >= n - 1)], minlength=len(keys))
+        needed, shared = np.zeros(len(keys), bool), np.ones(len(keys), bool)
+        needed[numbers[~self.training]] = True
+        if n > 2:
+            # Key 0 is always sent, so that there is an offer to carry the tally of the rest.
+            shared, parts = keys == 0, lower[-1].shared.take(lower[-1].numbers)
+            shared[numbers[parts & np.roll(parts, 1)]] = True
+        return _Level(keys, numbers, counts, needed, shared)
+
+    def summed(self, longest: int, found: Sequence[np.ndarray]) -> list[_Level]:
+        """The levels up to `longest` with all blocks' counts, from the sums `found` for each."""
+        levels: list[_Level] = []
+        for n, sums in enumerate(found, longest - len(found) + 1):
+            keys, numbers, counts, needed, shared = self.own(n, levels)
+            asked, total = np.flatnonzero(shared), sums["count"]
+            shared[asked] = (total > counts[asked]) | (sums["needed"] & (total > 0))
+            counts[asked], needed[asked] = total, sums["needed"]
+            levels.append(_Level(keys, numbers, counts, needed, shared))
+        return levels
+
     def backing_off(self, n: int, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """Where an unseen n-gram has a seen history, by the counts of orders n and n - 1."""
         return np.flatnonzero((self.depths >= n - 1) & (counts == 0) & np.roll(lower > 0, 1))
@@ -280,13 +322,15 @@ class _Grams:
         return number_hashes(self.keys[n - 2].take(ends - 1))
 
 
-def _offer_occurrences(n: int, block: pa.RecordBatch) -> Iterator[Offer]:
+def _offer_occurrences(
+    n: int, max_discounted: int, block: pa.RecordBatch, *found: np.ndarray
+) -> Iterator[Offer]:
+    """Only shared n-grams travel. The block knows the counts of the others, and tallies them."""
     grams = _Grams(block, n)
-    keys, numbers = grams.distinct(n)
-    counts = np.bincount(numbers[grams.training & (grams.depths >= n - 1)], minlength=len(keys))
-    needed = np.zeros(len(keys), bool)
-    needed[numbers[~grams.training]] = True
-    yield Offer(keys, {"count": counts, "needed": needed}, asking=True)
+    keys, _, counts, needed, shared = grams.own(n, grams.summed(n - 1, found))
+    values = {"count": counts[shared], "needed": needed[shared]}
+    tally = _tally(keys[~shared], {"count": counts[~shared]}, max_discounted)
+    yield Offer(keys[shared], values, asking=True, tally=tally)
 
 
 def _offer_continuations(
@@ -294,9 +338,10 @@ def _offer_continuations(
 ) -> Iterator[Offer]:
     """Each of the `c` occurrences of an n-gram adds `1 / c` of its masses to its history."""
     grams = _Grams(block, n)
-    keys, numbers = grams.distinct(n - 1)
-    lower, counts = found[0]["count"].take(numbers), found[1]["count"].take(grams.distinct(n)[1])
-    needed = np.roll(found[0]["needed"].take(numbers), 1)
+    below, level = grams.summed(n, found)[-2:]
+    keys, numbers = below.keys, below.numbers
+    lower, counts = below.counts.take(numbers), level.counts.take(level.numbers)
+    needed = np.roll(below.needed.take(numbers), 1)
     ends = np.flatnonzero(grams.training & (counts > 0) & needed)
     histories, seen = numbers.take(ends - 1), counts.take(ends)
     freed = np.bincount(histories, np.take(discounts[n - 1].amounts, seen, mode="clip") / seen)
@@ -384,7 +429,7 @@ def _count(
     return HashTable(tuple(parts), _COUNTED, shards), _sum_tallies(union(parts), max_discounted)
 
 
-def _tally(keys: np.ndarray, summed: np.ndarray, max_discounted: int) -> list[int]:
+def _tally(keys: np.ndarray, summed: np.ndarray | Columns, max_discounted: int) -> list[int]:
     counts = summed["count"][(keys != _START) & (summed["count"] > 0)]
     rare = np.bincount(counts[counts <= max_discounted + 1], minlength=max_discounted + 2)
     return [*rare, len(counts), counts.sum()]

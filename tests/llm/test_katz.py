@@ -130,6 +130,20 @@ def test_scoring_a_corpus_shuffles_none_of_its_texts(spark):
     assert shuffled_bytes_of_correct_scores(spark, rows + ODD_ROWS) < len(rows) * word_bytes / 5
 
 
+def test_trigrams_that_are_confined_to_one_block_are_not_shuffled(spark):
+    # Random pairs of these made-up words seldom recur, except in the copied passages.
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(2000)}" for _ in range(4000)) for _ in range(30)]
+    rows = [(5 * i + 1, f"{text} {text[:200]} {texts[-i][:90]}") for i, text in enumerate(texts)]
+    rows += [(0, f"{texts[3][:300]} unseen {texts[25][-300:]}"), *ODD_ROWS]
+    two_keys_a_word = 16 * sum(len(words_of(text)) for _, text in rows)
+    assert shuffled_bytes_of_correct_scores(spark, rows) < two_keys_a_word
+
+
+def test_a_block_that_shares_no_trigram_still_shapes_the_discounts(spark):
+    shuffled_bytes_of_correct_scores(spark, [(1, prose(1, 5000, vocabulary=200))])
+
+
 def test_a_corpus_without_training_rows(spark):
     assert score_corpus(documents(spark, []), F.lit(True)).isEmpty()
     scores = score_corpus(documents(spark, [(1, "two words"), (2, None)]), F.lit(False))
